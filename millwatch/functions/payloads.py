@@ -66,10 +66,12 @@ def fields_as_text(payload: ColumnOrName, fields: Sequence[Field]) -> Column:
     """A struct with the text of each field as it was sent, and ``UNREADABLE``. Null for a blank payload."""
 
     def may_be_respelled(parsed: Column) -> Column:
-        def texts(of_type: str) -> Column:
-            return F.concat_ws("\n", F.lit(""), *[parsed[f.name] for f in fields if f.type == of_type])
+        def texts(of_type: str) -> list[Column]:
+            return [parsed[field.name] for field in fields if field.type == of_type]
 
-        return texts("int").contains(".") | texts("double").contains('"') | _has_double(texts("string"))
+        has_fraction = F.concat_ws("", *texts("int")).contains(".")
+        has_quoted_word = F.concat_ws("", *texts("double")).contains('"')
+        return has_fraction | has_quoted_word | _any_is_a_double(*texts("string"))
 
     schema = ", ".join(f"`{name}` string" for name in [*(field.name for field in fields), UNREADABLE])
     return _parse(payload, schema, may_be_respelled)
@@ -80,7 +82,7 @@ def entries_as_text(payload: ColumnOrName, exact_key: str) -> Column:
 
     Numbers may be spelled differently than they were sent, except under ``exact_key``.
     """
-    return _parse(payload, "map<string, string>", lambda parsed: _has_double(last_entry(parsed, exact_key)))
+    return _parse(payload, "map<string, string>", lambda parsed: _any_is_a_double(last_entry(parsed, exact_key)))
 
 
 def last_entry(entries: Column, key: str) -> Column:
@@ -89,8 +91,9 @@ def last_entry(entries: Column, key: str) -> Column:
     return F.get(F.reverse(F.map_values(entries)), from_the_end - 1)
 
 
-def _has_double(lines: Column) -> Column:
-    return lines.rlike(r'(?m)^(-?\d+\.\d+(E-?\d+)?|"(NaN|-?Infinity)")$')
+def _any_is_a_double(*texts: Column) -> Column:
+    """Whether a text is spelled the way Spark spells a bare double. A false alarm only costs time."""
+    return F.concat_ws(";", F.lit(""), *texts).rlike(r';(-?\d+\.\d+(E-?\d+)?|"(NaN|-?Infinity)")(;|$)')
 
 
 def _parse(payload: ColumnOrName, schema: str, may_be_respelled: Callable[[Column], Column]) -> Column:

@@ -48,5 +48,5 @@ def score(model: PipelineModel | None, readings: DataFrame) -> DataFrame:
     else:
         scored = with_chances(model, readings, _features())
     confidence = F.array_max("chances")
-    reason = F.element_at(F.lit(REASONS), F.array_position("chances", confidence).cast("int"))
+    reason = F.get(F.lit(REASONS), F.array_position("chances", confidence).cast("int") - 1)
     return scored.select(*readings.columns, reason.alias("predicted_reason"), confidence.alias("confidence"))

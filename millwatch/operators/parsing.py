@@ -12,6 +12,8 @@ from millwatch.functions.payloads import UNREADABLE, converted, fields_as_text
 from millwatch.schemas import LOG_POSITION, MESSAGE, Field
 from millwatch.vocabulary import TELEMETRY_TOPICS
 
+_OFFSET_BITS = 48
+
 _WIRE_FORMAT = {
     "ignoreNullFields": "false",
     "timeZone": "UTC",
@@ -59,6 +61,15 @@ def parse_telemetry(
     return typed_messages(records, keep, fields).where(is_reading()).drop("is_object")
 
 
+def as_archived(parsed: DataFrame) -> DataFrame:
+    """Parsed log records in the shape of the ``readings`` table, so that its jobs can run on them.
+
+    The log position becomes the ``reading_id``, with the partition in its top bits.
+    """
+    reading_id = F.shiftleft("log_partition", _OFFSET_BITS).bitwiseXOR(F.col("log_offset"))
+    return parsed.select(reading_id.alias("reading_id"), F.col("logged_at").alias("ingested_at"), *MESSAGE.columns)
+
+
 def encode_telemetry(readings: DataFrame, keep: Sequence[str] = ("reading_id",)) -> DataFrame:
     """Each reading as the ``topic`` and one-line JSON ``payload`` that parse back into it exactly."""
     before_id, after_id = TELEMETRY_TOPICS.split("+")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millwatch.functions.measures import aggregates
+from millwatch.functions.times import DAY, shifted
 from millwatch.operators.metrics import METRICS_KEY, metrics_rollup
 from millwatch.sources.warehouse import Warehouse
 from millwatch.streaming.runner import StreamRunner
@@ -21,6 +22,10 @@ from millwatch.vocabulary import LATE_ALLOWANCE, METRICS_WINDOW
 WINDOWED_METRICS = "windowed_metrics"
 DROPPED_INPUT = "dropped_late_input"
 
+# Spark's watermark starts in 1970 and would drop anything older as late, even the very first reading.
+# Event time is therefore tracked this far ahead. Whole days keep windows aligned.
+_HEAD_START = timedelta(days=720_000)
+
 _log = logging.getLogger(__name__)
 
 
@@ -39,12 +44,15 @@ def start_windowed_metrics(
     suits a replay of limited length.
     """
     rollup = metrics_rollup(["reading_id"], window)
+    if DAY % window:
+        raise ValueError(f"a day is not a whole number of windows of {window}")
+    readings = readings.withColumn("event_time", shifted("timestamp", _HEAD_START))
     if mode != "complete":
-        readings = readings.withWatermark("timestamp", f"{allowance.total_seconds()} seconds")
+        readings = readings.withWatermark("event_time", f"{allowance.total_seconds()} seconds")
     windows = (
-        readings.groupBy("machine_id", F.window("timestamp", f"{window.total_seconds()} seconds"))
+        readings.groupBy("machine_id", F.window("event_time", f"{window.total_seconds()} seconds"))
         .agg(*aggregates(rollup.measures))
-        .withColumn("window_start", F.col("window.start"))
+        .withColumn("window_start", shifted("window.start", -_HEAD_START))
     )
     table = runner.warehouse.table(WINDOWED_METRICS, METRICS_KEY, dated_by="window_start")
     store = partial(store_output, table, mode)
@@ -73,7 +81,7 @@ class DroppedInputReport:
                 continue
             self._reported_through = progress["batchId"]
             if dropped := sum(state["numRowsDroppedByWatermark"] for state in progress["stateOperators"]):
-                watermark = datetime.fromisoformat(progress["eventTime"]["watermark"])
+                watermark = datetime.fromisoformat(progress["eventTime"]["watermark"]) - _HEAD_START
                 _log.warning("batch %d dropped %d late updates before %s", progress["batchId"], dropped, watermark)
                 lines.append({"batch_id": progress["batchId"], "watermark": watermark, "dropped_updates": dropped})
         if lines:

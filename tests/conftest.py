@@ -4,6 +4,8 @@ import pytest
 
 from millwatch.operators.skew import SLICE_ROWS_SETTING
 from millwatch.session import build_session
+from millwatch.sources.warehouse import Warehouse
+from tests.awkward_fleet import write_awkward_fleet
 
 
 @pytest.fixture(scope="session")
@@ -30,3 +32,15 @@ def slice_rows(spark):
     """A function that makes keys count as large from the given number of rows, for the rest of the test."""
     yield lambda rows: spark.conf.set(SLICE_ROWS_SETTING, str(rows))
     spark.conf.unset(SLICE_ROWS_SETTING)
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_fleet(folder)
+    return str(folder)
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    return Warehouse.at(spark, tmp_path / "warehouse")
