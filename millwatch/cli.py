@@ -1,23 +1,27 @@
-"""The command line: run a ready-made job, keep streams running, query the views, or compact a table."""
+"""The command line: run a ready-made job, keep streams running, query the views, or look after tables."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import os
 import signal
 import threading
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from datetime import datetime, timezone
+from dataclasses import fields
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millwatch.operators.alerts import AlertLimits
 from millwatch.operators.parsing import as_archived, parse_telemetry
+from millwatch.operators.selection import Days
 from millwatch.operators.views import register_views
 from millwatch.plans.catalog import AREAS, all_jobs, jobs_of
 from millwatch.plans.defaults import DASHBOARD_PERIOD, HOLD_OUT_PERIOD
-from millwatch.schemas import ALERTS, BROKER_MESSAGES, KPIS, LOG_POSITION, METRICS, SCRAP, TELEMETRY_LOG
+from millwatch.schemas import BROKER_MESSAGES, LOG_POSITION, STORED_TABLES, TELEMETRY_LOG
 from millwatch.session import build_session
 from millwatch.sources.database import Database
 from millwatch.sources.logs import KafkaTopic, stream_json_lines
@@ -33,6 +37,7 @@ PASSWORD_VARIABLE = "MILLWATCH_JDBC_PASSWORD"
 
 MONITORS = {
     "latest-state": monitors.start_latest_state,
+    "error-risk": monitors.start_error_risk,
     "overheating": monitors.start_overheating,
     "silences": monitors.start_silences,
     "downtime": ledgers.start_downtime_counters,
@@ -44,6 +49,8 @@ MONITORS = {
 
 def main(argv: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     options.command(options)
 
 
@@ -60,6 +67,7 @@ def run_job(options: argparse.Namespace) -> None:
     job = all_jobs()[options.job]
     takes = inspect.signature(job).parameters
     given = {name: vars(options)[name] for name in ("target", "start", "end", "cutoff", "max_files")}
+    given["days"] = Days(*options.days) if options.days else None
     given = {name: value for name, value in given.items() if value is not None}
     if unknown := given.keys() - takes.keys():
         raise SystemExit(f"{options.job} takes no {', '.join(sorted(unknown))}")
@@ -73,7 +81,7 @@ def run_job(options: argparse.Namespace) -> None:
 def query_views(options: argparse.Namespace) -> None:
     """Run SQL over the four stored tables and the six reporting views."""
     spark = _session()
-    register_views(*[read_table(spark, options.data, each) for each in (METRICS, SCRAP, ALERTS, KPIS)], options.as_of)
+    register_views(*[read_table(spark, options.data, each) for each in STORED_TABLES], options.as_of)
     _deliver(spark.sql(options.statement), options)
 
 
@@ -84,9 +92,8 @@ def process(options: argparse.Namespace) -> None:
         if options.dry_run:
             supervise(preview(log, options.live), stop=stop)
             return
-        password = os.environ.get(PASSWORD_VARIABLE)
-        database = Database(options.jdbc_url, options.jdbc_user, password) if options.jdbc_url else None
-        Processor(_runner(options), database).run(log, options.outputs, stop)
+        limits = AlertLimits(**{limit.name: vars(options)[limit.name] for limit in fields(AlertLimits)})
+        Processor(_runner(options), _database(options), limits).run(log, options.outputs, stop)
 
 
 def land(options: argparse.Namespace) -> None:
@@ -99,7 +106,11 @@ def monitor(options: argparse.Namespace) -> None:
     """Keep live tables that watch the fleet, straight from the raw log."""
     readings = as_archived(parse_telemetry(_log(options), [*LOG_POSITION, "logged_at"]))
     with _stop_on_signal() as stop:
-        supervise(*[MONITORS[name](_runner(options), readings) for name in options.monitors], stop=stop)
+        runner = _runner(options)
+        queries = {name: MONITORS[name](runner, readings) for name in options.monitors}
+        closing = queries.get("closing-windows")
+        report = windows.DroppedInputReport(closing, runner.warehouse) if closing else lambda: None
+        supervise(*queries.values(), stop=stop, on_poll=report)
 
 
 def bridge(options: argparse.Namespace) -> None:
@@ -111,6 +122,11 @@ def bridge(options: argparse.Namespace) -> None:
         supervise(forwarding, transport.start_bridge_statistics(runner, messages, options.topic_filter), stop=stop)
 
 
+def import_tables(options: argparse.Namespace) -> None:
+    """Copy the four stored tables out of an existing database, so that every report can run on them."""
+    Warehouse.at(_session(), options.target).import_tables(_database(options))
+
+
 def compact(options: argparse.Namespace) -> None:
     """Rewrite a table that no job is writing to as one version per day, and list its unused folders."""
     table = ParquetTable(_session(), options.table)
@@ -123,6 +139,12 @@ def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
 
+def _database(options: argparse.Namespace) -> Database | None:
+    if not options.jdbc_url:
+        return None
+    return Database(options.jdbc_url, options.jdbc_user, os.environ.get(PASSWORD_VARIABLE), options.jdbc_connections)
+
+
 def _runner(options: argparse.Namespace) -> StreamRunner:
     if not options.target:
         raise SystemExit("--target is required")
@@ -181,6 +203,10 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--json-lines", help="folder of files with one message per line")
     source.add_argument("--bootstrap-servers", help="Kafka brokers to read from")
 
+    login = argparse.ArgumentParser(add_help=False)
+    login.add_argument("--jdbc-user", help=f"database user, whose password is read from {PASSWORD_VARIABLE}")
+    login.add_argument("--jdbc-connections", type=int, default=Database.connections, metavar="N", help="most at a time")
+
     parser = argparse.ArgumentParser(prog="millwatch", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
@@ -197,15 +223,20 @@ def _parser() -> argparse.ArgumentParser:
     running.add_argument("--start", **moment, help="start of a dashboard range; default two hours before its end")
     running.add_argument("--end", **moment, help="end of a dashboard range; default --as-of")
     running.add_argument("--cutoff", **moment, help="end of a model's training data; default a day before --as-of")
+    running.add_argument(
+        "--days", type=date.fromisoformat, nargs=2, metavar=("FIRST", "LAST"), help="rebuild only these UTC days"
+    )
     running.add_argument("--max-files", type=int, metavar="N", help="most input files per micro-batch")
 
     add("sql", query_views, answers).add_argument("statement")
 
-    processing = add("process", process, log, streams)
+    processing = add("process", process, log, streams, login)
     processing.add_argument("--outputs", nargs="+", choices=OUTPUTS, default=DEFAULT_OUTPUTS)
     processing.add_argument("--jdbc-url", help="also load every batch into this database")
-    processing.add_argument("--jdbc-user", help=f"database user, whose password is read from {PASSWORD_VARIABLE}")
     processing.add_argument("--dry-run", action="store_true", help="print parsed readings and write nothing")
+    for limit in fields(AlertLimits):
+        flag = f"--{limit.name.replace('_', '-')}"
+        processing.add_argument(flag, type=float, default=limit.default, metavar="X", help="default %(default)s")
 
     add("land", land, log, streams)
     add("monitor", monitor, log, streams).add_argument("monitors", nargs="+", choices=MONITORS)
@@ -215,5 +246,9 @@ def _parser() -> argparse.ArgumentParser:
     bridging.add_argument("--topic-filter", default=TELEMETRY_TOPICS, help="MQTT filter of the topics to forward")
     bridging.add_argument("--bootstrap-servers", help="forward to these Kafka brokers instead of to the target")
 
+    importing = add("import", import_tables, login)
+    importing.add_argument("--jdbc-url", required=True, help="database to copy from")
+    importing.add_argument("--target", required=True, help="folder for the tables")
+
     add("compact", compact).add_argument("table", help="folder of the table")
     return parser

@@ -17,8 +17,3 @@ def as_column(value: ColumnOrName) -> Column:
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """Each column under the name it is listed by."""
     return [column.alias(name) for name, column in columns.items()]
-
-
-def evaluated_once(expression: Column) -> Column:
-    """Shield a costly expression from filter pushdown, which would copy it into every later condition."""
-    return F.explode(F.array(expression))

@@ -1,118 +1,112 @@
-"""Reading JSON payloads: bytes to text, text to fields, and fields to typed values."""
+"""Reading JSON payloads.
+
+A field counts as the text it was sent as, quoted or not: ``"7"`` and ``7.9`` are both the integer 7, and
+firmware ``2.10`` is not ``2.1``. Getting at that text costs several times as much as a plain ``from_json``.
+So every payload is first parsed plainly, and only the few whose result is in doubt are parsed again.
+
+Each function names its payload column and returns an array of one element, for ``inline`` or ``explode``.
+Spark pushes no filter through those, so it cannot copy the parse into later conditions.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from millwatch.functions.columns import ColumnOrName, as_column
+from millwatch.functions.conversions import converted
 from millwatch.schemas import Field
 
-# The field of a parsed object that holds the payload if it is not a complete JSON object.
-UNREADABLE = "_unreadable"
-
-_JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": UNREADABLE}
+# What became of a field: absent or null, unreadable as its type, or read.
+MISSING, FAILED, CONVERTED = OUTCOMES = ("missing", "failed", "converted")
 
-_REPLACEMENT_CHARACTER = "\ufffd"
+# Spark sets this field of a parsed object if it could not read all of it.
+_UNREADABLE = "_unreadable"
+_JSON_OPTIONS = f"map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', '{_UNREADABLE}')"
 
 # A key's end and its bare, non-integer number. A quote between a word character and a colon can only
 # end a key, so nothing inside a string matches.
 _BARE_NUMBER = r'''("(?<=\w")\s*:\s*)(NaN|-?Infinity|-?(?:0|[1-9]\d*)(?=[.eE])(?:\.\d+)?(?:[eE][+-]?\d+)?)'''
 
-# Spark's casts accept more than messages may use: "1d" as a double, "2025" as a timestamp.
-_DECIMAL = r"[+-]?(\d+\.?\d*|\.\d+)"
-_INTEGER = rf"^\s*{_DECIMAL}\s*$"
-_DOUBLE = rf"^\s*({_DECIMAL}([eE][+-]?\d+)?|(?i:nan|[+-]?inf(inity)?))\s*$"
-_DATE = r"\d{4}-\d\d-\d\d"
-_TO_THE_SECOND = rf"{_DATE}[T ]\d\d:\d\d:\d\d(\.\d+)?"
-_OFFSET = r"(Z|[+-]\d\d(:?\d\d)?)"
-
-# SQL per target type; "@" stands for the column. Text without an offset is UTC in any session.
-_CONVERSIONS = {
-    "string": "@",
-    "boolean": "try_cast(@ AS boolean)",
-    "double": f"if(@ RLIKE r'{_DOUBLE}', try_cast(@ AS double), NULL)",
-    "int": rf"""
-        CASE WHEN NOT contains(@, '.') THEN try_cast(@ AS int)
-             WHEN @ RLIKE r'{_INTEGER}'
-             THEN try_cast(substring_index(regexp_replace(@, r'(?<!\d)\.', '0.'), '.', 1) AS int)
-        END""",
-    "timestamp": rf"""
-        try_cast(
-            CASE WHEN @ RLIKE r'^\s*{_TO_THE_SECOND}{_OFFSET}\s*$' THEN @
-                 WHEN @ RLIKE r'^\s*{_TO_THE_SECOND}\s*$' THEN @ || 'Z'
-                 WHEN @ RLIKE r'^\s*{_DATE}[T ]\d\d:\d\d{_OFFSET}\s*$'
-                 THEN overlay(trim(@) PLACING ':00' FROM 17 FOR 0)
-                 WHEN @ RLIKE r'^\s*{_DATE}[T ]\d\d:\d\d\s*$' THEN trim(@) || ':00Z'
-                 WHEN @ RLIKE r'^\s*{_DATE}\s*$' THEN trim(@) || 'T00:00:00Z'
-            END AS timestamp)""",
-}
-
-
-def utf8_text(payload: ColumnOrName) -> Column:
-    """Payload bytes as text, up to the first byte that is not UTF-8.
-
-    An object with such a byte inside is thereby malformed, while noise after a complete one does no harm.
-    """
-    text = as_column(payload).cast("string")
-    escaped = F.replace(text, F.lit(_REPLACEMENT_CHARACTER), F.lit(r"\ufffd"))
-    until_invalid = F.substring_index(F.make_valid_utf8(escaped), _REPLACEMENT_CHARACTER, 1)
-    return F.coalesce(F.try_validate_utf8(text), until_invalid)
+# How Spark spells such a number when it is asked for text, having passed it through a double.
+_RESPELLED_NUMBER = r'^(-?\d+\.\d+(E-?\d+)?|"(NaN|-?Infinity)")$'
 
+# SQL for each field of a parsed object, by its name.
+_Fields = Mapping[str, str]
 
-def fields_as_text(payload: ColumnOrName, fields: Sequence[Field]) -> Column:
-    """A struct with the text of each field as it was sent, and ``UNREADABLE``. Null for a blank payload."""
 
-    def may_be_respelled(parsed: Column) -> Column:
-        def texts(of_type: str) -> list[Column]:
-            return [parsed[field.name] for field in fields if field.type == of_type]
+def field_values(payload: str, fields: Sequence[Field]) -> Column:
+    """``is_object``, whether the payload starts with a complete JSON object, and each field in its type."""
+    return _read_fields(payload, fields, lambda sent, values: [f"{sql} AS `{name}`" for name, sql in values.items()])
 
-        has_fraction = F.concat_ws("", *texts("int")).contains(".")
-        has_quoted_word = F.concat_ws("", *texts("double")).contains('"')
-        return has_fraction | has_quoted_word | _any_is_a_double(*texts("string"))
 
-    schema = ", ".join(f"`{name}` string" for name in [*(field.name for field in fields), UNREADABLE])
-    return _parse(payload, schema, may_be_respelled)
+def field_outcomes(payload: str, fields: Sequence[Field], sender: Field) -> Column:
+    """``is_object``, the value of ``sender``, and ``outcomes``: an array with one of ``OUTCOMES`` per field."""
 
+    def columns(sent: _Fields, values: _Fields) -> list[str]:
+        outcomes = [
+            f"nvl2({sent[field.name]}, nvl2({values[field.name]}, '{CONVERTED}', '{FAILED}'), '{MISSING}')"
+            for field in fields
+        ]
+        return [f"{values[sender.name]} AS `{sender.name}`", f"array({', '.join(outcomes)}) AS outcomes"]
 
-def entries_as_text(payload: ColumnOrName, exact_key: str) -> Column:
-    """A map of all top-level keys in order, repeats too; null unless the payload is an object.
-
-    Numbers may be spelled differently than they were sent, except under ``exact_key``.
-    """
-    return _parse(payload, "map<string, string>", lambda parsed: _any_is_a_double(last_entry(parsed, exact_key)))
+    return _read_fields(payload, [sender, *fields], columns)
 
 
-def last_entry(entries: Column, key: str) -> Column:
-    """The value of the last occurrence of ``key`` in a result of ``entries_as_text``."""
-    from_the_end = F.array_position(F.reverse(F.map_keys(entries)), key).cast("int")
-    return F.get(F.reverse(F.map_values(entries)), from_the_end - 1)
+def key_layout(payload: str, label: str) -> Column:
+    """The top-level ``keys``, for each whether its value ``is_null``, and the text of the key ``label``.
 
+    Keys come last first, so of repeated ones the first listed wins. They are null unless there is an object.
+    """
+    text = _utf8_text(payload)
+    plain = f"get(reverse(map_values(entries)), int(array_position(reverse(map_keys(entries)), '{label}')) - 1)"
+    verbatim = f"{_parse(_with_quoted_numbers(text), {label: 'string'})}.`{label}`"
+    return F.expr(f"""
+        transform(array(from_json({text}, 'map<string, string>', {_JSON_OPTIONS})), entries -> struct(
+            if({plain} RLIKE r'{_RESPELLED_NUMBER}', {verbatim}, {plain}) AS `{label}`,
+            reverse(map_keys(entries)) AS keys,
+            reverse(transform(map_values(entries), entry -> entry IS NULL)) AS is_null))""")
+
+
+def _read_fields(payload: str, fields: Sequence[Field], columns: Callable[[_Fields, _Fields], list[str]]) -> Column:
+    """``is_object`` and ``columns``, which are made from each field as it was sent and from its typed value."""
+    text = _utf8_text(payload)
+    plain_types = {field.name: "string" if field.type == "timestamp" else field.type for field in fields}
+    text_types = dict.fromkeys(plain_types, "string")
+
+    def result(parsed: str, types: Mapping[str, str]) -> str:
+        sent = {name: f"{parsed}.`{name}`" for name in types}
+        typed = {each.name: converted(sent[each.name], each.type) for each in fields if each.type != types[each.name]}
+        is_object = f"{parsed} IS NOT NULL AND {parsed}.{_UNREADABLE} IS NULL AS is_object"
+        return f"struct({', '.join([is_object, *columns(sent, sent | typed)])})"
+
+    # Digits, the minus and the quote all sort before the colon, which spares most texts the pattern.
+    texts = [f"_plain.`{field.name}`" for field in fields if field.type == "string"]
+    respelled = [f"{each} < ':' AND {each} RLIKE r'{_RESPELLED_NUMBER}'" for each in texts]
+    return F.expr(f"""
+        transform(array({_parse(text, plain_types)}), _plain ->
+            CASE WHEN {" OR ".join([f"_plain.{_UNREADABLE} IS NOT NULL", *respelled])}
+                 THEN transform(array({_parse(_with_quoted_numbers(text), text_types)}), _verbatim ->
+                          {result("_verbatim", text_types)})[0]
+                 ELSE {result("_plain", plain_types)}
+            END)""")
+
+
+def _utf8_text(payload: str) -> str:
+    """Payload bytes as text, up to the first byte that is not UTF-8.
 
-def _any_is_a_double(*texts: Column) -> Column:
-    """Whether a text is spelled the way Spark spells a bare double. A false alarm only costs time."""
-    return F.concat_ws(";", F.lit(""), *texts).rlike(r';(-?\d+\.\d+(E-?\d+)?|"(NaN|-?Infinity)")(;|$)')
-
-
-def _parse(payload: ColumnOrName, schema: str, may_be_respelled: Callable[[Column], Column]) -> Column:
-    """``from_json`` that keeps the spelling of numbers where it matters.
-
-    Asked for a bare number as text, Spark passes it through a double: firmware 2.10 comes back as 2.1, and
-    1e3 as 1000.0. Quoting numbers beforehand costs more than parsing, so it is done only for the few
-    payloads whose first parse shows signs of that.
+    An object with such a byte inside is thereby malformed, while noise after a complete one does no harm.
     """
-    text = utf8_text(payload)
-    quick = F.from_json(text, schema, _JSON_OPTIONS)
-    exact = F.from_json(F.regexp_replace(text, _BARE_NUMBER, '$1"$2"'), schema, _JSON_OPTIONS)
-    return F.transform(F.array(quick), lambda parsed: F.when(may_be_respelled(parsed), exact).otherwise(parsed))[0]
+    text = f"string(`{payload}`)"
+    until_invalid = rf"substring_index(make_valid_utf8(replace({text}, '\ufffd', r'\ufffd')), '\ufffd', 1)"
+    return f"coalesce(try_validate_utf8({text}), {until_invalid})"
 
 
-def converted(name: str, to_type: str) -> Column:
-    """The text column ``name`` as ``to_type``, or null if it cannot be read as one.
+def _parse(text: str, types: Mapping[str, str]) -> str:
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in {**types, _UNREADABLE: "string"}.items())
+    return f"from_json({text}, '{schema}', {_JSON_OPTIONS})"
 
-    Integers are plain decimals within 32 bits, cut toward zero. Doubles may have exponents or be NaN
-    or Infinity. Booleans are true, t, yes, y, 1 and their opposites in any case. Timestamps are ISO 8601.
-    """
-    return F.expr(_CONVERSIONS[to_type].replace("@", f"`{name}`"))
+
+def _with_quoted_numbers(text: str) -> str:
+    return f"""regexp_replace({text}, r'{_BARE_NUMBER}', '$1"$2"')"""

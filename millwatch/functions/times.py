@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import heapq
+import operator
+from collections.abc import Collection
 from datetime import datetime, timedelta, timezone
+from functools import reduce
+from itertools import chain, pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +20,9 @@ MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
+# Leaving more gaps than this out of a filter costs more to check than it saves.
+_MAX_GAPS = 16
+
 
 def micros(span: timedelta) -> int:
     return span // MICROSECOND
@@ -46,6 +54,25 @@ def utc_day(time: ColumnOrName) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / DAY.total_seconds()).cast("int"))
 
 
+def periods_between(start: ColumnOrName, end: ColumnOrName, width: timedelta) -> Column:
+    """An array with the microsecond at which each period begins, from that of ``start`` to that of ``end``."""
+    first, last = (F.unix_micros(floor_time(time, width)) for time in (start, end))
+    return F.sequence(first, last, F.lit(micros(width)))
+
+
+def within_periods(time: str, beginnings: Collection[int], width: timedelta) -> Column:
+    """A filter that Parquet can apply, true at least in the periods that begin at the given microseconds."""
+    if not beginnings:
+        return F.lit(False)
+    length = micros(width)
+    gaps = [(before + length, after) for before, after in pairwise(sorted(beginnings)) if before + length < after]
+    widest = heapq.nlargest(_MAX_GAPS, gaps, key=lambda gap: gap[1] - gap[0])
+    edges = sorted([min(beginnings), *chain(*widest), max(beginnings) + length])
+    limits = [F.timestamp_micros(F.lit(edge)) for edge in edges]
+    stretches = [(F.col(time) >= start) & (F.col(time) < end) for start, end in zip(limits[::2], limits[1::2])]
+    return reduce(operator.or_, stretches)
+
+
 def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return F.unix_micros(end) - F.unix_micros(start)
 

@@ -34,6 +34,7 @@ PROFILE_KEY = ("machine_id", "state")
 
 def _sensor_values(readings: DataFrame, window: timedelta) -> DataFrame:
     return readings.select(
+        "reading_id",
         "machine_id",
         F.when(F.col("state").isin(*STATES), F.col("state")).otherwise(OTHER_STATE).alias("state"),
         floor_time("timestamp", window).alias("window_start"),

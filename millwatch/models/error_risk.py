@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwatch.functions.numbers import clamp, is_finite
 from millwatch.functions.readings import in_state
+from millwatch.functions.times import instant
 from millwatch.models.classifiers import fit_classifier, ramp, with_chances
 from millwatch.operators.timeline import machine_timeline
 from millwatch.vocabulary import CRITICAL_TEMPERATURE, ERROR, RUNNING
 
+EXPORT_NAME = "error_risk_model"
+
 _INPUTS = ("reading_id", "timestamp", "temperature", "alarm")
 
 # No history justifies certainty, and one surprise at certainty would be an infinite loss.
@@ -30,18 +35,24 @@ def _features() -> dict[str, Column]:
     }
 
 
+def is_scorable(prefix: str = "") -> Column:
+    """Whether the model applies to a reading: it is RUNNING and has a finite temperature."""
+    return in_state(RUNNING, f"{prefix}state") & is_finite(f"{prefix}temperature")
+
+
 def labelled_examples(readings: DataFrame) -> DataFrame:
-    """The RUNNING readings with a finite temperature and a successor, with ``next_is_error``."""
+    """The scorable readings that have a successor, with ``next_is_error``."""
     pairs = machine_timeline(readings, "state", "temperature", "alarm").with_previous("state", *_INPUTS).rows
-    return pairs.where(in_state(RUNNING, "previous_state") & is_finite("previous_temperature")).select(
+    return pairs.where(is_scorable("previous_")).select(
         "machine_id",
         *[F.col(f"previous_{name}").alias(name) for name in _INPUTS],
         in_state(ERROR).alias("next_is_error"),
     )
 
 
-def train(examples: DataFrame) -> PipelineModel:
-    """Fit a logistic regression to ``labelled_examples``."""
+def train(readings: DataFrame, cutoff: datetime) -> PipelineModel:
+    """Fit a logistic regression to the examples whose outcome was known before ``cutoff``."""
+    examples = labelled_examples(readings.where(F.col("timestamp") < instant(cutoff)))
     return fit_classifier(examples, _features(), F.col("next_is_error"), classes=2)
 
 

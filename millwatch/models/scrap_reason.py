@@ -12,6 +12,7 @@ from millwatch.functions.times import instant
 from millwatch.models.classifiers import fit_classifier, ramp, with_chances
 from millwatch.vocabulary import OPTIMAL_SPEED, SCRAP_CATEGORIES, SHIFTS
 
+EXPORT_NAME = "scrap_reason_model"
 REASONS = list(SCRAP_CATEGORIES)
 
 

@@ -37,7 +37,9 @@ def long_run_state_shares(readings: DataFrame) -> DataFrame:
     Adding 1 to every count makes that distribution unique. By the Markov chain tree theorem it is
     proportional to the diagonal cofactors of I - P, so nothing has to be iterated to convergence.
     """
-    chances = {f"p_{_move(a, b)}": (F.col(_move(a, b)) + 1) / (_departures(a) + len(STATES)) for a in STATES for b in STATES}
+    chances = {
+        f"p_{_move(a, b)}": (F.col(_move(a, b)) + 1) / (_departures(a) + len(STATES)) for a in STATES for b in STATES
+    }
 
     def entry(origin: str, destination: str) -> Column:
         if origin != destination:

@@ -2,44 +2,41 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwatch.functions.columns import evaluated_once
 from millwatch.functions.measures import greatest, tally
-from millwatch.functions.payloads import converted, entries_as_text, last_entry
-from millwatch.functions.times import as_seconds, micros, micros_between
-from millwatch.operators.parsing import message_texts
+from millwatch.functions.numbers import ratio
+from millwatch.functions.payloads import FAILED, OUTCOMES, field_outcomes, key_layout
+from millwatch.functions.times import DAY, HOUR, MINUTE, as_seconds, floor_time, micros, micros_between, shifted
 from millwatch.operators.skew import salted_join
 from millwatch.operators.timeline import Timeline
 from millwatch.schemas import MESSAGE, METRICS, READINGS, SCRAP
 from millwatch.session import materialize
-from millwatch.vocabulary import LATE_ALLOWANCE, SHIFTS, STATES
+from millwatch.vocabulary import LATE_ALLOWANCE, METRICS_WINDOW, SHIFTS, STATES
 
 # The documented range of each gauge, ends included, and the documented words.
 GAUGE_RANGES = {"temperature": (20, 80), "speed": (0, 1200), "oee": (0, 1), "quality_score": (0, 1)}
 VOCABULARIES = {"state": STATES, "shift": SHIFTS}
 
+CANDIDATE_ALLOWANCES = (timedelta(0), MINUTE, LATE_ALLOWANCE, 5 * MINUTE, 15 * MINUTE, HOUR, DAY)
+
 
 def key_census(records: DataFrame) -> DataFrame:
     """Per firmware and top-level JSON key: how many objects have it, and how often it is null.
 
     Millions of payloads share a handful of layouts, so layouts are counted before they are split into keys.
     """
-    entries = F.col("entries")
     layouts = (
-        records.select(evaluated_once(entries_as_text("value", "firmware_version")).alias("entries"))
-        .where(entries.isNotNull())
-        .groupBy(
-            last_entry(entries, "firmware_version").alias("firmware_version"),
-            F.reverse(F.map_keys(entries)).alias("keys"),
-            F.reverse(F.transform(F.map_values(entries), lambda text: text.isNull())).alias("is_null"),
-        )
+        records.select(F.inline(key_layout("value", "firmware_version")))
+        .where(F.col("keys").isNotNull())
+        .groupBy("firmware_version", "keys", "is_null")
         .agg(F.count("*").alias("objects"))
     )
-    # Keys are reversed, so the first match is the one that wins. The extra null key counts every object.
+    # The extra null key counts every object.
     winning_is_null = F.get("is_null", F.array_position("keys", F.col("json_key")).cast("int") - 1)
     counts = materialize(
         layouts.withColumn("json_key", F.explode(F.array_append(F.array_distinct("keys"), None)))
@@ -61,33 +58,28 @@ def key_census(records: DataFrame) -> DataFrame:
 
 
 def conversion_failures(records: DataFrame) -> DataFrame:
-    """Per typed message field: the objects where it is missing, unreadable or fine. One pass over the log."""
+    """Per typed message field: the objects where it is missing, unreadable or fine.
+
+    A machine's payloads share a handful of patterns, which are counted before they are split into fields.
+    """
     fields = [field for field in MESSAGE.fields if field.type != "string"]
-    per_machine = (
-        message_texts(records, fields=[field.name for field in fields])
+    names = F.lit([field.name for field in fields])
+    outcomes = (
+        records.select(F.inline(field_outcomes("value", fields, sender=MESSAGE["machine_id"])))
         .where("is_object")
-        .groupBy("machine_id")
-        .agg(
-            F.count("*").alias("objects"),
-            F.array(*[F.count(field.name) for field in fields]).alias("present"),
-            F.array(*[F.count(converted(field.name, field.type)) for field in fields]).alias("converted"),
-        )
-        .withColumn("field", F.lit([field.name for field in fields]))
-        .select("machine_id", "objects", F.inline(F.arrays_zip("field", "present", "converted")))
+        .groupBy("machine_id", F.col("outcomes").alias("outcome"))
+        .agg(F.count("*").alias("objects"), names.alias("field"))
+        .select("machine_id", "objects", F.inline(F.arrays_zip("field", "outcome")))
     )
     # Every field gets its row, even if the log holds no object at all.
-    every_field = records.sparkSession.range(1).select(F.explode(F.lit([f.name for f in fields])).alias("field"))
-    failed = F.col("present") - F.col("converted")
+    every_field = records.sparkSession.range(1, numPartitions=1).select(F.explode(names).alias("field"))
     return (
-        per_machine.unionByName(every_field, allowMissingColumns=True)
+        outcomes.unionByName(every_field, allowMissingColumns=True)
         .groupBy("field")
         .agg(
-            F.sum(F.col("objects") - F.col("present")).alias("missing"),
-            F.sum(failed).alias("failed"),
-            F.sum("converted").alias("converted"),
-            F.count(F.when(failed > 0, F.col("machine_id"))).alias("failing_machines"),
+            *[F.sum(F.when(F.col("outcome") == each, F.col("objects")).otherwise(0)).alias(each) for each in OUTCOMES],
+            F.count_distinct(F.when(F.col("outcome") == FAILED, F.col("machine_id"))).alias("failing_machines"),
         )
-        .fillna(0)
     )
 
 
@@ -158,3 +150,53 @@ def arrival_lateness(readings: DataFrame, allowance: timedelta = LATE_ALLOWANCE)
         )
     )
     return disorder.join(spread, "machine_id")
+
+
+def late_allowance_losses(
+    readings: DataFrame, allowances: Sequence[timedelta] = CANDIDATE_ALLOWANCES, window: timedelta = METRICS_WINDOW
+) -> DataFrame:
+    """Per allowance: the most readings that a stream which closes its windows after that long would drop.
+
+    A window closes once any machine's timestamp is the allowance past its end, so one fast clock makes every
+    other machine late. Larger micro-batches drop less, because they move the watermark less often.
+    """
+    arrivals = readings.select("ingested_at", "reading_id", "machine_id", "timestamp")
+    overdue = micros_between(shifted(floor_time("timestamp", window), window), "newest_so_far")
+    losses = [
+        F.struct(
+            F.lit(allowance.total_seconds()).alias("allowance_seconds"),
+            F.count_if(overdue >= micros(allowance)).alias("lost"),
+        )
+        for allowance in allowances
+    ]
+    return (
+        Timeline.of(arrivals, [], ["ingested_at", "reading_id"])
+        .with_running(newest_so_far=greatest("timestamp"))
+        .rows.groupBy("machine_id")
+        .agg(F.count("*").alias("readings"), F.array(*losses).alias("losses"))
+        .select("readings", F.inline("losses"))
+        .groupBy("allowance_seconds")
+        .agg(
+            F.sum("lost").alias("dropped_readings"),
+            ratio(F.sum("lost"), F.sum("readings")).alias("dropped_share"),
+            F.count_if(F.col("lost") > 0).alias("affected_machines"),
+        )
+        .orderBy("allowance_seconds")
+    )
+
+
+def machine_id_variants(readings: DataFrame) -> DataFrame:
+    """Ids that differ from a more common one only in case, Unicode form or the spaces around them.
+
+    Every other job compares ids exactly, so such a variant splits a machine's history in two.
+    """
+    spellings = materialize(
+        readings.groupBy("machine_id").agg(
+            F.count("*").alias("readings"), F.min("timestamp").alias("first_at"), F.max("timestamp").alias("last_at")
+        )
+    ).withColumn("folded", F.collate(F.trim("machine_id"), "UNICODE_CI"))
+    usual = spellings.groupBy("folded").agg(
+        F.min_by("machine_id", F.struct(-F.col("readings"), "machine_id")).alias("usual_id"),
+        F.max("readings").alias("usual_readings"),
+    )
+    return spellings.join(usual, "folded").where(F.col("machine_id") != F.col("usual_id")).drop("folded")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,7 @@ from millwatch.operators.downtime import MAX_HOLD
 from millwatch.operators.selection import latest_per_key
 from millwatch.operators.timeline import Timeline, machine_timeline
 from millwatch.session import materialize
-from millwatch.vocabulary import ERROR
+from millwatch.vocabulary import ERROR, RUNNING
 
 SERVICE_PERIOD = timedelta(minutes=15)
 
@@ -41,6 +42,31 @@ def temperature_outliers(
     )
 
 
+def stuck_sensor_episodes(
+    readings: DataFrame, sensors: Sequence[str] = ("temperature", "speed"), min_readings: int = 10
+) -> DataFrame:
+    """Runs of at least ``min_readings`` in which a sensor of a running machine repeated exactly one value.
+
+    Readings in other states, where speed rests at 0, and values that are not finite neither count nor end a run.
+    """
+    identity = ["machine_id", "timestamp", "reading_id"]
+    values = readings.where(in_state(RUNNING)).unpivot(identity, list(sensors), "sensor", "value")
+    return (
+        Timeline.of(values.where(is_finite("value")), ["machine_id", "sensor"], ["timestamp", "reading_id"])
+        .with_previous("value")
+        .with_running(run=tally(F.col("value") != F.col("previous_value")))
+        .rows.groupBy("machine_id", "sensor", "run")
+        .agg(
+            F.min("timestamp").alias("started_at"),
+            F.max("timestamp").alias("ended_at"),
+            F.count("*").alias("readings"),
+            F.max("value").alias("value"),
+        )
+        .where(F.col("readings") >= min_readings)
+        .drop("run")
+    )
+
+
 def resample_readings(readings: DataFrame, step: timedelta = MINUTE, max_age: timedelta = MAX_HOLD) -> DataFrame:
     """At each multiple of ``step``, every machine's latest reading that is younger than ``max_age``.
 
@@ -94,13 +120,14 @@ def maintenance_effect(readings: DataFrame, period: timedelta = SERVICE_PERIOD)
     probes = materialize(
         readings.select("machine_id", F.col("last_maintenance").alias("serviced_at")).dropna().distinct()
     ).select("*", F.posexplode(F.array(*[shifted("serviced_at", n * period) for n in (-1, 0, 1)])).alias("end", "at"))
-    observed = readings.select("machine_id", F.col("timestamp").alias("at"), "reading_id", "state", "temperature", "oee")
+    gauges = ("temperature", "oee")
+    observed = readings.select("machine_id", F.col("timestamp").alias("at"), "reading_id", "state", *gauges)
     both = observed.unionByName(probes, allowMissingColumns=True).withColumn("block", floor_time("at", period))
 
     measures = {
         "readings": tally(F.col("reading_id").isNotNull()),
         "errors": tally(in_state(ERROR)),
-        **mean_parts("temperature", "oee"),
+        **mean_parts(*gauges),
     }
     # A probe has no reading_id, so it comes before the readings of its own instant.
     probed = (
@@ -114,19 +141,18 @@ def maintenance_effect(readings: DataFrame, period: timedelta = SERVICE_PERIOD)
         return F.struct(stretch.alias("stretch"), *[F.col(f"{name}_{side}").alias(name) for name in measures])
 
     # Stretch 0 lies between probes 0 and 1, before the service; stretch 1 lies after it.
+    parts = F.array(part("earlier", F.col("end") - 1), part("later", F.col("end")))
     stretches = (
-        probed.select(
-            "machine_id", "serviced_at", F.inline(F.array(part("earlier", F.col("end") - 1), part("later", F.col("end"))))
-        )
+        probed.select("machine_id", "serviced_at", F.inline(parts))
         .where(F.col("stretch").isin(0, 1))
         .groupBy("machine_id", "serviced_at", "stretch")
         .agg(*merges(measures))
-        .withColumns({gauge: mean_of(gauge) for gauge in ("temperature", "oee")})
+        .withColumns({gauge: mean_of(gauge) for gauge in gauges})
     )
     return stretches.groupBy("machine_id", "serviced_at").agg(
         *[
             F.max(F.when(F.col("stretch") == stretch, F.col(figure))).alias(f"{figure}_{side}")
-            for figure in ("readings", "errors", "temperature", "oee")
+            for figure in ("readings", "errors", *gauges)
             for stretch, side in enumerate(("before", "after"))
         ]
     )

@@ -7,8 +7,8 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwatch.functions.columns import ColumnOrName, evaluated_once
-from millwatch.functions.payloads import UNREADABLE, converted, fields_as_text
+from millwatch.functions.columns import ColumnOrName
+from millwatch.functions.payloads import field_values
 from millwatch.schemas import LOG_POSITION, MESSAGE, Field
 from millwatch.vocabulary import TELEMETRY_TOPICS
 
@@ -21,28 +21,15 @@ _WIRE_FORMAT = {
 }
 
 
-def message_texts(
+def typed_messages(
     records: DataFrame, keep: Sequence[ColumnOrName] = (), fields: Collection[str] | None = None
 ) -> DataFrame:
-    """``keep``, ``is_object`` and each message field of ``value`` as text, one row per record.
+    """``keep``, ``is_object`` and the message fields of ``value``, one row per record.
 
-    ``is_object`` says whether the payload starts with a complete JSON object. If not, all fields are null.
+    ``is_object`` says whether the payload starts with a complete JSON object; if not, the fields mean nothing.
+    A field that cannot be read as its type is null.
     """
-    parsed = evaluated_once(fields_as_text("value", _chosen(fields)))
-    is_object = F.col("_message").isNotNull() & F.col("_message")[UNREADABLE].isNull()
-    return (
-        records.select(*keep, parsed.alias("_message"))
-        .select("*", is_object.alias("is_object"), "_message.*")
-        .drop("_message", UNREADABLE)
-    )
-
-
-def typed_messages(
-    records: DataFrame, keep: Sequence[ColumnOrName] = (), fields: Collection[str] | None = None
-) -> DataFrame:
-    """``message_texts`` with every field in its own type. A field that cannot be read becomes null."""
-    typed = {each.name: converted(each.name, each.type) for each in _chosen(fields) if each.type != "string"}
-    return message_texts(records, keep, fields).withColumns(typed)
+    return records.select(*keep, F.inline(field_values("value", _chosen(fields))))
 
 
 def is_reading() -> Column:
@@ -61,13 +48,14 @@ def parse_telemetry(
     return typed_messages(records, keep, fields).where(is_reading()).drop("is_object")
 
 
-def as_archived(parsed: DataFrame) -> DataFrame:
+def as_archived(parsed: DataFrame, *keep: ColumnOrName) -> DataFrame:
     """Parsed log records in the shape of the ``readings`` table, so that its jobs can run on them.
 
     The log position becomes the ``reading_id``, with the partition in its top bits.
     """
     reading_id = F.shiftleft("log_partition", _OFFSET_BITS).bitwiseXOR(F.col("log_offset"))
-    return parsed.select(reading_id.alias("reading_id"), F.col("logged_at").alias("ingested_at"), *MESSAGE.columns)
+    arrival = [reading_id.alias("reading_id"), F.col("logged_at").alias("ingested_at")]
+    return parsed.select(*arrival, *MESSAGE.columns, *keep)
 
 
 def encode_telemetry(readings: DataFrame, keep: Sequence[str] = ("reading_id",)) -> DataFrame:

@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwatch.functions.measures import Measure, aggregates, least, merges, tally, total
-from millwatch.functions.numbers import or_zero, ratio, rounded
+from millwatch.functions.numbers import clamp, or_zero, ratio, rounded
 from millwatch.functions.readings import in_state, units_made
-from millwatch.functions.times import floor_time, shifted, utc_day
+from millwatch.functions.times import HOUR, floor_time, shifted, utc_day
 from millwatch.operators.downtime import enters_error
 from millwatch.operators.skew import salted_join
 from millwatch.operators.timeline import Timeline, machine_timeline
@@ -117,6 +117,27 @@ def oee_components(readings: DataFrame) -> DataFrame:
     )
 
 
+def scrap_control_chart(readings: DataFrame, sigmas: float = 3.0) -> DataFrame:
+    """A p-chart: each machine's hourly scrap rate, within limits that chance around its overall rate explains.
+
+    An hour with few units gets wide limits. Readings with a negative count are left out.
+    """
+    sound = (or_zero("good_units") >= 0) & (or_zero("scrap_units") >= 0) & (units_made() > 0)
+    # A machine has one row per hour by now, however many readings it sent.
+    all_hours = Window.partitionBy("machine_id")
+    usual, rate = F.col("usual_rate"), F.col("scrap_rate")
+    margin = sigmas * F.sqrt(usual * (1 - usual) / F.col("units"))
+    return (
+        readings.where(sound)
+        .groupBy("machine_id", floor_time("timestamp", HOUR).alias("hour"))
+        .agg(F.sum(units_made()).alias("units"), F.sum(or_zero("scrap_units")).alias("scrap_units"))
+        .withColumn("scrap_rate", F.col("scrap_units") / F.col("units"))
+        .withColumn("usual_rate", F.sum("scrap_units").over(all_hours) / F.sum("units").over(all_hours))
+        .withColumns({"lower_limit": clamp(usual - margin, 0.0, 1.0), "upper_limit": clamp(usual + margin, 0.0, 1.0)})
+        .withColumn("out_of_control", ~rate.between(F.col("lower_limit"), F.col("upper_limit")))
+    )
+
+
 def shift_production_rollup(readings: DataFrame) -> DataFrame:
     """Production by day, location and shift, with a subtotal ``level`` for each and a grand total.
 

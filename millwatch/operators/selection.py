@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from dataclasses import dataclass
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millwatch.functions.times import instant, shifted, utc_day
+from millwatch.functions.times import DAY, instant, shifted, utc_day
 from millwatch.schemas import EVENT_DATE, LOG_POSITION
 
 
@@ -27,6 +28,25 @@ def time_range(rows: DataFrame, time: str, start: datetime, end: datetime) -> Da
     return rows.where(F.col(time).between(instant(start), instant(end)))
 
 
+@dataclass(frozen=True)
+class Days:
+    """The UTC days from ``first`` to ``last``, both included."""
+
+    first: date
+    last: date
+
+    def __post_init__(self) -> None:
+        if self.last < self.first:
+            raise ValueError(f"{self.last} is before {self.first}")
+
+    def names(self) -> list[str]:
+        return [(self.first + later * DAY).isoformat() for later in range((self.last - self.first).days + 1)]
+
+    def select(self, rows: DataFrame, time: str) -> DataFrame:
+        start, end = datetime.combine(self.first, datetime.min.time()), datetime.combine(self.last, datetime.max.time())
+        return time_range(rows, time, start, end)
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row with the greatest ``order`` of each key.
 

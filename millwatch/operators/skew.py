@@ -92,8 +92,8 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], position: Column) -> Cuts |
 def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """An inner or left join in which ``rows`` may have very large keys. Null keys match each other.
 
-    The rows of a large key are dealt out by the hash of their values, and only that key's rows of
-    ``other`` are copied to each share.
+    The rows of a large key are dealt out by the hash of their values, so give them a column that tells copies
+    apart. Only that key's rows of ``other`` are repeated for each share.
     """
     cuts = find_cuts(rows, keys, F.lit(0))
     left = rows.withColumn(KEY, key_struct(keys))

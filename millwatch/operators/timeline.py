@@ -153,7 +153,8 @@ class Timeline:
 
     @property
     def _partition(self) -> tuple[str, ...]:
-        return (*self.keys, _SLICE) if self.sliced else self.keys
+        """Whether a key is cut adds no groups, but lets a pass over the cut keys drop the others unshuffled."""
+        return (*self.keys, _SLICE, _KEY_IS_CUT) if self.sliced else self.keys
 
     def _window(self, backward: bool = False) -> WindowSpec:
         return Window.partitionBy(*self._partition).orderBy(*map(F.desc if backward else F.asc, self.order))

@@ -42,3 +42,13 @@ def validate_readings(spark: SparkSession, data_dir: str, target: str | None = N
 def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late and how disordered each machine's readings arrive, to judge the allowance for late data."""
     return audits.arrival_lateness(read_table(spark, data_dir, READINGS))
+
+
+def late_allowance_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many readings each candidate allowance for late data could drop, to choose one for closing windows."""
+    return audits.late_allowance_losses(read_table(spark, data_dir, READINGS))
+
+
+def machine_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misspelled machine ids, each beside the usual spelling whose history it splits."""
+    return audits.machine_id_variants(read_table(spark, data_dir, READINGS))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millwatch.operators import condition, downtime, production, quality
+from millwatch.operators import alerts, condition, downtime, production, quality
 from millwatch.schemas import READINGS
 from millwatch.sources.tables import read_table
 
@@ -34,6 +34,11 @@ def oee_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return production.oee_components(read_table(spark, data_dir, READINGS))
 
 
+def scrap_control_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each machine's hourly scrap rate against control limits, to tell a real change from chance."""
+    return production.scrap_control_chart(read_table(spark, data_dir, READINGS))
+
+
 def shift_production_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Production by day, location and shift, with subtotals and a grand total."""
     return production.shift_production_rollup(read_table(spark, data_dir, READINGS))
@@ -79,6 +84,11 @@ def concurrent_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
     return downtime.concurrent_downtime(read_table(spark, data_dir, READINGS))
 
 
+def alert_hit_rates(spark: SparkSession, data_dir: str, limits: alerts.AlertLimits = alerts.AlertLimits()) -> DataFrame:
+    """How often each kind of alert is followed by a failure within five minutes, to tune the ``limits``."""
+    return alerts.alert_hit_rates(read_table(spark, data_dir, READINGS), limits)
+
+
 def quality_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much temperature and speed threaten quality in each running reading, and the scrap to expect."""
     return quality.quality_factors(read_table(spark, data_dir, READINGS))
@@ -94,6 +104,11 @@ def temperature_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return condition.temperature_outliers(read_table(spark, data_dir, READINGS))
 
 
+def stuck_sensor_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When a running machine's temperature or speed sensor froze, during which no limit could raise an alert."""
+    return condition.stuck_sensor_episodes(read_table(spark, data_dir, READINGS))
+
+
 def resample_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Irregular readings on a one-minute grid, so that machines can be compared at the same instants."""
     return condition.resample_readings(read_table(spark, data_dir, READINGS))

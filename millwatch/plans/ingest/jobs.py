@@ -17,7 +17,8 @@ from millwatch.operators.views import current_health
 from millwatch.plans.defaults import AS_OF
 from millwatch.schemas import BROKER_MESSAGES, METRICS, READINGS, TELEMETRY_LOG
 from millwatch.session import cached
-from millwatch.sources.tables import read_payloads, read_table, stream_payloads, stream_table
+from millwatch.sources.archive import LANDED, read_archive
+from millwatch.sources.tables import read_payloads, stream_payloads, stream_table
 from millwatch.sources.warehouse import Warehouse
 from millwatch.streaming import transport
 from millwatch.streaming.runner import StreamRunner, supervise
@@ -31,7 +32,7 @@ def parse_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_telemetry(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Turn archived readings back into messages, and export them as JSON lines to replay history."""
-    messages = parsing.encode_telemetry(read_table(spark, data_dir, READINGS))
+    messages = parsing.encode_telemetry(read_payloads(spark, data_dir, READINGS))
     Warehouse.at(spark, target).export("replay_messages", messages.select("payload").write.text)
     return messages
 
@@ -80,11 +81,11 @@ def stream_land_telemetry(
     log = stream_payloads(spark, data_dir, TELEMETRY_LOG, max_files)
     supervise(transport.start_landing(StreamRunner(warehouse), log))
     return (
-        transport.archive(warehouse)
+        read_archive(spark, warehouse.root)
         .groupBy("destination", "day", "log_partition")
         .agg(
             F.count("*").alias("records"),
-            F.count_distinct(F.when(F.col("destination") == transport.LANDED, F.col("machine_id"))).alias("machines"),
+            F.count_distinct(F.when(F.col("destination") == LANDED, F.col("machine_id"))).alias("machines"),
             F.min("log_offset").alias("first_offset"),
             F.max("log_offset").alias("last_offset"),
         )

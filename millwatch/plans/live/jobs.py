@@ -7,15 +7,19 @@ micro-batch. To keep a stream running, use ``millwatch.streaming`` with a live `
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from millwatch.models import error_risk
 from millwatch.operators.alerts import AlertLimits
 from millwatch.operators.parsing import parse_telemetry
+from millwatch.plans.defaults import CUTOFF
 from millwatch.schemas import ALERTS, KPIS, METRICS, READINGS, SCRAP, TELEMETRY_LOG
 from millwatch.sources.database import Database
-from millwatch.sources.tables import read_payloads, stream_payloads, stream_table
+from millwatch.sources.tables import read_payloads, read_table, stream_payloads, stream_table
 from millwatch.sources.warehouse import Warehouse
 from millwatch.streaming import ledgers, monitors, windows
 from millwatch.streaming.processor import DEFAULT_OUTPUTS, Processor, stored_per_machine
@@ -124,6 +128,19 @@ def stream_latest_machine_state(
     return warehouse.read(monitors.LATEST_STATE)
 
 
+def stream_error_risk(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    max_files: int | None = None,
+    cutoff: datetime = CUTOFF,
+) -> DataFrame:
+    """Keep each machine's current risk of ERROR, scoring arrivals with a model of the history before ``cutoff``."""
+    model = error_risk.train(read_table(spark, data_dir, READINGS), cutoff)
+    start = partial(monitors.start_error_risk, model=model)
+    return _follow_readings(Warehouse.at(spark, target), data_dir, max_files, start).read(monitors.MACHINE_RISKS)
+
+
 def stream_downtime_tracking(
     spark: SparkSession, data_dir: str, target: str | None = None, max_files: int | None = None
 ) -> DataFrame:

@@ -1,2 +1,2 @@
-WITH all_readings AS {{parse_telemetry}}
+WITH all_readings AS (SELECT *, 'factory_overall' AS scope FROM {{parse_telemetry}})
 SELECT * FROM {{kpis_of_readings}}

@@ -47,10 +47,10 @@ def error_risk_model(
 ) -> DataFrame:
     """Train and export a model of the risk of ERROR at the next reading, and score the held-out readings."""
     readings = read_table(spark, data_dir, READINGS)
-    is_past = F.col("timestamp") < instant(cutoff)
-    model = error_risk.train(error_risk.labelled_examples(readings.where(is_past)))
-    Warehouse.at(spark, target).export("error_risk_model", model.save)
-    scored = error_risk.score(model, error_risk.labelled_examples(readings.where(~is_past)))
+    model = error_risk.train(readings, cutoff)
+    Warehouse.at(spark, target).export(error_risk.EXPORT_NAME, model.save)
+    held_out = readings.where(F.col("timestamp") >= instant(cutoff))
+    scored = error_risk.score(model, error_risk.labelled_examples(held_out))
     return scored.select("reading_id", "machine_id", "timestamp", "next_is_error", "risk")
 
 
@@ -61,7 +61,7 @@ def scrap_reason_model(
     readings = read_table(spark, data_dir, READINGS)
     model = scrap_reason.train(readings, cutoff)
     if model:
-        Warehouse.at(spark, target).export("scrap_reason_model", model.save)
+        Warehouse.at(spark, target).export(scrap_reason.EXPORT_NAME, model.save)
     unseen = readings.where((F.col("scrap_units") > 0) & ~scrap_reason.is_training_example(cutoff))
     scored = scrap_reason.score(model, unseen)
     return scored.select("reading_id", "machine_id", "scrap_reason", "predicted_reason", "confidence")

@@ -1,2 +1,2 @@
-WITH all_readings AS (SELECT * FROM readings)
+WITH all_readings AS (SELECT *, 'factory_overall' AS scope FROM readings)
 SELECT * FROM {{kpis_of_readings}}

@@ -1,5 +1,5 @@
--- Factory-wide five-minute KPIs of "all_readings".
-SELECT 'factory_overall' AS scope,
+-- Five-minute KPIs of each scope in "all_readings".
+SELECT scope,
        time_bucket(INTERVAL 5 MINUTE, timestamp) AS window_start,
        window_start + INTERVAL 5 MINUTE AS window_end,
        count(DISTINCT machine_id) AS active_machines,
@@ -10,4 +10,4 @@ SELECT 'factory_overall' AS scope,
            AS availability_percentage,
        (coalesce(sum(good_units), 0) + coalesce(sum(scrap_units), 0))::BIGINT AS total_production_estimate
 FROM all_readings
-GROUP BY window_start
+GROUP BY scope, window_start

@@ -32,6 +32,9 @@ class Schema:
     name: str
     fields: tuple[Field, ...]
 
+    def __getitem__(self, name: str) -> Field:
+        return self.fields[self.columns.index(name)]
+
     @property
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
@@ -204,3 +207,6 @@ KPIS = Schema(
         Field("created_at", "timestamp"),
     ),
 )
+
+# The four tables that reports read, each with the time column that its daily folders follow.
+STORED_TABLES = {METRICS: "window_start", SCRAP: "timestamp", ALERTS: "timestamp", KPIS: "window_start"}

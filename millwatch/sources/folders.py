@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -12,8 +13,9 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._jvm, self._settings = spark._jvm, spark._jsc.hadoopConfiguration()
+        self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
+        self._files = self._hadoop_path(self.path).getFileSystem(self._settings)
 
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
@@ -21,10 +23,14 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._at(name))
 
-    def file_size(self, name: str) -> int | None:
-        """The size in bytes; None if ``name`` is a folder or does not exist."""
-        path = self._at(name)
-        return self._files.getFileStatus(path).getLen() if self._files.isFile(path) else None
+    def is_file(self, name: str) -> bool:
+        return self._files.isFile(self._at(name))
+
+    def row_groups(self, name: str) -> int:
+        """The number of row groups in a Parquet file, which is the most tasks that can share its rows."""
+        reader = self._jvm.org.apache.parquet.hadoop.ParquetFileReader
+        with closing(reader.open(self._settings, self._at(name))) as file:
+            return file.getRowGroups().size()
 
     def names(self, inside: str = ".") -> list[str]:
         """The sorted names in a subfolder; none if it does not exist."""
@@ -33,19 +39,13 @@ class Folder:
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._at(inside)))
 
     def read_text(self, name: str) -> str:
-        stream = self._files.open(self._at(name))
-        try:
+        with closing(self._files.open(self._at(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def create_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all. It must not exist yet."""
         draft = self._at(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
-        try:
+        with closing(self._files.create(draft, False)) as stream:
             stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
         if self.has(name) or not self._files.rename(draft, self._at(name)):
             raise FileExistsError(f"{self.path}/{name}")

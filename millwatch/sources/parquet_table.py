@@ -4,7 +4,7 @@ Every write is an ordinary ``df.write.parquet`` into a new folder, followed by a
 lists the folders now in use::
 
     machine_metrics_5min/
-        table_version=0000000007-3f9c2ab1/event_date=2025-04-01/part-....parquet
+        table_version=0000000007-0-3f9c2ab1/event_date=2025-04-01/part-....parquet
         _commits/0000000007.json
 
 A job that dies halfway leaves a folder that no commit names, so readers never see it. Nothing is
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, replace
 
@@ -24,13 +25,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from millwatch.functions.columns import ColumnOrName
-from millwatch.functions.times import utc_day
+from millwatch.functions.times import periods_between, utc_day, within_periods
 from millwatch.operators.selection import latest_per_key
 from millwatch.schemas import EVENT_DATE
 from millwatch.sources.folders import Folder
+from millwatch.vocabulary import METRICS_WINDOW
 
-# A day that has been upserted into this often is rewritten as one version, to keep reads cheap.
-MAX_VERSIONS_PER_DAY = 30
+# A stream leaves a small version per batch. This many of a day are merged into one, this many of those
+# again, and so on. Reads stay cheap, and a row is rewritten only two or three times in a day of batches.
+VERSIONS_PER_MERGE = 30
 
 _COMMITS = "_commits"
 _VERSION = "table_version"
@@ -94,13 +97,23 @@ class ParquetTable:
 
         ``with_date`` keeps the ``event_date`` column, so that later filters can skip whole folders.
         """
-        chosen = {day: versions for day, versions in self._stored().layout.items() if days is None or day in days}
-        revised = {day: versions for day, versions in chosen.items() if self.key and len(versions) > 1}
-        rows = self._scan({day: versions for day, versions in chosen.items() if day not in revised})
-        if revised:
-            key = [EVENT_DATE, *self.key] if self.dated_by else self.key
-            rows = rows.unionByName(latest_per_key(self._scan(revised), key, [_VERSION]))
-        return rows.drop(_VERSION) if with_date else rows.drop(_VERSION, EVENT_DATE)
+        rows = self._current({day: each for day, each in self._stored().layout.items() if days is None or day in days})
+        return rows if with_date else rows.drop(EVENT_DATE)
+
+    def read_around(self, rows: DataFrame, start: ColumnOrName, end: ColumnOrName | None = None) -> DataFrame:
+        """At least the stored rows whose time is the ``start`` of one of ``rows``, or from there to its ``end``.
+
+        It lists the five-minute periods touched, at most 288 per stored day, and skips the files of all others.
+        """
+        periods = periods_between(start, start if end is None else end, METRICS_WINDOW)
+        day_of = dict(
+            rows.select(F.explode(periods).alias("period"))
+            .distinct()
+            .withColumn("day", utc_day(F.timestamp_micros("period")).cast("string"))
+            .where(F.col("day").isin(list(self._stored().layout)))
+            .collect()
+        )
+        return self.read(set(day_of.values())).where(within_periods(self.dated_by, day_of.keys(), METRICS_WINDOW))
 
     def read_last_batch(self) -> DataFrame:
         """The rows that the newest micro-batch wrote, to pass them on to tables that depend on this one."""
@@ -120,21 +133,20 @@ class ParquetTable:
         if not self.key:
             raise ValueError(f"{self.path} has no key; use append")
         self._add(rows, batch)
-        self.compact(min_versions=MAX_VERSIONS_PER_DAY)
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
         """Make ``rows`` the whole table."""
         self._store(rows, batch, lambda stored, written: written)
 
-    def replace_days(self, rows: DataFrame) -> None:
-        """Replace the days that ``rows`` covers and leave the others alone."""
+    def replace_days(self, rows: DataFrame, days: Collection[str] = ()) -> None:
+        """Replace ``days``, even by nothing, and any others that ``rows`` covers. The rest is left alone."""
         self._check_fit(rows)
-        self._store(rows, None, lambda stored, written: stored | written)
+        self._store(rows, None, lambda stored, written: {day: stored[day] for day in stored.keys() - days} | written)
 
-    def compact(self, min_versions: int = 2) -> None:
-        """Rewrite each day that is spread over ``min_versions`` or more versions as a single one."""
-        if days := {day for day, versions in self._stored().layout.items() if len(versions) >= min_versions}:
-            self.replace_days(self.read(days))
+    def compact(self) -> None:
+        """Rewrite each day that is spread over several versions as a single one."""
+        if spread := {day: versions for day, versions in self._stored().layout.items() if len(versions) > 1}:
+            self._merge(spread)
 
     def unused_folders(self) -> list[str]:
         """Folders that were superseded or abandoned. Expire them once no running query reads them."""
@@ -151,6 +163,17 @@ class ParquetTable:
 
         self._check_fit(rows)
         self._store(rows, batch, stacked)
+        while due := _due_for_merging(self._stored().layout):
+            self._merge(due)
+
+    def _merge(self, newest: Layout) -> None:
+        """Replace the ``newest`` versions of some days by one."""
+
+        def merged(stored: Layout, written: Layout) -> Layout:
+            return stored | {day: stored[day][: -len(newest[day])] + written[day] for day in newest}
+
+        generation = 1 + max(_generation(version) for versions in newest.values() for version in versions)
+        self._store(self._current(newest).drop(EVENT_DATE), None, merged, generation)
 
     def _check_fit(self, rows: DataFrame) -> None:
         if self.exists():
@@ -158,13 +181,15 @@ class ParquetTable:
             if mismatch := columns ^ set(rows.dtypes):
                 raise ValueError(f"the rows do not fit {self.path}: {sorted(mismatch)}")
 
-    def _store(self, rows: DataFrame, batch: int | None, arrange: Callable[[Layout, Layout], Layout]) -> None:
+    def _store(
+        self, rows: DataFrame, batch: int | None, arrange: Callable[[Layout, Layout], Layout], generation: int = 0
+    ) -> None:
         """Write a new version and commit it. The commit fails if another writer got there first."""
         if self.has_batch(batch):
             return
         before = self._latest() or Commit(0, {}, self.key, self.dated_by, {}, None, {})
         number = before.number + 1
-        written = self._write(rows, f"{number:010d}-{uuid.uuid4().hex[:8]}", gather_days=batch is None)
+        written = self._write(rows, f"{number:010d}-{generation}-{uuid.uuid4().hex[:8]}", gather_days=batch is None)
         commit = replace(before, number=number, schema=rows.schema.jsonValue(), layout=arrange(before.layout, written))
         if batch is not None:
             commit = replace(commit, last_batch=batch, last_batch_layout=written)
@@ -185,6 +210,15 @@ class ParquetTable:
     def _days_in(self, version: str) -> list[str]:
         return _values_of(EVENT_DATE, self._folder.names(_subfolder(version))) if self.dated_by else [_UNDATED]
 
+    def _current(self, layout: Layout) -> DataFrame:
+        """The newest row of each key. Only days with several versions pay for a shuffle."""
+        revised = {day: versions for day, versions in layout.items() if self.key and len(versions) > 1}
+        rows = self._scan({day: versions for day, versions in layout.items() if day not in revised})
+        if revised:
+            key = [EVENT_DATE, *self.key] if self.dated_by else self.key
+            rows = rows.unionByName(latest_per_key(self._scan(revised), key, [_VERSION]))
+        return rows.drop(_VERSION)
+
     def _scan(self, layout: Layout) -> DataFrame:
         schema = self._schema().add(_VERSION, "string")
         if self.dated_by:
@@ -203,17 +237,28 @@ class ParquetTable:
         raise FileNotFoundError(f"nothing has been written to {self.path}")
 
     def _latest(self) -> Commit | None:
-        if self._known is None or self._folder.has(_commit_file(self._known.number + 1)):
-            files = [name for name in self._folder.names(_COMMITS) if name.endswith(".json")]
-            if files:
-                self._known = Commit(**json.loads(self._folder.read_text(f"{_COMMITS}/{files[-1]}")))
+        """Commits are numbered without gaps, so the newest is found without listing them all."""
+
+        def is_unused(number: int) -> bool:
+            return not self._folder.has(_commit_file(number))
+
+        known, ahead = self._known.number if self._known else 0, 1
+        while not is_unused(known + ahead):
+            ahead *= 2
+        if ahead > 1:
+            newest = known + bisect_left(range(known + 1, known + ahead), True, key=is_unused)
+            self._known = Commit(**json.loads(self._folder.read_text(_commit_file(newest))))
         return self._known
 
 
-def days_of(rows: DataFrame, *times: ColumnOrName) -> set[str]:
-    """The UTC dates on which any of the ``times`` of ``rows`` fall, for ``ParquetTable.read``."""
-    dates = F.explode(F.array(*[utc_day(time) for time in times])).alias("day")
-    return {row.day for row in rows.select(dates).distinct().select(F.col("day").cast("string")).collect()}
+def _generation(version: str) -> int:
+    """How often the rows of a version have been merged."""
+    return int(version.split("-")[1])
+
+
+def _due_for_merging(layout: Layout) -> Layout:
+    newest = {day: each[-VERSIONS_PER_MERGE:] for day, each in layout.items() if len(each) >= VERSIONS_PER_MERGE}
+    return {day: versions for day, versions in newest.items() if len(set(map(_generation, versions))) == 1}
 
 
 def _commit_file(number: int) -> str:

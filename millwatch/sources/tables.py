@@ -4,23 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millwatch.schemas import PARTIALS, Schema
+from millwatch.schemas import PARTIALS, READINGS, Schema
+from millwatch.sources.archive import ARCHIVE, archived_readings
 from millwatch.sources.folders import Folder
 from millwatch.sources.parquet_table import ParquetTable
 
-# A file of payloads up to this size has too few row groups to keep all cores parsing.
-_SPREAD_UP_TO_BYTES = 512 * 2**20
-
 
 def read_table(spark: SparkSession, data_dir: str, schema: Schema) -> DataFrame:
     """Read ``<name>.parquet``, a file or a folder, with its declared schema.
 
     If a job of this library has written the table into ``data_dir``, that one is read instead, so the
-    target of one job can be the data folder of the next.
+    target of one job can be the data folder of the next. For ``readings`` that is the archive of the log.
     """
     written = ParquetTable(spark, f"{data_dir}/{schema.name}")
     if written.exists():
         return written.read(with_date=True).drop(PARTIALS)
+    if schema is READINGS and Folder(spark, data_dir).has(ARCHIVE):
+        return archived_readings(spark, data_dir)
     return spark.read.schema(schema.ddl).parquet(f"{data_dir}/{_file_name(schema)}")
 
 
@@ -30,14 +30,14 @@ def stream_table(spark: SparkSession, data_dir: str, schema: Schema, max_files:
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     name = _file_name(schema)
-    if Folder(spark, data_dir).file_size(name) is not None:
+    if Folder(spark, data_dir).is_file(name):
         # The file source takes only folders and patterns, so a single file is given as a pattern.
         name = f"{{{name}}}"
     return reader.parquet(f"{data_dir}/{name}").select(*schema.columns)
 
 
 def read_payloads(spark: SparkSession, data_dir: str, schema: Schema) -> DataFrame:
-    """``read_table`` for raw messages that are about to be parsed."""
+    """``read_table`` for rows that are about to be parsed from JSON or turned into it."""
     return _spread(read_table(spark, data_dir, schema), data_dir, schema)
 
 
@@ -47,12 +47,10 @@ def stream_payloads(spark: SparkSession, data_dir: str, schema: Schema, max_file
 
 
 def _spread(messages: DataFrame, data_dir: str, schema: Schema) -> DataFrame:
-    """Deal a single small file out to all cores. Anything larger is parsed where it is read."""
-    spark = messages.sparkSession
-    size = Folder(spark, data_dir).file_size(_file_name(schema))
-    if size is None or size > _SPREAD_UP_TO_BYTES:
-        return messages
-    return messages.repartition(spark.sparkContext.defaultParallelism)
+    """Deal out a lone file whose few row groups would leave most cores idle. Anything else stays where it is read."""
+    folder, name = Folder(messages.sparkSession, data_dir), _file_name(schema)
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    return messages.repartition(cores) if folder.is_file(name) and 2 * folder.row_groups(name) <= cores else messages
 
 
 def _file_name(schema: Schema) -> str:

@@ -7,8 +7,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millwatch.schemas import PARTIALS
+from millwatch.operators.selection import Days
+from millwatch.schemas import PARTIALS, STORED_TABLES
 from millwatch.session import fresh_folder
+from millwatch.sources.database import Database, DatabaseTable
 from millwatch.sources.folders import Folder
 from millwatch.sources.parquet_table import ParquetTable
 
@@ -40,12 +42,24 @@ class Warehouse:
         """A table's current rows, without the partial results that streams keep in them."""
         return self.table(name).read().drop(PARTIALS)
 
-    def publish(self, name: str, rows: DataFrame, key: Sequence[str] = (), dated_by: str | None = None) -> DataFrame:
-        """Make ``rows`` the whole of a table, and return them as they were written."""
+    def publish(
+        self, name: str, rows: DataFrame, key: Sequence[str] = (), dated_by: str | None = None, days: Days | None = None
+    ) -> DataFrame:
+        """Make ``rows`` the whole of a table, or of some of its ``days``, and return them as they were written."""
         table = self.table(name, key, dated_by)
+        if days:
+            table.replace_days(rows, days.names())
+            return table.read(days.names())
         table.replace(rows)
         return table.read()
 
+    def import_tables(self, database: Database) -> None:
+        """Copy the four stored tables, with their serial ``id``, out of a database that has been filled so far."""
+        for schema, time in STORED_TABLES.items():
+            rows = DatabaseTable(self.spark, database, schema.name, ["id"]).read()
+            declared = [rows[field.name].cast(field.type) for field in schema.fields]
+            self.publish(schema.name, rows.select(*declared), dated_by=time)
+
     def export(self, name: str, write: Callable[[str], None]) -> str:
         """Have ``write`` create the next numbered folder of an output that is no table, such as a model."""
         folder = Folder(self.spark, self.path(name))

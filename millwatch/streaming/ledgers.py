@@ -24,6 +24,7 @@ from millwatch.functions.readings import in_state
 from millwatch.functions.times import micros, micros_between, shifted
 from millwatch.operators.downtime import enters_error, error_counters
 from millwatch.operators.quality import INITIAL_QUALITY, KEPT_ON_ERROR, KEPT_WHEN_PRODUCING, quality_gain
+from millwatch.operators.selection import latest_per_key
 from millwatch.operators.timeline import Timeline
 from millwatch.session import cached
 from millwatch.sources.parquet_table import ParquetTable
@@ -138,9 +139,11 @@ def _start(
             if waiting.exists():
                 pool = pool.unionByName(waiting.read())
             is_ripe = (F.unix_micros("timestamp") < F.lit(horizon)).eqNullSafe(True)
-            # Each table is committed before those it is computed from, so a replay finds its inputs unchanged.
-            published.upsert(_fold(ledger, settled, pool), batch)
-            settled.upsert(_fold(ledger, settled, pool.where(is_ripe)), batch)
+            if not settled.has_batch(batch):
+                settled.upsert(_fold(ledger, settled, pool.where(is_ripe)), batch)
+            changed = settled.read_last_batch().unionByName(_fold(ledger, settled, pool.where(~is_ripe)))
+            published.upsert(latest_per_key(changed, ["machine_id"], ["readings"]), batch)
+            # The waiting readings are replaced last, so that a replay starts from the same pool.
             waiting.replace(pool.where(~is_ripe).hint("rebalance"), batch)
 
     narrow = readings.select("reading_id", "machine_id", "timestamp", "ingested_at", "state", *inputs)

@@ -1,10 +1,11 @@
-"""Live tables that watch the fleet: newest state, overheating, silence, and the warnings before scrap."""
+"""Live tables that watch the fleet: newest state, risk, overheating, silence, and the warnings before scrap."""
 
 from __future__ import annotations
 
 from datetime import timedelta
 from functools import partial
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,16 +13,17 @@ from pyspark.sql.streaming import StreamingQuery
 from millwatch.functions.measures import greatest, tally, total
 from millwatch.functions.numbers import is_finite
 from millwatch.functions.times import MINUTE, floor_time, micros, micros_between, seconds_between, shifted
+from millwatch.models import error_risk
 from millwatch.operators.alerts import WARNING_PERIOD, preceding_alerts
 from millwatch.operators.rollup import Rollup
 from millwatch.operators.selection import row_identity
 from millwatch.session import cached
-from millwatch.sources.parquet_table import days_of
 from millwatch.streaming.runner import StreamRunner
 from millwatch.streaming.upserts import merge_batch, store_output
 from millwatch.vocabulary import CRITICAL_TEMPERATURE, METRICS_WINDOW
 
 LATEST_STATE = "latest_machine_state"
+MACHINE_RISKS = "machine_risks"
 HEAT_WINDOWS = "heat_windows"
 SILENCES = "machine_silences"
 WARNED_SCRAP = "alerts_before_scrap"
@@ -43,6 +45,24 @@ def start_latest_state(runner: StreamRunner, readings: DataFrame) -> StreamingQu
     return runner.for_each_batch("latest_state", machines, store, mode="update")
 
 
+def start_error_risk(runner: StreamRunner, readings: DataFrame, model: PipelineModel | None = None) -> StreamingQuery:
+    """Keep each machine's risk of ERROR after its newest running reading, and the failures expected so far.
+
+    The default ``model`` is the one last exported to the runner's warehouse.
+    """
+    model = model or PipelineModel.load(runner.warehouse.latest_export(error_risk.EXPORT_NAME))
+    running = readings.where(error_risk.is_scorable())
+    newest = F.max_by(F.struct("reading_id", "timestamp", "temperature", "risk"), F.struct("timestamp", "reading_id"))
+    machines = (
+        error_risk.score(model, running)
+        .groupBy("machine_id")
+        .agg(newest.alias("newest"), F.count("*").alias("scored_readings"), F.sum("risk").alias("expected_failures"))
+        .select("machine_id", "newest.*", "scored_readings", "expected_failures")
+    )
+    store = partial(store_output, runner.warehouse.table(MACHINE_RISKS, ["machine_id"]), "update")
+    return runner.for_each_batch("error_risk", machines, store, mode="update")
+
+
 def start_overheating(
     runner: StreamRunner,
     readings: DataFrame,
@@ -127,19 +147,19 @@ def start_alerts_before_scrap(
     """Keep each scrap event with the alerts of the ``period`` before it, whichever arrives first or late.
 
     New events are matched with all alerts, and stored events with the new alerts only, which adds to their
-    counts. So each match is counted once, and only the days that a micro-batch touches are read.
+    counts. So each match is counted once, and only the times that a micro-batch touches are read.
     """
     identity = row_identity(scrap)
     event_columns = [*identity, "machine_id", "timestamp", "scrap_units"]
     alert_columns = ["machine_id", "timestamp", "alert_level"]
-    results = runner.warehouse.table(WARNED_SCRAP, identity, dated_by="timestamp")
+    results = runner.warehouse.table(WARNED_SCRAP, [*identity, "timestamp"], dated_by="timestamp")
     seen_alerts = runner.warehouse.table(f"{WARNED_SCRAP}_seen_alerts", dated_by="timestamp")
 
     def matches(new_events: DataFrame, new_alerts: DataFrame) -> DataFrame:
         if not seen_alerts.exists():
             return preceding_alerts(new_events, new_alerts, identity, period)
-        old_alerts = seen_alerts.read(days_of(new_events, "timestamp", shifted("timestamp", -period)))
-        old_events = results.read(days_of(new_alerts, "timestamp", shifted("timestamp", period)))
+        old_alerts = seen_alerts.read_around(new_events, shifted("timestamp", -period), "timestamp")
+        old_events = results.read_around(new_alerts, "timestamp", shifted("timestamp", period))
         gained = preceding_alerts(old_events.select(*event_columns), new_alerts, identity, period).where("alerts > 0")
         revised = (
             gained.unionByName(old_events.join(gained, identity, "left_semi"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 import threading
+import time
 import zlib
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -18,6 +20,8 @@ BatchHandler = Callable[[DataFrame, int], None]
 
 _POLL_SECONDS = 0.2
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class StreamRunner:
@@ -39,7 +43,13 @@ class StreamRunner:
         self, name: str, rows: DataFrame, handle: BatchHandler, every: timedelta = MINUTE, mode: str = "append"
     ) -> StreamingQuery:
         """After a failure ``handle`` gets the last batch again, and must then change nothing."""
-        return self.start(name, rows.writeStream.outputMode(mode).foreachBatch(handle), every)
+
+        def handle_and_log(batch_rows: DataFrame, batch: int) -> None:
+            started = time.monotonic()
+            handle(batch_rows, batch)
+            _log.info("%s: stored batch %d in %.1f s", name, batch, time.monotonic() - started)
+
+        return self.start(name, rows.writeStream.outputMode(mode).foreachBatch(handle_and_log), every)
 
 
 def supervise(

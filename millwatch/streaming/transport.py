@@ -17,8 +17,8 @@ from millwatch.operators.bridge import STATISTICS_WINDOW, route, statistics_roll
 from millwatch.operators.parsing import is_reading, typed_messages
 from millwatch.schemas import MESSAGE, TELEMETRY_LOG
 from millwatch.session import cached
+from millwatch.sources.archive import ARCHIVE, LANDED, QUARANTINED
 from millwatch.sources.logs import KafkaTopic
-from millwatch.sources.parquet_table import days_of
 from millwatch.sources.warehouse import Warehouse
 from millwatch.streaming.runner import StreamRunner
 from millwatch.streaming.upserts import merge_batch
@@ -26,11 +26,8 @@ from millwatch.vocabulary import TELEMETRY_TOPICS
 
 FORWARDED_LOG = f"{TELEMETRY_LOG.name}.parquet"
 BRIDGE_STATISTICS = "bridge_statistics"
-ARCHIVE = "telemetry_archive"
 DISTINCT_READINGS = "distinct_readings"
 
-LANDED, QUARANTINED = "landed", "quarantined"
-
 
 def start_bridge(
     runner: StreamRunner, messages: DataFrame, topic_filter: str = TELEMETRY_TOPICS, kafka: KafkaTopic | None = None
@@ -88,17 +85,11 @@ def start_landing(runner: StreamRunner, log: DataFrame) -> StreamingQuery:
     return runner.start("landing", writer.option("path", runner.warehouse.path(ARCHIVE)))
 
 
-def archive(warehouse: Warehouse) -> DataFrame:
-    """What ``start_landing`` has committed. Filters on ``destination`` and ``day`` skip whole folders."""
-    schema = f"{TELEMETRY_LOG.ddl}, {MESSAGE.ddl}, destination string, day date"
-    return warehouse.spark.read.schema(schema).parquet(warehouse.path(ARCHIVE))
-
-
 def start_deduplication(runner: StreamRunner, readings: DataFrame) -> StreamingQuery:
     """Append each distinct reading once, however far apart its deliveries are.
 
     ``dropDuplicates`` would have to keep every reading ever seen in its state. Copies share a timestamp,
-    so it is enough to compare a micro-batch with the days of the output that it touches.
+    so it is enough to compare a micro-batch with the output around the times that it touches.
     """
     table = runner.warehouse.table(DISTINCT_READINGS, dated_by="timestamp")
 
@@ -106,8 +97,7 @@ def start_deduplication(runner: StreamRunner, readings: DataFrame) -> StreamingQ
         if not table.exists():
             table.append(deliveries.distinct(), batch)
             return
-        with cached(deliveries):
-            passed_on = table.read(days_of(deliveries, "timestamp"))
-            table.append(deliveries.subtract(passed_on), batch)
+        with cached(deliveries.distinct()) as fresh:
+            table.append(fresh.exceptAll(table.read_around(fresh, "timestamp")), batch)
 
     return runner.for_each_batch("deduplication", readings.select(*MESSAGE.columns), store)

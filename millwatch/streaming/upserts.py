@@ -11,18 +11,18 @@ from pyspark.sql import DataFrame
 
 from millwatch.operators.rollup import Rollup
 from millwatch.session import cached
-from millwatch.sources.parquet_table import ParquetTable, days_of
+from millwatch.sources.parquet_table import ParquetTable
 
 
 def merge_batch(table: ParquetTable, rollup: Rollup, rows: DataFrame, batch: int) -> None:
-    """Aggregate a micro-batch and merge it into a dated table, once. Only the days it touches are read."""
+    """Aggregate a micro-batch and merge it into a dated table, once. Only the times it touches are read."""
     if table.has_batch(batch):
         return
     if not table.exists():
         table.upsert(rollup.storable(rollup.partial(rows)), batch)
         return
     with cached(rollup.partial(rows)) as fresh:
-        touched = table.read(days_of(fresh, table.dated_by)).join(fresh, list(rollup.keys), "left_semi")
+        touched = table.read_around(fresh, table.dated_by).join(fresh, list(rollup.keys), "left_semi")
         table.upsert(rollup.storable(rollup.merge(fresh.unionByName(rollup.reopen(touched)))), batch)
 
 

@@ -40,7 +40,7 @@ def _rows(table: pa.Table) -> list[tuple]:
 def assert_same_rows(actual, expected, ordered: bool = False) -> None:
     """Equal column names, types and rows, with doubles equal to nine digits. Takes DataFrames or Arrow tables."""
     actual, expected = (each if isinstance(each, pa.Table) else each.toArrow() for each in (actual, expected))
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert [(each.name, each.type) for each in actual.schema] == [(each.name, each.type) for each in expected.schema]
     assert actual.num_rows == expected.num_rows
     found, wanted = (_rows(each) if ordered else sorted(_rows(each), key=_sort_key) for each in (actual, expected))
     for left, right in zip(found, wanted):

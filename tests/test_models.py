@@ -17,9 +17,11 @@ from millwatch.operators.co_alerting import co_alerting_groups
 from millwatch.operators.components import connected_components
 from millwatch.operators.sketches import COUNTED, GAUGES, QUANTILES
 from millwatch.plans.defaults import CUTOFF
+from millwatch.plans.live.jobs import stream_error_risk
 from millwatch.plans.models import jobs
 from millwatch.plans.statements import expand, statement
 from millwatch.schemas import ALERTS, METRICS, READINGS
+from millwatch.sources.tables import read_table
 from tests.building import at, deliver, frame, reading_rows, readings
 from tests.comparing import records, run_sql
 
@@ -89,6 +91,21 @@ def test_error_risk_holds_up_on_held_out_readings(spark, history_dir, warehouse)
     assert 0 < 10 * cool["risk"] < hot["risk"] < 1
 
 
+@pytest.mark.parametrize("fleet", FLEETS)
+def test_live_risks_equal_scoring_each_machine_by_hand(spark, request, fleet):
+    folder, histories = request.getfixturevalue(fleet), defaultdict(list)
+    archive = read_table(spark, folder, READINGS)
+    for row in records(error_risk.score(error_risk.train(archive, CUTOFF), archive).orderBy("timestamp", "reading_id")):
+        if row["state"] == "RUNNING" and row["temperature"] is not None and math.isfinite(row["temperature"]):
+            histories[row["machine_id"]].append(row)
+    for live in records(stream_error_risk(spark, folder, max_files=1)):
+        history = histories.pop(live["machine_id"])
+        assert (live["reading_id"], live["scored_readings"]) == (history[-1]["reading_id"], len(history))
+        assert live["risk"] == pytest.approx(history[-1]["risk"])
+        assert live["expected_failures"] == pytest.approx(sum(row["risk"] for row in history))
+    assert not histories
+
+
 def test_scrap_reasons_beat_guessing_the_commonest(spark, history_dir):
     scrap = run_sql("SELECT * FROM readings WHERE scrap_units > 0", history_dir).to_pylist()
     training = [row for row in scrap if row["scrap_reason"] in scrap_reason.REASONS and row["timestamp"] < CUTOFF]
@@ -155,10 +172,8 @@ def test_regimes_are_settled_and_tighter_than_slices_by_speed(spark, warehouse,
 
 @pytest.mark.parametrize("temperatures", [[], [0.1] * 7, [0.1, 0.7] * 5, [1] * 30 + [2, 3, 50]])
 def test_there_are_as_many_regimes_as_distinct_points_allow(spark, temperatures):
-    rows = [
-        {"id": n, "machine_id": "A", "window_start": at(300 * n), "avg_temperature": value, "avg_speed": 5, "avg_oee": 1}
-        for n, value in enumerate(temperatures)
-    ]
+    steady = {"machine_id": "A", "avg_speed": 5, "avg_oee": 1}
+    rows = [{"id": n, "window_start": at(300 * n), "avg_temperature": t, **steady} for n, t in enumerate(temperatures)]
     found = records(operating_regimes(frame(spark, METRICS, rows)).windows)
     assert len({row["regime"] for row in found}) == len(set(temperatures))
     assert [row["distance"] for row in found] == pytest.approx([0] * len(rows))
@@ -207,7 +222,8 @@ def groups_of(nodes, links):
 def test_co_alerting_groups_match_comparing_every_pair(spark, quiet_limit):
     rng = random.Random(2)
     outages = [[], [], [100], [100, 101], [100, 101, 102], [103, 104]]
-    minutes = {f"M{n}": {*rng.sample(range(90), rng.choice([0, 0, 1, 3, 6, 19])), *rng.choice(outages)} for n in range(70)}
+    sizes = [0, 0, 1, 3, 6, 19]
+    minutes = {f"M{n}": {*rng.sample(range(90), rng.choice(sizes)), *rng.choice(outages)} for n in range(70)}
     minutes = {machine: own for machine, own in minutes.items() if own}
     links = [
         (a, b)
@@ -223,7 +239,8 @@ def test_co_alerting_groups_match_comparing_every_pair(spark, quiet_limit):
     ]
     found = records(co_alerting_groups(frame(spark, ALERTS, alerts), quiet_limit=quiet_limit))
     assert sorted(tuple(row.values()) for row in found) == sorted(
-        (machine, len(own), degree[machine], min(group[machine]), len(group[machine])) for machine, own in minutes.items()
+        (machine, len(own), degree[machine], min(group[machine]), len(group[machine]))
+        for machine, own in minutes.items()
     )
 
 

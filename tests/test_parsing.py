@@ -62,7 +62,17 @@ CONVERSIONS = {
         ('"0,5"', None),
         ("null", None),
     ],
-    "alarm": [("true", True), ('" YES "', True), ("1", True), ('"F"', False), ("0", False), ("12", None), ("1.0", None)],
+    "alarm": [
+        ("true", True),
+        ('" YES "', True),
+        ("1", True),
+        ('"F"', False),
+        ("0", False),
+        ("12", None),
+        ("1.0", None),
+        ('""', None),
+        ('{"on": true}', None),
+    ],
     "last_maintenance": [
         ('"2025-06-21T17:34:46.236153+02:00"', utc("2025-06-21 15:34:46.236153")),
         ('"2025-06-21T17:34:46-0430"', utc("2025-06-21 22:04:46")),
@@ -91,9 +101,10 @@ CONVERSIONS = {
 
 
 @pytest.mark.parametrize("field", CONVERSIONS)
-def test_each_field_converts_or_becomes_null_without_costing_the_row(spark, field):
+@pytest.mark.parametrize("beside", ['"speed": 1', '"speed": "fast"'], ids=["sound_neighbour", "odd_neighbour"])
+def test_each_field_converts_or_becomes_null_without_costing_the_row(spark, field, beside):
     cases = CONVERSIONS[field]
-    parsed = parse_telemetry(log(spark, [with_raw(f'"{field}": {text}') for text, _ in cases]))
+    parsed = parse_telemetry(log(spark, [with_raw(beside, f'"{field}": {text}') for text, _ in cases]))
     found = [row[field] for row in records(parsed.orderBy("log_offset"))]
     assert [(text, str(value)) for (text, _), value in zip(cases, found)] == [(a, str(b)) for a, b in cases]
 

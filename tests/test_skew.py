@@ -89,7 +89,8 @@ def test_a_salted_join_neither_loses_nor_multiplies_rows(spark, slice_rows, rows
     slice_rows(20)
     labels = {"hot": ["p", "q"], None: ["r"], "single": ["s"], "absent": ["t"]}
     other = pa.Table.from_pylist([{"key": key, "label": label} for key in labels for label in labels[key]])
-    joined = skew.salted_join(spark.createDataFrame(pa.Table.from_pylist(rows)), spark.createDataFrame(other), ["key"], how)
+    large = spark.createDataFrame(pa.Table.from_pylist(rows))
+    joined = skew.salted_join(large, spark.createDataFrame(other), ["key"], how)
     unmatched = [None] if how == "left" else []
     expected = Counter((row["id"], label) for row in rows for label in labels.get(row["key"], unmatched))
     assert Counter((row["id"], row["label"]) for row in records(joined)) == expected

@@ -8,6 +8,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from millwatch.functions.times import MINUTE, shifted
 from millwatch.schemas import SCRAP
 from millwatch.session import fresh_folder, shared_folder
 from millwatch.sources import parquet_table
@@ -68,10 +69,12 @@ def test_replacing_days_leaves_the_others_alone(table, events):
     table.replace(events({1: 1, 11: 2, 12: 3}))
     table.replace_days(events({13: 4}))
     assert units(table.read()) == [(1, 1), (13, 4)]
+    table.replace_days(events({}), ["2025-04-01"])
+    assert units(table.read()) == [(13, 4)]
 
 
 def test_compaction_keeps_rows_and_progress_and_deletes_nothing(table, events, monkeypatch):
-    monkeypatch.setattr(parquet_table, "MAX_VERSIONS_PER_DAY", 3)
+    monkeypatch.setattr(parquet_table, "VERSIONS_PER_MERGE", 3)
     for batch, changes in enumerate([{1: 1, 11: 1}, {1: 2, 2: 2}, {2: 3}]):
         table.upsert(events(changes), batch)
     in_use = {Path(file.removeprefix("file://")).parent for file in table.read().inputFiles()}
@@ -82,6 +85,30 @@ def test_compaction_keeps_rows_and_progress_and_deletes_nothing(table, events, m
     assert all(folder.is_dir() for folder in unused)
 
 
+@pytest.mark.parametrize("key", [(), ["id"]], ids=["appended", "upserted"])
+def test_a_long_stream_keeps_few_versions_and_leaves_old_merges_alone(spark, warehouse, events, monkeypatch, key):
+    monkeypatch.setattr(parquet_table, "VERSIONS_PER_MERGE", 3)
+    table = warehouse.table("events", key, dated_by="timestamp")
+    versions = []
+    for batch in range(13):
+        (table.upsert if key else table.append)(events({batch % 5: batch}), batch)
+        versions.append({Path(file).parents[1].name for file in table.read().inputFiles()})
+    assert list(map(len, versions)) == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 3, 2, 3]
+    assert versions[8] < versions[12]
+    current = range(8, 13) if key else range(13)
+    assert units(ParquetTable(spark, table.path).read()) == sorted((batch % 5, batch) for batch in current)
+
+
+@pytest.mark.parametrize("hours_apart", [1, 2], ids=["one_stretch", "many_stretches"])
+def test_reading_around_rows_misses_nothing_and_skips_far_times(spark, table, hours_apart):
+    table.replace(frame(spark, SCRAP, [{"id": n, "timestamp": at(minutes=30 * n)} for n in range(200)]))
+    ends = range(10, 170, 2 * hours_apart)
+    asked = frame(spark, SCRAP, [{"timestamp": at(minutes=30 * n)} for n in ends])
+    around = table.read_around(asked, shifted("timestamp", -30 * MINUTE), "timestamp")
+    assert {n - back for n in ends for back in (0, 1)} <= {row["id"] for row in records(around)} <= set(range(8, 170))
+    assert table.read_around(asked.limit(0), "timestamp").isEmpty()
+
+
 def test_misuse_is_refused(warehouse, table, events):
     with pytest.raises(FileNotFoundError):
         table.read()

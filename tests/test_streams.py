@@ -120,10 +120,11 @@ def test_the_processor_keeps_a_database_up_to_date(spark, tmp_path, warehouse):
     "mode, counts, dropped, open_windows",
     [("update", [1, 2, 1], [1], 1), ("append", [1, 2], [1], 1), ("complete", [2, 2, 1], [], 3)],
 )
-def test_what_each_output_mode_does_with_a_late_reading(spark, tmp_path, warehouse, mode, counts, dropped, open_windows):
+def test_what_each_mode_does_with_a_late_reading(spark, tmp_path, warehouse, mode, counts, dropped, open_windows):
     for row in reading_rows([{"timestamp": at(minutes=minute)} for minute in (1, 11, 12, 2, 21)]):
         deliver(tmp_path, READINGS, [row])
-    query = windows.start_windowed_metrics(StreamRunner(warehouse), stream_table(spark, str(tmp_path), READINGS, 1), mode)
+    stream = stream_table(spark, str(tmp_path), READINGS, max_files=1)
+    query = windows.start_windowed_metrics(StreamRunner(warehouse), stream, mode)
     supervise(query, on_poll=windows.DroppedInputReport(query, warehouse))
     stored, report = warehouse.read(windows.WINDOWED_METRICS), warehouse.table(windows.DROPPED_INPUT)
     assert [row["total_readings"] for row in records(stored.orderBy("window_start"))] == counts
