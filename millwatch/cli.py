@@ -67,7 +67,7 @@ def run_job(options: argparse.Namespace) -> None:
     job = all_jobs()[options.job]
     takes = inspect.signature(job).parameters
     given = {name: vars(options)[name] for name in ("target", "start", "end", "cutoff", "max_files")}
-    given["days"] = Days(*options.days) if options.days else None
+    given |= {"days": Days(*options.days) if options.days else None, "database": _database(options)}
     given = {name: value for name, value in given.items() if value is not None}
     if unknown := given.keys() - takes.keys():
         raise SystemExit(f"{options.job} takes no {', '.join(sorted(unknown))}")
@@ -217,7 +217,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add("list", list_jobs)
 
-    running = add("run", run_job, answers)
+    running = add("run", run_job, answers, login)
     running.add_argument("job", choices=all_jobs(), metavar="JOB")
     running.add_argument("--target", help="folder for what the job writes")
     running.add_argument("--start", **moment, help="start of a dashboard range; default two hours before its end")
@@ -226,6 +226,7 @@ def _parser() -> argparse.ArgumentParser:
     running.add_argument(
         "--days", type=date.fromisoformat, nargs=2, metavar=("FIRST", "LAST"), help="rebuild only these UTC days"
     )
+    running.add_argument("--jdbc-url", help="database for the job to load")
     running.add_argument("--max-files", type=int, metavar="N", help="most input files per micro-batch")
 
     add("sql", query_views, answers).add_argument("statement")

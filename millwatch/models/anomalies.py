@@ -17,7 +17,6 @@ from itertools import combinations, combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwatch.functions.columns import named
 from millwatch.functions.matrices import cofactor, determinant
 from millwatch.functions.numbers import add_up, is_finite, ratio
 from millwatch.functions.times import floor_time
@@ -105,34 +104,28 @@ def score_windows(
         for a, b in combinations_with_replacement(SENSORS, 2)
     )
     sensors_read = add_up(F.col(sensor).isNotNull().cast("int") for sensor in SENSORS)
-
-    def worst(cause: str, scores: dict[str, Column]) -> Column:
-        findings = [
-            F.struct(score.alias("score"), F.lit(cause).alias("cause"), F.lit(sensor).alias("sensor"))
-            for sensor, score in scores.items()
-        ]
-        return F.array_max(F.array(*findings))
-
-    findings = {
-        "drift": worst("drift", {s: F.abs(F.avg(f"z_{s}")) for s in SENSORS}),
-        "stuck": worst("stuck", {s: F.sqrt(-2 * _still_steps(s) * F.log(F.max(f"{s}_stillness"))) for s in SENSORS}),
-        "combination": worst("combination", {"all": F.sqrt(F.max(ratio(squared_distance, sensors_read)))}),
+    scores = {
+        "drift": {s: F.abs(F.avg(f"z_{s}")) for s in SENSORS},
+        "stuck": {s: F.sqrt(2 * _still_steps(s) * -F.log(F.max(f"{s}_stillness"))) for s in SENSORS},
+        "combination": {"all": F.sqrt(F.max(ratio(squared_distance, sensors_read)))},
     }
-    highest = F.greatest(*[F.when(F.col(f"{cause}.score").isNotNull(), F.col(cause)) for cause in findings])
+    causes, sensors = zip(*[(cause, sensor) for cause in scores for sensor in scores[cause]])
+    highest = F.array_max(F.concat(*scores))
+    place = F.array_position(F.concat(*scores), highest).cast("int") - 1
     return (
         salted_join(_sensor_values(readings, window), profiles.withColumns(_inverse_correlations()), PROFILE_KEY)
         .withColumns({f"z_{sensor}": score for sensor, score in z.items()})
         .groupBy("machine_id", "window_start", "state")
-        .agg(F.count("*").alias("readings"), *named(findings))
+        .agg(F.count("*").alias("readings"), *[F.array(*each.values()).alias(cause) for cause, each in scores.items()])
         .select(
             "machine_id",
             "window_start",
             "state",
             "readings",
-            *[F.abs(f"{cause}.score").alias(f"{cause}_score") for cause in findings],
-            F.abs(highest["score"]).alias("anomaly_score"),
-            highest["cause"].alias("cause"),
-            highest["sensor"].alias("sensor"),
-            (highest["score"] > threshold).eqNullSafe(True).alias("is_anomalous"),
+            *[F.array_max(cause).alias(f"{cause}_score") for cause in scores],
+            highest.alias("anomaly_score"),
+            F.get(F.lit(list(causes)), place).alias("cause"),
+            F.get(F.lit(list(sensors)), place).alias("sensor"),
+            (highest > threshold).eqNullSafe(True).alias("is_anomalous"),
         )
     )

@@ -42,10 +42,9 @@ def operating_regimes(metrics: DataFrame, count: int = 4) -> Regimes:
     usable = current_windows(metrics).where(is_finite(AXES[0]) & is_finite(AXES[1]) & is_finite(AXES[2]))
     points, size = _standardised(materialize(usable.select(*row_identity(metrics), *METRICS_KEY, *AXES)))
     centres, means = _settle(points, size, _speed_slices(points, size, count), count)
-    distance = F.coalesce(*[F.when(F.col("regime") == n, F.sqrt(_squared_distance(at))) for n, at in means.items()])
-    assigned = points.withColumn("regime", _nearest(centres)["regime"])
+    assigned = points.withColumn("regime", _nearest(centres))
     return Regimes(
-        windows=assigned.select(*METRICS_KEY, "regime", distance.alias("distance")),
+        windows=assigned.select(*METRICS_KEY, "regime", _distance_to_own(means).alias("distance")),
         centres=assigned.groupBy("regime").agg(F.count("*").alias("windows"), *[F.avg(a).alias(a) for a in AXES]),
     )
 
@@ -58,14 +57,21 @@ def _mean() -> Column:
     return F.struct(*map(F.avg, _coordinates())).alias("mean")
 
 
-def _squared_distance(centre: tuple[float, ...]) -> Column:
-    offsets = [value - at for value, at in zip(_coordinates(), centre)]
-    return add_up(offset * offset for offset in offsets)
+def _squared_distance(centre: tuple[float, ...]) -> str:
+    """SQL, because every pass builds it anew and a Column would cost a call to the JVM per term."""
+    offsets = [f"(z_{axis} - double('{at!r}'))" for axis, at in zip(AXES, centre)]
+    return " + ".join(f"{offset} * {offset}" for offset in offsets)
 
 
 def _nearest(centres: Centres) -> Column:
-    options = [F.struct(_squared_distance(at).alias("squared"), F.lit(n).alias("regime")) for n, at in centres.items()]
-    return F.array_min(F.array(*options))
+    distances = {regime: _squared_distance(centre) for regime, centre in sorted(centres.items())}
+    choices = " ".join(f"WHEN {distance} THEN {regime}" for regime, distance in distances.items())
+    return F.expr(f"CASE array_min(array({', '.join(distances.values())})) {choices} END")
+
+
+def _distance_to_own(centres: Centres) -> Column:
+    choices = " ".join(f"WHEN {regime} THEN {_squared_distance(centre)}" for regime, centre in centres.items())
+    return F.expr(f"sqrt(CASE regime {choices} END)")
 
 
 def _standardised(windows: DataFrame) -> tuple[DataFrame, int]:
@@ -94,23 +100,34 @@ def _settle(points: DataFrame, size: int, centres: Centres, count: int) -> tuple
         if not regimes or centres_are_means and sum(row.moved for row in regimes) <= _SETTLED_SHARE * size:
             return previous, centres
         means = {row.regime: tuple(row.mean) for row in regimes}
-        # An empty regime starts again at the outermost window of one that can be split.
-        outermost = sorted((tuple(row.outermost) for row in regimes if row.can_split), reverse=True)
-        restarted = {n: far[1:] for n, far in zip(sorted(set(range(count)) - set(means)), outermost)}
+        restarted = _restart(points, centres, empty=sorted(set(range(count)) - set(means)))
         previous, centres, centres_are_means = centres, means | restarted, not restarted
     return previous, means
 
 
 def _assign(points: DataFrame, centres: Centres, previous: Centres) -> list[Row]:
-    position = F.struct(*_coordinates())
     return (
-        points.withColumns({"nearest": _nearest(centres), "before": _nearest(previous)["regime"]})
-        .groupBy(F.col("nearest.regime").alias("regime"))
+        points.withColumns({"regime": _nearest(centres), "before": _nearest(previous)})
+        .groupBy("regime")
+        .agg(_mean(), F.count_if(F.col("before") != F.col("regime")).alias("moved"))
+        .collect()
+    )
+
+
+def _restart(points: DataFrame, centres: Centres, empty: list[int]) -> Centres:
+    """New centres for ``empty`` regimes, each at the outermost window of a regime that can be split."""
+    if not empty:
+        return {}
+    position = F.struct(*_coordinates())
+    splittable = (
+        points.withColumn("regime", _nearest(centres))
+        .groupBy("regime")
         .agg(
-            _mean(),
-            F.count_if(F.col("before") != F.col("nearest.regime")).alias("moved"),
-            F.max(F.struct("nearest.squared", *_coordinates())).alias("outermost"),
+            F.max(F.struct(_distance_to_own(centres), *_coordinates())).alias("outermost"),
             (F.min(position) != F.max(position)).alias("can_split"),
         )
+        .where("can_split")
         .collect()
     )
+    farthest_first = sorted((tuple(row.outermost) for row in splittable), reverse=True)
+    return {regime: window[1:] for regime, window in zip(empty, farthest_first)}

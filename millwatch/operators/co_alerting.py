@@ -8,20 +8,25 @@ minute would be quadratic in a plant-wide outage, so the exact answer is reached
 * Any other two machines share only *crowded* minutes, so whether they are linked depends only on which
   crowded minutes each has and on how many minutes it has in all. Machines that agree in both form a
   *cohort*, and cohorts are compared instead of machines. An outage that hits a million machines alike
-  makes a handful of cohorts, whose links are counted without ever being listed.
-* Cohorts meet only on the rarest minutes of their sets, as many as any link must touch: the prefix filter
-  of Chaudhuri et al., "A Primitive Operator for Similarity Joins in Data Cleaning" (2006).
+  makes a handful of cohorts.
+* Cohorts are packed into *blocks* of a fixed size. Two blocks meet only if they share one of the rarest minutes
+  of their sets, as many as any link must touch: the prefix filter of Chaudhuri et al., "A Primitive Operator for
+  Similarity Joins in Data Cleaning" (2006). A meeting counts overlaps through an index of minutes, and gives
+  one row per cohort. So neither candidates nor links are ever listed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwatch.functions.measures import tally
+from millwatch.functions.measures import tally, total
 from millwatch.functions.times import MINUTE, floor_time
 from millwatch.operators.components import connected_components
 from millwatch.operators.skew import salted_join
@@ -29,6 +34,9 @@ from millwatch.operators.timeline import Timeline
 from millwatch.session import materialize
 from millwatch.vocabulary import CRITICAL
 
+# A cohort takes up a place in its block for every this many minutes, which bounds a block's memory.
+_MINUTES_PER_PLACE = 256
+
 
 @dataclass(frozen=True)
 class LinkRule:
@@ -37,10 +45,15 @@ class LinkRule:
     min_shared: int = 2
     min_share: Fraction = Fraction(1, 10)
 
-    def holds(self, shared: Column, size_a: Column, size_b: Column) -> Column:
-        either = size_a + size_b - shared
-        large_enough = shared * self.min_share.denominator >= either * self.min_share.numerator
-        return (shared >= self.min_shared) & large_enough
+    @property
+    def holds(self) -> Callable:
+        """A test of columns or of numpy arrays. It keeps only numbers, so tasks can run it without this package."""
+        min_shared, (part, whole) = self.min_shared, self.min_share.as_integer_ratio()
+
+        def test(shared, size_a, size_b):
+            return (shared >= min_shared) & (shared * whole >= (size_a + size_b - shared) * part)
+
+        return test
 
     def fewest_shared(self, size: Column) -> Column:
         """What a machine with ``size`` minutes shares at least with any machine that it is linked to."""
@@ -48,10 +61,12 @@ class LinkRule:
         return F.greatest(by_share, F.lit(self.min_shared))
 
 
-def co_alerting_groups(alerts: DataFrame, rule: LinkRule = LinkRule(), quiet_limit: int = 32) -> DataFrame:
+def co_alerting_groups(
+    alerts: DataFrame, rule: LinkRule = LinkRule(), quiet_limit: int = 32, block_size: int = 4096
+) -> DataFrame:
     """Each machine with its critical minutes, its direct links, and the group that chains of links form.
 
-    ``quiet_limit`` only chooses between two exact methods; see the module's description.
+    ``quiet_limit`` and ``block_size`` divide up the work and never change the result.
     """
     minutes = materialize(
         alerts.where(F.col("alert_level") == CRITICAL)
@@ -72,14 +87,12 @@ def co_alerting_groups(alerts: DataFrame, rule: LinkRule = LinkRule(), quiet_lim
         F.min("machine_id").alias("leader"), F.count("*").alias("members")
     )
     pairs = materialize(_links_needing_quiet_minutes(minutes.where(is_quiet), machines, rule))
-    cohort_links = materialize(_cohort_links(cohorts, rule))
+    meetings = materialize(_meet_in_blocks(cohorts, rule, block_size))
 
-    reach = cohort_links.groupBy("cohort", "leader").agg(F.sum("partners").alias("cohort_links"))
+    reach = meetings.groupBy("cohort", "leader").agg(F.sum("partners").alias("cohort_links"))
     members = salted_join(machines.drop("crowded"), reach, ["cohort"])
-    edges = (
-        pairs.union(cohort_links.select("leader", "other_leader"))
-        .union(members.select("machine_id", "leader").dropna())
-    )
+    within_cohorts = members.select("machine_id", "leader").dropna()
+    edges = pairs.union(within_cohorts).union(meetings.select("leader", F.explode("tied_to")))
     pair_links = pairs.select(F.explode(F.array("a", "b")).alias("machine_id")).groupBy("machine_id").count()
     grouped = (
         members.join(pair_links, "machine_id", "left")
@@ -94,60 +107,84 @@ def co_alerting_groups(alerts: DataFrame, rule: LinkRule = LinkRule(), quiet_lim
     return Timeline.of(materialize(grouped), ["group_id"], ["machine_id"]).with_overall(group_size=tally()).rows
 
 
-def _side(rows: DataFrame, identity: str, side: str, *columns: str) -> DataFrame:
-    return rows.select(F.col(identity).alias(side), *[F.col(name).alias(f"{name}_{side}") for name in columns])
-
-
-def _crowded_in_common() -> Column:
-    return F.array_size(F.array_intersect("crowded_a", "crowded_b"))
-
-
 def _links_needing_quiet_minutes(quiet: DataFrame, machines: DataFrame, rule: LinkRule) -> DataFrame:
     """The linked machines ``a`` < ``b`` that their crowded minutes alone would not link."""
+
+    def described(side: str, **columns: Column) -> DataFrame:
+        renamed = [column.alias(f"{name}_{side}") for name, column in columns.items()]
+        return machines.select(F.col("machine_id").alias(side), *renamed)
+
+    counts = {"size": F.col("size"), "room": F.array_size("crowded")}
     sizes = F.col("size_a"), F.col("size_b")
+    crowded = F.array_size(F.array_intersect("crowded_a", "crowded_b"))
     return (
         quiet.select("minute", F.col("machine_id").alias("a"))
         .join(quiet.select("minute", F.col("machine_id").alias("b")), "minute")
         .where("a < b")
         .groupBy("a", "b")
         .agg(F.count("*").alias("quiet"))
-        .join(_side(machines, "machine_id", "a", "size", "crowded"), "a")
-        .join(_side(machines, "machine_id", "b", "size", "crowded"), "b")
-        .where(rule.holds(F.col("quiet") + _crowded_in_common(), *sizes) & ~rule.holds(_crowded_in_common(), *sizes))
+        .join(described("a", **counts), "a")
+        .join(described("b", **counts), "b")
+        # Most pairs would fall short even if they shared all crowded minutes, so theirs are never fetched.
+        .where(rule.holds(F.col("quiet") + F.least("room_a", "room_b"), *sizes))
+        .join(described("a", crowded=F.col("crowded")), "a")
+        .join(described("b", crowded=F.col("crowded")), "b")
+        .where(rule.holds(F.col("quiet") + crowded, *sizes) & ~rule.holds(crowded, *sizes))
         .select("a", "b")
     )
 
 
-def _cohort_links(cohorts: DataFrame, rule: LinkRule) -> DataFrame:
-    """For each cohort and each that it is linked to, itself included: the ``partners`` that a member gains."""
-    prefix_length = F.array_size("crowded") - rule.fewest_shared(F.col("size")) + 1
-    cohorts = materialize(cohorts.where(prefix_length > 0))
-    prefixes = cohorts.select("*", F.posexplode(F.slice("crowded", 1, prefix_length)).alias("place", "minute"))
-    prefixes = prefixes.withColumn("left", F.array_size("crowded") - F.col("place"))
-    sizes = F.col("size_a"), F.col("size_b")
-
-    def probes(side: str) -> DataFrame:
-        return _side(prefixes, "cohort", side, "size", "left", "minute").withColumnRenamed(f"minute_{side}", "minute")
+def _meet_in_blocks(cohorts: DataFrame, rule: LinkRule, block_size: int) -> DataFrame:
+    """Per cohort and block that it has links into: the ``partners`` that a member gains there, and ``tied_to``.
 
-    candidates = (
-        salted_join(probes("a"), probes("b"), ["minute"], "inner")
-        .where((F.col("a") <= F.col("b")) & rule.holds(F.least("left_a", "left_b"), *sizes))
-        .select("a", "b")
-        .distinct()
+    Those are the fewest leaders that the cohort must be tied to for all these links to be connected.
+    """
+    prefix_length = F.array_size("crowded") - rule.fewest_shared(F.col("size")) + 1
+    linkable = materialize(cohorts.where(prefix_length > 0).withColumn("rarest", F.get("crowded", 0)))
+    packed = materialize(
+        Timeline.of(linkable, [], ["rarest", "cohort"])
+        .with_running(place=total(F.ceil(F.array_size("crowded") / _MINUTES_PER_PLACE)))
+        .rows.withColumn("block", F.ceil(F.col("place") / block_size))
     )
-    linked = (
-        candidates.join(_side(cohorts, "cohort", "a", "size", "crowded", "leader", "members"), "a")
-        .join(_side(cohorts, "cohort", "b", "size", "crowded", "leader", "members"), "b")
-        .where(rule.holds(_crowded_in_common(), *sizes))
+    schedule = materialize(
+        packed.select("block", F.explode(F.slice("crowded", 1, prefix_length)).alias("minute"))
+        .groupBy("minute")
+        .agg(F.sort_array(F.collect_set("block")).alias("blocks"))
+        .select("blocks")
+        .distinct()
+        .withColumn("guest", F.explode("blocks"))
+        .select("guest", F.explode("blocks").alias("host"))
+        .distinct()
     )
 
-    def seen_from(this: str, other: str) -> Column:
-        return F.struct(
-            F.col(this).alias("cohort"),
-            F.col(f"leader_{this}").alias("leader"),
-            F.col(f"leader_{other}").alias("other_leader"),
-            (F.col(f"members_{other}") - (F.col("a") == F.col("b")).cast("int")).alias("partners"),
-        )
-
-    both_views = F.array_distinct(F.array(seen_from("a", "b"), seen_from("b", "a")))
-    return linked.select(F.inline(both_views)).where("partners > 0")
+    def attending_as(role: str):
+        rows = packed.withColumnRenamed("block", role).join(schedule, role)
+        return rows.toDF(*rows.columns).groupBy("guest", "host")
+
+    schema = "cohort string, leader string, partners bigint, tied_to array<string>"
+    return attending_as("guest").cogroup(attending_as("host")).applyInPandas(_meeting(rule.holds), schema)
+
+
+def _meeting(is_linked: Callable) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    def meet(guests: pd.DataFrame, hosts: pd.DataFrame) -> pd.DataFrame:
+        sizes, members, leaders = (hosts[name].to_numpy() for name in ("size", "members", "leader"))
+        minutes = np.concatenate(hosts["crowded"].tolist())
+        by_minute = np.argsort(minutes)
+        owners = np.repeat(np.arange(len(hosts)), hosts["crowded"].map(len))[by_minute]
+        indexed, starts, lengths = np.unique(minutes[by_minute], return_index=True, return_counts=True)
+        # Hosts that earlier guests have connected share a root, and one tie to it is enough.
+        roots = np.arange(len(hosts))
+        found = []
+        for guest in guests.itertuples():
+            places = np.searchsorted(indexed, guest.crowded) % len(indexed)
+            places = places[indexed[places] == guest.crowded]
+            counts = lengths[places]
+            entries = np.repeat(starts[places] + counts - counts.cumsum(), counts) + np.arange(counts.sum())
+            linked = is_linked(np.bincount(owners[entries], minlength=len(hosts)), guest.size, sizes)
+            if partners := members[linked].sum() - (guest.leader in leaders[linked]):
+                ties = np.unique(roots[linked])
+                roots[np.isin(roots, ties[1:])] = ties[0]
+                found.append((guest.cohort, guest.leader, partners, leaders[ties].tolist()))
+        return pd.DataFrame(found, columns=["cohort", "leader", "partners", "tied_to"])
+
+    return meet

@@ -1,11 +1,16 @@
 """Connected components by alternating large-star and small-star steps.
 
 From Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Edges never multiply, and a
-chain of any length collapses in a logarithmic number of steps.
+chain of any length collapses in a logarithmic number of steps. Each Arrow batch of edges is first reduced to
+stars where it lies, like a combine before a shuffle, which leaves fewer steps to do.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,14 +24,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has two columns, in any direction and with any repeats.
     """
-    ends = edges.columns
-    star = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).where("high != low")
-    star = materialize(star.distinct())
+    star = materialize(_stars_per_batch(edges.toDF("high", "low")).distinct())
     while not _is_settled(star):
         star = materialize(_small_star(materialize(_large_star(star))))
     return star.toDF("node", "component")
 
 
+def _stars_per_batch(edges: DataFrame) -> DataFrame:
+    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            nodes, ends = np.unique(batch.to_numpy(), return_inverse=True)
+            ends, roots = ends.reshape(-1, 2), np.arange(len(nodes))
+            while (ends[:, 0] != ends[:, 1]).any():
+                np.minimum.at(roots, ends.max(axis=1), ends.min(axis=1))
+                while (roots != roots[roots]).any():
+                    roots = roots[roots]
+                ends = roots[ends]
+            yield pd.DataFrame({"high": nodes, "low": nodes[roots]})[nodes != nodes[roots]]
+
+    return edges.hint("rebalance").mapInPandas(contract, edges.schema)
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     ways = [F.struct(F.col(a).alias("node"), F.col(b).alias("other")) for a, b in (("high", "low"), ("low", "high"))]
     return edges.select(F.inline(F.array(*ways)))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from millwatch.functions.health import Bands
 from millwatch.functions.numbers import ratio, rounded
 from millwatch.functions.times import MINUTE, floor_time
 from millwatch.operators.selection import current_windows, newest_windows, time_range
+from millwatch.session import cached
 
 ALL_MACHINES = "All"
 
@@ -123,19 +125,26 @@ def machine_selector(metrics: DataFrame) -> DataFrame:
     return metrics.select("machine_id").unionByName(everything).distinct().orderBy("machine_id")
 
 
-def dashboard(metrics: DataFrame, scrap: DataFrame, start: datetime, end: datetime) -> dict[str, DataFrame]:
-    """The eight panels and the machine selector, by name."""
-    return {
-        "temperature_series": temperature_series(metrics, start, end),
-        "speed_series": speed_series(metrics, start, end),
-        "oee_series": oee_series(metrics, start, end),
-        "alarm_series": alarm_series(metrics, start, end),
-        "machine_status_overview": machine_status_overview(metrics, start, end),
-        "live_production_status": live_production_status(metrics, scrap, start, end),
-        "scrap_rate_trend": scrap_rate_trend(scrap, start, end),
-        "good_vs_scrap": good_vs_scrap(scrap, start, end),
-        "machine_selector": machine_selector(metrics),
-    }
+@contextmanager
+def dashboard(metrics: DataFrame, scrap: DataFrame, start: datetime, end: datetime) -> Iterator[dict[str, DataFrame]]:
+    """The eight panels and the machine selector, by name. Within the block, the panels share one read of the range."""
+    shown = ["avg_temperature", "avg_speed", "avg_oee", "alarm_count", "target_units", "produced_units"]
+    in_range = current_windows(time_range(metrics, "window_start", start, end))
+    windows = in_range.select("machine_id", "window_start", "operator_name", "shift", "location", *shown)
+    events = time_range(scrap, "timestamp", start, end)
+    events = events.select("machine_id", "timestamp", "good_units", "scrap_units", "scrap_rate")
+    with cached(windows), cached(events):
+        yield {
+            "temperature_series": temperature_series(windows, start, end),
+            "speed_series": speed_series(windows, start, end),
+            "oee_series": oee_series(windows, start, end),
+            "alarm_series": alarm_series(windows, start, end),
+            "machine_status_overview": machine_status_overview(windows, start, end),
+            "live_production_status": live_production_status(windows, events, start, end),
+            "scrap_rate_trend": scrap_rate_trend(events, start, end),
+            "good_vs_scrap": good_vs_scrap(events, start, end),
+            "machine_selector": machine_selector(metrics),
+        }
 
 
 def threshold_bands(metrics: DataFrame, bands: Mapping[str, Bands] = DASHBOARD_BANDS) -> DataFrame:

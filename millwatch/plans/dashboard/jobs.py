@@ -21,10 +21,10 @@ def dashboard_refresh(
 ) -> DataFrame:
     """Store the data of all panels side by side, replacing the last refresh, and report what each now holds."""
     warehouse = Warehouse.at(spark, target)
-    results = panels.dashboard(read_table(spark, data_dir, METRICS), read_table(spark, data_dir, SCRAP), start, end)
+    metrics, scrap = read_table(spark, data_dir, METRICS), read_table(spark, data_dir, SCRAP)
 
-    def refresh(panel: str) -> DataFrame:
-        stored = warehouse.publish(f"dashboard/{panel}", results[panel])
+    def refresh(panel: str, rows: DataFrame) -> DataFrame:
+        stored = warehouse.publish(f"dashboard/{panel}", rows)
         time = next((name for name, kind in stored.dtypes if kind == "timestamp"), F.lit(None).cast("timestamp"))
         return stored.agg(
             F.lit(panel).alias("panel"),
@@ -33,8 +33,8 @@ def dashboard_refresh(
             F.max(time).alias("last_time"),
         )
 
-    with ThreadPoolExecutor(len(results)) as pool:
-        return reduce(DataFrame.unionByName, pool.map(refresh, results))
+    with panels.dashboard(metrics, scrap, start, end) as results, ThreadPoolExecutor(len(results)) as pool:
+        return reduce(DataFrame.unionByName, pool.map(refresh, results.keys(), results.values()))
 
 
 def temperature_series(spark: SparkSession, data_dir: str, start: datetime = START, end: datetime = END) -> DataFrame:

@@ -38,11 +38,15 @@ def encode_telemetry(spark: SparkSession, data_dir: str, target: str | None = No
 
 
 def bridge_forward_messages(
-    spark: SparkSession, data_dir: str, target: str | None = None, topic_filter: str = TELEMETRY_TOPICS
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    max_files: int | None = None,
+    topic_filter: str = TELEMETRY_TOPICS,
 ) -> DataFrame:
     """Forward telemetry from the broker to a log in ``target``, and list the size and hash of each message."""
     warehouse = Warehouse.at(spark, target)
-    messages = stream_table(spark, data_dir, BROKER_MESSAGES)
+    messages = stream_table(spark, data_dir, BROKER_MESSAGES, max_files)
     supervise(transport.start_bridge(StreamRunner(warehouse), messages, topic_filter))
     return transport.forwarded_log(warehouse).select(
         "topic",
@@ -65,10 +69,12 @@ def bridge_validate_messages(
     return accepted.unionByName(rejected).drop("value")
 
 
-def bridge_statistics(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def bridge_statistics(
+    spark: SparkSession, data_dir: str, target: str | None = None, max_files: int | None = None
+) -> DataFrame:
     """Count the messages that the bridge received, accepted and rejected in every 30 seconds."""
     warehouse = Warehouse.at(spark, target)
-    messages = stream_payloads(spark, data_dir, BROKER_MESSAGES)
+    messages = stream_payloads(spark, data_dir, BROKER_MESSAGES, max_files)
     supervise(transport.start_bridge_statistics(StreamRunner(warehouse), messages))
     return warehouse.read(transport.BRIDGE_STATISTICS)
 

@@ -218,8 +218,8 @@ def groups_of(nodes, links):
     return group
 
 
-@pytest.mark.parametrize("quiet_limit", [0, 5, 1000])
-def test_co_alerting_groups_match_comparing_every_pair(spark, quiet_limit):
+@pytest.mark.parametrize("quiet_limit, block_size", [(0, 4096), (0, 7), (5, 4096), (5, 1), (1000, 4096)])
+def test_co_alerting_groups_match_comparing_every_pair(spark, quiet_limit, block_size):
     rng = random.Random(2)
     outages = [[], [], [100], [100, 101], [100, 101, 102], [103, 104]]
     sizes = [0, 0, 1, 3, 6, 19]
@@ -237,7 +237,7 @@ def test_co_alerting_groups_match_comparing_every_pair(spark, quiet_limit):
         for minute in own
         for second in (0, 59)
     ]
-    found = records(co_alerting_groups(frame(spark, ALERTS, alerts), quiet_limit=quiet_limit))
+    found = records(co_alerting_groups(frame(spark, ALERTS, alerts), quiet_limit=quiet_limit, block_size=block_size))
     assert sorted(tuple(row.values()) for row in found) == sorted(
         (machine, len(own), degree[machine], min(group[machine]), len(group[machine]))
         for machine, own in minutes.items()
@@ -252,7 +252,10 @@ def test_an_outage_of_the_whole_plant_is_counted_without_listing_its_billion_lin
     assert [tuple(row) for row in groups.drop("machine_id").distinct().collect()] == [(3, 49_999, "0", 50_000)]
 
 
-def test_components_follow_chains_of_any_length(spark):
+@pytest.mark.parametrize("edges_per_batch", [1, 40, 10_000])
+def test_components_follow_chains_of_any_length(spark, edges_per_batch):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", edges_per_batch)
     nodes = random.Random(4).sample(range(400), 400)
     links = [(a, b) for n, (a, b) in enumerate(zip(nodes, nodes[1:])) if n not in (299, 301)]
     edges = spark.createDataFrame(pa.Table.from_pylist([{"a": a, "b": b} for a, b in links + links[:5] + [(7, 7)]]))

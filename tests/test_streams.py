@@ -2,6 +2,7 @@
 
 import threading
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -24,6 +25,9 @@ from tests.comparing import assert_same_rows, records, run_sql
 CRASHED_JOBS = [
     "stream_machine_metrics",
     "stream_scrap_events",
+    "stream_machine_alerts",
+    "bridge_statistics",
+    "stream_sustained_overheating",
     "stream_factory_kpis",
     "stream_deduplicate_readings",
     "stream_latest_machine_state",
@@ -76,6 +80,17 @@ def test_the_processor_resumes_in_mid_window_and_an_idle_start_changes_nothing(s
     assert set(tmp_path.rglob("*.parquet")) == files
 
 
+@pytest.mark.parametrize("name, stream", [("bridge_forward_messages", "bridge"), ("stream_land_telemetry", "landing")])
+def test_a_batch_missing_from_the_checkpoint_is_not_written_twice(spark, awkward_dir, warehouse, name, stream):
+    all_jobs()[name](spark, awkward_dir, warehouse.root, max_files=1)
+    of_last_batch = list(Path(warehouse.checkpoint(stream), "commits").glob("*2*"))
+    assert of_last_batch
+    for file in of_last_batch:
+        file.unlink()
+    resumed = all_jobs()[name](spark, awkward_dir, warehouse.root, max_files=1)
+    assert_same_rows(resumed, run_sql(statement(name), awkward_dir))
+
+
 def test_a_live_processor_ends_as_soon_as_one_output_fails(spark, tmp_path, warehouse):
     deliver(tmp_path, TELEMETRY_LOG, log_rows([payload()]))
     warehouse.table(SCRAP.name, dated_by="timestamp").append(spark.sql("SELECT now() AS timestamp"))
