@@ -16,12 +16,13 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from millwatch.operators.alerts import AlertLimits
+from millwatch.operators.fleet import data_freshness
 from millwatch.operators.parsing import as_archived, parse_telemetry
 from millwatch.operators.selection import Days
 from millwatch.operators.views import register_views
 from millwatch.plans.catalog import AREAS, all_jobs, jobs_of
 from millwatch.plans.defaults import DASHBOARD_PERIOD, HOLD_OUT_PERIOD
-from millwatch.schemas import BROKER_MESSAGES, LOG_POSITION, STORED_TABLES, TELEMETRY_LOG
+from millwatch.schemas import BROKER_MESSAGES, LOG_POSITION, METRICS, STORED_TABLES, TELEMETRY_LOG
 from millwatch.session import build_session
 from millwatch.sources.database import Database
 from millwatch.sources.logs import KafkaTopic, stream_json_lines
@@ -85,6 +86,14 @@ def query_views(options: argparse.Namespace) -> None:
     _deliver(spark.sql(options.statement), options)
 
 
+def check_health(options: argparse.Namespace) -> None:
+    """Exit with an error unless metrics are still arriving, for a scheduler or a probe to act on."""
+    freshness = data_freshness(read_table(_session(), options.data, METRICS), options.as_of).first()
+    if not freshness.is_flowing:
+        raise SystemExit("no recent metrics")
+    print(f"{freshness.recent_rows} recent machine windows")
+
+
 def process(options: argparse.Namespace) -> None:
     """Turn the raw log into the metrics, scrap, alerts and KPI tables."""
     log = _log(options)
@@ -185,9 +194,11 @@ def _summary(function) -> str:
 def _parser() -> argparse.ArgumentParser:
     moment = {"type": datetime.fromisoformat, "metavar": "TIME"}
 
-    answers = argparse.ArgumentParser(add_help=False)
-    answers.add_argument("--data", required=True, help="folder of the input tables")
-    answers.add_argument("--as-of", **moment, help="ISO time to look back from, UTC if it has no offset; default now")
+    tables = argparse.ArgumentParser(add_help=False)
+    tables.add_argument("--data", required=True, help="folder of the input tables")
+    tables.add_argument("--as-of", **moment, help="ISO time to look back from, UTC if it has no offset; default now")
+
+    answers = argparse.ArgumentParser(add_help=False, parents=[tables])
     answers.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
     answers.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to show")
 
@@ -230,6 +241,7 @@ def _parser() -> argparse.ArgumentParser:
     running.add_argument("--max-files", type=int, metavar="N", help="most input files per micro-batch")
 
     add("sql", query_views, answers).add_argument("statement")
+    add("health", check_health, tables)
 
     processing = add("process", process, log, streams, login)
     processing.add_argument("--outputs", nargs="+", choices=OUTPUTS, default=DEFAULT_OUTPUTS)

@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwatch.session import is_local
+from millwatch.session import is_single_process
 
 # Column types of each database, by Spark type.
 _POSTGRESQL_TYPES = {
@@ -52,7 +52,7 @@ class Database:
     @classmethod
     def in_memory(cls, spark: SparkSession) -> Database:
         """A new, empty Derby database inside this process."""
-        if not is_local(spark):
+        if not is_single_process(spark):
             raise RuntimeError("executors cannot reach an in-memory database; pass connection settings")
         # Derby would otherwise leave a log file in the working directory.
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")

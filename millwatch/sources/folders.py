@@ -20,6 +20,12 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def exists(self) -> bool:
+        return self.has(".")
+
+    def create(self) -> None:
+        self._files.mkdirs(self._at("."))
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._at(name))
 

@@ -32,8 +32,8 @@ from millwatch.sources.folders import Folder
 from millwatch.vocabulary import METRICS_WINDOW
 
 # A stream leaves a small version per batch. This many of a day are merged into one, this many of those
-# again, and so on. Reads stay cheap, and a row is rewritten only two or three times in a day of batches.
-VERSIONS_PER_MERGE = 30
+# again, and so on. Reads stay cheap, and a row is rewritten only three times in a day of batches.
+VERSIONS_PER_MERGE = 10
 
 _COMMITS = "_commits"
 _VERSION = "table_version"

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from millwatch.functions.times import MINUTE
+from millwatch.sources.folders import Folder
 from millwatch.sources.warehouse import Warehouse
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -34,10 +35,19 @@ class StreamRunner:
     live: bool = False
 
     def start(self, name: str, writer: DataStreamWriter, every: timedelta = MINUTE) -> StreamingQuery:
+        """Start or resume a stream. One that has lost its checkpoint is refused.
+
+        It would number its batches from 0 again, and its outputs would skip them as already written.
+        """
+        spark, checkpoint = self.warehouse.spark, self.warehouse.checkpoint(name)
+        ever_started = Folder(spark, self.warehouse.path(f"_started/{name}"))
+        if ever_started.exists() and not Folder(spark, checkpoint).has("metadata"):
+            raise RuntimeError(f"the checkpoint {checkpoint} is gone; restore it, or start afresh with a new target")
         trigger = {"processingTime": f"{every.total_seconds()} seconds"} if self.live else {"availableNow": True}
-        checkpoint = self.warehouse.checkpoint(name)
         unique_name = f"{name}_{zlib.crc32(checkpoint.encode()):08x}"
-        return writer.queryName(unique_name).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        query = writer.queryName(unique_name).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        ever_started.create()
+        return query
 
     def for_each_batch(
         self, name: str, rows: DataFrame, handle: BatchHandler, every: timedelta = MINUTE, mode: str = "append"

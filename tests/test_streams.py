@@ -91,6 +91,14 @@ def test_a_batch_missing_from_the_checkpoint_is_not_written_twice(spark, awkward
     assert_same_rows(resumed, run_sql(statement(name), awkward_dir))
 
 
+def test_a_stream_without_its_checkpoint_refuses_to_start(spark, tmp_path, warehouse):
+    deliver(tmp_path, TELEMETRY_LOG, log_rows([payload(alarm=True)]))
+    jobs.stream_machine_alerts(spark, str(tmp_path), warehouse.root)
+    Path(warehouse.checkpoint("alerts"), "metadata").unlink()
+    with pytest.raises(RuntimeError, match="is gone"):
+        jobs.stream_machine_alerts(spark, str(tmp_path), warehouse.root)
+
+
 def test_a_live_processor_ends_as_soon_as_one_output_fails(spark, tmp_path, warehouse):
     deliver(tmp_path, TELEMETRY_LOG, log_rows([payload()]))
     warehouse.table(SCRAP.name, dated_by="timestamp").append(spark.sql("SELECT now() AS timestamp"))
