@@ -31,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _stars_per_batch(edges: DataFrame) -> DataFrame:
-    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def to_stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             nodes, ends = np.unique(batch.to_numpy(), return_inverse=True)
             ends, roots = ends.reshape(-1, 2), np.arange(len(nodes))
@@ -42,7 +42,7 @@ def _stars_per_batch(edges: DataFrame) -> DataFrame:
                 ends = roots[ends]
             yield pd.DataFrame({"high": nodes, "low": nodes[roots]})[nodes != nodes[roots]]
 
-    return edges.hint("rebalance").mapInPandas(contract, edges.schema)
+    return edges.hint("rebalance").mapInPandas(to_stars, edges.schema)
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Parquet tables, exports, the shared folder and the relational database."""
 
 import math
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -109,6 +110,17 @@ def test_reading_around_rows_misses_nothing_and_skips_far_times(spark, table, ho
     assert table.read_around(asked.limit(0), "timestamp").isEmpty()
 
 
+def test_reading_around_rows_filters_in_the_scan_of_a_revised_day(warehouse, events, capsys):
+    table = warehouse.table("events", ["id", "timestamp"], dated_by="timestamp")
+    table.upsert(events({1: 1, 11: 1}))
+    table.upsert(events({1: 2}))
+    around = table.read_around(events({2: 0}), "timestamp")
+    around.explain("formatted")
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(timestamp.*LessThan\(timestamp", capsys.readouterr().out)
+    assert all("2025-04-01" in file for file in around.inputFiles())
+    assert units(around) == [(1, 2)]
+
+
 def test_misuse_is_refused(warehouse, table, events):
     with pytest.raises(FileNotFoundError):
         table.read()
