@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from millwatch.functions.measures import least
 from millwatch.operators.timeline import Timeline
-from millwatch.session import materialize
+from millwatch.session import let_tasks_import, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -30,18 +30,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return star.toDF("node", "component")
 
 
+def join_roots(roots: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """``roots``, the least index that each index is connected to, once the pairs in ``ends`` are connected too."""
+    ends = roots[ends]
+    while (ends[:, 0] != ends[:, 1]).any():
+        roots = roots.copy()
+        np.minimum.at(roots, ends.max(axis=1), ends.min(axis=1))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        ends = roots[ends]
+    return roots
+
+
 def _stars_per_batch(edges: DataFrame) -> DataFrame:
     def to_stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             nodes, ends = np.unique(batch.to_numpy(), return_inverse=True)
-            ends, roots = ends.reshape(-1, 2), np.arange(len(nodes))
-            while (ends[:, 0] != ends[:, 1]).any():
-                np.minimum.at(roots, ends.max(axis=1), ends.min(axis=1))
-                while (roots != roots[roots]).any():
-                    roots = roots[roots]
-                ends = roots[ends]
+            roots = join_roots(np.arange(len(nodes)), ends.reshape(-1, 2))
             yield pd.DataFrame({"high": nodes, "low": nodes[roots]})[nodes != nodes[roots]]
 
+    let_tasks_import(edges.sparkSession)
     return edges.hint("rebalance").mapInPandas(to_stars, edges.schema)
 
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,6 +41,14 @@ def is_single_process(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
 
 
+def let_tasks_import(spark: SparkSession) -> None:
+    """Let a local session's Python workers find this library. A cluster has it installed or gets ``--py-files``."""
+    environment, home = spark.sparkContext.environment, str(Path(__file__).resolve().parents[1])
+    folders = [folder for folder in environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
+    if is_single_process(spark) and home not in folders:
+        environment["PYTHONPATH"] = os.pathsep.join([*folders, home])
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
