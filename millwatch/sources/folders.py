@@ -20,6 +20,11 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme and authority, as a task needs it."""
+        return self._files.makeQualified(self._at(".")).toString()
+
     def exists(self) -> bool:
         return self.has(".")
 

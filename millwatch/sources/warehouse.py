@@ -68,10 +68,10 @@ class Warehouse:
         folder.create_text(f"{number}/{_COMPLETE}", "")
         return f"{folder.path}/{number}"
 
-    def latest_export(self, name: str) -> str:
-        """The newest folder that ``export`` finished."""
+    def latest_export(self, name: str) -> str | None:
+        """The newest folder that ``export`` finished, if there is one."""
         folder = Folder(self.spark, self.path(name))
         for number in reversed(folder.names()):
             if folder.has(f"{number}/{_COMPLETE}"):
                 return f"{folder.path}/{number}"
-        raise FileNotFoundError(f"nothing has been exported to {folder.path}")
+        return None
