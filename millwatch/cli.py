@@ -19,14 +19,14 @@ from millwatch.operators.alerts import AlertLimits
 from millwatch.operators.fleet import data_freshness
 from millwatch.operators.parsing import as_archived, parse_telemetry
 from millwatch.operators.selection import Days
-from millwatch.operators.views import register_views
 from millwatch.plans.catalog import AREAS, all_jobs, jobs_of
 from millwatch.plans.defaults import DASHBOARD_PERIOD, HOLD_OUT_PERIOD
-from millwatch.schemas import BROKER_MESSAGES, LOG_POSITION, METRICS, STORED_TABLES, TELEMETRY_LOG
+from millwatch.schemas import BROKER_MESSAGES, LOG_POSITION, METRICS, TELEMETRY_LOG
 from millwatch.session import build_session
 from millwatch.sources.database import Database
 from millwatch.sources.logs import KafkaTopic, stream_json_lines
 from millwatch.sources.parquet_table import ParquetTable
+from millwatch.sources.reporting import ReportingSchema
 from millwatch.sources.tables import read_table, stream_payloads, stream_table
 from millwatch.sources.warehouse import Warehouse
 from millwatch.streaming import ledgers, monitors, transport, windows
@@ -43,7 +43,7 @@ MONITORS = {
     "silences": monitors.start_silences,
     "downtime": ledgers.start_downtime_counters,
     "quality": ledgers.start_quality_scores,
-    "closing-windows": windows.start_windowed_metrics,
+    "closing-windows": windows.start_closing_windows,
     "distinct-readings": transport.start_deduplication,
 }
 
@@ -82,7 +82,7 @@ def run_job(options: argparse.Namespace) -> None:
 def query_views(options: argparse.Namespace) -> None:
     """Run SQL over the four stored tables and the six reporting views."""
     spark = _session()
-    register_views(*[read_table(spark, options.data, each) for each in STORED_TABLES], options.as_of)
+    ReportingSchema(spark, options.data, options.as_of)
     _deliver(spark.sql(options.statement), options)
 
 
@@ -116,18 +116,21 @@ def monitor(options: argparse.Namespace) -> None:
     readings = as_archived(parse_telemetry(_log(options), [*LOG_POSITION, "logged_at"]))
     with _stop_on_signal() as stop:
         runner = _runner(options)
-        queries = {name: MONITORS[name](runner, readings) for name in options.monitors}
-        closing = queries.get("closing-windows")
-        report = windows.DroppedInputReport(closing, runner.warehouse) if closing else lambda: None
-        supervise(*queries.values(), stop=stop, on_poll=report)
+        supervise(*[MONITORS[name](runner, readings) for name in dict.fromkeys(options.monitors)], stop=stop)
+
+
+def intake(options: argparse.Namespace) -> None:
+    """Put files of JSON lines into the telemetry log, which gives every line a position of its own."""
+    messages = stream_json_lines(_session(), options.json_lines, options.max_per_batch)
+    with _stop_on_signal() as stop:
+        supervise(transport.start_intake(_runner(options), messages, _kafka(options)), stop=stop)
 
 
 def bridge(options: argparse.Namespace) -> None:
     """Forward captured broker messages to the telemetry log, and keep statistics about them."""
     runner, messages = _runner(options), stream_table(_session(), options.data, BROKER_MESSAGES, options.max_per_batch)
-    kafka = KafkaTopic(options.bootstrap_servers, options.topic) if options.bootstrap_servers else None
     with _stop_on_signal() as stop:
-        forwarding = transport.start_bridge(runner, messages, options.topic_filter, kafka)
+        forwarding = transport.start_bridge(runner, messages, options.topic_filter, _kafka(options))
         supervise(forwarding, transport.start_bridge_statistics(runner, messages, options.topic_filter), stop=stop)
 
 
@@ -160,11 +163,13 @@ def _runner(options: argparse.Namespace) -> StreamRunner:
     return StreamRunner(Warehouse.at(_session(), options.target), options.live)
 
 
+def _kafka(options: argparse.Namespace) -> KafkaTopic | None:
+    return KafkaTopic(options.bootstrap_servers, options.topic) if options.bootstrap_servers else None
+
+
 def _log(options: argparse.Namespace) -> DataFrame:
-    if options.bootstrap_servers:
-        return KafkaTopic(options.bootstrap_servers, options.topic).stream(_session(), options.max_per_batch)
-    if options.json_lines:
-        return stream_json_lines(_session(), options.json_lines, options.max_per_batch)
+    if kafka := _kafka(options):
+        return kafka.stream(_session(), options.max_per_batch)
     return stream_payloads(_session(), options.data, TELEMETRY_LOG, options.max_per_batch)
 
 
@@ -211,7 +216,6 @@ def _parser() -> argparse.ArgumentParser:
     log = argparse.ArgumentParser(add_help=False)
     source = log.add_mutually_exclusive_group(required=True)
     source.add_argument("--data", help="folder that holds telemetry_log.parquet")
-    source.add_argument("--json-lines", help="folder of files with one message per line")
     source.add_argument("--bootstrap-servers", help="Kafka brokers to read from")
 
     login = argparse.ArgumentParser(add_help=False)
@@ -254,10 +258,13 @@ def _parser() -> argparse.ArgumentParser:
     add("land", land, log, streams)
     add("monitor", monitor, log, streams).add_argument("monitors", nargs="+", choices=MONITORS)
 
-    bridging = add("bridge", bridge, streams)
+    forwarding = argparse.ArgumentParser(add_help=False, parents=[streams])
+    forwarding.add_argument("--bootstrap-servers", help="forward to these Kafka brokers instead of to the target")
+    taking_in = add("intake", intake, forwarding)
+    taking_in.add_argument("--json-lines", required=True, help="folder of files with one message per line")
+    bridging = add("bridge", bridge, forwarding)
     bridging.add_argument("--data", required=True, help="folder that holds broker_messages.parquet")
     bridging.add_argument("--topic-filter", default=TELEMETRY_TOPICS, help="MQTT filter of the topics to forward")
-    bridging.add_argument("--bootstrap-servers", help="forward to these Kafka brokers instead of to the target")
 
     importing = add("import", import_tables, login)
     importing.add_argument("--jdbc-url", required=True, help="database to copy from")

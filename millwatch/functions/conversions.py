@@ -3,7 +3,8 @@
 * Integers are plain decimals within 32 bits, cut toward zero.
 * Doubles may have an exponent, or be NaN or Infinity.
 * Booleans are true, t, yes, y, 1 and their opposites, in any case.
-* Timestamps are ISO 8601 with a T or a space. Without an offset they are UTC, in any session.
+* Timestamps are ISO 8601 calendar dates and times, with a T or a space, with or without dashes and colons, and with
+  a point or a comma before a fraction. Without an offset they are UTC, in any session, and a bare date is midnight.
 
 Spark's casts accept more, such as "1d" for a double or "2025" for a timestamp, so formats are matched first.
 """
@@ -11,10 +12,18 @@ Spark's casts accept more, such as "1d" for a double or "2025" for a timestamp,
 from __future__ import annotations
 
 _DECIMAL = r"[+-]?(\d+\.?\d*|\.\d+)"
-_DATE = r"\d{4}-\d\d-\d\d"
-_TO_THE_MINUTE = rf"{_DATE}[T ]\d\d:\d\d"
-_TO_THE_SECOND = rf"{_TO_THE_MINUTE}:\d\d(\.\d+)?"
+_TO_THE_SECOND = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?"
 _OFFSET = r"(Z|[+-]\d\d(:?\d\d)?)"
+_RARER_TIME = rf"\d{{4}}-\d\d-\d\d|\d{{4}}(-\d\d-|\d\d)\d\d[T ]\d\d:?\d\d(:?\d\d([.,]\d+)?)?{_OFFSET}?"
+
+# Patterns and replacements that bring a rarer form to the usual one: a time, its seconds, the separators, an offset.
+_TO_USUAL_TIME = (
+    (r"^\s*([\d-]+)\s*$", "$1T0000"),
+    (r"(\d[T ]\d\d:?\d\d)(?![:\d])", "$1:00"),
+    (r"(\d{4})-?(\d\d)-?(\d\d)[T ](\d\d):?(\d\d):?(\d\d)", "$1-$2-$3T$4:$5:$6"),
+    (",", "."),
+    (r"(T[\d:.]+)\s*$", "$1Z"),
+)
 
 
 def converted(text: str, to_type: str) -> str:
@@ -23,6 +32,10 @@ def converted(text: str, to_type: str) -> str:
     def spells(pattern: str) -> str:
         return rf"{text} RLIKE r'^\s*({pattern})\s*$'"
 
+    usual_time = text
+    for pattern, replacement in _TO_USUAL_TIME:
+        usual_time = f"regexp_replace({usual_time}, r'{pattern}', '{replacement}')"
+
     castable = {
         "string": text,
         "boolean": text,
@@ -34,9 +47,7 @@ def converted(text: str, to_type: str) -> str:
         "timestamp": f"""
             CASE WHEN {spells(_TO_THE_SECOND + _OFFSET)} THEN {text}
                  WHEN {spells(_TO_THE_SECOND)} THEN {text} || 'Z'
-                 WHEN {spells(_TO_THE_MINUTE + _OFFSET)} THEN regexp_replace({text}, r'{_TO_THE_MINUTE}', '$0:00')
-                 WHEN {spells(_TO_THE_MINUTE)} THEN regexp_replace({text}, r'{_TO_THE_MINUTE}', '$0:00Z')
-                 WHEN {spells(_DATE)} THEN regexp_replace({text}, r'{_DATE}', '$0T00:00:00Z')
+                 WHEN {spells(_RARER_TIME)} THEN {usual_time}
             END""",
     }
     return f"try_cast({castable[to_type]} AS {to_type})"

@@ -1,27 +1,31 @@
-"""Anomalies that fixed limits miss, measured against what is normal for the same machine in the same state.
+"""Anomalies that fixed limits miss, measured against how the same machine used to behave in the same state.
 
-Normal behaviour is the mean and spread of each sensor, the correlations between sensors, and how often a
-sensor holds still. All scores are on the scale of standard deviations:
+Normal behaviour is the mean and spread of each sensor, the correlations between sensors, and how often a sensor holds
+still. It is learned from the earlier part of a machine's history, so that a lasting fault cannot become its own
+yardstick. All scores are on the scale of standard deviations:
 
-* ``drift_score``: how far a sensor's mean over the window lies from its usual mean.
 * ``stuck_score``: how unlikely it is that a sensor gave the same value throughout the window.
-* ``combination_score``: the greatest Mahalanobis distance of a reading in the window, per sensor. It is
-  high for values that are each ordinary but do not occur together.
+* ``drift_score``: how far a sensor's mean over the window lies from its usual mean.
+* ``combination_score``: how far a sensor lay, in any reading of the window, from what the other sensors led one to
+  expect. It is high for values that are each ordinary but do not occur together.
+
+Window functions here see one row per five minutes of a machine, however many readings it sent.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
-from itertools import combinations, combinations_with_replacement
+from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millwatch.functions.matrices import cofactor, determinant
-from millwatch.functions.numbers import add_up, is_finite, ratio
+from millwatch.functions.columns import named
+from millwatch.functions.numbers import add_up, clamp, is_finite, ratio
 from millwatch.functions.times import floor_time
 from millwatch.operators.downtime import OTHER_STATE
 from millwatch.operators.skew import salted_join
+from millwatch.session import materialize
 from millwatch.vocabulary import METRICS_WINDOW, STATES
 
 # The smallest step that each sensor reports. No spread is taken to be smaller.
@@ -30,102 +34,195 @@ SENSORS = tuple(SENSOR_RESOLUTION)
 
 PROFILE_KEY = ("machine_id", "state")
 
+_PAIRS = {f"{a}_with_{b}": (a, b) for a, b in combinations(SENSORS, 2)}
+# A profile of this many readings stands alone. A smaller one is filled up with the fleet's.
+_TRUSTED_READINGS = 60
+# A window that is this many times as far from the middle as the typical one teaches nothing about normal behaviour.
+_WILD = 6
+# No sensor is expected to follow another more closely than this.
+_CLOSEST = 0.98
 
-def _sensor_values(readings: DataFrame, window: timedelta) -> DataFrame:
-    return readings.select(
-        "reading_id",
-        "machine_id",
-        F.when(F.col("state").isin(*STATES), F.col("state")).otherwise(OTHER_STATE).alias("state"),
-        floor_time("timestamp", window).alias("window_start"),
-        *[F.when(is_finite(sensor), F.col(sensor)).alias(sensor) for sensor in SENSORS],
-    )
-
-
-def _steps(sensor: str) -> Column:
-    return F.greatest(F.count(sensor) - 1, F.lit(0))
 
+def learn_profiles(readings: DataFrame, window: timedelta = METRICS_WINDOW, earliest_share: float = 0.5) -> DataFrame:
+    """One row of normal behaviour per machine and state, and one per state, without a machine, for the fleet.
 
-def _still_steps(sensor: str) -> Column:
-    """Aggregate: a window's steps from one value to the next, if the sensor never moved in it."""
-    return F.when(F.min(sensor) == F.max(sensor), _steps(sensor)).otherwise(0)
-
-
-def _correlation(a: str, b: str) -> Column:
-    """Aggregate. A missing value counts as its sensor's mean, which keeps the matrix positive semi-definite."""
-    off_centre = (F.regr_avgy(a, b) - F.avg(a)) * (F.regr_avgx(a, b) - F.avg(b))
-    together = F.regr_sxy(a, b) + F.regr_count(a, b) * off_centre
-    return F.zeroifnull(ratio(together, F.sqrt(F.var_pop(a) * F.count(a) * F.var_pop(b) * F.count(b))))
-
-
-def learn_profiles(
-    readings: DataFrame, window: timedelta = METRICS_WINDOW, min_readings: int = 20, shrinkage: float = 0.02
-) -> DataFrame:
-    """One row of normal behaviour per machine and state with at least ``min_readings``.
-
-    Correlations shrink towards 0 by ``shrinkage``, so that their matrix can always be inverted.
+    Each sensor is learned from the ``earliest_share`` of the windows in which it has a value, but for wild ones.
     """
-    values = _sensor_values(readings, window)
-    moments = values.groupBy(*PROFILE_KEY).agg(
-        F.count("*").alias("learned_from"),
-        *[F.avg(sensor).alias(f"{sensor}_mean") for sensor in SENSORS],
-        *[F.greatest(F.stddev_pop(s), F.lit(step)).alias(f"{s}_spread") for s, step in SENSOR_RESOLUTION.items()],
-        *[((1 - shrinkage) * _correlation(a, b)).alias(f"{a}_with_{b}") for a, b in combinations(SENSORS, 2)],
-    )
-    stillness = (
-        values.groupBy(*PROFILE_KEY, "window_start")
-        .agg(*[F.struct(_still_steps(s).alias("still"), _steps(s).alias("steps")).alias(s) for s in SENSORS])
-        .groupBy(*PROFILE_KEY)
-        .agg(*[((F.sum(f"{s}.still") + 1) / (F.sum(f"{s}.steps") + 2)).alias(f"{s}_stillness") for s in SENSORS])
-    )
-    return moments.where(F.col("learned_from") >= min_readings).join(stillness, list(PROFILE_KEY))
-
-
-def _inverse_correlations() -> dict[str, Column]:
-    def entry(i: int, j: int) -> Column:
-        return F.lit(1.0) if i == j else F.col(f"{SENSORS[min(i, j)]}_with_{SENSORS[max(i, j)]}")
-
-    places = range(len(SENSORS))
-    matrix = [[entry(i, j) for j in places] for i in places]
-    whole = determinant(matrix)
-    pairs = combinations_with_replacement(places, 2)
-    return {f"weight_{SENSORS[i]}_{SENSORS[j]}": cofactor(matrix, i, j) / whole for i, j in pairs}
+    own = materialize(_own_profiles(_with_weights(_window_moments(readings, window), earliest_share)))
+    fleet = own.groupBy("state").agg(*named(_fleet_figures()))
+    of_state = fleet.select("state", F.struct(*_fleet_figures()).alias("fleet"))
+    filled = own.join(F.broadcast(of_state), "state").select(*PROFILE_KEY, *named(_filled_up_figures()))
+    return filled.unionByName(fleet.withColumns(dict.fromkeys(_PAIRS, F.lit(0.0))), allowMissingColumns=True)
 
 
 def score_windows(
     readings: DataFrame, profiles: DataFrame, window: timedelta = METRICS_WINDOW, threshold: float = 4.0
 ) -> DataFrame:
-    """One row per machine, window and state. ``cause`` and ``sensor`` explain the highest of its scores.
+    """One row per machine, window and state. Scores are null only without a finite value of a learned sensor.
 
-    Scores are null, and nothing is anomalous, where there is no profile.
+    ``cause`` and ``sensor`` explain the first score above ``threshold`` in the order stuck, drift, combination, because
+    each of these also raises the later ones. A machine without a profile is measured against the fleet's.
     """
-    z = {s: (F.col(s) - F.col(f"{s}_mean")) / F.col(f"{s}_spread") for s in SENSORS}
-    squared_distance = add_up(
-        (1 if a == b else 2) * F.col(f"weight_{a}_{b}") * F.zeroifnull(F.col(f"z_{a}") * F.col(f"z_{b}"))
-        for a, b in combinations_with_replacement(SENSORS, 2)
-    )
-    sensors_read = add_up(F.col(sensor).isNotNull().cast("int") for sensor in SENSORS)
+    figures = F.struct(*profiles.drop(*PROFILE_KEY).columns)
+    of_machines = profiles.where("machine_id IS NOT NULL").select(*PROFILE_KEY, figures.alias("own"))
+    of_states = profiles.where("machine_id IS NULL").select("state", figures.alias("fleet"))
     scores = {
-        "drift": {s: F.abs(F.avg(f"z_{s}")) for s in SENSORS},
-        "stuck": {s: F.sqrt(2 * _still_steps(s) * -F.log(F.max(f"{s}_stillness"))) for s in SENSORS},
-        "combination": {"all": F.sqrt(F.max(ratio(squared_distance, sensors_read)))},
+        "stuck": [F.sqrt(2 * _still_steps(s) * -F.log(F.max(f"usual.{s}_stillness"))) for s in SENSORS],
+        "drift": [F.abs(F.avg(f"z_{s}")) for s in SENSORS],
+        "combination": [F.sqrt(F.max(_squared_surprise(s))) for s in SENSORS],
     }
-    causes, sensors = zip(*[(cause, sensor) for cause in scores for sensor in scores[cause]])
-    highest = F.array_max(F.concat(*scores))
-    place = F.array_position(F.concat(*scores), highest).cast("int") - 1
+    cause = F.coalesce(*[F.when(F.array_max(each) > threshold, each) for each in scores])
+    place = F.coalesce(*[F.when(cause == each, F.array_position(each, F.array_max(each))) for each in scores])
     return (
-        salted_join(_sensor_values(readings, window), profiles.withColumns(_inverse_correlations()), PROFILE_KEY)
-        .withColumns({f"z_{sensor}": score for sensor, score in z.items()})
+        salted_join(_sensor_values(readings, window), of_machines, PROFILE_KEY)
+        .join(F.broadcast(of_states), "state", "left")
+        .withColumn("usual", F.coalesce("own", "fleet"))
+        .withColumns({f"z_{s}": (F.col(s) - F.col(f"usual.{s}_mean")) / F.col(f"usual.{s}_spread") for s in SENSORS})
         .groupBy("machine_id", "window_start", "state")
-        .agg(F.count("*").alias("readings"), *[F.array(*each.values()).alias(cause) for cause, each in scores.items()])
+        .agg(F.count("*").alias("readings"), *[F.array(*by_sensor).alias(each) for each, by_sensor in scores.items()])
         .select(
             "machine_id",
             "window_start",
             "state",
             "readings",
-            *[F.array_max(cause).alias(f"{cause}_score") for cause in scores],
-            highest.alias("anomaly_score"),
-            F.get(F.lit(list(causes)), place).alias("cause"),
-            F.get(F.lit(list(sensors)), place).alias("sensor"),
-            (highest > threshold).eqNullSafe(True).alias("is_anomalous"),
+            *[F.array_max(each).alias(f"{each}_score") for each in scores],
+            F.array_max(F.concat(*scores)).alias("anomaly_score"),
+            cause.alias("cause"),
+            F.get(F.lit(list(SENSORS)), place.cast("int") - 1).alias("sensor"),
+            cause.isNotNull().alias("is_anomalous"),
+        )
+    )
+
+
+def lasting_faults(scores: DataFrame, min_windows: int = 3) -> DataFrame:
+    """Per machine of ``score_windows``: since when it has had ``min_windows`` anomalous windows in a row in one state.
+
+    ``cause`` and ``sensor`` are the commonest in such runs. All three are null for a machine that has none.
+    """
+    in_order = Window.partitionBy(*PROFILE_KEY).orderBy("window_start")
+    length = F.count_if("is_anomalous").over(Window.partitionBy(*PROFILE_KEY, "run"))
+    lasting = F.col("is_anomalous") & (F.col("length") >= min_windows)
+    return (
+        scores.withColumn("run", F.count_if(~F.col("is_anomalous")).over(in_order))
+        .withColumn("length", length)
+        .groupBy("machine_id")
+        .agg(
+            F.count("*").alias("windows"),
+            F.count_if("is_anomalous").alias("anomalous_windows"),
+            F.max("anomaly_score").alias("peak_score"),
+            F.min(F.when(lasting, F.col("window_start"))).alias("faulty_since"),
+            F.mode(F.when(lasting, F.struct("cause", "sensor")), deterministic=True).alias("fault"),
         )
+        .select("*", "fault.*")
+        .drop("fault")
+    )
+
+
+def _sensor_values(readings: DataFrame, window: timedelta) -> DataFrame:
+    return readings.select(
+        "reading_id",
+        "machine_id",
+        F.when(F.col("state").isin(*STATES), F.col("state")).otherwise(OTHER_STATE).alias("state"),
+        floor_time("timestamp", window).alias("window_start"),
+        *[F.when(is_finite(sensor), F.col(sensor)).alias(sensor) for sensor in SENSORS],
     )
+
+
+def _still_steps(sensor: str) -> Column:
+    """Aggregate: a window's steps from one value to the next, if the sensor never moved in it; null without values."""
+    return (F.min(sensor) == F.max(sensor)).cast("int") * (F.count(sensor) - 1)
+
+
+def _window_moments(readings: DataFrame, window: timedelta) -> DataFrame:
+    """A struct per sensor, and one per pair of sensors over the readings that have both."""
+    moments = {
+        s: {"n": F.count(s), "mean": F.avg(s), "variance": F.var_pop(s), "still": _still_steps(s)} for s in SENSORS
+    }
+    for pair, (a, b) in _PAIRS.items():
+        means = {a: F.regr_avgy(a, b), b: F.regr_avgx(a, b)}
+        moments[pair] = {"n": F.regr_count(a, b), "covariance": F.covar_pop(a, b), **means}
+    by_window = _sensor_values(readings, window).groupBy(*PROFILE_KEY, "window_start")
+    return by_window.agg(*[F.struct(*named(parts)).alias(name) for name, parts in moments.items()])
+
+
+def _squared_distance(sensor: str, centre: Column) -> Column:
+    """The mean over a window's values, from its moments."""
+    return F.col(f"{sensor}.variance") + (F.col(f"{sensor}.mean") - centre) ** 2
+
+
+def _with_weights(windows: DataFrame, earliest_share: float) -> DataFrame:
+    """Add each sensor's ``_weight``, the window's readings if it is learned from, and its ``_mean`` by these."""
+    history = Window.partitionBy(*PROFILE_KEY)
+    before = history.orderBy("window_start").rowsBetween(Window.unboundedPreceding, -1)
+
+    def steps(s: str) -> dict[str, Column]:
+        mean, is_early, distance, weight = map(F.col, (f"{s}.mean", f"{s}_is_early", f"{s}_distance", f"{s}_weight"))
+        typical = F.greatest(F.median(distance).over(history), F.lit(SENSOR_RESOLUTION[s] ** 2))
+        return {
+            "is_early": F.count(mean).over(before) < earliest_share * F.count(mean).over(history),
+            "distance": F.when(is_early, _squared_distance(s, F.median(F.when(is_early, mean)).over(history))),
+            "weight": F.when(distance <= _WILD**2 * typical, F.col(f"{s}.n")),
+            "mean": F.sum(weight * mean).over(history) / F.sum(weight).over(history),
+        }
+
+    by_sensor = {sensor: steps(sensor) for sensor in SENSORS}
+    for step in by_sensor[SENSORS[0]]:
+        windows = windows.withColumns({f"{sensor}_{step}": by_sensor[sensor][step] for sensor in SENSORS})
+    return windows
+
+
+def _own_profiles(windows: DataFrame) -> DataFrame:
+    figures = {}
+    for s in SENSORS:
+        weight = F.col(f"{s}_weight")
+        still = F.sum(F.when(weight > 0, F.col(f"{s}.still")))
+        figures |= {
+            f"{s}_trust": F.least(F.zeroifnull(F.sum(weight)) / _TRUSTED_READINGS, F.lit(1.0)),
+            f"{s}_mean": F.max(f"{s}_mean"),
+            f"{s}_variance": F.sum(weight * _squared_distance(s, F.col(f"{s}_mean"))) / F.sum(weight),
+            f"{s}_stillness": (still + 1) / (F.sum(weight - 1) + 2),
+        }
+    for pair, (a, b) in _PAIRS.items():
+        weight = F.when((F.col(f"{a}_weight") > 0) & (F.col(f"{b}_weight") > 0), F.col(f"{pair}.n"))
+        off_centre = (F.col(f"{pair}.{a}") - F.col(f"{a}_mean")) * (F.col(f"{pair}.{b}") - F.col(f"{b}_mean"))
+        # Readings that are missing to a trusted number count as uncorrelated.
+        enough = F.greatest(F.sum(weight), F.lit(_TRUSTED_READINGS))
+        covariance = F.sum(weight * (F.col(f"{pair}.covariance") + off_centre)) / enough
+        correlation = ratio(covariance, F.sqrt(figures[f"{a}_variance"] * figures[f"{b}_variance"]))
+        figures[pair] = _CLOSEST * F.zeroifnull(clamp(correlation, -1.0, 1.0))
+    return windows.groupBy(*PROFILE_KEY).agg(*named(figures))
+
+
+def _fleet_figures() -> dict[str, Column]:
+    """Aggregates of own profiles. The fleet's spread includes how its machines differ from each other."""
+    figures = {}
+    for s, resolution in SENSOR_RESOLUTION.items():
+        spread = F.greatest(F.sqrt(F.avg(f"{s}_variance") + F.var_pop(f"{s}_mean")), F.lit(resolution))
+        figures |= {f"{s}_mean": F.avg(f"{s}_mean"), f"{s}_spread": spread, f"{s}_stillness": F.avg(f"{s}_stillness")}
+    return figures
+
+
+def _filled_up_figures() -> dict[str, Column]:
+    def blend(sensor: str, figure: str, fleet: Column) -> Column:
+        trust = F.col(f"{sensor}_trust")
+        return trust * F.zeroifnull(f"{sensor}_{figure}") + F.when(trust < 1, (1 - trust) * fleet).otherwise(0.0)
+
+    figures = {}
+    for s, resolution in SENSOR_RESOLUTION.items():
+        variance = blend(s, "variance", F.col(f"fleet.{s}_spread") ** 2)
+        figures |= {
+            f"{s}_mean": blend(s, "mean", F.col(f"fleet.{s}_mean")),
+            f"{s}_spread": F.greatest(F.sqrt(variance), F.lit(resolution)),
+            f"{s}_stillness": blend(s, "stillness", F.col(f"fleet.{s}_stillness")),
+        }
+    return figures | {pair: F.col(pair) for pair in _PAIRS}
+
+
+def _squared_surprise(sensor: str) -> Column:
+    """A reading's squared error when each other sensor that it has predicts this one, in their mean."""
+    errors = []
+    for pair, both in _PAIRS.items():
+        if sensor in both:
+            [other], correlation = set(both) - {sensor}, F.col(f"usual.{pair}")
+            errors.append((F.col(f"z_{sensor}") - correlation * F.col(f"z_{other}")) ** 2 / (1 - correlation**2))
+    return ratio(add_up(map(F.zeroifnull, errors)), add_up(each.isNotNull().cast("int") for each in errors))

@@ -29,26 +29,35 @@ def ramp(value: Column, start: float, end: float) -> Column:
     return F.zeroifnull(clamp((value - start) / (end - start), 0.0, 1.0))
 
 
-def fit_classifier(rows: DataFrame, features: Mapping[str, Column], label: Column, classes: int) -> PipelineModel:
+def fit_classifier(
+    rows: DataFrame, features: Mapping[str, Column], label: Column, classes: int, patience: int = 5000
+) -> PipelineModel:
     """Fit ``label``, a class number from 0, to features that lie between 0 and 1.
 
     Features are snapped to twentieths and equal examples become one with a weight. Every row counts, but
     the many passes of the fit no longer grow with the data. Each class also gets half an example, so that
-    one never seen is unlikely rather than impossible.
+    one never seen is unlikely rather than impossible. A fit that has not converged after ``patience`` iterations
+    is an error.
     """
-    snapped = {name: F.rint(value * _GRID_STEPS) / _GRID_STEPS for name, value in features.items()}
-    seen = rows.select(*named(snapped), label.cast("double").alias("label"), F.lit(1.0).alias("weight"))
+    seen = rows.select(*_snapped(features), label.cast("double").alias("label"), F.lit(1.0).alias("weight"))
     assumed = rows.sparkSession.range(classes, numPartitions=1).select(*[F.lit(0.0)] * len(features), "id", F.lit(0.5))
     training = materialize(seen.union(assumed).groupBy(*features, "label").agg(F.sum("weight").alias("weight")))
     penalty = _PRIOR_STRENGTH / training.agg(F.sum("weight")).first()[0]
     stages = [
         VectorAssembler(inputCols=list(features), outputCol="features"),
-        LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, maxIter=50, tol=1e-4),
+        LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, maxIter=patience, tol=1e-4),
     ]
-    return Pipeline(stages=stages).fit(training)
+    model = Pipeline(stages=stages).fit(training)
+    if model.stages[-1].summary.totalIterations >= patience:
+        raise RuntimeError(f"the classifier has not converged after {patience} iterations")
+    return model
 
 
 def with_chances(model: PipelineModel, rows: DataFrame, features: Mapping[str, Column]) -> DataFrame:
     """Add ``chances``, the array of each class's probability. This works on a stream too."""
-    scored = model.transform(rows.select("*", *named(features)))
+    scored = model.transform(rows.select("*", *_snapped(features)))
     return scored.select(*rows.columns, vector_to_array(F.col("probability")).alias("chances"))
+
+
+def _snapped(features: Mapping[str, Column]) -> list[Column]:
+    return named({name: F.rint(value * _GRID_STEPS) / _GRID_STEPS for name, value in features.items()})

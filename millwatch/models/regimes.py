@@ -26,7 +26,6 @@ Centres = dict[int, tuple[float, ...]]
 
 # The fit ends when no more than this share of the windows would change regime.
 _SETTLED_SHARE = 0.01
-_MAX_PASSES = 100
 
 
 @dataclass(frozen=True)
@@ -37,11 +36,14 @@ class Regimes:
     centres: DataFrame
 
 
-def operating_regimes(metrics: DataFrame, count: int = 4) -> Regimes:
-    """Cluster the windows whose three averages are finite into ``count`` regimes."""
+def operating_regimes(metrics: DataFrame, count: int = 4, patience: int = 5000) -> Regimes:
+    """Cluster the windows whose three averages are finite into ``count`` regimes.
+
+    A clustering that has not settled after ``patience`` passes is an error.
+    """
     usable = current_windows(metrics).where(is_finite(AXES[0]) & is_finite(AXES[1]) & is_finite(AXES[2]))
     points, size = _standardised(materialize(usable.select(*row_identity(metrics), *METRICS_KEY, *AXES)))
-    centres, means = _settle(points, size, _speed_slices(points, size, count), count)
+    centres, means = _settle(points, size, _speed_slices(points, size, count), count, patience)
     assigned = points.withColumn("regime", _nearest(centres))
     return Regimes(
         windows=assigned.select(*METRICS_KEY, "regime", _distance_to_own(means).alias("distance")),
@@ -92,17 +94,17 @@ def _speed_slices(points: DataFrame, size: int, count: int) -> Centres:
     return {row.regime: tuple(row.mean) for row in slices} or {0: (0.0,) * len(AXES)}
 
 
-def _settle(points: DataFrame, size: int, centres: Centres, count: int) -> tuple[Centres, Centres]:
+def _settle(points: DataFrame, size: int, centres: Centres, count: int, patience: int) -> tuple[Centres, Centres]:
     """Lloyd's algorithm. Returns the centres to assign windows by, and the means of the regimes they give."""
     previous, centres_are_means = centres, False
-    for _ in range(_MAX_PASSES):
+    for _ in range(patience):
         regimes = _assign(points, centres, previous)
         if not regimes or centres_are_means and sum(row.moved for row in regimes) <= _SETTLED_SHARE * size:
             return previous, centres
         means = {row.regime: tuple(row.mean) for row in regimes}
         restarted = _restart(points, centres, empty=sorted(set(range(count)) - set(means)))
         previous, centres, centres_are_means = centres, means | restarted, not restarted
-    return previous, means
+    raise RuntimeError(f"the regimes have not settled after {patience} passes")
 
 
 def _assign(points: DataFrame, centres: Centres, previous: Centres) -> list[Row]:

@@ -122,34 +122,27 @@ def violation_counts(violating: DataFrame, readings: DataFrame) -> DataFrame:
 def arrival_lateness(readings: DataFrame, allowance: timedelta = LATE_ALLOWANCE) -> DataFrame:
     """Per machine: late and out-of-order readings, and the least, exact median and greatest delay.
 
-    The median is picked by rank. Spark's ``median`` would gather all of a machine's delays in memory.
+    The median is picked by rank. Spark's ``median`` would gather all of a machine's delays in memory. One timeline
+    holds each reading twice, by arrival and by delay, so both orders share their passes over the input.
     """
-    delay = micros_between("timestamp", "ingested_at")
-    arrivals = readings.select("machine_id", "ingested_at", "reading_id", "timestamp")
-    disorder = (
-        Timeline.of(arrivals, ["machine_id"], ["ingested_at", "reading_id"])
-        .with_running(newest_so_far=greatest("timestamp"))
-        .rows.groupBy("machine_id")
-        .agg(
-            F.count("*").alias("readings"),
-            F.count_if(delay > micros(allowance)).alias("late_readings"),
-            F.count_if(F.col("timestamp") < F.col("newest_so_far")).alias("out_of_order"),
-        )
-    )
-    delays = readings.select("machine_id", delay.alias("delay"), "reading_id")
-    is_middle = (2 * F.col("rank") - F.col("size")).between(0, 2)
-    spread = (
-        Timeline.of(delays, ["machine_id"], ["delay", "reading_id"])
-        .with_running(rank=tally())
-        .with_overall(size=tally())
+    delay, by_delay = micros_between("timestamp", "ingested_at"), F.col("by_delay")
+    narrow = readings.select("machine_id", "reading_id", "timestamp", "ingested_at")
+    twice = narrow.withColumn("by_delay", F.explode(F.lit([False, True])))
+    placed = twice.withColumn("place", F.when(by_delay, delay).otherwise(F.unix_micros("ingested_at")))
+    is_middle = by_delay & (2 * F.col("rank") - F.col("size")).between(0, 2)
+    return (
+        Timeline.of(placed, ["machine_id", "by_delay"], ["place", "reading_id"])
+        .with_measures(running={"rank": tally(), "newest_so_far": greatest("timestamp")}, overall={"size": tally()})
         .rows.groupBy("machine_id")
         .agg(
-            as_seconds(F.min("delay")).alias("min_delay_seconds"),
-            as_seconds(F.avg(F.when(is_middle, F.col("delay")))).alias("median_delay_seconds"),
-            as_seconds(F.max("delay")).alias("max_delay_seconds"),
+            F.count_if(by_delay).alias("readings"),
+            F.count_if(by_delay & (delay > micros(allowance))).alias("late_readings"),
+            F.count_if(~by_delay & (F.col("timestamp") < F.col("newest_so_far"))).alias("out_of_order"),
+            as_seconds(F.min(delay)).alias("min_delay_seconds"),
+            as_seconds(F.avg(F.when(is_middle, delay))).alias("median_delay_seconds"),
+            as_seconds(F.max(delay)).alias("max_delay_seconds"),
         )
     )
-    return disorder.join(spread, "machine_id")
 
 
 def late_allowance_losses(

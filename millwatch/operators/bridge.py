@@ -37,8 +37,9 @@ def validate_messages(messages: DataFrame, bridge_id: str = DEFAULT_BRIDGE_ID) -
         .when(F.col("machine_id").isNull(), "missing_id")
         .when(F.col("timestamp").isNull(), "bad_timestamp")
     )
+    readable = [F.when(F.col("is_object"), F.col(name)).alias(name) for name in ("machine_id", "timestamp")]
     return typed_messages(messages, [*stamps, "value"], fields=()).select(
-        "mqtt_topic", "bridge_timestamp", "bridge_id", "machine_id", "timestamp", reason.alias("reject_reason"), "value"
+        "mqtt_topic", "bridge_timestamp", "bridge_id", *readable, reason.alias("reject_reason"), "value"
     )
 
 

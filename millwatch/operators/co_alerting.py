@@ -9,64 +9,34 @@ minute would be quadratic in a plant-wide outage, so the exact answer is reached
   crowded minutes each has and on how many minutes it has in all. Machines that agree in both form a
   *cohort*, and cohorts are compared instead of machines. An outage that hits a million machines alike
   makes a handful of cohorts.
-* Cohorts are packed into *blocks* of a fixed size. Two blocks meet only if they share one of the rarest minutes
-  of their sets, as many as any link must touch: the prefix filter of Chaudhuri et al., "A Primitive Operator for
-  Similarity Joins in Data Cleaning" (2006). A meeting counts overlaps through an index of minutes, and gives
-  one row per cohort. So neither candidates nor links are ever listed.
+* Cohorts are compared by ``similar_sets``, only where they share two minutes that leave a link possible.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
-from fractions import Fraction
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwatch.functions.measures import tally, total
+from millwatch.functions.measures import tally
 from millwatch.functions.times import MINUTE, floor_time
 from millwatch.operators.components import connected_components
+from millwatch.operators.similar_sets import LinkRule, links_between
 from millwatch.operators.skew import salted_join
 from millwatch.operators.timeline import Timeline
 from millwatch.session import materialize
 from millwatch.vocabulary import CRITICAL
 
-# A cohort takes up a place in its block for every this many minutes, which bounds a block's memory.
-_MINUTES_PER_PLACE = 256
-
-
-@dataclass(frozen=True)
-class LinkRule:
-    """A link needs ``min_shared`` common minutes that are ``min_share`` of the minutes of either machine."""
-
-    min_shared: int = 2
-    min_share: Fraction = Fraction(1, 10)
-
-    @property
-    def holds(self) -> Callable:
-        """A test of columns or of numpy arrays. It keeps only numbers, so tasks can run it without this package."""
-        min_shared, (part, whole) = self.min_shared, self.min_share.as_integer_ratio()
-
-        def test(shared, size_a, size_b):
-            return (shared >= min_shared) & (shared * whole >= (size_a + size_b - shared) * part)
-
-        return test
-
-    def fewest_shared(self, size: Column) -> Column:
-        """What a machine with ``size`` minutes shares at least with any machine that it is linked to."""
-        by_share = F.ceil(size * self.min_share.numerator / self.min_share.denominator)
-        return F.greatest(by_share, F.lit(self.min_shared))
-
 
 def co_alerting_groups(
-    alerts: DataFrame, rule: LinkRule = LinkRule(), quiet_limit: int = 32, block_size: int = 4096
+    alerts: DataFrame,
+    rule: LinkRule = LinkRule(),
+    quiet_limit: int = 32,
+    max_listed: int = 8192,
+    block_size: int = 2048,
 ) -> DataFrame:
     """Each machine with its critical minutes, its direct links, and the group that chains of links form.
 
-    ``quiet_limit`` and ``block_size`` divide up the work and never change the result.
+    ``quiet_limit``, ``max_listed`` and ``block_size`` divide up the work and never change the result.
     """
     minutes = materialize(
         alerts.where(F.col("alert_level") == CRITICAL)
@@ -83,16 +53,16 @@ def co_alerting_groups(
         .agg(F.count("*").alias("size"), F.transform(rarest_first, F.unix_seconds).alias("crowded"))
         .withColumn("cohort", F.sha2(F.to_json(F.struct("size", "crowded")), 256))
     )
-    cohorts = machines.groupBy("cohort", "size", "crowded").agg(
-        F.min("machine_id").alias("leader"), F.count("*").alias("members")
-    )
+    alike = machines.groupBy("cohort", "size", F.col("crowded").alias("items"))
+    cohorts = materialize(alike.agg(F.min("machine_id").alias("key"), F.count("*").alias("weight")))
     pairs = materialize(_links_needing_quiet_minutes(minutes.where(is_quiet), machines, rule))
-    meetings = materialize(_meet_in_blocks(cohorts, rule, block_size))
+    links_itself = rule.holds(F.size("items"), F.col("size"), F.col("size")) & (F.col("weight") > 1)
+    inner_links = cohorts.where(links_itself).select("key", F.col("weight") - 1, F.lit(None))
+    cohort_links = materialize(links_between(cohorts, rule, max_listed, block_size).union(inner_links))
 
-    reach = meetings.groupBy("cohort", "leader").agg(F.sum("partners").alias("cohort_links"))
-    members = salted_join(machines.drop("crowded"), reach, ["cohort"])
-    within_cohorts = members.select("machine_id", "leader").dropna()
-    edges = pairs.union(within_cohorts).union(meetings.select("leader", F.explode("tied_to")))
+    reach = cohort_links.groupBy("key").agg(F.sum("partners").alias("cohort_links"))
+    members = salted_join(machines.drop("crowded"), reach.join(cohorts.select("key", "cohort"), "key"), ["cohort"])
+    edges = pairs.union(members.select("machine_id", "key")).union(cohort_links.select("key", "tied_to")).dropna()
     pair_links = pairs.select(F.explode(F.array("a", "b")).alias("machine_id")).groupBy("machine_id").count()
     grouped = (
         members.join(pair_links, "machine_id", "left")

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwatch.schemas import Schema
+from millwatch.schemas import Field, Schema
 
 REJECTED_FOR = "rejected_for"
+SET_TO_NULL = "set_to_null"
 
 
 def conform(rows: DataFrame, table: Schema) -> DataFrame:
@@ -22,15 +25,33 @@ def conform(rows: DataFrame, table: Schema) -> DataFrame:
     filled = {field.name: F.lit(field.default).cast(field.type) for field in fields if field.name not in present}
     if "created_at" in filled:
         filled["created_at"] = F.current_timestamp()
+    constrained = [field for field in fields if field.required or field.max_length]
+    fault = _first_fault(constrained, lambda field: _is_missing(field) | is_too_long(field))
+    return rows.withColumns(filled).withColumn(REJECTED_FOR, fault)
+
+
+def find_misfits(rows: DataFrame, table: Schema, overflows: Callable[[Field], Column]) -> DataFrame:
+    """Add ``rejected_for`` and ``set_to_null``, for a store that cannot hold the values that ``overflows`` marks.
+
+    Such a value in a required column rejects the row, as a null there does. Optional columns with one are listed in
+    ``set_to_null``, and cost only that value.
+    """
+    fields = [table[name] for name in rows.columns if name in table.columns]
+    fault = _first_fault((each for each in fields if each.required), lambda each: _is_missing(each) | overflows(each))
+    nulled = F.array_compact(F.array(*[F.when(overflows(each), each.name) for each in fields if not each.required]))
+    return rows.withColumns({REJECTED_FOR: fault, SET_TO_NULL: nulled})
+
 
-    faults: list[Column] = []
-    # A derived column is null only because its input is, and the input is the one to blame.
-    for field in sorted(fields, key=lambda each: each.derived):
-        if field.required:
-            faults.append(F.when(F.col(field.name).isNull(), field.name))
-        if field.max_length:
-            faults.append(F.when(F.length(field.name) > field.max_length, field.name))
-    return rows.withColumns(filled).withColumn(REJECTED_FOR, F.coalesce(*faults))
+def without_misfits(checked: DataFrame) -> DataFrame:
+    """The rows that ``find_misfits`` did not reject, with null for each value that it listed."""
+    names = checked.drop(REJECTED_FOR, SET_TO_NULL).columns
+    kept = [f"if(array_contains({SET_TO_NULL}, '{name}'), NULL, `{name}`) AS `{name}`" for name in names]
+    return accepted(checked).selectExpr(*kept)
+
+
+def misfits(checked: DataFrame) -> DataFrame:
+    """The rows in which ``find_misfits`` found anything, with all their values as they came."""
+    return checked.where(F.col(REJECTED_FOR).isNotNull() | (F.size(SET_TO_NULL) > 0))
 
 
 def accepted(conformed: DataFrame) -> DataFrame:
@@ -41,5 +62,14 @@ def rejected(conformed: DataFrame) -> DataFrame:
     return conformed.where(F.col(REJECTED_FOR).isNotNull())
 
 
-def quarantine_name(table: Schema) -> str:
-    return f"{table.name}_quarantine"
+def is_too_long(field: Field) -> Column:
+    return F.length(field.name) > field.max_length if field.max_length else F.lit(False)
+
+
+def _is_missing(field: Field) -> Column:
+    return F.col(field.name).isNull() & F.lit(field.required)
+
+
+def _first_fault(fields: Iterable[Field], is_faulty: Callable[[Field], Column]) -> Column:
+    """A derived column is faulty only because its input is, and the input is the one to blame."""
+    return F.coalesce(*[F.when(is_faulty(each), each.name) for each in sorted(fields, key=lambda each: each.derived)])

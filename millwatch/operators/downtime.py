@@ -14,10 +14,19 @@ from pyspark.sql import functions as F
 from millwatch.functions.measures import Measure, greatest, tally, total
 from millwatch.functions.numbers import ratio
 from millwatch.functions.readings import in_state
-from millwatch.functions.times import HOUR, as_seconds, floor_time, micros_between, seconds_between, shifted
+from millwatch.functions.times import (
+    HOUR,
+    MINUTE,
+    as_seconds,
+    floor_time,
+    micros,
+    micros_between,
+    seconds_between,
+    shifted,
+)
 from millwatch.operators.timeline import Timeline, machine_timeline
 from millwatch.session import materialize
-from millwatch.vocabulary import ERROR, RUNNING, STATES
+from millwatch.vocabulary import ERROR, MAINTENANCE, RUNNING, STATES
 
 # After this long without a reading, a machine's state is unknown.
 MAX_HOLD = timedelta(minutes=5)
@@ -130,6 +139,45 @@ def machine_reliability(readings: DataFrame) -> DataFrame:
     )
 
 
+def lives(readings: DataFrame) -> DataFrame:
+    """Each stretch between stops in ERROR or MAINTENANCE in which a machine ran: its whole ``running_minutes``.
+
+    It has ``failed`` if ERROR ended it. Counting the stops before a reading numbers it with the life that it ends.
+    """
+    after_stop = in_state(ERROR, "previous_state") | in_state(MAINTENANCE, "previous_state")
+    held = F.least(micros_between("previous_timestamp", "timestamp"), F.lit(micros(MAX_HOLD)))
+    return (
+        machine_timeline(readings, "state")
+        .with_previous("timestamp", "state")
+        .with_running(life=tally(after_stop))
+        .rows.groupBy("machine_id", "life")
+        .agg(
+            F.sum(F.when(in_state(RUNNING, "previous_state"), held).otherwise(0)).alias("ran"),
+            F.bool_or(in_state(RUNNING)).alias("has_run"),
+            F.bool_or(in_state(ERROR)).alias("failed"),
+        )
+        .where("has_run")
+        .select("machine_id", F.expr(f"ran DIV {micros(MINUTE)}").alias("running_minutes"), "failed")
+    )
+
+
+def survival_curve(readings: DataFrame) -> DataFrame:
+    """The Kaplan-Meier estimate that one of the fleet's ``lives`` outlasts each age that occurs.
+
+    A life that a service or the end of the readings cut short is ``censored``: at risk up to its age, but no failure.
+    """
+    by_age = lives(readings).groupBy("running_minutes")
+    ages = by_age.agg(F.count_if("failed").alias("failures"), F.count_if(~F.col("failed")).alias("censored"))
+    hazard = F.col("failures") / F.col("at_risk")
+    return (
+        Timeline.of(materialize(ages), [], ["running_minutes"])
+        .with_remaining(at_risk=total(F.col("failures") + F.col("censored")))
+        .with_running(log_survival=total(F.log1p(-hazard)))
+        .rows.withColumn("survival", F.when(hazard < 1, F.exp("log_survival")).otherwise(0.0))
+        .select("running_minutes", "at_risk", "failures", "censored", "survival")
+    )
+
+
 def time_in_state(readings: DataFrame) -> DataFrame:
     """Seconds per machine, hour and state. A hold that crosses into the next hour is split there."""
     state = F.when(F.col("previous_state").isin(*STATES), F.col("previous_state")).otherwise(OTHER_STATE)

@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millwatch.functions.columns import named
 from millwatch.functions.health import state_column
 from millwatch.functions.measures import greatest, least, mean_of, mean_parts, tally, total
 from millwatch.functions.numbers import add_up, or_zero, ratio
 from millwatch.functions.times import HOUR, floor_time, shifted
 from millwatch.operators.rollup import Rollup
 from millwatch.operators.selection import current_windows
-from millwatch.schemas import METRICS
+from millwatch.schemas import LOG_POSITION, METRICS, PARTIALS, WINDOW_KEYS
 from millwatch.vocabulary import METRICS_WINDOW, RUNNING, STATES
 
-METRICS_KEY = ("machine_id", "window_start")
+METRICS_KEY = WINDOW_KEYS[METRICS]
 METRICS_COLUMNS = [name for name in METRICS.columns if name not in ("id", "created_at")]
 
 # What a window copies from its first reading, and the lifetime totals that it takes from its last.
@@ -35,6 +37,7 @@ _CONTEXT = (
 )
 _TOTALS = ("total_good_units", "total_scrap_units")
 _GAUGES = ("temperature", "speed", "oee", "quality_score")
+_COUNTS = ("alarm_count", *map(state_column, STATES), "total_readings", "defect_count", "downtime_incidents")
 
 # The message fields that metrics are computed from.
 METRICS_FIELDS = (*_GAUGES, *_CONTEXT, *_TOTALS, "state", "alarm", "error_count", "downtime_incidents")
@@ -90,24 +93,60 @@ def machine_metrics(
     return metrics_rollup(tie_break, window, seconds_per_reading).over(readings)
 
 
+def stored_metrics_rollup() -> Rollup:
+    """``metrics_rollup`` of readings with a log position, whose storable rows are the shape of the metrics table.
+
+    Only a row that came out of a database has an ``id``.
+    """
+    rollup = metrics_rollup(LOG_POSITION)
+    return replace(rollup, outputs=[*rollup.outputs, *named(_bookkeeping())])
+
+
+def _bookkeeping() -> dict[str, Column]:
+    return {"id": F.lit(None).cast("bigint"), "created_at": F.current_timestamp()}
+
+
+def as_stored(windows: DataFrame) -> DataFrame:
+    """Windows from elsewhere in the shape of the metrics table, so that a stream can merge readings into them.
+
+    Missing partial results are inferred: each mean counts as that of all the window's readings, the context stays,
+    and any later reading brings newer lifetime totals.
+    """
+    present = set(windows.columns)
+    absent = {name: value for name, value in _bookkeeping().items() if name not in present}
+    windows = windows.withColumns({**absent, **{name: F.col(name).cast("bigint") for name in _COUNTS}})
+    if PARTIALS not in present:
+        first = {"timestamp": F.col("window_start"), **dict.fromkeys(LOG_POSITION, F.lit(-(2**63)))}
+        totals = {name: F.col(name.removeprefix("total_")) for name in _TOTALS}
+        inferred = {"opening": F.struct(*named(first), *_CONTEXT), "closing": F.struct(*named(first | totals))}
+        for gauge in _GAUGES:
+            weight = F.when(F.col(f"avg_{gauge}").isNotNull(), F.greatest("total_readings", F.lit(1))).otherwise(0)
+            inferred |= {f"{gauge}_sum": F.col(f"avg_{gauge}") * weight, f"{gauge}_count": weight}
+        measures = {name: inferred.get(name, F.col(name)) for name in metrics_rollup(LOG_POSITION).measures}
+        windows = windows.withColumn(PARTIALS, F.struct(*named(measures)))
+    return windows.select(*METRICS_COLUMNS, *_bookkeeping(), PARTIALS)
+
+
 def compact_metrics(metrics: DataFrame) -> DataFrame:
-    """The current row of each window of an appended table, with the number of ``versions`` it had."""
-    newest = F.max_by(F.struct(*METRICS.columns), "id").alias("newest")
+    """The current row of each window, with all its columns and the number of ``versions`` that it had."""
+    newest = F.max_by(F.struct(*metrics.columns), F.struct("id")).alias("newest")
     return metrics.groupBy(*METRICS_KEY).agg(newest, F.count("*").alias("versions")).select("newest.*", "versions")
 
 
-def merge_metrics(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Fresh windows replace stored ones whole. ``action`` says which: updated, inserted or kept."""
-    old = current_windows(stored).select(*METRICS_COLUMNS, F.lit(False).alias("is_fresh"))
-    new = fresh.select(*METRICS_COLUMNS, F.lit(True).alias("is_fresh"))
-    in_both = F.count("*").over(Window.partitionBy(*METRICS_KEY)) > 1
-    action = F.when(F.col("in_both"), "updated").when(F.col("is_fresh"), "inserted").otherwise("kept")
-    return (
-        old.unionByName(new)
-        .withColumn("in_both", in_both)
-        .where(F.col("is_fresh") | ~F.col("in_both"))
-        .select(*METRICS_COLUMNS, action.alias("action"))
-    )
+def match_metrics(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Each fresh window with its ``action``, updated or inserted, and whether it ``differs`` from the stored one.
+
+    An update keeps the ``id`` and ``created_at`` of the row that it replaces.
+    """
+    figures = F.struct(*METRICS_COLUMNS)
+    before = stored.select(*METRICS_KEY, F.struct(figures.alias("figures"), *_bookkeeping()).alias("before"))
+    is_new = F.col("before").isNull()
+    outcome = {
+        **{name: F.when(is_new, F.col(name)).otherwise(F.col(f"before.{name}")) for name in _bookkeeping()},
+        "action": F.when(is_new, "inserted").otherwise("updated"),
+        "differs": ~figures.eqNullSafe(F.col("before.figures")),
+    }
+    return fresh.join(before, list(METRICS_KEY), "left").withColumns(outcome).drop("before")
 
 
 def hourly_metrics(metrics: DataFrame) -> DataFrame:

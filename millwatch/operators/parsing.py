@@ -48,25 +48,37 @@ def parse_telemetry(
     return typed_messages(records, keep, fields).where(is_reading()).drop("is_object")
 
 
+def reading_id() -> Column:
+    """A log position as one number, with the partition in its top bits."""
+    return F.shiftleft("log_partition", _OFFSET_BITS).bitwiseXOR(F.col("log_offset")).alias("reading_id")
+
+
 def as_archived(parsed: DataFrame, *keep: ColumnOrName) -> DataFrame:
-    """Parsed log records in the shape of the ``readings`` table, so that its jobs can run on them.
+    """Parsed log records in the shape of the ``readings`` table, so that its jobs can run on them."""
+    return parsed.select(reading_id(), F.col("logged_at").alias("ingested_at"), *MESSAGE.columns, *keep)
 
-    The log position becomes the ``reading_id``, with the partition in its top bits.
-    """
-    reading_id = F.shiftleft("log_partition", _OFFSET_BITS).bitwiseXOR(F.col("log_offset"))
-    arrival = [reading_id.alias("reading_id"), F.col("logged_at").alias("ingested_at")]
-    return parsed.select(*arrival, *MESSAGE.columns, *keep)
+
+def with_log_position(readings: DataFrame) -> DataFrame:
+    """Add the position that each ``reading_id`` stands for, so that a rebuild stores what the processor would."""
+    partition = F.shiftright("reading_id", _OFFSET_BITS)
+    offset = F.col("reading_id").bitwiseAND(2**_OFFSET_BITS - 1)
+    return readings.withColumns(dict(zip(LOG_POSITION, (partition, offset))))
+
+
+def by_reading_id(events: DataFrame) -> DataFrame:
+    """Stored events with a ``reading_id`` in place of their log position."""
+    return events.select(reading_id(), *[name for name in events.columns if name not in LOG_POSITION])
 
 
 def encode_telemetry(readings: DataFrame, keep: Sequence[str] = ("reading_id",)) -> DataFrame:
     """Each reading as the ``topic`` and one-line JSON ``payload`` that parse back into it exactly."""
     before_id, after_id = TELEMETRY_TOPICS.split("+")
-    timestamp_text = F.get_json_object(F.to_json(F.struct("timestamp"), _WIRE_FORMAT), "$.timestamp")
-    return readings.select(
+    return readings.withColumn("payload", as_json(*MESSAGE.columns)).select(
         *keep,
         F.concat(F.lit(before_id), "machine_id", F.lit(after_id)).alias("topic"),
-        timestamp_text.alias("timestamp_text"),
-        as_json(*MESSAGE.columns).alias("payload"),
+        # The timestamp is a payload's first field, so its text lies between the third quote and the fourth.
+        F.substring_index(F.substring_index("payload", '"', 4), '"', -1).alias("timestamp_text"),
+        "payload",
     )
 
 

@@ -150,11 +150,15 @@ def shift_production_rollup(readings: DataFrame) -> DataFrame:
         .when(F.grouping("day") == 0, "day")
         .otherwise("total")
     )
+    by_machine = readings.groupBy(utc_day("timestamp").alias("day"), "location", "shift", "machine_id")
+    # A rollup of no rows has no total, so one row of zeros always takes part.
+    zeros = readings.sparkSession.range(1, numPartitions=1).select(*[F.lit(0).alias(name) for name in measures])
     return (
-        readings.groupBy(utc_day("timestamp").alias("day"), "location", "shift", "machine_id")
-        .agg(*aggregates(measures))
+        by_machine.agg(*aggregates(measures))
+        .unionByName(zeros, allowMissingColumns=True)
         .rollup("day", "location", "shift")
         .agg(level.alias("level"), F.count_distinct("machine_id").alias("machines"), *merges(measures))
+        .where("readings > 0 OR level = 'total'")
         .withColumn("scrap_rate", _scrap_share(0.0))
         .select("level", "day", "location", "shift", "readings", "machines", *_units(), "scrap_rate", "alarms")
     )

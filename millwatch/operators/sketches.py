@@ -44,14 +44,11 @@ def hourly_activity(readings: DataFrame, precision: int = 14) -> DataFrame:
 
 def active_counts(hourly: DataFrame) -> DataFrame:
     """Distinct counts per hour, per day and overall, from the sketches of ``hourly_activity`` alone."""
-    period = F.when(F.grouping("hour") == 0, "hour").when(F.grouping("day") == 0, "day").otherwise("all")
-    return (
-        hourly.withColumn("day", floor_time("hour", DAY))
-        .rollup("day", "hour")
-        .agg(
-            period.alias("period"),
-            F.sum("readings").alias("readings"),
-            *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in COUNTED],
-        )
-        .select("period", F.coalesce("hour", "day").alias("period_start"), "readings", *COUNTED)
-    )
+    figures = [
+        F.zeroifnull(F.sum("readings")).alias("readings"),
+        *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in COUNTED],
+    ]
+    starts = hourly.withColumn("day", floor_time("hour", DAY))
+    periods = starts.unpivot(["readings", *COUNTED], ["hour", "day"], "period", "period_start")
+    overall = hourly.agg(F.lit("all").alias("period"), *figures)
+    return periods.groupBy("period", "period_start").agg(*figures).unionByName(overall, allowMissingColumns=True)

@@ -19,7 +19,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from millwatch.functions.measures import Measure, tally
+from millwatch.functions.measures import Measure, aggregates, tally
 from millwatch.operators.recurrence import SCALE, SHIFT, apply_step, chain_steps
 from millwatch.operators.skew import KEY, Cuts, find_cuts, key_struct
 
@@ -73,21 +73,39 @@ class Timeline:
 
     def with_running(self, **measures: Measure) -> Timeline:
         """Add each measure over the key's rows from the first through this one."""
-        return self._scan(measures, backward=False)
+        return self.with_measures(measures, {})
 
     def with_remaining(self, **measures: Measure) -> Timeline:
         """Add each measure over the key's rows from this one through the last."""
-        return self._scan(measures, backward=True)
+        return self.with_measures(measures, {}, backward=True)
 
     def with_overall(self, **measures: Measure) -> Timeline:
         """Add each measure over all the key's rows."""
-        whole = self._window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        local = self._within_slices(measures, whole)
+        return self.with_measures({}, measures)
+
+    def with_measures(
+        self, running: Mapping[str, Measure], overall: Mapping[str, Measure], backward: bool = False
+    ) -> Timeline:
+        """Add running and overall measures together, for one pass over the large keys instead of one each."""
+        first, last = Window.unboundedPreceding, Window.unboundedFollowing
+        so_far, whole = (self._window(backward).rowsBetween(first, end) for end in (Window.currentRow, last))
+        measures = {**running, **overall}
+        local = self._rows.withColumns(
+            {name: each.aggregate().over(so_far if name in running else whole) for name, each in measures.items()}
+        )
         if not self.sliced:
             return replace(self, _rows=local)
-        joined = local.join(F.broadcast(self._totals_of_cut_keys(measures, KEY)), KEY, "left")
-        overall = {name: F.coalesce(_carried(name), name) for name in measures}
-        return replace(self, _rows=joined.withColumns(overall).drop(*map(_carried, measures)))
+
+        slices = Window.partitionBy(KEY).orderBy(F.desc(_SLICE) if backward else F.asc(_SLICE))
+        carries = [
+            each.fold(name).over(slices.rowsBetween(first, -1 if name in running else last)).alias(_carried(name))
+            for name, each in measures.items()
+        ]
+        totals = self._rows.where(_KEY_IS_CUT).groupBy(KEY, _SLICE).agg(*aggregates(measures))
+        combined = {name: each.combine(F.col(_carried(name)), F.col(name)) for name, each in running.items()}
+        combined |= {name: F.coalesce(_carried(name), name) for name in overall}
+        joined = local.join(F.broadcast(totals.select(KEY, _SLICE, *carries)), [KEY, _SLICE], "left")
+        return replace(self, _rows=joined.withColumns(combined).drop(*map(_carried, measures)))
 
     def trailing(self, size: int, **aggregates: Column) -> DataFrame:
         """The rows, with each aggregate over the up to ``size`` rows just before them.
@@ -133,24 +151,6 @@ class Timeline:
             start = F.coalesce("_opening", start)
         return chained.select(*self.keys, *self.order, apply_step(start).alias(name))
 
-    def _scan(self, measures: Mapping[str, Measure], backward: bool) -> Timeline:
-        so_far = self._window(backward).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        local = self._within_slices(measures, so_far)
-        if not self.sliced:
-            return replace(self, _rows=local)
-        passed = (
-            Window.partitionBy(KEY)
-            .orderBy(F.desc(_SLICE) if backward else F.asc(_SLICE))
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        carries = self._totals_of_cut_keys(measures, KEY, _SLICE).withColumns(
-            {_carried(name): measure.fold(_carried(name)).over(passed) for name, measure in measures.items()}
-        )
-        combined = local.join(F.broadcast(carries), [KEY, _SLICE], "left").withColumns(
-            {name: measure.combine(F.col(_carried(name)), F.col(name)) for name, measure in measures.items()}
-        )
-        return replace(self, _rows=combined.drop(*map(_carried, measures)))
-
     @property
     def _partition(self) -> tuple[str, ...]:
         """Whether a key is cut adds no groups, but lets a pass over the cut keys drop the others unshuffled."""
@@ -159,13 +159,6 @@ class Timeline:
     def _window(self, backward: bool = False) -> WindowSpec:
         return Window.partitionBy(*self._partition).orderBy(*map(F.desc if backward else F.asc, self.order))
 
-    def _within_slices(self, measures: Mapping[str, Measure], frame: WindowSpec) -> DataFrame:
-        return self._rows.withColumns({name: each.aggregate().over(frame) for name, each in measures.items()})
-
-    def _totals_of_cut_keys(self, measures: Mapping[str, Measure], *by: str) -> DataFrame:
-        totals = [measure.aggregate().alias(_carried(name)) for name, measure in measures.items()]
-        return self._rows.where(_KEY_IS_CUT).groupBy(*by).agg(*totals)
-
 
 def machine_timeline(readings: DataFrame, *columns: str | Column) -> Timeline:
     """Each machine's readings in event order, narrowed to their identity and ``columns``."""

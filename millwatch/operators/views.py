@@ -127,19 +127,12 @@ def machine_state_analysis(metrics: DataFrame, as_of: datetime | None = None) ->
     )
 
 
-def register_views(
-    metrics: DataFrame, scrap: DataFrame, alerts: DataFrame, kpis: DataFrame, as_of: datetime | None = None
-) -> list[str]:
-    """Offer the four tables and six views to SQL, replacing earlier ones, and return the views' names."""
-    tables = {METRICS.name: metrics, SCRAP.name: scrap, ALERTS.name: alerts, KPIS.name: kpis}
-    views = {
-        "current_machine_status": current_machine_status(metrics, as_of),
-        "recent_alerts_summary": recent_alerts_summary(alerts, as_of),
-        "factory_performance_trends": factory_performance_trends(kpis, as_of),
-        "quality_metrics_summary": quality_metrics_summary(scrap, as_of),
-        "real_time_scrap_tracking": real_time_scrap_tracking(scrap, metrics, as_of),
-        "machine_state_analysis": machine_state_analysis(metrics, as_of),
-    }
-    for name, rows in {**tables, **views}.items():
-        rows.createOrReplaceTempView(name)
-    return list(views)
+# Each view with the tables that it reads.
+VIEWS = {
+    current_machine_status: (METRICS,),
+    recent_alerts_summary: (ALERTS,),
+    factory_performance_trends: (KPIS,),
+    quality_metrics_summary: (SCRAP,),
+    real_time_scrap_tracking: (SCRAP, METRICS),
+    machine_state_analysis: (METRICS,),
+}

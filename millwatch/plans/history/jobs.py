@@ -74,6 +74,11 @@ def machine_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     return downtime.machine_reliability(read_table(spark, data_dir, READINGS))
 
 
+def failure_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that a machine runs a given time after a repair or service without failing, to plan services."""
+    return downtime.survival_curve(read_table(spark, data_dir, READINGS))
+
+
 def time_in_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Real seconds spent in each state per machine and hour."""
     return downtime.time_in_state(read_table(spark, data_dir, READINGS))

@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwatch.operators import bridge, parsing
-from millwatch.operators.metrics import METRICS_FIELDS, METRICS_KEY, machine_metrics
+from millwatch.operators.metrics import METRICS_FIELDS, METRICS_KEY, as_stored, machine_metrics
 from millwatch.operators.views import current_health
 from millwatch.plans.defaults import AS_OF
-from millwatch.schemas import BROKER_MESSAGES, METRICS, READINGS, TELEMETRY_LOG
-from millwatch.session import cached
+from millwatch.schemas import BROKER_MESSAGES, LOG_POSITION, METRICS, READINGS, TELEMETRY_LOG
+from millwatch.session import cached, materialize
 from millwatch.sources.archive import LANDED, read_archive
+from millwatch.sources.logs import FileLog
 from millwatch.sources.tables import read_payloads, stream_payloads, stream_table
 from millwatch.sources.warehouse import Warehouse
 from millwatch.streaming import transport
@@ -32,7 +33,7 @@ def parse_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_telemetry(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Turn archived readings back into messages, and export them as JSON lines to replay history."""
-    messages = parsing.encode_telemetry(read_payloads(spark, data_dir, READINGS))
+    messages = materialize(parsing.encode_telemetry(read_payloads(spark, data_dir, READINGS)))
     Warehouse.at(spark, target).export("replay_messages", messages.select("payload").write.text)
     return messages
 
@@ -48,7 +49,7 @@ def bridge_forward_messages(
     warehouse = Warehouse.at(spark, target)
     messages = stream_table(spark, data_dir, BROKER_MESSAGES, max_files)
     supervise(transport.start_bridge(StreamRunner(warehouse), messages, topic_filter))
-    return transport.forwarded_log(warehouse).select(
+    return FileLog(spark, warehouse.root).read().select(
         "topic",
         F.col("logged_at").alias("received_at"),
         F.length("value").cast("bigint").alias("payload_bytes"),
@@ -98,6 +99,23 @@ def stream_land_telemetry(
     )
 
 
+def archive_broker_messages(
+    spark: SparkSession, data_dir: str, target: str | None = None, max_files: int | None = None
+) -> DataFrame:
+    """The whole intake: carry broker messages through the log into the archive, and say where each one ended up."""
+    runner = StreamRunner(Warehouse.at(spark, target))
+    supervise(transport.start_bridge(runner, stream_table(spark, data_dir, BROKER_MESSAGES, max_files)))
+    supervise(transport.start_landing(runner, stream_table(spark, runner.warehouse.root, TELEMETRY_LOG, max_files)))
+    is_landed, fields = F.col("destination") == LANDED, ["machine_id", "timestamp", "state", "scrap_units"]
+    return read_archive(spark, runner.warehouse.root).select(
+        *LOG_POSITION,
+        F.when(is_landed, parsing.reading_id()).alias("reading_id"),
+        "logged_at",
+        "destination",
+        *[F.when(is_landed, F.col(name)).alias(name) for name in fields],
+    )
+
+
 def stream_deduplicate_readings(
     spark: SparkSession, data_dir: str, target: str | None = None, max_files: int | None = None
 ) -> DataFrame:
@@ -115,7 +133,7 @@ def machine_health_from_messages(
     tie_break = ("received_at", "value")
     routed = bridge.route(read_payloads(spark, data_dir, BROKER_MESSAGES))
     metrics = machine_metrics(parsing.parse_telemetry(routed, tie_break, METRICS_FIELDS), tie_break)
-    stored = Warehouse.at(spark, target).table(METRICS.name, METRICS_KEY, dated_by="window_start")
-    stored.replace(metrics)
+    stored = Warehouse.at(spark, target).stored(METRICS)
+    stored.replace(as_stored(metrics))
     figures = ["total_readings", "avg_oee", "scrap_rate", "availability_pct", "error_pct", "health_score"]
     return current_health(stored.read(with_date=True), as_of).select(*METRICS_KEY, *figures)

@@ -70,7 +70,8 @@ def stream_machine_metrics(
     spark: SparkSession, data_dir: str, target: str | None = None, max_files: int | None = None
 ) -> DataFrame:
     """Keep five-minute machine metrics from the raw log, merging late readings into stored windows."""
-    return _process_log(Warehouse.at(spark, target), data_dir, max_files, ["metrics"]).read(METRICS.name)
+    warehouse = _process_log(Warehouse.at(spark, target), data_dir, max_files, ["metrics"])
+    return warehouse.read(METRICS.name).drop("id", "created_at")
 
 
 def stream_scrap_events(
@@ -102,10 +103,7 @@ def stream_late_data(
     spark: SparkSession, data_dir: str, target: str | None = None, max_files: int | None = None
 ) -> DataFrame:
     """Keep five-minute windows that wait two minutes for late readings and then close for good."""
-    warehouse = Warehouse.at(spark, target)
-    readings = stream_table(spark, data_dir, READINGS, max_files)
-    query = windows.start_windowed_metrics(StreamRunner(warehouse), readings)
-    supervise(query, on_poll=windows.DroppedInputReport(query, warehouse))
+    warehouse = _follow_readings(Warehouse.at(spark, target), data_dir, max_files, windows.start_closing_windows)
     counts = ["total_readings", "alarm_count"]
     return warehouse.read(windows.WINDOWED_METRICS).select("machine_id", "window_start", "window_end", *counts)
 
@@ -113,11 +111,9 @@ def stream_late_data(
 def stream_complete_mode(
     spark: SparkSession, data_dir: str, target: str | None = None, max_files: int | None = None
 ) -> DataFrame:
-    """Replay readings and publish a whole new snapshot of all five-minute metrics after every micro-batch."""
-    warehouse = Warehouse.at(spark, target)
-    readings = stream_table(spark, data_dir, READINGS, max_files)
-    supervise(windows.start_windowed_metrics(StreamRunner(warehouse), readings, mode="complete"))
-    return warehouse.read(windows.WINDOWED_METRICS)
+    """Keep five-minute metrics of a stream of readings that are complete after every micro-batch."""
+    warehouse = _follow_readings(Warehouse.at(spark, target), data_dir, max_files, windows.start_complete_windows)
+    return warehouse.read(windows.COMPLETE_METRICS)
 
 
 def stream_latest_machine_state(
@@ -135,10 +131,14 @@ def stream_error_risk(
     max_files: int | None = None,
     cutoff: datetime = CUTOFF,
 ) -> DataFrame:
-    """Keep each machine's current risk of ERROR, scoring arrivals with a model of the history before ``cutoff``."""
-    model = error_risk.train(read_table(spark, data_dir, READINGS), cutoff)
-    start = partial(monitors.start_error_risk, model=model)
-    return _follow_readings(Warehouse.at(spark, target), data_dir, max_files, start).read(monitors.MACHINE_RISKS)
+    """Keep each machine's current risk of ERROR, scoring arrivals with a model of the history before ``cutoff``.
+
+    The model is trained and exported only if ``target`` has none, so a resumed stream goes on with the same one.
+    """
+    warehouse = Warehouse.at(spark, target)
+    if not warehouse.latest_export(error_risk.EXPORT_NAME):
+        warehouse.export(error_risk.EXPORT_NAME, error_risk.train(read_table(spark, data_dir, READINGS), cutoff).save)
+    return _follow_readings(warehouse, data_dir, max_files, monitors.start_error_risk).read(monitors.MACHINE_RISKS)
 
 
 def stream_downtime_tracking(

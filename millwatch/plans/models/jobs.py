@@ -11,7 +11,7 @@ from millwatch.functions.times import instant
 from millwatch.models import anomalies, error_risk, regimes, regressions, scrap_reason, state_chains
 from millwatch.operators import co_alerting, sketches
 from millwatch.plans.defaults import CUTOFF
-from millwatch.schemas import ALERTS, METRICS, READINGS
+from millwatch.schemas import ALERTS, ENDURANCE_READINGS, METRICS, READINGS
 from millwatch.sources.tables import read_table
 from millwatch.sources.warehouse import Warehouse
 
@@ -85,8 +85,16 @@ def operating_regimes(spark: SparkSession, data_dir: str, target: str | None = N
 
 
 def machine_anomaly_scores(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store each machine's normal behaviour, and score its windows for drift, stuck sensors and odd mixes."""
+    """Store each machine's earlier behaviour, and score its windows for drift, stuck sensors and odd mixes."""
     readings = read_table(spark, data_dir, READINGS)
     learned = anomalies.learn_profiles(readings)
     profiles = Warehouse.at(spark, target).publish("machine_profiles", learned, anomalies.PROFILE_KEY)
     return anomalies.score_windows(readings, profiles)
+
+
+def endurance_faults(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Which test rigs developed a lasting fault during their run, since when, in which sensor and of what kind."""
+    readings, warehouse = read_table(spark, data_dir, ENDURANCE_READINGS), Warehouse.at(spark, target)
+    profiles = warehouse.publish("rig_profiles", anomalies.learn_profiles(readings), anomalies.PROFILE_KEY)
+    scores = anomalies.score_windows(readings, profiles)
+    return anomalies.lasting_faults(warehouse.publish("rig_anomaly_scores", scores, dated_by="window_start"))

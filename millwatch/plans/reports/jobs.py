@@ -11,19 +11,18 @@ from pyspark.sql import functions as F
 from millwatch.operators import alerts, fleet, scrap, views
 from millwatch.operators.parsing import as_json
 from millwatch.plans.defaults import AS_OF
-from millwatch.schemas import ALERTS, KPIS, METRICS, SCRAP, STORED_TABLES
+from millwatch.schemas import ALERTS, KPIS, METRICS, SCRAP
 from millwatch.session import materialize
+from millwatch.sources.reporting import VIEW_NAMES, ReportingSchema
 from millwatch.sources.tables import read_table
 from millwatch.sources.warehouse import Warehouse
 
 
 def publish_reporting_views(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Offer the four stored tables and the six views to SQL users by name, and count each view's rows."""
-    tables = [read_table(spark, data_dir, schema) for schema in STORED_TABLES]
-    counts = [
-        spark.table(name).agg(F.lit(name).alias("view_name"), F.count("*").alias("row_count"))
-        for name in views.register_views(*tables, as_of)
-    ]
+    ReportingSchema(spark, data_dir, as_of)
+    row_count = F.count("*").alias("row_count")
+    counts = [spark.table(name).agg(F.lit(name).alias("view_name"), row_count) for name in VIEW_NAMES]
     return reduce(DataFrame.unionByName, counts)
 
 

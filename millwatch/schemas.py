@@ -114,6 +114,15 @@ READINGS = Schema(
     ),
 )
 
+# Readings of test rigs, which run without a break at one working point.
+ENDURANCE_READINGS = Schema(
+    "endurance_readings",
+    (
+        *[READINGS[name] for name in ("reading_id", "ingested_at", "timestamp", "machine_id", "state")],
+        *[READINGS[name] for name in ("temperature", "speed", "oee", "quality_score")],
+    ),
+)
+
 METRICS = Schema(
     "machine_metrics_5min",
     (
@@ -210,3 +219,6 @@ KPIS = Schema(
 
 # The four tables that reports read, each with the time column that its daily folders follow.
 STORED_TABLES = {METRICS: "window_start", SCRAP: "timestamp", ALERTS: "timestamp", KPIS: "window_start"}
+
+# Tables of windows have one row per key. Tables of events have none, and carry each event's log position instead.
+WINDOW_KEYS = {METRICS: ("machine_id", "window_start"), KPIS: ("scope", "window_start")}

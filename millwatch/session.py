@@ -10,6 +10,8 @@ from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -68,6 +70,11 @@ def fresh_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/millwatch-{uuid.uuid4().hex}"
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty."""
+    return spark.range(0).select(F.inline(F.lit(None).cast(ArrayType(schema)))).limit(0)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where losing an executor cannot lose them."""
     shared_folder(rows.sparkSession)

@@ -1,4 +1,4 @@
-"""Tables in a relational database, over JDBC.
+"""The stored tables in a relational database, over JDBC.
 
 PostgreSQL is the intended target and needs its JDBC jar on the class path. The embedded Derby that comes
 with Spark works too, but only in a local session, because no other process can see it.
@@ -6,18 +6,25 @@ with Spark works too, but only in a local session, because no other process can
 
 from __future__ import annotations
 
-import math
-import sys
+import threading
 import uuid
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millwatch.functions.numbers import is_finite
+from millwatch.operators.conformance import is_too_long
+from millwatch.schemas import ALERTS, KPIS, METRICS, SCRAP, Field, Schema
 from millwatch.session import is_single_process
 
+_DERBY_LONGEST_TEXT = 32672
+_DERBY_TIMES = (datetime(1, 1, 2, tzinfo=UTC), datetime(9999, 12, 31, tzinfo=UTC))
+
 # Column types of each database, by Spark type.
 _POSTGRESQL_TYPES = {
     "string": "TEXT",
@@ -25,19 +32,33 @@ _POSTGRESQL_TYPES = {
     "int": "INTEGER",
     "bigint": "BIGINT",
     "double": "DOUBLE PRECISION",
-    "date": "DATE",
     "timestamp": "TIMESTAMP WITH TIME ZONE",
 }
-_DERBY_TYPES = {**_POSTGRESQL_TYPES, "string": "VARCHAR(32672)", "timestamp": "TIMESTAMP"}
+_DERBY_TYPES = {**_POSTGRESQL_TYPES, "string": f"VARCHAR({_DERBY_LONGEST_TEXT})", "timestamp": "TIMESTAMP"}
+
+# The columns that reports look rows up by. Each index ends in a time, newest first.
+_INDEXES = {
+    METRICS.name: [("window_start",), ("machine_id", "window_start")],
+    SCRAP.name: [("machine_id", "timestamp"), ("job_id", "timestamp"), ("scrap_category", "timestamp")],
+    ALERTS.name: [("machine_id", "timestamp"), ("alert_level", "timestamp")],
+    KPIS.name: [("window_start",)],
+}
 
-# Derby has no NaN or infinity. The outermost finite doubles stand in for them, in the same order.
-_DERBY_STAND_INS = (
-    (-math.inf, -sys.float_info.max),
-    (math.inf, math.nextafter(sys.float_info.max, 0)),
-    (math.nan, sys.float_info.max),
-)
+# The last micro-batch that each stream has loaded. It is a table apart, so that the others need no extra column.
+_RECEIPTS = Schema("millwatch_receipts", (Field("stream", "string", True, 64), Field("batch", "bigint", True)))
 
 _ROWS_PER_REQUEST = "10000"
+_FINGERPRINT = Field("row_fingerprint", "bigint")
+
+# Streams of one process take turns in their transactions, so that they cannot deadlock over the catalog.
+_turn = threading.RLock()
+
+
+class Receipt(NamedTuple):
+    """A micro-batch, by the id of its stream and its number."""
+
+    stream: uuid.UUID
+    batch: int
 
 
 @dataclass(frozen=True)
@@ -66,89 +87,154 @@ class Database:
     def credentials(self) -> dict[str, str]:
         return {name: value for name, value in (("user", self.user), ("password", self.password)) if value}
 
-    def column_type(self, spark_type: str) -> str:
-        return (_DERBY_TYPES if self.is_derby else _POSTGRESQL_TYPES)[spark_type]
+    def column_type(self, column: Field) -> str:
+        if column.max_length:
+            # Derby counts UTF-16 units, of which a code point can take two.
+            return f"VARCHAR({column.max_length * (2 if self.is_derby else 1)})"
+        return (_DERBY_TYPES if self.is_derby else _POSTGRESQL_TYPES)[column.type]
+
+    def overflows(self, column: Field) -> Column:
+        """Whether a value is one that this database cannot hold in the column."""
+        value = F.col(column.name)
+        match column.type:
+            case "int":
+                return ~value.between(-(2**31), 2**31 - 1)
+            case "string" if self.is_derby:
+                return F.length(value) > (column.max_length or _DERBY_LONGEST_TEXT // 2)
+            case "string":
+                return is_too_long(column) | value.contains("\0")
+            case "double" if self.is_derby:
+                return ~is_finite(value)
+            case "timestamp" if self.is_derby:
+                return ~value.between(*_DERBY_TIMES)
+        return F.lit(False)
 
 
 @dataclass(frozen=True)
 class DatabaseTable:
-    """A table with the primary key ``key`` and NOT NULL on ``required``. The first load creates it."""
+    """A table with a serial ``id``. The first load creates it, and one that exists is used just as it is."""
 
     spark: SparkSession
     database: Database
-    name: str
-    key: Sequence[str]
-    required: Collection[str] = ()
+    schema: Schema
+
+    def exists(self) -> bool:
+        return bool(self._stored_columns())
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Load rows, replacing stored ones of the same key, so that a repeated load changes nothing.
+    def load(self, rows: DataFrame, key: Sequence[str] = (), receipt: Receipt | None = None) -> None:
+        """Add rows, which replace all stored ones of the same ``key``. A ``receipt`` is honoured only once.
+
+        The database fills in the columns that the rows lack. Columns that the table lacks, such as a log position,
+        only tell rows apart: of rows that are equal in everything, one is loaded.
 
         Executors fill a staging table in parallel, and one transaction then moves it over. A task that is
         retried after it committed stages its rows twice, which the move drops.
         """
+        fields = [self.schema[name] for name in rows.columns if name in self.schema.columns]
+        staged = rows.select(*[each.name for each in fields], F.xxhash64("*").alias(_FINGERPRINT.name))
         staging = f"stage_{uuid.uuid4().hex}"
-        if self.database.is_derby:
-            rows = _substitute(rows, _DERBY_STAND_INS)
+        self._create_if_missing()
+        if receipt:
+            replace(self, schema=_RECEIPTS)._create_if_missing()
+        moves = self.move_statements(staging, fields, key, self._stored_columns())
         with self._transaction() as execute:
-            if not self._exists():
-                execute(self.create_statement(rows.dtypes))
-            execute(self._staging_statement(staging, rows.dtypes))
+            execute(self._staging_statement(staging, fields, key))
         try:
             options = {"numPartitions": str(self.database.connections), "batchsize": _ROWS_PER_REQUEST}
-            rows.write.jdbc(self.database.url, staging, "append", {**self.database.credentials, **options})
+            staged.write.jdbc(self.database.url, staging, "append", {**self.database.credentials, **options})
             with self._transaction() as execute:
-                for statement in self.move_statements(staging, rows.dtypes):
-                    execute(statement)
+                if not receipt or _redeem(receipt, execute):
+                    for statement in moves:
+                        execute(statement)
         finally:
             with self._transaction() as execute:
                 execute(f"DROP TABLE {staging}")
 
-    def read(self, split_by: str | None = None) -> DataFrame:
-        """Scan the table over parallel connections, each taking a range of ``split_by``.
-
-        That is a number or time column, by default the last one of the key.
-        """
-        column = _quoted(split_by or self.key[-1])
+    def restore(self, rows: DataFrame) -> None:
+        """Load rows that have their ``id`` already, by that id. If that creates the table, its serial goes on after."""
+        is_new = not self.exists()
+        self.load(rows, ["id"])
+        if is_new and (last := rows.agg(F.max("id")).first()[0]) is not None:
+            with self._transaction() as execute:
+                execute(f'ALTER TABLE {self.schema.name} ALTER COLUMN "id" RESTART WITH {min(last + 1, 2**63 - 1)}')
+
+    def read(self) -> DataFrame:
+        """Scan the declared columns over parallel connections, each taking a range of ids."""
+        name, stored = self.schema.name, self._stored_columns()
+        if not stored:
+            raise LookupError(f"the database has no table {name}")
+        serial = _quoted(stored["id"])
         reader = self.spark.read.format("jdbc").options(url=self.database.url, **self.database.credentials)
-        extremes = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {self.name}) extremes"
-        low, high = reader.load(dbtable=extremes).selectExpr("string(low)", "string(high)").first()
+        extremes = f"(SELECT MIN({serial}) AS low, MAX({serial}) AS high FROM {name}) extremes"
+        low, high = reader.load(dbtable=extremes).first()
         if low is not None:
-            reader = reader.options(partitionColumn=column, lowerBound=low, upperBound=high)
-        rows = reader.load(dbtable=self.name, numPartitions=self.database.connections, fetchsize=_ROWS_PER_REQUEST)
-        return _substitute(rows, [pair[::-1] for pair in _DERBY_STAND_INS]) if self.database.is_derby else rows
-
-    def create_statement(self, columns: Sequence[tuple[str, str]]) -> str:
-        not_null = {*self.key, *self.required}
-        definitions = [
-            f"{_quoted(name)} {self.database.column_type(kind)}{' NOT NULL' if name in not_null else ''}"
-            for name, kind in columns
-        ]
-        return f"CREATE TABLE {self.name} ({', '.join(definitions)}, PRIMARY KEY ({_quoted(*self.key)}))"
-
-    def move_statements(self, staging: str, columns: Sequence[tuple[str, str]]) -> list[str]:
-        same_key = " AND ".join(f"{staging}.{name} = {self.name}.{name}" for name in map(_quoted, self.key))
-        names = _quoted(*[name for name, _ in columns])
-        values = ", ".join(f"CAST({_quoted(name)} AS {self.database.column_type(kind)})" for name, kind in columns)
-        return [
-            f"CREATE INDEX {staging}_key ON {staging} ({_quoted(*self.key)})",
-            f"DELETE FROM {self.name} WHERE EXISTS (SELECT 1 FROM {staging} WHERE {same_key})",
-            f"INSERT INTO {self.name} ({names}) SELECT DISTINCT {values} FROM {staging}",
+            reader = reader.options(partitionColumn=serial, lowerBound=low, upperBound=high)
+        rows = reader.load(dbtable=name, numPartitions=self.database.connections, fetchsize=_ROWS_PER_REQUEST)
+        return rows.select(*[rows[stored[each.name]].cast(each.type).alias(each.name) for each in self.schema.fields])
+
+    def create_statements(self) -> list[str]:
+        """The table, whose first column is its primary key, and its indexes."""
+        name, definitions = self.schema.name, ", ".join(map(self._definition, self.schema.fields))
+        table = f"CREATE TABLE {name} ({definitions}, PRIMARY KEY ({_quoted(self.schema.columns[0])}))"
+        indexed = _INDEXES.get(name, [])
+        return [table, *[f"CREATE INDEX {name}_by_{each[0]} ON {name} ({_quoted(*each)} DESC)" for each in indexed]]
+
+    def move_statements(
+        self, staging: str, fields: Sequence[Field], key: Sequence[str], stored: Mapping[str, str]
+    ) -> list[str]:
+        """From the staging table into this one, whose own spelling of each column is in ``stored``."""
+        name, same_key = self.schema.name, []
+        for column in key:
+            old, new = f"{name}.{_quoted(stored[column])}", f"{staging}.{_quoted(column)}"
+            same_key.append(f"{old} = {new}")
+            if self.schema[column].type == "string":
+                # Derby ignores trailing spaces when it compares.
+                same_key.append(f"LENGTH({old}) = LENGTH({new})")
+        replacing = [
+            f"CREATE INDEX {staging}_key ON {staging} ({_quoted(*key)})",
+            f"DELETE FROM {name} WHERE EXISTS (SELECT 1 FROM {staging} WHERE {' AND '.join(same_key)})",
         ]
-
-    def _staging_statement(self, staging: str, columns: Sequence[tuple[str, str]]) -> str:
-        def staged_type(name: str, kind: str) -> str:
+        types = {_quoted(each.name): self.database.column_type(replace(each, max_length=None)) for each in fields}
+        values = ", ".join(f"CAST({column} AS {kind}) AS {column}" for column, kind in types.items())
+        distinct = f"SELECT DISTINCT {_quoted(_FINGERPRINT.name)}, {values} FROM {staging}"
+        into = _quoted(*[stored[each.name] for each in fields])
+        insert = f"INSERT INTO {name} ({into}) SELECT {', '.join(types)} FROM ({distinct}) staged"
+        return [*replacing, insert] if key else [insert]
+
+    def _definition(self, column: Field) -> str:
+        words = [_quoted(column.name), self.database.column_type(column), *(["NOT NULL"] if column.required else [])]
+        if column.name == "id":
+            words.append("GENERATED BY DEFAULT AS IDENTITY")
+        elif column.name == "created_at":
+            words.append("DEFAULT CURRENT_TIMESTAMP")
+        elif column.default is not None:
+            words.append(f"DEFAULT {column.default!r}")
+        return " ".join(words)
+
+    def _staging_statement(self, staging: str, fields: Sequence[Field], key: Sequence[str]) -> str:
+        def staged_type(column: Field) -> str:
             # Spark sends Derby a null text as a CLOB, which a VARCHAR column refuses.
-            needs_clob = self.database.is_derby and kind == "string" and name not in self.key
-            return "CLOB" if needs_clob else self.database.column_type(kind)
+            needs_clob = self.database.is_derby and column.type == "string" and column.name not in key
+            return "CLOB" if needs_clob else self.database.column_type(column)
 
-        definitions = [f"{_quoted(name)} {staged_type(name, kind)}" for name, kind in columns]
+        definitions = [f"{_quoted(each.name)} {staged_type(each)}" for each in (*fields, _FINGERPRINT)]
         return f"CREATE TABLE {staging} ({', '.join(definitions)})"
 
-    def _exists(self) -> bool:
+    def _create_if_missing(self) -> None:
+        with self._transaction() as execute:
+            if not self.exists():
+                for statement in self.create_statements():
+                    execute(statement)
+
+    def _stored_columns(self) -> dict[str, str]:
+        """The table's own spelling of each lower-case column name; empty if there is no such table."""
         with self._connection() as connection:
-            catalog = connection.getMetaData()
-            name = self.name.upper() if catalog.storesUpperCaseIdentifiers() else self.name.lower()
-            return catalog.getTables(None, connection.getSchema(), name, None).next()
+            catalog, spellings = connection.getMetaData(), []
+            name = self.schema.name.upper() if catalog.storesUpperCaseIdentifiers() else self.schema.name
+            columns = catalog.getColumns(None, connection.getSchema(), name, None)
+            while columns.next():
+                spellings.append(columns.getString("COLUMN_NAME"))
+            return {each.lower(): each for each in spellings}
 
     @contextmanager
     def _connection(self) -> Iterator:
@@ -156,14 +242,15 @@ class DatabaseTable:
         properties = jvm.java.util.Properties()
         for name, value in self.database.credentials.items():
             properties.setProperty(name, value)
-        connection = jvm.java.sql.DriverManager.getConnection(self.database.url, properties)
-        try:
-            yield connection
-        finally:
-            connection.close()
+        with _turn:
+            connection = jvm.java.sql.DriverManager.getConnection(self.database.url, properties)
+            try:
+                yield connection
+            finally:
+                connection.close()
 
     @contextmanager
-    def _transaction(self) -> Iterator:
+    def _transaction(self) -> Iterator[Callable[[str], int]]:
         """A function that executes statements, all of which take effect or none."""
         with self._connection() as connection:
             connection.setAutoCommit(False)
@@ -175,12 +262,47 @@ class DatabaseTable:
             connection.commit()
 
 
-def _quoted(*names: str) -> str:
-    return ", ".join('"' + name.replace('"', '""') + '"' for name in names)
-
+class ExactCopy:
+    """A table that gives back every value it was given, so its texts have no limits.
+
+    Derby has no NaN or infinity. There they are stored as null, and spelled out by ``id`` in a table beside it.
+    """
+
+    def __init__(self, spark: SparkSession, database: Database, schema: Schema):
+        self._doubles = [each.name for each in schema.fields if each.type == "double" and database.is_derby]
+        unlimited = Schema(schema.name, tuple(replace(each, max_length=None) for each in schema.fields))
+        spelled = (schema["id"], *[Field(f"{name}_text", "string") for name in self._doubles])
+        self._table = DatabaseTable(spark, database, unlimited)
+        self._non_finite = DatabaseTable(spark, database, Schema(f"{schema.name}_non_finite", spelled))
+
+    def write(self, rows: DataFrame) -> None:
+        """Load rows by their ``id``, so that a repeated load changes nothing."""
+        self._table.restore(rows.withColumns({name: F.when(is_finite(name), F.col(name)) for name in self._doubles}))
+        if self._doubles:
+            texts = {f"{name}_text": F.when(~is_finite(name), F.col(name).cast("string")) for name in self._doubles}
+            spelled = rows.withColumns(texts).select("id", *texts)
+            changed = spelled.dropna(how="all", subset=list(texts))
+            if self._non_finite.exists():
+                changed = changed.union(spelled.join(self._non_finite.read(), "id", "semi"))
+            self._non_finite.load(changed, ["id"])
+
+    def read(self) -> DataFrame:
+        rows = self._table.read()
+        if not self._non_finite.exists():
+            return rows
+        values = {name: F.coalesce(name, F.col(f"{name}_text").cast("double")) for name in self._doubles}
+        return rows.join(self._non_finite.read(), "id", "left").withColumns(values).select(*rows.columns)
+
+
+def _redeem(receipt: Receipt, execute: Callable[[str], int]) -> bool:
+    """Note a receipt in the running transaction, and say whether it is new."""
+    table, own = _RECEIPTS.name, f"{_quoted('stream')} = '{receipt.stream}'"
+    if execute(f'UPDATE {table} SET "batch" = "batch" WHERE {own} AND "batch" >= {receipt.batch}'):
+        return False
+    execute(f"DELETE FROM {table} WHERE {own}")
+    execute(f"INSERT INTO {table} VALUES ('{receipt.stream}', {receipt.batch})")
+    return True
 
-def _substitute(rows: DataFrame, pairs: Sequence[tuple[float, float]]) -> DataFrame:
-    def substituted(value: Column) -> Column:
-        return F.coalesce(*[F.when(value == old, new) for old, new in pairs], value)
 
-    return rows.withColumns({name: substituted(F.col(name)) for name, kind in rows.dtypes if kind == "double"})
+def _quoted(*names: str) -> str:
+    return ", ".join('"' + name.replace('"', '""') + '"' for name in names)

@@ -9,11 +9,12 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A path, with the few small-file operations that DataFrames do not offer. It never deletes."""
+    """A path, with the few small-file operations that DataFrames do not offer. It removes no path."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
         self._jvm, self._settings = spark._jvm, spark._jsc.hadoopConfiguration()
+        self._gateway = spark.sparkContext._gateway
         self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.path).getFileSystem(self._settings)
 
@@ -60,3 +61,14 @@ class Folder:
             stream.write(bytearray(text.encode()))
         if self.has(name) or not self._files.rename(draft, self._at(name)):
             raise FileExistsError(f"{self.path}/{name}")
+
+    def parquet_files(self, inside: str = ".") -> list[str]:
+        return [name for name in self.names(inside) if name.startswith("part-") and name.endswith(".parquet")]
+
+    def put_in_place(self, draft: str, name: str) -> None:
+        """Give a finished file its name in one step. A reader sees what had the name before, or this, never a mix."""
+        fs, target = self._jvm.org.apache.hadoop.fs, self._files.makeQualified(self._at(name))
+        options = self._gateway.new_array(fs.Options.Rename, 1)
+        options[0] = fs.Options.Rename.OVERWRITE
+        self._files.mkdirs(target.getParent())
+        fs.FileContext.getFileContext(target.toUri(), self._settings).rename(self._at(draft), target, options)

@@ -1,4 +1,4 @@
-"""The telemetry log on Kafka or as JSON lines, in the same four columns as its Parquet form.
+"""The telemetry log, on Kafka or in Parquet files, and JSON lines as messages to put into one.
 
 Kafka needs Spark's connector on the class path: ``--packages org.apache.spark:spark-sql-kafka-0-10_2.13``
 in the version of Spark itself.
@@ -6,12 +6,22 @@ in the version of Spark itself.
 
 from __future__ import annotations
 
+import json
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from millwatch.functions.measures import tally
+from millwatch.operators.timeline import Timeline
+from millwatch.schemas import TELEMETRY_LOG
+from millwatch.session import materialize
+from millwatch.sources.folders import Folder
+
+LOG_PARTITIONS = 3
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -52,15 +62,63 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 
 def stream_json_lines(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """A folder of files with one message per line, as log records.
-
-    Lines have no offsets. Hashes of the file and of the line stand in, which break ties the same way on
-    every run but are equal for a line that is repeated within a file.
-    """
+    """A folder of files with one payload per line, as messages. Each file's name and time stand in for the broker's."""
     reader = spark.readStream.option("maxFilesPerTrigger", max_files) if max_files else spark.readStream
     return reader.text(path).select(
-        F.xxhash64("_metadata.file_name").alias("log_partition"),
-        F.xxhash64("value").alias("log_offset"),
-        F.col("_metadata.file_modification_time").alias("logged_at"),
+        F.col("_metadata.file_name").alias("topic"),
         F.col("value").cast("binary"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
     )
+
+
+class FileLog:
+    """A log in a plain Parquet folder. In each of its partitions, offsets count from 0 with no gap or repeat.
+
+    A micro-batch is numbered and written aside, a receipt then fixes its positions, and only after that do its files
+    appear. A replay finds the receipt and finishes what is left, so no position is ever given out twice.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self._spark, self._folder = spark, Folder(spark, f"{data_dir}/{TELEMETRY_LOG.name}.parquet")
+        self._folder.create()
+
+    def read(self) -> DataFrame:
+        """The records, each with the ``topic`` that it came on."""
+        return self._records(self._folder.path)
+
+    def append(self, messages: DataFrame, batch: int) -> None:
+        """Add broker messages in order of arrival. Batches must be numbered from 0, as a stream's are."""
+        if not self._folder.has(_receipt_file(batch)):
+            ends = self._receipt(batch - 1)["ends"] if batch else [0] * LOG_PARTITIONS
+            draft = f"_drafts/{uuid.uuid4().hex}"
+            _with_positions(messages, ends).write.parquet(f"{self._folder.path}/{draft}")
+            for each, count in self._records(f"{self._folder.path}/{draft}").groupBy("log_partition").count().collect():
+                ends[each] += count
+            self._folder.create_text(_receipt_file(batch), json.dumps({"draft": draft, "ends": ends}))
+        draft = self._receipt(batch)["draft"]
+        for file in self._folder.parquet_files(draft):
+            self._folder.put_in_place(f"{draft}/{file}", f"{batch:010d}-{file}")
+
+    def _receipt(self, batch: int) -> dict:
+        return json.loads(self._folder.read_text(_receipt_file(batch)))
+
+    def _records(self, path: str) -> DataFrame:
+        return self._spark.read.schema(f"{TELEMETRY_LOG.ddl}, topic string").parquet(path)
+
+
+def _receipt_file(batch: int) -> str:
+    return f"_receipts/{batch:010d}.json"
+
+
+def _with_positions(messages: DataFrame, first_offsets: list[int]) -> DataFrame:
+    """A ``Timeline`` numbers each partition in slices, so three partitions do not mean three tasks."""
+    columns = {
+        "log_partition": F.pmod(F.xxhash64("value"), F.lit(LOG_PARTITIONS)),
+        "logged_at": F.col("received_at"),
+        "arrival": F.monotonically_increasing_id(),
+    }
+    # Only ``arrival`` tells equal messages apart, and it is stable only once it has been written down.
+    in_order = Timeline.of(materialize(messages.withColumns(columns)), ["log_partition"], ["logged_at", "arrival"])
+    offset = F.get(F.lit(first_offsets), F.col("log_partition").cast("int")) + F.col("number") - 1
+    numbered = in_order.with_running(number=tally()).rows.withColumn("log_offset", offset)
+    return numbered.select(*TELEMETRY_LOG.columns, "topic")

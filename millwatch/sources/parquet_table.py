@@ -22,12 +22,13 @@ from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
 from millwatch.functions.columns import ColumnOrName
 from millwatch.functions.times import periods_between, utc_day, within_periods
 from millwatch.operators.selection import latest_per_key
 from millwatch.schemas import EVENT_DATE
+from millwatch.session import no_rows
 from millwatch.sources.folders import Folder
 from millwatch.vocabulary import METRICS_WINDOW
 
@@ -43,6 +44,9 @@ _UNDATED = ""
 # The versions that hold each date's rows, oldest first.
 Layout = dict[str, list[str]]
 
+# Called with a table's URI whenever this process has committed to it.
+commit_listeners: list[Callable[[str], None]] = []
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -80,6 +84,11 @@ class ParquetTable:
     def exists(self) -> bool:
         return self._latest() is not None
 
+    def layout(self) -> Layout:
+        """The versions of each stored day, which change whenever its rows do."""
+        stored = self._latest()
+        return stored.layout if stored else {}
+
     def has_batch(self, batch: int | None) -> bool:
         """Whether a stream's micro-batch is stored already, as when it is replayed after a failure."""
         stored = self._latest()
@@ -135,12 +144,11 @@ class ParquetTable:
         self._add(rows, batch)
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Make ``rows`` the whole table."""
+        """Make ``rows`` the whole table. Like any write, it is refused unless they have the table's columns."""
         self._store(rows, batch, lambda stored, written: written)
 
     def replace_days(self, rows: DataFrame, days: Collection[str] = ()) -> None:
         """Replace ``days``, even by nothing, and any others that ``rows`` covers. The rest is left alone."""
-        self._check_fit(rows)
         self._store(rows, None, lambda stored, written: {day: stored[day] for day in stored.keys() - days} | written)
 
     def compact(self) -> None:
@@ -161,7 +169,6 @@ class ParquetTable:
         def stacked(stored: Layout, written: Layout) -> Layout:
             return {day: stored.get(day, []) + written.get(day, []) for day in stored | written}
 
-        self._check_fit(rows)
         self._store(rows, batch, stacked)
         while due := _due_for_merging(self._stored().layout):
             self._merge(due)
@@ -185,6 +192,7 @@ class ParquetTable:
         self, rows: DataFrame, batch: int | None, arrange: Callable[[Layout, Layout], Layout], generation: int = 0
     ) -> None:
         """Write a new version and commit it. The commit fails if another writer got there first."""
+        self._check_fit(rows)
         if self.has_batch(batch):
             return
         before = self._latest() or Commit(0, {}, self.key, self.dated_by, {}, None, {})
@@ -195,6 +203,8 @@ class ParquetTable:
             commit = replace(commit, last_batch=batch, last_batch_layout=written)
         self._folder.create_text(_commit_file(number), json.dumps(asdict(commit)))
         self._known = commit
+        for listener in list(commit_listeners):
+            listener(self._folder.uri)
 
     def _write(self, rows: DataFrame, version: str, gather_days: bool) -> Layout:
         """Gathering costs a shuffle, and saves every task from writing a small file for every day."""
@@ -225,7 +235,7 @@ class ParquetTable:
             schema = schema.add(EVENT_DATE, "date")
         paths = [f"{self.path}/{folder}" for folder in _subfolders(layout)]
         if not paths:
-            return self.spark.range(0).select(F.inline(F.lit(None).cast(ArrayType(schema)))).limit(0)
+            return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
 
     def _schema(self) -> StructType:

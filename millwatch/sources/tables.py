@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from millwatch.schemas import PARTIALS, READINGS, Schema
+from millwatch.session import no_rows
 from millwatch.sources.archive import ARCHIVE, archived_readings
 from millwatch.sources.folders import Folder
 from millwatch.sources.parquet_table import ParquetTable
@@ -18,12 +20,20 @@ def read_table(spark: SparkSession, data_dir: str, schema: Schema) -> DataFrame:
     """
     written = ParquetTable(spark, f"{data_dir}/{schema.name}")
     if written.exists():
-        return written.read(with_date=True).drop(PARTIALS)
+        # With one row per key, no serial id is needed to tell which row is current.
+        return written.read(with_date=True).drop(PARTIALS, *(["id"] if written.key else []))
     if schema is READINGS and Folder(spark, data_dir).has(ARCHIVE):
         return archived_readings(spark, data_dir)
     return spark.read.schema(schema.ddl).parquet(f"{data_dir}/{_file_name(schema)}")
 
 
+def read_table_or_nothing(spark: SparkSession, data_dir: str, schema: Schema) -> DataFrame:
+    """``read_table``, where a table that nobody has written yet is empty."""
+    if ParquetTable(spark, f"{data_dir}/{schema.name}").exists() or Folder(spark, data_dir).has(_file_name(schema)):
+        return read_table(spark, data_dir, schema)
+    return no_rows(spark, StructType.fromDDL(schema.ddl))
+
+
 def stream_table(spark: SparkSession, data_dir: str, schema: Schema, max_files: int | None = None) -> DataFrame:
     """Read ``<name>.parquet`` as a stream, oldest file first and at most ``max_files`` per micro-batch."""
     reader = spark.readStream.schema(schema.ddl)

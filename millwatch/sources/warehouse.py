@@ -8,9 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from millwatch.operators.selection import Days
-from millwatch.schemas import PARTIALS, STORED_TABLES
+from millwatch.schemas import PARTIALS, STORED_TABLES, WINDOW_KEYS, Schema
 from millwatch.session import fresh_folder
-from millwatch.sources.database import Database, DatabaseTable
+from millwatch.sources.database import Database, ExactCopy
 from millwatch.sources.folders import Folder
 from millwatch.sources.parquet_table import ParquetTable
 
@@ -38,6 +38,14 @@ class Warehouse:
     def table(self, name: str, key: Sequence[str] = (), dated_by: str | None = None) -> ParquetTable:
         return ParquetTable(self.spark, self.path(name), key, dated_by)
 
+    def stored(self, schema: Schema) -> ParquetTable:
+        """One of the four stored tables, with the key and the daily folders that all its writers use."""
+        return self.table(schema.name, WINDOW_KEYS.get(schema, ()), STORED_TABLES[schema])
+
+    def quarantine(self, schema: Schema) -> ParquetTable:
+        """The rows that a stored table could not hold."""
+        return self.table(f"{schema.name}_quarantine", dated_by=STORED_TABLES[schema])
+
     def read(self, name: str) -> DataFrame:
         """A table's current rows, without the partial results that streams keep in them."""
         return self.table(name).read().drop(PARTIALS)
@@ -45,20 +53,13 @@ class Warehouse:
     def publish(
         self, name: str, rows: DataFrame, key: Sequence[str] = (), dated_by: str | None = None, days: Days | None = None
     ) -> DataFrame:
-        """Make ``rows`` the whole of a table, or of some of its ``days``, and return them as they were written."""
-        table = self.table(name, key, dated_by)
-        if days:
-            table.replace_days(rows, days.names())
-            return table.read(days.names())
-        table.replace(rows)
-        return table.read()
+        """``rebuild`` the table of this name."""
+        return rebuild(self.table(name, key, dated_by), rows, days)
 
     def import_tables(self, database: Database) -> None:
         """Copy the four stored tables, with their serial ``id``, out of a database that has been filled so far."""
         for schema, time in STORED_TABLES.items():
-            rows = DatabaseTable(self.spark, database, schema.name, ["id"]).read()
-            declared = [rows[field.name].cast(field.type) for field in schema.fields]
-            self.publish(schema.name, rows.select(*declared), dated_by=time)
+            self.publish(schema.name, ExactCopy(self.spark, database, schema).read(), dated_by=time)
 
     def export(self, name: str, write: Callable[[str], None]) -> str:
         """Have ``write`` create the next numbered folder of an output that is no table, such as a model."""
@@ -75,3 +76,12 @@ class Warehouse:
             if folder.has(f"{number}/{_COMPLETE}"):
                 return f"{folder.path}/{number}"
         return None
+
+
+def rebuild(table: ParquetTable, rows: DataFrame, days: Days | None = None) -> DataFrame:
+    """Make ``rows`` the whole of a table, or of some of its ``days``, and return them as they were written."""
+    if days:
+        table.replace_days(rows, days.names())
+        return table.read(days.names())
+    table.replace(rows)
+    return table.read()

@@ -5,6 +5,9 @@ then arrive any more that is older than the newest arrival minus the allowance.
 are folded into each machine's *settled* figures and forgotten; the others *wait*. The published figures are
 the settled ones with the waiting readings folded in provisionally, so they always cover everything.
 
+If a source breaks that order, as lagging log partitions can, a timely reading may turn up behind the horizon. It
+still counts, but after readings that it should have preceded, and is listed in ``<table>_out_of_order``.
+
 Folding is an aggregation over a ``Timeline`` rather than a per-key state function, so a machine id that
 holds a large share of a micro-batch is still spread over many tasks.
 """
@@ -15,7 +18,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -125,17 +128,30 @@ def _fold(ledger: _Ledger, settled: ParquetTable, readings: DataFrame) -> DataFr
     return summary.select("machine_id", count, *ledger.advance(), "in_error")
 
 
+def _advance_horizon(horizons: ParquetTable, arrivals: DataFrame, allowance: timedelta, batch: int) -> Row:
+    """The horizon before and after a batch, in microseconds. It never goes back, and a replay gets the same two."""
+    if not horizons.has_batch(batch):
+        passed = F.lit(horizons.read().first().horizon if horizons.exists() else None).cast("bigint")
+        reached = F.unix_micros(shifted(F.max("ingested_at"), -allowance))
+        horizons.replace(arrivals.agg(passed.alias("passed"), F.greatest(passed, reached).alias("horizon")), batch)
+    return horizons.read().first()
+
+
 def _start(
     runner: StreamRunner, ledger: _Ledger, readings: DataFrame, inputs: list[Column], allowance: timedelta
 ) -> StreamingQuery:
     published = runner.warehouse.table(ledger.name, ["machine_id"])
     settled = runner.warehouse.table(f"{ledger.name}_settled", ["machine_id"])
     waiting = runner.warehouse.table(f"{ledger.name}_waiting")
+    horizons = runner.warehouse.table(f"{ledger.name}_horizon")
+    out_of_order = runner.warehouse.table(f"{ledger.name}_out_of_order", dated_by="timestamp")
 
     def store(arrivals: DataFrame, batch: int) -> None:
         with cached(arrivals):
-            horizon = arrivals.agg(F.unix_micros(shifted(F.max("ingested_at"), -allowance))).first()[0]
+            passed, horizon = _advance_horizon(horizons, arrivals, allowance, batch)
             pool = arrivals.where(micros_between("timestamp", "ingested_at") <= micros(allowance)).drop("ingested_at")
+            if not (overtaken := pool.where(F.unix_micros("timestamp") < F.lit(passed))).isEmpty():
+                out_of_order.append(overtaken, batch)
             if waiting.exists():
                 pool = pool.unionByName(waiting.read())
             is_ripe = (F.unix_micros("timestamp") < F.lit(horizon)).eqNullSafe(True)

@@ -19,7 +19,7 @@ from millwatch.operators.rollup import Rollup
 from millwatch.operators.selection import row_identity
 from millwatch.session import cached
 from millwatch.streaming.runner import StreamRunner
-from millwatch.streaming.upserts import merge_batch, store_output
+from millwatch.streaming.upserts import merge_batch, store_updates
 from millwatch.vocabulary import CRITICAL_TEMPERATURE, METRICS_WINDOW
 
 LATEST_STATE = "latest_machine_state"
@@ -41,25 +41,32 @@ def start_latest_state(runner: StreamRunner, readings: DataFrame) -> StreamingQu
         .agg(newest.alias("newest"), F.min("timestamp").alias("first_seen"), F.count("*").alias("readings"))
         .select("machine_id", "newest.*", "first_seen", "readings")
     )
-    store = partial(store_output, runner.warehouse.table(LATEST_STATE, ["machine_id"]), "update")
+    store = partial(store_updates, runner.warehouse.table(LATEST_STATE, ["machine_id"]))
     return runner.for_each_batch("latest_state", machines, store, mode="update")
 
 
-def start_error_risk(runner: StreamRunner, readings: DataFrame, model: PipelineModel | None = None) -> StreamingQuery:
-    """Keep each machine's risk of ERROR after its newest running reading, and the failures expected so far.
+def start_error_risk(runner: StreamRunner, readings: DataFrame) -> StreamingQuery:
+    """Keep each machine's newest reading with its risk of ERROR, and the failures expected so far.
 
-    The default ``model`` is the one last exported to the runner's warehouse.
+    The risk is null unless that reading is RUNNING with a finite temperature. The model is the one last exported to
+    the runner's warehouse.
     """
-    model = model or PipelineModel.load(runner.warehouse.latest_export(error_risk.EXPORT_NAME))
-    running = readings.where(error_risk.is_scorable())
-    newest = F.max_by(F.struct("reading_id", "timestamp", "temperature", "risk"), F.struct("timestamp", "reading_id"))
+    exported = runner.warehouse.latest_export(error_risk.EXPORT_NAME)
+    if not exported:
+        raise FileNotFoundError(f"{runner.warehouse.root} has no model yet; run {error_risk.EXPORT_NAME} into it")
+    shown = F.struct("reading_id", "timestamp", "state", "temperature", "risk")
     machines = (
-        error_risk.score(model, running)
+        error_risk.score(PipelineModel.load(exported), readings)
+        .withColumn("risk", F.when(error_risk.is_scorable(), F.col("risk")))
         .groupBy("machine_id")
-        .agg(newest.alias("newest"), F.count("*").alias("scored_readings"), F.sum("risk").alias("expected_failures"))
+        .agg(
+            F.max_by(shown, F.struct("timestamp", "reading_id")).alias("newest"),
+            F.count("risk").alias("scored_readings"),
+            F.zeroifnull(F.sum("risk")).alias("expected_failures"),
+        )
         .select("machine_id", "newest.*", "scored_readings", "expected_failures")
     )
-    store = partial(store_output, runner.warehouse.table(MACHINE_RISKS, ["machine_id"]), "update")
+    store = partial(store_updates, runner.warehouse.table(MACHINE_RISKS, ["machine_id"]))
     return runner.for_each_batch("error_risk", machines, store, mode="update")
 
 

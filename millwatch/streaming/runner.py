@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import threading
 import time
+import uuid
 import zlib
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -49,6 +51,11 @@ class StreamRunner:
         ever_started.create()
         return query
 
+    def stream_id(self, name: str) -> uuid.UUID:
+        """The id of a stream that has been started. It lasts as long as the checkpoint does."""
+        checkpoint = Folder(self.warehouse.spark, self.warehouse.checkpoint(name))
+        return uuid.UUID(json.loads(checkpoint.read_text("metadata"))["id"])
+
     def for_each_batch(
         self, name: str, rows: DataFrame, handle: BatchHandler, every: timedelta = MINUTE, mode: str = "append"
     ) -> StreamingQuery:
@@ -62,23 +69,18 @@ class StreamRunner:
         return self.start(name, rows.writeStream.outputMode(mode).foreachBatch(handle_and_log), every)
 
 
-def supervise(
-    *queries: StreamingQuery, stop: threading.Event | None = None, on_poll: Callable[[], None] = lambda: None
-) -> None:
+def supervise(*queries: StreamingQuery, stop: threading.Event | None = None) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error at once.
 
-    Setting ``stop`` ends the queries after the micro-batches they are working on. ``on_poll`` is called
-    regularly, and once more at the end.
+    Setting ``stop`` ends the queries after the micro-batches they are working on.
     """
     running = list(queries)
     try:
         while running and not (stop and stop.is_set()):
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
-            on_poll()
         for query in running:
             _finish_batch(query)
             query.stop()
-            on_poll()
     finally:
         for query in running:
             query.stop()

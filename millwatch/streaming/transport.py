@@ -1,7 +1,6 @@
 """Streams that move messages along: from the broker to the log, and from the log to the archive.
 
-The log and the archive are written by Spark's file sink, which commits each micro-batch exactly once and
-whose output can be read as a stream again.
+The log and the archive take each micro-batch exactly once, and both can be read as a stream again.
 """
 
 from __future__ import annotations
@@ -18,13 +17,11 @@ from millwatch.operators.parsing import is_reading, typed_messages
 from millwatch.schemas import MESSAGE, TELEMETRY_LOG
 from millwatch.session import cached
 from millwatch.sources.archive import ARCHIVE, LANDED, QUARANTINED
-from millwatch.sources.logs import KafkaTopic
-from millwatch.sources.warehouse import Warehouse
+from millwatch.sources.logs import FileLog, KafkaTopic
 from millwatch.streaming.runner import StreamRunner
 from millwatch.streaming.upserts import merge_batch
 from millwatch.vocabulary import TELEMETRY_TOPICS
 
-FORWARDED_LOG = f"{TELEMETRY_LOG.name}.parquet"
 BRIDGE_STATISTICS = "bridge_statistics"
 DISTINCT_READINGS = "distinct_readings"
 
@@ -32,28 +29,16 @@ DISTINCT_READINGS = "distinct_readings"
 def start_bridge(
     runner: StreamRunner, messages: DataFrame, topic_filter: str = TELEMETRY_TOPICS, kafka: KafkaTopic | None = None
 ) -> StreamingQuery:
-    """Forward matching broker messages byte for byte, to ``kafka`` or else to the warehouse's own log.
+    """``start_intake`` for the broker messages whose topic matches."""
+    return start_intake(runner, route(messages, topic_filter), kafka)
 
-    A log on files has no offsets, so the arrival time stands in, in a partition named by the payload's hash.
-    Only a message that the broker captured twice shares its position with another.
-    """
-    routed = route(messages, topic_filter)
-    if kafka:
-        return runner.start("bridge", kafka.writer(routed), every=SECOND)
-    records = routed.select(
-        F.xxhash64("value").alias("log_partition"),
-        F.unix_micros("received_at").alias("log_offset"),
-        F.col("received_at").alias("logged_at"),
-        "value",
-        "topic",
-    )
-    writer = records.writeStream.format("parquet").option("path", runner.warehouse.path(FORWARDED_LOG))
-    return runner.start("bridge", writer, every=10 * SECOND)
 
-
-def forwarded_log(warehouse: Warehouse) -> DataFrame:
-    """What ``start_bridge`` has committed to the warehouse: log records with the ``topic`` they came on."""
-    return warehouse.spark.read.schema(f"{TELEMETRY_LOG.ddl}, topic string").parquet(warehouse.path(FORWARDED_LOG))
+def start_intake(runner: StreamRunner, messages: DataFrame, kafka: KafkaTopic | None = None) -> StreamingQuery:
+    """Forward messages byte for byte, to ``kafka`` or else to the warehouse's own log, which has one such writer."""
+    if kafka:
+        return runner.start("bridge", kafka.writer(messages), every=SECOND)
+    log = FileLog(runner.warehouse.spark, runner.warehouse.root)
+    return runner.for_each_batch("bridge", messages, log.append, every=10 * SECOND)
 
 
 def start_bridge_statistics(

@@ -26,12 +26,10 @@ def merge_batch(table: ParquetTable, rollup: Rollup, rows: DataFrame, batch: int
         table.upsert(rollup.storable(rollup.merge(fresh.unionByName(rollup.reopen(touched)))), batch)
 
 
-def store_output(table: ParquetTable, mode: str, rows: DataFrame, batch: int) -> None:
-    """Store what a streaming aggregation emits: all its rows in ``complete`` mode, else the changed ones."""
+def store_updates(table: ParquetTable, rows: DataFrame, batch: int) -> None:
+    """Store the changed rows that a streaming aggregation emits in update mode."""
     if table.has_batch(batch):
         # Spark's state only advances when the batch is read, even if the table has it already.
         rows.write.format("noop").mode("append").save()
-    elif mode == "complete":
-        table.replace(rows, batch)
     else:
         table.upsert(rows, batch)

@@ -1,25 +1,25 @@
-"""Metrics windows held in Spark's state store, for when closing windows matters more than late readings."""
+"""Metrics windows over a stream of readings, which either close for good or take every late reading."""
 
 from __future__ import annotations
 
 import logging
-from datetime import datetime, timedelta
+from datetime import timedelta
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millwatch.functions.measures import aggregates
-from millwatch.functions.times import DAY, shifted
+from millwatch.functions.times import DAY, floor_time, shifted
 from millwatch.operators.metrics import METRICS_KEY, metrics_rollup
-from millwatch.sources.warehouse import Warehouse
+from millwatch.session import cached
 from millwatch.streaming.runner import StreamRunner
-from millwatch.streaming.upserts import store_output
+from millwatch.streaming.upserts import merge_batch, store_updates
 from millwatch.vocabulary import LATE_ALLOWANCE, METRICS_WINDOW
 
 WINDOWED_METRICS = "windowed_metrics"
+COMPLETE_METRICS = "complete_metrics"
 DROPPED_INPUT = "dropped_late_input"
 
 # Spark's watermark starts in 1970 and would drop anything older as late, even the very first reading.
@@ -29,60 +29,50 @@ _HEAD_START = timedelta(days=720_000)
 _log = logging.getLogger(__name__)
 
 
-def start_windowed_metrics(
-    runner: StreamRunner,
-    readings: DataFrame,
-    mode: str = "update",
-    allowance: timedelta = LATE_ALLOWANCE,
-    window: timedelta = METRICS_WINDOW,
+def start_closing_windows(
+    runner: StreamRunner, readings: DataFrame, allowance: timedelta = LATE_ALLOWANCE, window: timedelta = METRICS_WINDOW
 ) -> StreamingQuery:
-    """Keep one row of metrics per machine and window, in one of Spark's three output modes.
+    """Keep one row of metrics per machine and window in Spark's state store, behind a watermark.
 
-    ``update`` shows open windows as they change. Once event time is ``allowance`` past a window's end, its
-    state is freed and later readings for it are dropped. ``append`` does the same but shows a window only
-    when it closes. ``complete`` drops nothing and rewrites the table from state that grows for ever, so it
-    suits a replay of limited length.
+    Open windows are shown as they change. Once event time is ``allowance`` past a window's end, its state is freed and
+    later readings for it are dropped. ``dropped_late_input`` counts those per micro-batch, machine and window.
     """
-    rollup = metrics_rollup(["reading_id"], window)
     if DAY % window:
         raise ValueError(f"a day is not a whole number of windows of {window}")
-    readings = readings.withColumn("event_time", shifted("timestamp", _HEAD_START))
-    if mode != "complete":
-        readings = readings.withWatermark("event_time", f"{allowance.total_seconds()} seconds")
+    rollup = metrics_rollup(["reading_id"], window)
     windows = (
-        readings.groupBy("machine_id", F.window("event_time", f"{window.total_seconds()} seconds"))
+        readings.withColumn("event_time", shifted("timestamp", _HEAD_START))
+        .withWatermark("event_time", f"{allowance.total_seconds()} seconds")
+        .groupBy("machine_id", F.window("event_time", f"{window.total_seconds()} seconds"))
         .agg(*aggregates(rollup.measures))
         .withColumn("window_start", shifted("window.start", -_HEAD_START))
     )
     table = runner.warehouse.table(WINDOWED_METRICS, METRICS_KEY, dated_by="window_start")
-    store = partial(store_output, table, mode)
-    return runner.for_each_batch("windowed_metrics", rollup.finish(windows), store, mode=mode)
+    report = runner.warehouse.table(DROPPED_INPUT, dated_by="window_start")
 
+    def store(rows: DataFrame, batch: int) -> None:
+        with cached(rows):
+            updated = rows.where("total_readings IS NOT NULL")
+            store_updates(table, updated, batch)
+            arrived = rows.where("total_readings IS NULL").groupBy(*METRICS_KEY)
+            dropped = arrived.agg(F.count("*").alias("dropped_readings")).join(updated, list(METRICS_KEY), "anti")
+            report.append(dropped.withColumn("batch_id", F.lit(batch).cast("bigint")), batch)
+        if count := report.read_last_batch().agg(F.sum("dropped_readings")).first()[0]:
+            _log.warning("batch %d dropped %d late readings", batch, count)
 
-class DroppedInputReport:
-    """Call it while ``query`` runs, to log and store each micro-batch that dropped late input.
+    # Each reading's key also goes past the aggregation. If that did not update its window, it dropped the reading.
+    arrivals = readings.select("machine_id", floor_time("timestamp", window).alias("window_start"))
+    both = rollup.finish(windows).unionByName(arrivals, allowMissingColumns=True)
+    return runner.for_each_batch(WINDOWED_METRICS, both, store, mode="update")
 
-    Spark combines readings before it checks the watermark, so it counts late window updates, each of which
-    stands for at least one reading.
-    """
 
-    def __init__(self, query: StreamingQuery, warehouse: Warehouse):
-        self._query = query
-        self._table = warehouse.table(DROPPED_INPUT, ["batch_id"])
-        self._reported_through = -1
+def start_complete_windows(
+    runner: StreamRunner, readings: DataFrame, window: timedelta = METRICS_WINDOW
+) -> StreamingQuery:
+    """Keep a table that holds, after every micro-batch, the metrics of all readings so far, however late they came.
 
-    def __call__(self) -> None:
-        newest = self._query.lastProgress
-        if newest is None or newest["batchId"] <= self._reported_through:
-            return
-        lines = []
-        for progress in self._query.recentProgress:
-            if progress["batchId"] <= self._reported_through or not progress["numInputRows"]:
-                continue
-            self._reported_through = progress["batchId"]
-            if dropped := sum(state["numRowsDroppedByWatermark"] for state in progress["stateOperators"]):
-                watermark = datetime.fromisoformat(progress["eventTime"]["watermark"]) - _HEAD_START
-                _log.warning("batch %d dropped %d late updates before %s", progress["batchId"], dropped, watermark)
-                lines.append({"batch_id": progress["batchId"], "watermark": watermark, "dropped_updates": dropped})
-        if lines:
-            self._table.upsert(self._table.spark.createDataFrame(pa.Table.from_pylist(lines)))
+    That is the result of Spark's complete mode, but no window is held in state and a batch writes only its own.
+    """
+    table = runner.warehouse.table(COMPLETE_METRICS, METRICS_KEY, dated_by="window_start")
+    store = partial(merge_batch, table, metrics_rollup(["reading_id"], window))
+    return runner.for_each_batch(COMPLETE_METRICS, readings, store)

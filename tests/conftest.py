@@ -5,7 +5,8 @@ import pytest
 from millwatch.operators.skew import SLICE_ROWS_SETTING
 from millwatch.session import build_session
 from millwatch.sources.warehouse import Warehouse
-from tests.awkward_fleet import write_awkward_fleet
+from tests.awkward_fleet import TABLES, write_awkward_fleet
+from tests.building import deliver
 
 
 @pytest.fixture(scope="session")
@@ -43,6 +44,14 @@ def awkward_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for schema in TABLES:
+        deliver(folder, schema, [])
+    return str(folder)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse.at(spark, tmp_path / "warehouse")

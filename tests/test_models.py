@@ -10,11 +10,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
-from millwatch.models import anomalies, error_risk, regressions, scrap_reason
+from millwatch.models import error_risk, regressions, scrap_reason
+from millwatch.models.classifiers import fit_classifier, ramp
 from millwatch.models.regimes import AXES, operating_regimes
 from millwatch.operators.co_alerting import co_alerting_groups
 from millwatch.operators.components import connected_components
+from millwatch.operators.similar_sets import LinkRule, candidate_pairs, links_between, shared_signatures
 from millwatch.operators.sketches import COUNTED, GAUGES, QUANTILES
 from millwatch.plans.defaults import CUTOFF
 from millwatch.plans.live.jobs import stream_error_risk
@@ -64,6 +67,10 @@ def test_distinct_counts_are_within_five_percent(spark, request, fleet):
     assert not periods
 
 
+def test_no_readings_still_have_an_overall_count(spark, empty_dir):
+    assert [tuple(row) for row in jobs.approx_active_counts(spark, empty_dir).collect()] == [("all", None, 0, 0, 0, 0)]
+
+
 def area_under_curve(scores, outcomes):
     margins = scores[outcomes][:, None] - scores[~outcomes]
     return (np.sign(margins).mean() + 1) / 2
@@ -92,18 +99,21 @@ def test_error_risk_holds_up_on_held_out_readings(spark, history_dir, warehouse)
 
 
 @pytest.mark.parametrize("fleet", FLEETS)
-def test_live_risks_equal_scoring_each_machine_by_hand(spark, request, fleet):
+def test_live_risks_equal_scoring_each_machine_by_hand(spark, warehouse, request, fleet):
     folder, histories = request.getfixturevalue(fleet), defaultdict(list)
     archive = read_table(spark, folder, READINGS)
     for row in records(error_risk.score(error_risk.train(archive, CUTOFF), archive).orderBy("timestamp", "reading_id")):
-        if row["state"] == "RUNNING" and row["temperature"] is not None and math.isfinite(row["temperature"]):
-            histories[row["machine_id"]].append(row)
-    for live in records(stream_error_risk(spark, folder, max_files=1)):
+        applies = row["state"] == "RUNNING" and row["temperature"] is not None and math.isfinite(row["temperature"])
+        histories[row["machine_id"]].append(row if applies else {**row, "risk": None})
+    for live in records(stream_error_risk(spark, folder, warehouse.root, max_files=1)):
         history = histories.pop(live["machine_id"])
-        assert (live["reading_id"], live["scored_readings"]) == (history[-1]["reading_id"], len(history))
-        assert live["risk"] == pytest.approx(history[-1]["risk"])
-        assert live["expected_failures"] == pytest.approx(sum(row["risk"] for row in history))
+        risks = [row["risk"] for row in history if row["risk"]]
+        assert all(live[name] == pytest.approx(history[-1][name]) for name in ("reading_id", "state", "risk"))
+        assert (live["scored_readings"], live["expected_failures"]) == pytest.approx((len(risks), sum(risks)))
     assert not histories
+    model = warehouse.latest_export(error_risk.EXPORT_NAME)
+    stream_error_risk(spark, folder, warehouse.root)
+    assert warehouse.latest_export(error_risk.EXPORT_NAME) == model
 
 
 def test_scrap_reasons_beat_guessing_the_commonest(spark, history_dir):
@@ -179,35 +189,12 @@ def test_there_are_as_many_regimes_as_distinct_points_allow(spark, temperatures)
     assert [row["distance"] for row in found] == pytest.approx([0] * len(rows))
 
 
-def test_planted_anomalies_are_found_and_explained_although_all_values_are_in_range(spark):
-    rng = random.Random(3)
-
-    def normal():
-        load = rng.uniform(-1, 1)
-        sensors = {"temperature": 50 + 3 * load + rng.gauss(0, 0.2), "speed": 900 + 50 * load}
-        return {"state": "RUNNING", "oee": rng.gauss(0.8, 0.01), **sensors}
-
-    profiles = anomalies.learn_profiles(readings(spark, [normal() for _ in range(1200)]))
-    faults = [{}, {"oee": 0.7}, {"oee": 0.8}, {"temperature": 52, "speed": 870}, {"machine_id": "NEW"}]
-    later = [{**normal(), **fault} for fault in faults for _ in range(60)]
-    for row in later[60:120]:
-        row["oee"] += rng.gauss(0, 0.01)
-    later[181:240] = [normal() for _ in range(59)]
-    later[7].update(temperature=math.nan, speed=None)
-
-    scored = records(anomalies.score_windows(readings(spark, later), profiles).orderBy("window_start"))
-    assert [row["is_anomalous"] for row in scored] == [False, True, True, True, False]
-    explanations = [(row["cause"], row["sensor"]) for row in scored[1:]]
-    assert explanations == [("drift", "oee"), ("stuck", "oee"), ("combination", "all"), (None, None)]
-
-
-@pytest.mark.parametrize("fleet", FLEETS)
-def test_anomaly_scores_cover_every_reading_and_flag_few_windows(spark, request, fleet):
-    folder = request.getfixturevalue(fleet)
-    scored = records(jobs.machine_anomaly_scores(spark, folder))
-    assert sum(row["readings"] for row in scored) == run_sql("SELECT reading_id FROM readings", folder).num_rows
-    assert all(row["anomaly_score"] is None or 0 <= row["anomaly_score"] < math.inf for row in scored)
-    assert np.mean([row["is_anomalous"] for row in scored]) < 0.1
+def test_a_fit_that_has_not_converged_is_an_error(spark, data_dir):
+    heat = {"heat": ramp(F.col("temperature"), 20, 80)}
+    with pytest.raises(RuntimeError, match="not converged"):
+        fit_classifier(read_table(spark, data_dir, READINGS), heat, F.expr("state <=> 'ERROR'"), classes=2, patience=2)
+    with pytest.raises(RuntimeError, match="not settled"):
+        operating_regimes(read_table(spark, data_dir, METRICS), patience=2)
 
 
 def groups_of(nodes, links):
@@ -218,8 +205,8 @@ def groups_of(nodes, links):
     return group
 
 
-@pytest.mark.parametrize("quiet_limit, block_size", [(0, 4096), (0, 7), (5, 4096), (5, 1), (1000, 4096)])
-def test_co_alerting_groups_match_comparing_every_pair(spark, quiet_limit, block_size):
+@pytest.mark.parametrize("division", [(0, 8192, 7), (0, 0, 7), (0, 25, 4096), (5, 8192, 1), (5, 0, 1), (1000, 0, 4096)])
+def test_co_alerting_groups_match_comparing_every_pair(spark, division):
     rng = random.Random(2)
     outages = [[], [], [100], [100, 101], [100, 101, 102], [103, 104]]
     sizes = [0, 0, 1, 3, 6, 19]
@@ -237,13 +224,29 @@ def test_co_alerting_groups_match_comparing_every_pair(spark, quiet_limit, block
         for minute in own
         for second in (0, 59)
     ]
-    found = records(co_alerting_groups(frame(spark, ALERTS, alerts), quiet_limit=quiet_limit, block_size=block_size))
+    found = records(co_alerting_groups(frame(spark, ALERTS, alerts), LinkRule(), *division))
     assert sorted(tuple(row.values()) for row in found) == sorted(
         (machine, len(own), degree[machine], min(group[machine]), len(group[machine]))
         for machine, own in minutes.items()
     )
 
 
+def test_few_pairs_of_a_sparse_fleet_are_compared_and_no_link_is_lost(spark):
+    rng, rule = np.random.default_rng(0), LinkRule()
+    holds = np.zeros((1200, 20_000), np.float32)
+    for number, row in enumerate(holds):
+        row[rng.integers(20_000, size=rng.choice([3, 10, 25, 60, 150]))] = 1
+        row[np.flatnonzero(holds[number - 1])[:: rng.integers(2, 12)]] = 1
+    sizes, shared = holds.sum(axis=1), holds @ holds.T
+    degrees = ((shared >= 2) & (11 * shared >= sizes[:, None] + sizes)).sum(axis=1) - 1
+    rows = [(str(number), 1, int(row.sum()), np.flatnonzero(row).tolist()) for number, row in enumerate(holds)]
+    sets = spark.createDataFrame(rows, "key string, weight long, size long, items array<long>")
+
+    found = links_between(sets, rule, max_listed=8192, block_size=100).groupBy("key").sum("partners").collect()
+    assert dict(found) == {str(number): degree for number, degree in enumerate(degrees) if degree}
+    assert 300 < candidate_pairs(shared_signatures(sets, rule, 8192), rule).count() < 0.005 * math.comb(len(rows), 2)
+
+
 def test_an_outage_of_the_whole_plant_is_counted_without_listing_its_billion_links(spark):
     alerts = spark.range(50_000).selectExpr(
         "string(id) AS machine_id", "'CRITICAL' AS alert_level", "explode(array(0, 1, 2 + id)) AS minute"

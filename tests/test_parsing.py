@@ -82,6 +82,12 @@ CONVERSIONS = {
         ('"2025-06-21T17:34+02"', utc("2025-06-21 15:34")),
         ('"2025-06-21T17:34"', utc("2025-06-21 17:34")),
         ('"2025-06-21"', utc("2025-06-21")),
+        ('"20250401T100000Z"', utc("2025-04-01 10:00")),
+        ('"20250401T1000-0130"', utc("2025-04-01 11:30")),
+        ('" 20250401 100000,5 "', utc("2025-04-01 10:00:00.5")),
+        ('"2025-04-01T10:00:00,25+02:00"', utc("2025-04-01 08:00:00.25")),
+        ("20250401", None),
+        ('"2025-0401T10:00:00"', None),
         ('"2025-02-30T00:00:00"', None),
         ('"T17:34:46"', None),
         ("2025", None),
@@ -146,6 +152,12 @@ def test_the_bridge_says_why_it_rejects_a_message(spark):
     assert {row["value"]: row["reject_reason"] for row in records(validate_messages(messages))} == expected
 
 
+def test_nothing_is_read_from_a_malformed_message(spark):
+    torn = rb'{"timestamp":"2025-04-01T10:00:00Z","machine_id":"a\q}'
+    [row] = records(validate_messages(frame(spark, BROKER_MESSAGES, [{"topic": "t", "value": torn}])))
+    assert (row["reject_reason"], row["machine_id"], row["timestamp"]) == ("malformed", None, None)
+
+
 @pytest.mark.parametrize(
     "topic_filter, expected",
     [

@@ -1,22 +1,23 @@
-"""Parquet tables, exports, the shared folder and the relational database."""
+"""Parquet tables, their plain publications, exports and the shared folder."""
 
-import math
 import re
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from millwatch.functions.times import MINUTE, shifted
 from millwatch.schemas import SCRAP
 from millwatch.session import fresh_folder, shared_folder
 from millwatch.sources import parquet_table
-from millwatch.sources.database import Database, DatabaseTable
+from millwatch.sources.database import Database
+from millwatch.sources.folders import Folder
 from millwatch.sources.parquet_table import ParquetTable
+from millwatch.sources.publication import publish_plain
 from tests.building import at, frame
-from tests.comparing import assert_same_rows, records
+from tests.comparing import records
 
 
 @pytest.fixture
@@ -125,14 +126,44 @@ def test_misuse_is_refused(warehouse, table, events):
     with pytest.raises(FileNotFoundError):
         table.read()
     table.upsert(events({1: 1}))
-    with pytest.raises(ValueError, match="do not fit"):
-        table.upsert(events({1: 1}).drop("scrap_units"))
+    files = set(Path(table.path).rglob("*"))
+    for write in (table.upsert, table.replace, table.replace_days):
+        with pytest.raises(ValueError, match="do not fit"):
+            write(events({1: 1}).drop("scrap_units"))
+    assert set(Path(table.path).rglob("*")) == files
     with pytest.raises(ValueError, match="use upsert"):
         table.append(events({1: 1}))
     with pytest.raises(ValueError, match="has the key"):
         warehouse.table("events", ["scrap_units"])
 
 
+def test_a_publication_holds_each_current_row_once_and_rewrites_only_changed_days(spark, warehouse, table, events):
+    def published():
+        folder = publish_plain(table, warehouse, "events")
+        by_another_tool = sorted((row["id"], row["scrap_units"]) for row in pq.read_table(folder).to_pylist())
+        assert by_another_tool == units(spark.read.parquet(folder)) == units(table.read())
+        return {file.parent.name[-2:]: file.stat().st_ino for file in Path(folder).rglob("*.parquet")}
+
+    table.upsert(events({1: 1, 2: 2, 11: 3, 21: 4}))
+    first = published()
+    table.upsert(events({2: 5, 3: 6}))
+    table.replace_days(events({}), ["2025-04-03"])
+    second = published()
+    assert [day for day in first if first[day] == second[day]] == ["02"]
+    assert published() == second
+
+
+def test_a_publication_that_stops_halfway_is_finished_by_the_next(spark, warehouse, table, events, monkeypatch):
+    table.upsert(events({1: 1, 11: 1}))
+    publish_plain(table, warehouse, "events")
+    table.upsert(events({1: 2, 11: 2}))
+    put_in_place = Folder.put_in_place
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Folder, "put_in_place", lambda *arguments: put_in_place(*arguments) or 1 / 0)
+        publish_plain(table, warehouse, "events")
+    assert units(spark.read.parquet(publish_plain(table, warehouse, "events"))) == [(1, 2), (11, 2)]
+
+
 def test_only_finished_exports_count(warehouse):
     def die_halfway(path):
         Path(path).mkdir(parents=True)
@@ -152,39 +183,3 @@ def test_scratch_space_is_shared_or_refused(spark):
         shared_folder(cluster)
     with pytest.raises(RuntimeError, match="in-memory"):
         Database.in_memory(cluster)
-
-
-@pytest.fixture
-def database_table(spark):
-    return DatabaseTable(spark, Database.in_memory(spark), "scrap", ["id"], required=["scrap_units"])
-
-
-def test_a_database_load_keeps_every_value_and_can_be_repeated(spark, database_table):
-    values = zip(["", None, " Ä ", "it's"], [math.nan, math.inf, -math.inf, 0.1 + 0.2])
-    rows = [
-        {"id": n, "timestamp": at(n + 1e-6), "scrap_units": n, "job_id": text, "quality_score": number}
-        for n, (text, number) in enumerate(values)
-    ]
-    database_table.upsert(frame(spark, SCRAP, rows))
-    database_table.upsert(frame(spark, SCRAP, rows + rows))
-    assert_same_rows(database_table.read(), frame(spark, SCRAP, rows))
-
-
-def test_a_database_load_replaces_by_key_or_changes_nothing(database_table, events):
-    database_table.upsert(events({1: 1, 20: 2}))
-    database_table.upsert(events({20: 3, 30: 4}))
-    with pytest.raises(Py4JJavaError, match="NULL"):
-        database_table.upsert(events({1: 9, 20: None}))
-    assert units(database_table.read()) == [(1, 1), (20, 3), (30, 4)]
-    assert database_table.read().rdd.getNumPartitions() > 1
-
-
-def test_postgresql_gets_its_own_types_and_no_password_is_shown(spark):
-    # The host and the credentials are made up, and nothing connects to them.
-    database = Database("jdbc:postgresql://db.invalid/plant", "loader", "not-a-secret")
-    table = DatabaseTable(spark, database, "scrap", ["id"], required=["timestamp"])
-    assert table.create_statement([("id", "bigint"), ("timestamp", "timestamp"), ("job_id", "string")]) == (
-        'CREATE TABLE scrap ("id" BIGINT NOT NULL, "timestamp" TIMESTAMP WITH TIME ZONE NOT NULL, "job_id" TEXT, '
-        'PRIMARY KEY ("id"))'
-    )
-    assert "not-a-secret" not in repr(table)

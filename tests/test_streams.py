@@ -10,8 +10,7 @@ from pyspark.errors import StreamingQueryException
 from millwatch.plans.catalog import all_jobs
 from millwatch.plans.live import jobs
 from millwatch.plans.statements import statement
-from millwatch.schemas import ALERTS, KPIS, METRICS, READINGS, SCRAP, TELEMETRY_LOG
-from millwatch.sources.database import Database, DatabaseTable
+from millwatch.schemas import METRICS, READINGS, SCRAP, TELEMETRY_LOG
 from millwatch.sources.folders import Folder
 from millwatch.sources.logs import KafkaTopic, from_kafka_records
 from millwatch.sources.tables import stream_table
@@ -26,6 +25,7 @@ CRASHED_JOBS = [
     "stream_machine_metrics",
     "stream_scrap_events",
     "stream_machine_alerts",
+    "bridge_forward_messages",
     "bridge_statistics",
     "stream_sustained_overheating",
     "stream_factory_kpis",
@@ -122,37 +122,40 @@ def test_stopping_a_live_stream_lets_its_batch_finish(spark, tmp_path, warehouse
     assert warehouse.read("copy").count() == 2
 
 
-def test_the_processor_keeps_a_database_up_to_date(spark, tmp_path, warehouse):
-    fields = {"scrap_units": 1, "good_units": 1, "scrap_reason": "X", "alarm": True}
-    deliver(tmp_path, TELEMETRY_LOG, log_rows([payload(**fields), payload(machine_id="B", shift="s" * 21)]))
-    deliver(tmp_path, TELEMETRY_LOG, log_rows([payload(**fields)], first_offset=2))
-    database = Database.in_memory(spark)
-    Processor(StreamRunner(warehouse), database).run(stream_table(spark, str(tmp_path), TELEMETRY_LOG, 1), OUTPUTS)
+@pytest.fixture
+def late_arrivals(tmp_path):
+    """Five deliveries, the fourth with fifty readings for a window that has closed and one for an open window."""
+    for minutes in ([1], [11], [12], [2] * 50 + [13], [21]):
+        deliver(tmp_path, READINGS, reading_rows([{"timestamp": at(minutes=minute)} for minute in minutes]))
+    return str(tmp_path)
 
-    def loaded(schema, key, column):
-        return [row[column] for row in records(DatabaseTable(spark, database, schema.name, [key]).read())]
 
-    assert loaded(METRICS, "window_start", "total_readings") == [2]
-    assert loaded(SCRAP, "log_offset", "scrap_rate") == [0.5, 0.5]
-    assert loaded(ALERTS, "log_offset", "alert_type") == ["ALARM", "ALARM"]
-    assert loaded(KPIS, "window_start", "active_machines") == [2]
-    assert [row["rejected_for"] for row in records(warehouse.read("machine_metrics_5min_quarantine"))] == ["shift"]
+def counts_by_window(table):
+    return [row["total_readings"] for row in records(table.orderBy("window_start"))]
 
 
-@pytest.mark.parametrize(
-    "mode, counts, dropped, open_windows",
-    [("update", [1, 2, 1], [1], 1), ("append", [1, 2], [1], 1), ("complete", [2, 2, 1], [], 3)],
-)
-def test_what_each_mode_does_with_a_late_reading(spark, tmp_path, warehouse, mode, counts, dropped, open_windows):
-    for row in reading_rows([{"timestamp": at(minutes=minute)} for minute in (1, 11, 12, 2, 21)]):
-        deliver(tmp_path, READINGS, [row])
-    stream = stream_table(spark, str(tmp_path), READINGS, max_files=1)
-    query = windows.start_windowed_metrics(StreamRunner(warehouse), stream, mode)
-    supervise(query, on_poll=windows.DroppedInputReport(query, warehouse))
-    stored, report = warehouse.read(windows.WINDOWED_METRICS), warehouse.table(windows.DROPPED_INPUT)
-    assert [row["total_readings"] for row in records(stored.orderBy("window_start"))] == counts
-    assert ([row["dropped_updates"] for row in records(report.read())] if report.exists() else []) == dropped
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == open_windows
+def test_closing_windows_count_every_dropped_reading_despite_crashes(spark, late_arrivals, warehouse, monkeypatch):
+    commit, crashes = Folder.create_text, iter([False, False, False, True])
+
+    def crash_before_the_fourth_report(folder, name, text):
+        if folder.path.endswith(windows.DROPPED_INPUT) and next(crashes, False):
+            raise OSError("crashed on purpose")
+        commit(folder, name, text)
+
+    monkeypatch.setattr(Folder, "create_text", crash_before_the_fourth_report)
+    stream = stream_table(spark, late_arrivals, READINGS, max_files=1)
+    with pytest.raises(StreamingQueryException, match="on purpose"):
+        supervise(windows.start_closing_windows(StreamRunner(warehouse), stream))
+    supervise(query := windows.start_closing_windows(StreamRunner(warehouse), stream))
+    assert counts_by_window(warehouse.read(windows.WINDOWED_METRICS)) == [1, 3, 1]
+    assert [tuple(row.values()) for row in records(warehouse.read(windows.DROPPED_INPUT))] == [("A", at(0), 50, 3)]
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
+
+
+def test_complete_windows_drop_nothing_and_write_only_what_a_batch_touches(spark, late_arrivals, warehouse):
+    assert counts_by_window(jobs.stream_complete_mode(spark, late_arrivals, warehouse.root, max_files=1)) == [51, 3, 1]
+    assert counts_by_window(warehouse.table(windows.COMPLETE_METRICS).read_last_batch()) == [1]
+    assert not Path(warehouse.checkpoint(windows.COMPLETE_METRICS), "state").exists()
 
 
 @pytest.mark.parametrize("fleet", ["data_dir", "awkward_dir"])
@@ -200,6 +203,25 @@ def test_an_overtaken_reading_is_counted_in_its_place_and_old_ones_stop_waiting(
     assert after(3, "IDLE", 10, arrival=130) == (2, at(20))
     assert after(4, "ERROR", 900, arrival=900) == (2, at(20))
     assert warehouse.read("downtime_counters_waiting").count() == 1
+    assert not warehouse.table("downtime_counters_out_of_order").exists()
+    after(5, "IDLE", 5, arrival=6)
+    assert [row["reading_id"] for row in records(warehouse.read("downtime_counters_out_of_order"))] == [5]
+
+
+@pytest.mark.parametrize("fleet", ["data_dir", "awkward_dir", "empty_dir"])
+def test_every_forwarded_message_is_archived_at_a_position_of_its_own(spark, warehouse, slice_rows, request, fleet):
+    folder = request.getfixturevalue(fleet)
+    slice_rows(25)
+    archived = all_jobs()["archive_broker_messages"](spark, folder, warehouse.root, max_files=2)
+    expected = run_sql(statement("archived_messages"), folder)
+    assert_same_rows(archived.drop("log_partition", "log_offset", "reading_id"), expected)
+
+    rows = records(archived)
+    by_partition = [sorted(row["log_offset"] for row in rows if row["log_partition"] == each) for each in range(3)]
+    assert all(offsets == list(range(len(offsets))) and bool(offsets) == bool(rows) for offsets in by_partition)
+    assert sum(map(len, by_partition)) == len(rows)
+    assert len({row["reading_id"] for row in rows} - {None}) == sum(row["destination"] == "landed" for row in rows)
+    assert all_jobs()["log_offset_gaps"](spark, warehouse.root).isEmpty()
 
 
 def test_kafka_is_read_from_the_start_and_past_lost_offsets(spark):

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from millwatch.functions.numbers import rounded
 from millwatch.functions.text import distinct_values
-from millwatch.operators import alerts, downtime, panels, production, quality, scrap, views
+from millwatch.models import state_chains
+from millwatch.operators import alerts, audits, condition, downtime, panels, production, quality, scrap, views
 from millwatch.operators.conformance import conform
 from millwatch.operators.kpis import factory_kpis
 from millwatch.operators.metrics import machine_metrics
@@ -157,3 +158,133 @@ def test_rounding_follows_the_decimal_value(spark):
 
 def test_distinct_values_keep_a_null(morning):
     assert morning.agg(distinct_values("scrap_reason")).first()[0] == ["MATERIAL_DEFECT", "QUALITY_CHECK", None]
+
+
+def in_states(spark, *states):
+    return readings(spark, [{"state": state} for state in states])
+
+
+def test_an_alert_is_a_hit_up_to_exactly_five_minutes_before_a_failure(spark):
+    history = [(-1e-6, "IDLE"), (0, "RUNNING"), (200, None), (300, "ERROR"), (310, "ERROR"), (320, "RUNNING")]
+    rows = [{"timestamp": at(second), "state": state, "alarm": True} for second, state in history]
+    rates = alerts.alert_hit_rates(readings(spark, [*rows, {"machine_id": "B", "alarm": True}]))
+    assert [tuple(row) for row in rates.collect()] == [("ALARM", "WARNING", 5, 2, 0.4, 1, 200)]
+
+
+def test_a_reading_is_lost_once_any_clock_is_the_allowance_past_its_window(spark):
+    arrivals = [("A", 10), ("FAST", 420 - 1e-6), ("A", 20), ("FAST", 420), ("A", 299), ("B", 0), ("B", 300)]
+    rows = [{"machine_id": name, "timestamp": at(second), "ingested_at": at(500)} for name, second in arrivals]
+    assert_columns(
+        audits.late_allowance_losses(readings(spark, rows), [timedelta(seconds=each) for each in (0, 120, 121)]),
+        ["allowance_seconds"],
+        dropped_readings=[3, 2, 0],
+        dropped_share=[3 / 7, 2 / 7, 0],
+        affected_machines=[2, 2, 0],
+    )
+
+
+def test_location_kpis_weigh_readings_and_count_a_moved_machine_in_both_places(spark):
+    rows = [
+        {"location": "north", "temperature": 40, "state": "RUNNING", "good_units": 3, "alarm": True},
+        {"location": "north", "temperature": 40, "state": "SETUP", "scrap_units": 1},
+        {"location": "north", "temperature": 70, "state": "IDLE", "machine_id": "B", "timestamp": at(299.999999)},
+        {"location": "north", "temperature": 20, "state": "RUNNING", "timestamp": at(300)},
+        {"location": "south"},
+    ]
+    assert_columns(
+        factory_kpis(readings(spark, rows), scope="location"),
+        ["scope", "window_start"],
+        scope=["north", "north", "south"],
+        active_machines=[2, 1, 1],
+        avg_temperature_all=[50, 20, None],
+        availability_percentage=[50, 100, 0],
+        total_alarms=[1, 0, 0],
+        total_production_estimate=[4, 0, 0],
+    )
+
+
+def test_id_variants_differ_in_case_spaces_or_unicode_form_but_not_in_letters(spark):
+    ids = ["MILL_1", "MILL_1", "mill_1", " MILL_1 ", "MILL 1", "MÜHLE", "MÜHLE", "MU\u0308HLE", "MUHLE", "b", "B"]
+    assert_columns(
+        audits.machine_id_variants(readings(spark, [{"machine_id": each} for each in ids])),
+        ["machine_id"],
+        machine_id=[" MILL_1 ", "MU\u0308HLE", "b", "mill_1"],
+        usual_id=["MILL_1", "MÜHLE", "B", "MILL_1"],
+        usual_readings=[2, 2, 1, 2],
+    )
+
+
+def test_control_limits_lie_three_standard_errors_around_the_overall_rate(spark):
+    # 61 of 305 units are scrap, so an hour of 100 units may have 20 with three times 4 to either side.
+    hours = [(67, 33), (80, 20), (93, 7), (4, 1), (50, -1)]
+    rows = [{"timestamp": at(3600 * n), "good_units": good, "scrap_units": bad} for n, (good, bad) in enumerate(hours)]
+    assert_columns(
+        production.scrap_control_chart(readings(spark, rows)),
+        ["hour"],
+        usual_rate=[0.2] * 4,
+        lower_limit=[0.08, 0.08, 0.08, 0],
+        upper_limit=[0.32, 0.32, 0.32, 0.2 + 1.2 / math.sqrt(5)],
+        out_of_control=[True, False, True, False],
+    )
+
+
+def test_a_sensor_is_stuck_from_its_tenth_equal_running_value(spark):
+    def running(temperature, count):
+        return [{"state": "RUNNING", "temperature": temperature}] * count
+
+    interruptions = [{"state": "IDLE", "temperature": 30}, *running(math.nan, 1), *running(None, 1)]
+    rows = [*running(50, 9), *running(50.01, 4), *interruptions, *running(50.01, 6), *running(50, 1)]
+    [episode] = records(condition.stuck_sensor_episodes(readings(spark, rows)))
+    assert list(episode.values()) == ["A", "temperature", at(45), at(105), 10, 50.01]
+
+
+def test_a_service_is_compared_over_the_quarter_hours_before_and_after(spark):
+    around = [(-900.000001, 99), (-900, 70), (-1e-6, 60), (0, 40), (899.999999, None), (900, 99)]
+    rows = [{"timestamp": at(second), "temperature": degrees, "state": "ERROR"} for second, degrees in around]
+    rows[0]["last_maintenance"], rows[1]["last_maintenance"], rows[3]["state"] = at(0), at(9000), "IDLE"
+    assert_columns(
+        condition.maintenance_effect(readings(spark, [*rows, {"machine_id": "B", "temperature": 0}])),
+        ["serviced_at"],
+        readings_before=[2, 0],
+        readings_after=[2, 0],
+        errors_before=[2, 0],
+        errors_after=[1, 0],
+        temperature_before=[65, None],
+        temperature_after=[40, None],
+    )
+
+
+def test_long_run_shares_balance_the_smoothed_transitions(spark):
+    # RUNNING stays with 5/8, and every other state enters it with 1/4, so its share is (1/4) / (3/8 + 1/4).
+    history = in_states(spark, *["RUNNING"] * 5, None, "ERROR", "error", "IDLE")
+    assert_columns(
+        state_chains.long_run_state_shares(history),
+        ["state"],
+        observed_transitions=[0, 0, 0, 4],
+        long_run_share=[0.2, 0.2, 0.2, 0.4],
+    )
+
+
+def test_error_is_reached_within_exactly_sixty_steps(spark):
+    # RUNNING fails once in fifty steps, IDLE needs one step to get there, and MAINTENANCE is never left.
+    history = in_states(spark, "IDLE", *["RUNNING"] * 50, "ERROR", "MAINTENANCE")
+    chances = state_chains.error_reach_probability(history, steps=60)
+    assert_columns(chances, ["state"], error_probability=[1 - 0.98**59, 0, 1 - 0.98**60])
+
+
+def test_survival_counts_running_time_only_and_a_service_as_no_failure(spark):
+    history = {
+        "A": [(0, "RUNNING"), (30, None), (500, "RUNNING"), (530, "ERROR"), (540, "IDLE"), (550, "ERROR")],
+        "B": [(0, "RUNNING"), (59.999999, "ERROR"), (100, "RUNNING"), (160, "MAINTENANCE"), (170, "RUNNING")],
+        "C": [(0, "RUNNING"), (9000, "ERROR")],
+    }
+    rows = [{"machine_id": name, "timestamp": at(t), "state": state} for name in history for t, state in history[name]]
+    assert_columns(
+        downtime.survival_curve(readings(spark, rows)),
+        ["running_minutes"],
+        running_minutes=[0, 1, 5],
+        at_risk=[5, 3, 1],
+        failures=[1, 1, 1],
+        censored=[1, 1, 0],
+        survival=[4 / 5, 4 / 5 * 2 / 3, 0],
+    )
