@@ -102,59 +102,3 @@ def _links_needing_quiet_minutes(quiet: DataFrame, machines: DataFrame, rule: Li
         .where(rule.holds(F.col("quiet") + crowded, *sizes) & ~rule.holds(crowded, *sizes))
         .select("a", "b")
     )
-
-
-def _meet_in_blocks(cohorts: DataFrame, rule: LinkRule, block_size: int) -> DataFrame:
-    """Per cohort and block that it has links into: the ``partners`` that a member gains there, and ``tied_to``.
-
-    Those are the fewest leaders that the cohort must be tied to for all these links to be connected.
-    """
-    prefix_length = F.array_size("crowded") - rule.fewest_shared(F.col("size")) + 1
-    linkable = materialize(cohorts.where(prefix_length > 0).withColumn("rarest", F.get("crowded", 0)))
-    packed = materialize(
-        Timeline.of(linkable, [], ["rarest", "cohort"])
-        .with_running(place=total(F.ceil(F.array_size("crowded") / _MINUTES_PER_PLACE)))
-        .rows.withColumn("block", F.ceil(F.col("place") / block_size))
-    )
-    schedule = materialize(
-        packed.select("block", F.explode(F.slice("crowded", 1, prefix_length)).alias("minute"))
-        .groupBy("minute")
-        .agg(F.sort_array(F.collect_set("block")).alias("blocks"))
-        .select("blocks")
-        .distinct()
-        .withColumn("guest", F.explode("blocks"))
-        .select("guest", F.explode("blocks").alias("host"))
-        .distinct()
-    )
-
-    def attending_as(role: str):
-        rows = packed.withColumnRenamed("block", role).join(schedule, role)
-        return rows.toDF(*rows.columns).groupBy("guest", "host")
-
-    schema = "cohort string, leader string, partners bigint, tied_to array<string>"
-    return attending_as("guest").cogroup(attending_as("host")).applyInPandas(_meeting(rule.holds), schema)
-
-
-def _meeting(is_linked: Callable) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
-    def meet(guests: pd.DataFrame, hosts: pd.DataFrame) -> pd.DataFrame:
-        sizes, members, leaders = (hosts[name].to_numpy() for name in ("size", "members", "leader"))
-        minutes = np.concatenate(hosts["crowded"].tolist())
-        by_minute = np.argsort(minutes)
-        owners = np.repeat(np.arange(len(hosts)), hosts["crowded"].map(len))[by_minute]
-        indexed, starts, lengths = np.unique(minutes[by_minute], return_index=True, return_counts=True)
-        # Hosts that earlier guests have connected share a root, and one tie to it is enough.
-        roots = np.arange(len(hosts))
-        found = []
-        for guest in guests.itertuples():
-            places = np.searchsorted(indexed, guest.crowded) % len(indexed)
-            places = places[indexed[places] == guest.crowded]
-            counts = lengths[places]
-            entries = np.repeat(starts[places] + counts - counts.cumsum(), counts) + np.arange(counts.sum())
-            linked = is_linked(np.bincount(owners[entries], minlength=len(hosts)), guest.size, sizes)
-            if partners := members[linked].sum() - (guest.leader in leaders[linked]):
-                ties = np.unique(roots[linked])
-                roots[np.isin(roots, ties[1:])] = ties[0]
-                found.append((guest.cohort, guest.leader, partners, leaders[ties].tolist()))
-        return pd.DataFrame(found, columns=["cohort", "leader", "partners", "tied_to"])
-
-    return meet

@@ -14,8 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwatch.functions.measures import least
-from millwatch.operators.timeline import Timeline
+from millwatch.operators.skew import salted_join
 from millwatch.session import let_tasks_import, materialize
 
 
@@ -58,20 +57,21 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(*ways)))
 
 
-def _with_least_neighbour(neighbours: DataFrame) -> DataFrame:
-    return Timeline.of(neighbours, ["node"], ["other"]).with_overall(low=least(F.least("node", "other"))).rows
+def _with_least_neighbour(edges: DataFrame, end: str) -> DataFrame:
+    """Add ``least``, the least node around one ``end`` of each edge. That may be a hub with most of the edges."""
+    lesser = materialize(edges.groupBy("high").agg(F.min("low")).toDF(end, "least"))
+    return salted_join(edges, lesser, [end]).withColumn("least", F.coalesce("least", end))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Tie each node's greater neighbours to the least node around it."""
-    around = _with_least_neighbour(_both_ways(edges))
-    return around.where("other > node").select(F.col("other").alias("high"), "low").distinct()
+    return _with_least_neighbour(edges, "low").select("high", F.col("least").alias("low")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and its lesser neighbours to the least of them."""
-    high = F.when(F.col("other") == F.col("low"), F.col("node")).otherwise(F.col("other"))
-    return _with_least_neighbour(edges.toDF("node", "other")).select(high.alias("high"), "low").distinct()
+    high = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
+    return _with_least_neighbour(edges, "high").select(high.alias("high"), F.col("least").alias("low")).distinct()
 
 
 def _is_settled(edges: DataFrame) -> bool:
