@@ -1,12 +1,15 @@
 """Finding benchmark items inside documents by MinHash containment search, with DataFrame functions only.
 
-A short item in a long document has almost no Jaccard similarity with it, so the search is asymmetric. An item is
-reduced to a MinHash sketch, its shingles with the least hashes, and each is in a document with a probability that
-equals the containment. A document keeps every hash that is small enough to be in some sketch.
+A short item in a long document has almost no Jaccard similarity with it, so the search is asymmetric, as in
+containment MinHash (Koslicki and Zabeti, 2019). An item is reduced to its shingles with the least hashes, and each of
+those is in a document with a probability that equals the containment. A document keeps every hash that is small
+enough to be in some item's sketch.
 
-Items are partitioned by size, as in LSH Ensemble (Zhu et al., 2016), and each partition has its own sketch length
-and number of hits required. These follow from the most shingles that its largest possible item may lack, so no item
-is missed. Candidates are verified on the shingles themselves.
+Items are partitioned by size, as in LSH Ensemble (Zhu et al., 2016). Each partition has its own sketch length and
+number of hits required. These follow from the most shingles that its largest possible item may lack, so no item is
+missed. Candidates are verified on the shingles themselves.
+
+The corpus is scanned twice. Only its hits, and the texts of candidates, are shuffled.
 """
 
 from __future__ import annotations
@@ -14,11 +17,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwatch.llm.staging import broadcast_if_small, stage
-from millwatch.llm.texts import shingle_at, shingle_starts, texts_of, without_ids
+from millwatch.llm.staging import sieve, stage
+from millwatch.llm.texts import shingle_at, shingle_starts, texts_of, without_ids, words_at
 
 # Case and punctuation do not hide an item.
 _WORD = r"[\p{L}\p{M}\p{N}]+"
+# The largest item of a size partition is this many times as large as that of the partition before.
+_PARTITION_GROWTH = 2**0.5
 # Sketches are this much longer than what may be missing, so that a chance hit on a common phrase is no candidate.
 _SPARE_HITS = 3
 
@@ -28,46 +33,50 @@ def contaminations(
 ) -> DataFrame:
     """Each ``doc_id`` and ``item_id`` where the document holds at least that share of the item's distinct shingles.
 
-    Also gives ``shared_shingles``, ``item_shingles`` and ``containment``. A text of fewer words than a shingle is one
-    shingle, so such an item is found only as a whole document. Texts without words match nothing. Of rows that repeat
-    an id, the best match counts.
+    Also gives ``containment``, ``shared_shingles`` and ``item_shingles``. Texts of any length are searched whole. One
+    of fewer words than a shingle is one shingle, so such an item is found only as a whole document. Null texts and
+    those without words match nothing. Equal items are each reported. Of rows that repeat an id, the best match counts.
+    Other columns are ignored, and if either table is empty, so is the result.
     """
     if not 0 < min_containment <= 1:
         raise ValueError("containment is a share above 0")
-    texts, items = texts_of(documents), _shingled_items(benchmark, shingle_words)
-    distinct_items = items.select("item", "shingles").dropDuplicates(["item"])
-    candidates = stage(_candidates(texts, stage(_sketches(distinct_items, min_containment)), shingle_words))
-
-    suspects = texts.join(broadcast_if_small(candidates.select("doc_id")), "doc_id", "semi")
-    found = _with_words(suspects).select("doc_id", _distinct_shingles(shingle_words).alias("found"))
-    shared, size = F.size(F.array_intersect("found", "shingles")), F.size("shingles")
-    match = F.struct((shared / size).alias("containment"), shared.alias("shared_shingles"), size.alias("item_shingles"))
-    pairs = candidates.join(distinct_items, "item").join(found, "doc_id")
-    verified = pairs.select("doc_id", "item", match.alias("match")).join(items.select("item", "item_id"), "item")
-    best = verified.groupBy("doc_id", "item_id").agg(F.max("match").alias("best"))
+    texts = texts_of(documents)
+    listed_items = _shingled_items(benchmark, shingle_words)
+    items = stage(listed_items.drop("item_id").dropDuplicates(["item"]))
+    sketches = stage(_sketches(items, min_containment))
+    candidates = stage(_candidates(texts, sketches, shingle_words))
+
+    matches = _verify(candidates, texts, items, shingle_words).join(listed_items.select("item", "item_id"), "item")
+    best = matches.groupBy("doc_id", "item_id").agg(F.max("match").alias("best"))
     return best.select("doc_id", "item_id", "best.*").where(F.col("containment") >= min_containment)
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **search) -> DataFrame:
-    """The whole rows whose id has no ``contaminations``."""
-    contaminated = stage(contaminations(documents, benchmark, **search).select("doc_id").distinct())
-    return without_ids(documents, contaminated)
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, shingle_words: int = 5, min_containment: float = 0.8
+) -> DataFrame:
+    """The whole rows whose id has no ``contaminations``, so rows that repeat an id stay or go together."""
+    found = contaminations(documents, benchmark, shingle_words, min_containment)
+    return without_ids(documents, stage(found.select("doc_id").distinct()))
 
 
 def _with_words(texts: DataFrame) -> DataFrame:
     return texts.withColumn("words", F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)).drop("text")
 
 
+def _hash_at(start: Column, width: int) -> Column:
+    return F.xxhash64(*words_at(start, width))
+
+
 def _distinct_shingles(width: int) -> Column:
-    words = F.col("words")
-    return F.array_distinct(F.transform(shingle_starts(words, width), lambda at: shingle_at(words, at, width)))
+    return F.array_distinct(F.transform(shingle_starts(width), lambda start: shingle_at(start, width)))
 
 
 def _shingled_items(benchmark: DataFrame, width: int) -> DataFrame:
-    """Items with the same shingles are one ``item``, and are searched for once."""
+    """Each ``item_id`` with its ``shingles`` and their ``hashes``. Equal ones are one ``item``, searched for once."""
+    hashes = F.array_distinct(F.transform(shingle_starts(width), lambda start: _hash_at(start, width)))
     worded = _with_words(benchmark.select("item_id", "text").dropna())
-    shingled = stage(worded.select("item_id", _distinct_shingles(width).alias("shingles")))
-    return shingled.where(F.size("shingles") > 0).withColumn("item", F.xxhash64("shingles"))
+    shingled = stage(worded.select("item_id", _distinct_shingles(width).alias("shingles"), hashes.alias("hashes")))
+    return shingled.where(F.size("shingles") > 0).withColumn("item", F.xxhash64("hashes"))
 
 
 def _sketches(items: DataFrame, min_containment: float) -> DataFrame:
@@ -76,20 +85,33 @@ def _sketches(items: DataFrame, min_containment: float) -> DataFrame:
     Shingles that many items share, such as the wording of a question, are ranked last. They would otherwise pair
     each of those items with every document that uses the phrase.
     """
-    hashed = items.select("item", F.explode(F.transform("shingles", lambda each: F.xxhash64(each))).alias("hash"))
-    counted = hashed.join(hashed.groupBy("hash").count(), "hash")
+    hashed = items.select("item", F.explode("hashes").alias("hash"))
+    counted = hashed.join(stage(hashed.groupBy("hash").count()), "hash")
     ranked = counted.groupBy("item").agg(F.sort_array(F.collect_list(F.struct("count", "hash"))).alias("ranked"))
-    partition = F.ceil(2 * F.log2(F.size("ranked")))
-    may_lack = F.ceil((1 - min_containment) * F.pow(2.0, partition / 2)).cast("int")
+
+    partition = F.ceil(F.log(_PARTITION_GROWTH, F.size("ranked")))
+    largest_size = F.pow(_PARTITION_GROWTH, partition)
+    may_lack = F.ceil((1 - min_containment) * largest_size).cast("int")
     sketch = F.slice("ranked.hash", 1, may_lack + _SPARE_HITS)
     needed = F.greatest(F.size(sketch) - may_lack, F.lit(1))
     return ranked.select("item", needed.alias("needed"), F.explode(sketch).alias("hash"))
 
 
 def _candidates(texts: DataFrame, sketches: DataFrame, width: int) -> DataFrame:
-    words, cutoff = F.col("words"), sketches.agg(F.max("hash")).first()[0]
-    starts = _with_words(texts).select("doc_id", words, F.explode(shingle_starts(words, width)).alias("at"))
-    hashed = starts.select("doc_id", F.xxhash64(shingle_at(words, F.col("at"), width)).alias("hash"))
-    hits = hashed.where(F.col("hash") <= cutoff).join(broadcast_if_small(sketches), "hash")
-    counted = hits.groupBy("doc_id", "item", "needed").agg(F.count_distinct("hash").alias("hits"))
+    """Each ``doc_id`` and ``item`` where the document has enough of the item's sketch."""
+    greatest_hash = sketches.agg(F.max("hash")).first()[0]
+    starts = _with_words(texts).withColumn("start", F.explode(shingle_starts(width)))
+    hashed = starts.select("doc_id", _hash_at(F.col("start"), width).alias("hash"))
+    hits = sieve(hashed.where(F.col("hash") <= greatest_hash), sketches, "hash").join(sketches, "hash")
+    counted = hits.groupBy("doc_id", "item", "needed").agg(F.size(F.collect_set("hash")).alias("hits"))
     return counted.where("hits >= needed").select("doc_id", "item")
+
+
+def _verify(candidates: DataFrame, texts: DataFrame, items: DataFrame, width: int) -> DataFrame:
+    """Add each candidate's exact ``match``."""
+    suspects = sieve(texts, candidates, "doc_id").join(candidates, "doc_id", "semi")
+    held = _with_words(suspects).select("doc_id", _distinct_shingles(width).alias("held"))
+    shared = F.size(F.array_intersect("held", "shingles"))
+    size = F.size("shingles")
+    match = F.struct((shared / size).alias("containment"), shared.alias("shared_shingles"), size.alias("item_shingles"))
+    return candidates.join(items, "item").join(held, "doc_id").select("doc_id", "item", match.alias("match"))

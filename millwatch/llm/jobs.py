@@ -15,7 +15,7 @@ from millwatch.llm.secret_scan import FORMS, find_secrets
 from millwatch.llm.simhash import near_duplicate_groups
 from millwatch.llm.suffix_dedup import remove_repeated_bytes
 from millwatch.llm.tokens import token_pieces
-from millwatch.llm.toxicity import score_toxicity
+from millwatch.llm.toxicity import fit_toxicity, score_toxicity
 from millwatch.llm.vector_search import quantize, top_inner_products
 from millwatch.session import fresh_folder
 
@@ -72,7 +72,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being toxic, with the labelled examples that suggest so."""
-    scores = score_toxicity(read_corpus_table(spark, data_dir, "documents"), training_labels(spark, data_dir))
+    documents = read_corpus_table(spark, data_dir, "documents")
+    scores = score_toxicity(documents, fit_toxicity(documents, training_labels(spark, data_dir)))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
     return scores.select("doc_id", _is_held_out().alias("held_out"), "score", predicted, "evidence")
 

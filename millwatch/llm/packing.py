@@ -28,7 +28,11 @@ _SEQUENCES_PER_SHARD = 2**32
 
 @dataclass(frozen=True)
 class Capacity:
-    """What a sequence may hold. ``attention`` is a share of the cost of one piece that fills it."""
+    """What a sequence may hold. ``attention`` is a share of the cost of one piece that fills it.
+
+    ``weights`` are those of the three residuals in the norm. The defaults aim at the fewest sequences: tokens decide,
+    and the other two choose between sequences that are about equally full.
+    """
 
     tokens: int = 2048
     documents: int = 512
@@ -41,7 +45,7 @@ def pack(pieces: DataFrame, capacity: Capacity = Capacity(), shard_pieces: int =
 
     Other columns are carried along; any with those two names are replaced. Repeated rows are each placed, and rows
     without a length are left out. Ties go to the sequence that was opened first. A piece that costs more attention
-    than a sequence may gets one to itself, and a piece with too many tokens is an error.
+    than a sequence may gets one to itself, a piece with too many tokens is an error, and no pieces give no sequences.
     """
     pieces = stage(pieces.drop("sequence_id", "offset").where(F.col("length").isNotNull()))
     shards = pieces.count() // shard_pieces + 1

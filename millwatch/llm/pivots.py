@@ -4,59 +4,65 @@ A fingerprint's coordinates are its distances to 64 reference fingerprints. By t
 fingerprints at most ``radius`` apart differ by at most ``radius`` in every coordinate. That is used twice:
 
 * To divide. Cut along a coordinate into two sides that overlap by ``radius``, and every close pair is together
-  on one side. Spark cuts until a cell fits a task, and the task goes on cutting.
+  on one side. Spark makes the first cuts, and each task goes on cutting its cells.
 * To discard. What is left of a cell is compared by greatest coordinate difference, and only survivors by their bits.
+
+Every cut repeats a fifth of the fingerprints at a radius of 2, so Spark makes a fixed number, and the shuffle stays
+in proportion to the input. A cell that is still too large for a task is divided by its bits.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwatch.llm.staging import Columns, map_groups, stage
+from millwatch.llm.portions import Columns, map_bundles
+from millwatch.llm.staging import broadcast_if_small, stage
 from millwatch.operators.components import join_roots
 
 # The rows of the 64 by 64 Walsh matrix. Any two differ in 32 bits, so the coordinates are uncorrelated.
 PIVOTS = np.packbits(np.bitwise_count(np.arange(64)[:, None] & np.arange(64)) % 2).view(np.uint64)
 MAX_RADIUS = 6
 
+_CUTS_BY_SPARK = 8
 _LEAF_ROWS = 256
+# A cell with this many times the rows of the average one holds a family of near copies.
+_CROWDED_FACTOR = 3
 _DENSE_COORDINATES = 8
-_CROWDED_CELLS = 3
 
 
-def hamming_links(points: DataFrame, radius: int, cell_rows: int = 20_000) -> DataFrame:
+def hamming_links(points: DataFrame, radius: int, cell_rows: int = 50_000) -> DataFrame:
     """Pairs of ``node`` that connect the same nodes as all pairs of ``fingerprint`` within ``radius`` bits would.
 
-    Fingerprints must be distinct. No task gets more than three times ``cell_rows`` of them at once.
+    ``points`` are staged, and their fingerprints distinct. No cell that is searched has more than ``cell_rows``.
     """
     if not 0 <= radius <= MAX_RADIUS:
         raise ValueError(f"pivots separate fingerprints only for distances from 0 to {MAX_RADIUS}, not {radius}")
-    cells = _relieve_crowded(_cut_by_pivots(points, radius, cell_rows), radius, _CROWDED_CELLS * cell_rows)
-    in_company = cells.withColumn("size", F.count("*").over(Window.partitionBy("cell"))).where("size > 1")
-    return map_groups(in_company, "cell", partial(_link_cell, radius=radius), "node long, root long")
+    cells = _cut_by_pivots(points, radius)
+    usual_rows = max(cells.count() // 2**_CUTS_BY_SPARK, _LEAF_ROWS)
+    # Fingerprints that vary in only ``radius`` bits cannot be divided.
+    limit = max(min(_CROWDED_FACTOR * usual_rows, cell_rows), 2**radius)
+    search = partial(_link_cells, radius=radius)
+    return map_bundles(_relieve_crowded(cells, radius, limit), "cell", search, "node long, root long", _LEAF_ROWS)
 
 
-def _cut_by_pivots(points: DataFrame, radius: int, cell_rows: int) -> DataFrame:
+def _cut_by_pivots(points: DataFrame, radius: int) -> DataFrame:
     cut = 32 - radius // 2
-    side_share = (1 + sum(math.comb(64, cut + step) for step in range(radius)) / 2**64) / 2
-    levels = math.ceil(math.log(max(points.count() / cell_rows, 1), 1 / side_share))
     cells = points.withColumn("cell", F.lit(0).cast("long"))
-    for pivot in PIVOTS.view(np.int64)[:levels].tolist():
+    for pivot in PIVOTS.view(np.int64)[-_CUTS_BY_SPARK:].tolist():
         distance = F.bit_count(F.col("fingerprint").bitwiseXOR(pivot))
         sides = F.sequence((distance >= cut + radius).cast("int"), (distance >= cut).cast("int"))
-        cells = cells.withColumn("side", F.explode(sides)).withColumn("cell", F.xxhash64("cell", "side"))
+        cells = cells.withColumn("side", F.explode(sides)).withColumn("cell", 2 * F.col("cell") + F.col("side"))
     return cells.select("cell", "fingerprint", "node")
 
 
 def _relieve_crowded(cells: DataFrame, radius: int, limit: int) -> DataFrame:
-    """Divide cells that hold a family of near copies, which no pivot can tell apart.
+    """Divide the cells of more than ``limit`` rows, even if they hold near copies that no pivot can tell apart.
 
     The bits that vary in such a cell are dealt into ``radius + 1`` masks, and a close pair agrees on one of them.
     Fewer bits vary in each new cell, so this ends after a few steps.
@@ -65,13 +71,15 @@ def _relieve_crowded(cells: DataFrame, radius: int, limit: int) -> DataFrame:
     crowded = stage(cells.groupBy("cell").agg(F.count("*").alias("size"), varying).where(F.col("size") > limit))
     if crowded.isEmpty():
         return cells
+    crowded = broadcast_if_small(crowded)
     masks = crowded.select("cell", F.explode(_deal_bits(F.col("varying"), radius + 1)).alias("mask"))
     new_cell = F.xxhash64("cell", "mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
     divided = stage(cells.join(masks, "cell").select(new_cell.alias("cell"), "fingerprint", "node"))
-    return cells.join(crowded, "cell", "anti").union(_relieve_crowded(divided, radius, max(limit, 2**radius)))
+    return cells.join(crowded, "cell", "anti").union(_relieve_crowded(divided, radius, limit))
 
 
 def _deal_bits(value: Column, hands: int) -> Column:
+    """Masks that get the set bits of ``value`` in turn."""
     single_bits = F.expr("transform(sequence(0, 63), at -> shiftleft(1L, at))")
     bits = F.filter(single_bits, lambda bit: value.bitwiseAND(bit) != 0)
 
@@ -81,14 +89,16 @@ def _deal_bits(value: Column, hands: int) -> Column:
     return F.transform(F.sequence(F.lit(0), F.lit(hands - 1)), mask)
 
 
-def _link_cell(cell: pa.Table, radius: int) -> Columns:
-    """A spanning forest of the cell's close pairs, so a dense family gives no more links than it has members."""
-    prints, nodes = cell["fingerprint"].to_numpy().view(np.uint64), cell["node"].to_numpy()
+def _link_cells(cells: pa.RecordBatch, radius: int) -> Columns:
+    """A spanning forest of the close pairs, so that a dense family gives no more links than it has members."""
+    prints, firsts = np.unique(cells["fingerprint"].to_numpy().view(np.uint64), return_index=True)
+    nodes = cells["node"].to_numpy()[firsts]
     table = np.bitwise_count(prints[:, None] ^ PIVOTS).astype(np.int8)
     roots = np.arange(len(prints))
     for leaf in _leaves(table, radius):
-        for pairs in _undiscarded_pairs(table, leaf, radius):
-            roots = join_roots(roots, pairs[np.bitwise_count(prints[pairs[:, 0]] ^ prints[pairs[:, 1]]) <= radius])
+        for pairs in undiscarded_pairs(table, leaf, radius):
+            distances = np.bitwise_count(prints[pairs[:, 0]] ^ prints[pairs[:, 1]])
+            roots = join_roots(roots, pairs[distances <= radius])
     linked = roots != np.arange(len(roots))
     return {"node": nodes[linked], "root": nodes[roots[linked]]}
 
@@ -108,8 +118,8 @@ def _leaves(table: np.ndarray, radius: int) -> Iterator[np.ndarray]:
         yield rows
 
 
-def _undiscarded_pairs(table: np.ndarray, rows: np.ndarray, radius: int) -> Iterator[np.ndarray]:
-    """The pairs that no coordinate tells apart: a few coordinates tile by tile, then all for what is left."""
+def undiscarded_pairs(table: np.ndarray, rows: np.ndarray, radius: int) -> Iterator[np.ndarray]:
+    """The pairs of ``rows`` that no coordinate tells apart: a few coordinates tile by tile, then all for the rest."""
     widest = np.argsort(table[rows].var(axis=0, dtype=np.float32))[-_DENSE_COORDINATES:]
     coordinates = np.ascontiguousarray(table[np.ix_(rows, widest)].T)
     tile_rows = max(_LEAF_ROWS**2 // len(rows), 8)

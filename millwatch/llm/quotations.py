@@ -1,4 +1,9 @@
-"""Rebuilding who answered whom from what messages quote, and formatting the conversations without their quotes."""
+"""Rebuilding who answered whom from what messages quote, and formatting the conversations without their quotes.
+
+Each message is split by its nested ``>`` levels into sentences, which are normalised and hashed. Joining quoted hashes
+to those that messages wrote themselves gives the tree of replies, and ``reply_trees`` puts it in order. No step needs
+a whole conversation in one task.
+"""
 
 from __future__ import annotations
 
@@ -13,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwatch.functions.measures import tally
+from millwatch.llm.portions import Columns, map_chunks
 from millwatch.llm.reply_trees import reply_order
-from millwatch.llm.staging import Columns, map_chunks, stage
+from millwatch.llm.staging import stage
 from millwatch.operators.timeline import Timeline
 
 _MARKS = re.compile(r" {0,3}(?:>[ \t]*)+")
@@ -33,7 +39,7 @@ class Message(NamedTuple):
     passages: list[tuple[int, int, int]]
 
 
-def link_replies(messages: DataFrame, block_messages: int = 20_000) -> DataFrame:
+def link_replies(messages: DataFrame, block_messages: int = 4096) -> DataFrame:
     """Each ``conv_id``, ``turn`` and ``role`` with its ``text`` free of quotes, and its place in the tree of replies.
 
     A quoted sentence is traced to the first message of the conversation that wrote it, if that is an earlier one. A
@@ -42,7 +48,9 @@ def link_replies(messages: DataFrame, block_messages: int = 20_000) -> DataFrame
     ``reply_to``, ``quoted`` (all the numbers that it quotes), ``untraced`` (quoted sentences without an original),
     ``depth`` and ``position``, in which every message is directly followed by its replies and theirs.
 
-    Identical rows are one message. Those with the same turn are ordered by role and hash, and null turns come first.
+    Identical rows are one message. Those with the same turn are ordered by role and hash, with nulls first. A null text
+    is an empty message, texts of any length are parsed whole, and rows without a ``conv_id`` take no part. Other
+    columns are ignored, and no rows give none. ``block_messages`` bounds a task's memory and never changes the result.
     """
     typed = messages.where(F.col("conv_id").isNotNull()).select(
         F.col("conv_id").cast("long"), F.col("turn").cast("long"), "role", F.coalesce("text", F.lit("")).alias("text")
@@ -50,11 +58,11 @@ def link_replies(messages: DataFrame, block_messages: int = 20_000) -> DataFrame
     parsed = stage(map_chunks(typed.distinct().withColumn("digest", F.xxhash64("text")), _parse_chunk, _PARSED))
     numbered = stage(Timeline.of(parsed, ["conv_id"], ["turn", "role", "digest"]).with_running(message=tally()).rows)
 
-    key, nothing = ["conv_id", "message"], F.array().cast("array<long>")
+    key = ["conv_id", "message"]
     traced = numbered.select(*key).join(_trace_quotes(numbered), key, "left")
     links = {
         "reply_to": F.coalesce("reply_to", F.nullif(F.col("message") - 1, F.lit(0))),
-        "quoted": F.coalesce("quoted", nothing),
+        "quoted": F.coalesce("quoted", F.array()),
         "untraced": F.coalesce("untraced", F.lit(0)),
     }
     linked = stage(traced.withColumns(links))
@@ -109,7 +117,8 @@ def _parse_chunk(chunk: pa.RecordBatch) -> Columns:
 def _trace_quotes(numbered: DataFrame) -> DataFrame:
     """A sentence has one original in a conversation, so the join gives a row per quote however common it is."""
     passages = numbered.select("conv_id", "message", F.inline("passages"))
-    originals = passages.where("level = 0").groupBy("conv_id", "passage").agg(F.min("message").alias("original"))
+    written = passages.where("level = 0").groupBy("conv_id", "passage")
+    originals = stage(written.agg(F.min("message").alias("original")))
     quotes = passages.where("level > 0").join(originals, ["conv_id", "passage"], "left")
     original = F.when(F.col("original") < F.col("message"), F.col("original")).alias("original")
     sources = quotes.groupBy("conv_id", "message", original).agg(

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 
 from millwatch.llm import repeats
 from millwatch.llm.arrays import hash_pairs, opens_run, ranges
-from millwatch.llm.staging import Columns, map_chunks
+from millwatch.llm.portions import Columns, map_chunks
 from millwatch.llm.texts import split_bytes, split_words
 
 _LENGTH_BITS = 5

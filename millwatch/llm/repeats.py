@@ -27,7 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwatch.llm.arrays import ranges, rows_of, run_starts
-from millwatch.llm.staging import Columns, map_chunks, stage
+from millwatch.llm.portions import Columns, map_chunks
+from millwatch.llm.staging import stage
 from millwatch.llm.texts import texts_of
 
 # A text is a document, or the part of one that begins at ``base``. The edition tells apart texts that share an id.

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwatch.llm.arrays import follow_chains
-from millwatch.llm.staging import Columns, map_groups, stage
+from millwatch.llm.portions import Columns, map_bundles
+from millwatch.llm.staging import stage
 from millwatch.operators.timeline import Timeline
 
 _COUNTED = "conv_id long, step long, before long, entered long, depth long"
@@ -25,9 +26,8 @@ def reply_order(replies: DataFrame, block_messages: int) -> DataFrame:
 
     Messages are numbered from 1, and only the first replies to nothing.
     """
-    block = F.xxhash64("conv_id", F.floor(F.abs("step") / block_messages))
-    steps = _tour(replies).withColumn("bundle", F.pmod(block, F.lit(replies.count() // block_messages + 1)))
-    counted = stage(map_groups(steps, "bundle", _count_back, _COUNTED))
+    steps = _tour(replies).withColumn("block", F.xxhash64("conv_id", F.floor(F.abs("step") / block_messages)))
+    counted = stage(map_bundles(steps, "block", _count_back, _COUNTED, block_messages))
     while not counted.where("before IS NOT NULL").isEmpty():
         counted = stage(counted.where("before IS NULL").unionByName(_jump(counted)))
     entries = counted.where("step > 0")
@@ -46,7 +46,8 @@ def _tour(replies: DataFrame) -> DataFrame:
     )
 
 
-def _count_back(steps: pa.Table) -> Columns:
+def _count_back(steps: pa.RecordBatch) -> Columns:
+    """Each step's counts back to the start of its tour, or to where the tour comes ``before`` from another block."""
     conversation, step = steps["conv_id"].to_numpy(), steps["step"].to_numpy()
     wanted = pd.MultiIndex.from_arrays([conversation, steps["before"].fill_null(0).to_numpy()])
     before = pd.MultiIndex.from_arrays([conversation, step]).get_indexer(wanted)
@@ -56,6 +57,7 @@ def _count_back(steps: pa.Table) -> Columns:
 
 
 def _jump(counted: DataFrame) -> DataFrame:
+    """The unfinished steps, counted back twice as far. No two of them point at the same step."""
     earlier = counted.toDF("conv_id", "before", "further", "entered_earlier", "depth_earlier")
     return counted.join(earlier, ["conv_id", "before"]).selectExpr(
         "conv_id", "step", "further AS before", "entered + entered_earlier AS entered", "depth + depth_earlier AS depth"

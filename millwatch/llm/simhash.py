@@ -1,8 +1,10 @@
-"""Near-duplicate documents by SimHash (Charikar, 2002)."""
+"""Near-duplicate documents by SimHash (Charikar, 2002), searched with the pivot distance tables of ``pivots``.
+
+Texts are read once, and everything after that works on a row of two or three numbers per document.
+"""
 
 from __future__ import annotations
 
-import string
 from itertools import pairwise
 
 import numpy as np
@@ -11,56 +13,64 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwatch.llm.pivots import hamming_links
-from millwatch.llm.staging import Columns, map_chunks, stage
-from millwatch.llm.texts import WORD, identified, shingle_at, shingle_starts, texts_of
+from millwatch.llm.portions import Columns, map_chunks
+from millwatch.llm.staging import broadcast_if_small, stage
+from millwatch.llm.texts import texts_of, with_shingle_hashes, without_ids
 from millwatch.operators.components import connected_components
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
     """``doc_id`` and the 64-bit ``fingerprint`` of each row.
 
-    A bit is set if it is in over half of the XXH64 hashes of the text's shingles, with A to Z in lower case. A tied
-    bit is 0, and so is the whole fingerprint of a text without words.
+    A bit is set if it is in over half of the XXH64 hashes of all the text's shingles, with A to Z in lower case. A tied
+    bit is 0, and so is the whole fingerprint of a text that is null or has no words.
     """
-    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    split = texts_of(documents).select("doc_id", F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words"))
-    hashes = F.transform(
-        shingle_starts(split.words, shingle_words), lambda at: F.xxhash64(shingle_at(split.words, at, shingle_words))
-    )
-    return map_chunks(split.select("doc_id", hashes.alias("hashes")), _vote, "doc_id long, fingerprint long")
-
-
-def _vote(chunk: pa.RecordBatch) -> Columns:
-    hashes = chunk["hashes"].values.to_numpy().view(np.uint8).reshape(-1, 8)
-    majority = np.zeros((len(chunk), 64), bool)
-    for row, (start, end) in enumerate(pairwise(chunk["hashes"].offsets.to_pylist())):
-        bits = np.unpackbits(hashes[start:end]).reshape(-1, 64)
-        majority[row] = bits.sum(axis=0, dtype=np.uint32) > (end - start) // 2
-    return {"doc_id": chunk["doc_id"], "fingerprint": np.packbits(majority).view(np.int64)}
+    hashed = with_shingle_hashes(texts_of(documents), shingle_words).drop("text")
+    return map_chunks(hashed, _vote, "doc_id long, fingerprint long")
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id`` of each row.
 
-    The component is the least id that can be reached by steps of at most ``max_distance`` differing bits. Texts
-    without words are one group. Rows that repeat an id each get a result and are in the same component. Copies are
-    searched for only once, as their fingerprint.
+    The component is the least id that can be reached by steps of at most ``max_distance`` differing bits. Copies are
+    searched for only once, as their fingerprint. Null texts and those without words are one group. Rows that repeat an
+    id each get a result and are in the same component. Other columns are ignored, and no rows give none.
     """
     printed = stage(fingerprints(documents, shingle_words))
     distinct = stage(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
     members = stage(printed.join(distinct, "fingerprint"))
-    links = hamming_links(distinct, max_distance).union(_links_through_ids(members))
+    links = stage(hamming_links(distinct, max_distance)).union(_links_through_ids(members))
     grouped = members.join(connected_components(links), "node", "left")
     return grouped.select("doc_id", "fingerprint", F.coalesce("component", "node").alias("component_id"))
 
 
+def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+    """One whole row of each group: that with the least id, and of several with this id the one that sorts first."""
+    groups = stage(near_duplicate_groups(documents, shingle_words, max_distance))
+    is_leader = F.col("doc_id") == F.col("component_id")
+    repeated_leaders = stage(groups.where(is_leader).groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    single_leaders = without_ids(documents, groups.where(~is_leader).select("doc_id").union(repeated_leaders))
+    return single_leaders.union(_first_rows(documents, repeated_leaders))
+
+
+def _vote(chunk: pa.RecordBatch) -> Columns:
+    hashes = chunk["hashes"].values.to_numpy().view(np.uint8).reshape(-1, 8)
+    majority = np.zeros((len(chunk), 64), bool)
+    for row, (start, end) in enumerate(pairwise(chunk["hashes"].offsets.to_pylist())):
+        bits = np.unpackbits(hashes[start:end]).reshape(-1, 64)
+        majority[row] = bits.sum(axis=0, dtype=np.uint32) > (end - start) // 2
+    return {"doc_id": chunk["doc_id"], "fingerprint": np.packbits(majority).view(np.int64)}
+
+
 def _links_through_ids(members: DataFrame) -> DataFrame:
+    """Links between the different texts of an id."""
     spread = members.groupBy("doc_id").agg(F.min("node").alias("least"), F.max("node").alias("greatest"))
-    return members.join(spread.where("least < greatest"), "doc_id").select("node", "least")
+    ambiguous = stage(spread.where("least < greatest"))
+    return members.join(broadcast_if_small(ambiguous), "doc_id").select("node", "least")
 
 
-def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """One whole row of each group: that with the least id, and of several with this id the one that sorts first."""
-    leaders = near_duplicate_groups(documents, shingle_words, max_distance).where("doc_id = component_id")
-    rows = identified(documents).select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
-    return rows.groupBy("doc_id").agg(F.min("row").alias("row")).join(leaders, "doc_id", "semi").select("row.*")
+def _first_rows(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """One whole row for each of some staged ``ids``. Rows are compared as text, which suits columns of any type."""
+    rows = documents.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
+    first = F.min_by("row", F.col("row").cast("string")).alias("row")
+    return rows.join(broadcast_if_small(ids), "doc_id").groupBy("doc_id").agg(first).select("row.*")

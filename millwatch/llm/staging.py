@@ -1,41 +1,45 @@
-"""How the operators keep intermediate tables and hand work to Python."""
+"""Intermediate tables, and filtering a corpus by them without shuffling it."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from itertools import pairwise
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from millwatch.llm.arrays import run_starts
-from millwatch.session import fresh_folder, let_tasks_import
+from millwatch.session import fresh_folder
 
 # The most rows of a few fixed-width columns that are broadcast: some tens of megabytes.
 BROADCAST_ROWS = 500_000
-CHUNK_BYTES = 4 << 20
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A Bloom filter has at most two million 64-bit words, and a key sets four bits in one of them.
+_BLOOM_ADDRESS_BITS = 21
+_BLOOM_BITS_PER_KEY = 4
 
-# Columns by name, each a list, a numpy array or an Arrow array.
-Columns = dict[str, object]
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a compressed table in the shared folder, and free the shuffle files that took."""
+    """Compute ``rows`` once into a compressed table in the shared folder, and free the shuffle files that took.
+
+    No lost executor can lose the table. And in a join of two tables, unlike one with an aggregation, Spark can split
+    a key that holds a large share of the rows.
+    """
+    return _write(rows, fresh_folder(rows.sparkSession))
+
+
+@contextmanager
+def stage_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+    """``stage`` a large table and remove it after the block, so whatever reads it must have run by then."""
     spark = rows.sparkSession
-    path, before = fresh_folder(spark), spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
+    own_folder = fresh_folder(spark)
     try:
-        rows.write.parquet(path, compression="zstd")
+        yield _write(rows, own_folder)
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
-    return spark.read.schema(rows.schema).parquet(path)
+        path = spark._jvm.org.apache.hadoop.fs.Path(own_folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def broadcast_if_small(staged: DataFrame) -> DataFrame:
@@ -43,33 +47,30 @@ def broadcast_if_small(staged: DataFrame) -> DataFrame:
     return F.broadcast(staged) if staged.count() <= BROADCAST_ROWS else staged
 
 
-def arrow_schema(ddl: str) -> pa.Schema:
-    return to_arrow_schema(StructType.fromDDL(ddl))
-
+def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All rows whose ``key`` is in ``wanted`` and few others, so that an exact join has little left to shuffle.
 
-def map_chunks(
-    rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], ddl: str, chunk_bytes: int = CHUNK_BYTES
-) -> DataFrame:
-    """Apply ``work`` to whole rows, about ``chunk_bytes`` of their ``text`` at a time if they have one."""
-    schema = arrow_schema(ddl)
+    What is broadcast is a Bloom filter of bounded size. It lets one stranger in a hundred pass at ten million keys.
+    """
+    hashed = F.xxhash64(key)
+    address = F.shiftrightunsigned(hashed, 64 - _BLOOM_ADDRESS_BITS)
+    bits = [_single_bit(F.shiftright(hashed, 6 * each).bitwiseAND(63)) for each in range(_BLOOM_BITS_PER_KEY)]
+    mask = reduce(lambda some, more: some.bitwiseOR(more), bits)
+    words = wanted.groupBy(address.alias("_address")).agg(F.bit_or(mask).alias("_word"))
+    may_be_wanted = (F.col("_address") == address) & (F.col("_word").bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(words), may_be_wanted).drop("_address", "_word")
 
-    def over_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in _chunks(batch, chunk_bytes) if "text" in batch.column_names else [batch]:
-                yield from pa.table(work(chunk), schema).to_batches()
 
-    let_tasks_import(rows.sparkSession)
-    return rows.mapInArrow(over_batches, ddl)
+def _single_bit(place: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))
 
 
-def map_groups(rows: DataFrame, key: str, work: Callable[[pa.Table], Columns], ddl: str) -> DataFrame:
-    """Apply ``work`` to the rows of each value of ``key``. The caller must have bounded their number."""
-    schema = arrow_schema(ddl)
-    let_tasks_import(rows.sparkSession)
-    return rows.groupBy(key).applyInArrow(lambda group: pa.table(work(group), schema), ddl)
-
-
-def _chunks(batch: pa.RecordBatch, chunk_bytes: int) -> Iterator[pa.RecordBatch]:
-    sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-    starts = run_starts((np.cumsum(sizes) - sizes) // chunk_bytes)
-    return (batch.slice(start, end - start) for start, end in pairwise([*starts, len(batch)]))
+def _write(rows: DataFrame, path: str) -> DataFrame:
+    spark = rows.sparkSession
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(path, compression="zstd")
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from millwatch.llm import burrows_wheeler, repeats
 from millwatch.llm.arrays import hash_pairs, offsets_of, ranges
-from millwatch.llm.staging import Columns, map_chunks, map_groups, stage
+from millwatch.llm.portions import Columns, map_bundles, map_chunks
+from millwatch.llm.staging import stage
 from millwatch.llm.texts import split_bytes
 
 _EXCERPT = "doc_id long, edition int, base int, text binary, anchor long, variants long"
@@ -54,7 +55,7 @@ def _repeated_runs(texts: DataFrame, window: int, slack: int, max_variants: int)
 
     partitions = excerpts.count() // _PARTITION_STRETCHES + 1
     partitioned = excerpts.where(fits).withColumn("partition", F.pmod(F.xxhash64("anchor"), F.lit(partitions)))
-    merged = map_groups(partitioned, "partition", partial(_merge_partition, window=window), repeats.RUN)
+    merged = map_bundles(partitioned, "partition", partial(_merge_partition, window=window), repeats.RUN)
     runs, crowded = compared.first_copies.union(compared.later_copies).union(merged), excerpts.where(~fits)
     if not crowded.isEmpty():
         crowded = crowded.select(*texts.columns).hint("rebalance")
@@ -89,10 +90,10 @@ def _excerpts(chunk: pa.RecordBatch, window: int) -> Columns:
     }
 
 
-def _merge_partition(excerpts: pa.Table, window: int) -> Columns:
+def _merge_partition(excerpts: pa.RecordBatch, window: int) -> Columns:
     # Variants of one anchor go to different shards, so suffixes within a shard soon differ and are quick to sort.
     excerpts = excerpts.sort_by("anchor")
-    data, offsets = split_bytes(excerpts["text"].combine_chunks())
+    data, offsets = split_bytes(excerpts["text"])
     is_repeated = repeated_windows(data, offsets, window)
     is_cut = np.diff(is_repeated, prepend=False, append=False)
     is_cut[offsets] = True

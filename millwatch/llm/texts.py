@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from typing import NamedTuple
 
 import numpy as np
@@ -31,14 +32,27 @@ def without_ids(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     return rows.join(broadcast_if_small(rejected), rows["doc_id"] == rejected["doc_id"], "anti")
 
 
-def shingle_starts(words: Column, width: int) -> Column:
-    """Where shingles begin. Fewer words than ``width`` make one shingle, and no words make none."""
-    starts = F.sequence(F.lit(0), F.greatest(F.size(words) - width, F.lit(0)))
-    return F.when(F.size(words) > 0, starts).otherwise(F.array())
+def shingle_starts(width: int) -> Column:
+    """Where shingles begin in the column ``words``. Fewer words than ``width`` make one, and no words make none."""
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - width, F.lit(0)))
+    return F.when(F.size("words") > 0, starts).otherwise(F.array())
 
 
-def shingle_at(words: Column, start: Column, width: int) -> Column:
-    return F.concat_ws(" ", *[F.get(words, start + step) for step in range(width)])
+def words_at(start: Column, width: int) -> list[Column]:
+    """The ``words`` of the shingle that begins at ``start``; null beyond the last."""
+    return [F.get("words", start + step) for step in range(width)]
+
+
+def shingle_at(start: Column, width: int) -> Column:
+    return F.concat_ws(" ", *words_at(start, width))
+
+
+def with_shingle_hashes(texts: DataFrame, width: int) -> DataFrame:
+    """Add ``hashes``: the XXH64 of each space-joined shingle of ``text`` in turn, with A to Z in lower case."""
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    worded = texts.withColumn("words", F.regexp_extract_all(lowered, F.lit(WORD), 0))
+    hashes = F.transform(shingle_starts(width), lambda start: F.xxhash64(shingle_at(start, width)))
+    return worded.withColumn("hashes", hashes).drop("words")
 
 
 class Words(NamedTuple):
@@ -52,8 +66,10 @@ class Words(NamedTuple):
 def split_words(texts: pa.Array) -> Words:
     """Split at ASCII white space, so that work per word need be done only once for each distinct one."""
     split = pc.ascii_split_whitespace(texts)
-    encoded, offsets = split.flatten().dictionary_encode(), split.offsets.to_numpy().astype(np.int64)
+    offsets = split.offsets.to_numpy().astype(np.int64)
+    encoded = split.flatten().dictionary_encode()
     codes = encoded.indices.to_numpy()
+    # White space at either end of a text leaves an empty word.
     blanks = np.flatnonzero(codes == encoded.dictionary.index("").as_py())
     return Words(encoded.dictionary, np.delete(codes, blanks), offsets - np.searchsorted(blanks, offsets))
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from millwatch.llm.arrays import offsets_of, ranges, rows_of
-from millwatch.llm.staging import Columns, map_chunks
+from millwatch.llm.portions import Columns, map_chunks
 from millwatch.llm.texts import split_words, texts_of
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
@@ -26,8 +26,9 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, max_tokens: int = 20
     """Each row's ids, closed by ``end_id`` and cut only where they exceed ``max_tokens``.
 
     Gives ``doc_id``, ``piece`` from 0, ``start`` (the ids before it), ``length`` and ``ids`` as little-endian unsigned
-    32-bit numbers. An empty text is one piece that holds ``end_id``, and repeated rows each get their pieces.
-    Executors must be able to read ``tokenizer_file``, and its tokenizer must be one that drops white space.
+    32-bit numbers. A null or empty text is one piece that holds ``end_id``, and repeated rows each get their pieces.
+    Other columns are ignored, and no rows give none. Executors must be able to read ``tokenizer_file``, and its
+    tokenizer must be one that drops white space.
     """
     work = partial(_pieces, tokenizer_file=tokenizer_file, max_tokens=max_tokens, end_id=end_id)
     return map_chunks(texts_of(documents), work, _PIECES, _CHUNK_BYTES)
@@ -37,7 +38,8 @@ def _pieces(chunk: pa.RecordBatch, tokenizer_file: str, max_tokens: int, end_id:
     words = split_words(chunk["text"])
     by_word = _encoder(tokenizer_file).encode(words.vocabulary).take(words.codes)
     bounds = by_word.offsets.to_numpy()[words.offsets]
-    ids, totals = np.insert(by_word.flatten().to_numpy(), bounds[1:], end_id), np.diff(bounds) + 1
+    ids = np.insert(by_word.flatten().to_numpy(), bounds[1:], end_id)
+    totals = np.diff(bounds) + 1
 
     counts = -(-totals // max_tokens)
     rows, piece = rows_of(counts), ranges(0, counts)
@@ -64,7 +66,8 @@ class _WordEncoder:
         # No word holds a line break, so one can separate the words of a call.
         self._tokenizer.add_special_tokens(["\n"])
         self._separator = self._tokenizer.token_to_id("\n")
-        self._words, self._encodings = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+        self._words = pa.array([], pa.string())
+        self._encodings = pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, words: pa.Array) -> pa.ListArray:
         words = words.cast(pa.string())

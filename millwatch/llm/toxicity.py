@@ -1,255 +1,148 @@
 """Scoring toxicity by the nearest labelled examples, which also serve as evidence.
 
-A few insults hardly move a long text's TF-IDF vector, so over all words its neighbours share its topic and not its
-tone. The vocabulary is therefore the terms that are significantly commoner in toxic examples. Document frequencies
-come from the whole corpus. A text's nearest examples by exact cosine vote with weights that fall with distance, and a
-logistic curve, fitted on examples that were kept out of both vocabulary and index, turns votes into a probability.
+A few insults hardly move a long text's TF-IDF vector, so over all words its neighbours would share its topic and not
+its tone. The vocabulary is therefore the terms that are significantly commoner in toxic examples. One more term pools
+all words, so that a single harsh word in a long text resembles other such texts rather than a short outburst.
+
+A text's nearest examples by exact cosine, found in a block-max inverted index, vote with weights that fall with
+distance. A logistic curve turns votes into a probability. It is fitted on the votes for examples that were kept out of
+both vocabulary and index. Scoring is then a function of one text: it needs no shuffle, and works on a stream too.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwatch.llm.arrays import offsets_of, ranges, rows_of
-from millwatch.llm.block_max import BlockMaxIndex, SparseVector
-from millwatch.llm.staging import Columns, broadcast_if_small, map_chunks, stage
-from millwatch.llm.texts import split_words, texts_of, without_ids
+from millwatch.llm.jury import Example, Jury, chances, fit_curve
+from millwatch.llm.portions import Columns, map_chunks, of_texts
+from millwatch.llm.staging import broadcast_if_small, stage
+from millwatch.llm.terms import FOLDS, TermCounts, count_terms, inverse_document_frequencies, telling_terms
+from millwatch.llm.texts import identified, texts_of, with_shingle_hashes
+
+_JUDGEMENT = "struct<score double, evidence array<struct<example_id long, similarity double, toxic_share double>>>"
+_COUNTED = "doc_id long, toxic boolean, fold int, family long, terms array<int>, counts array<int>, words int"
+_FAMILY_SHINGLE_WORDS = 5
 
-_FOLDS = 4
-_CELLS = [f"{label}_{fold}" for fold in range(_FOLDS) for label in ("clean", "toxic")]
-# The G statistic that chance exceeds once in a thousand times.
-_SIGNIFICANT = 10.83
-# A word's first letters are a term too, so that an inflection that no example has is still recognised.
-_STEM_LETTERS = 5
-_EVIDENCE = 3
-_SCORES = "doc_id long, score double, evidence array<struct<example_id long, similarity double, toxic_share double>>"
 
+@dataclass(frozen=True)
+class ToxicityModel:
+    vocabulary: pa.Array
+    jury: Jury
+    curve: np.ndarray
 
-class Example(NamedTuple):
-    doc_id: int
-    is_toxic: bool
-    fold: int
-    terms: np.ndarray
-    counts: np.ndarray
+    def judge(self, texts: pa.Array) -> list[tuple[float, list]]:
+        """Each text's score and evidence."""
+        ballots = [self.jury.vote(content) for content in count_terms(texts, self.vocabulary)]
+        scores = chances(np.array([(each.toxic, each.clean) for each in ballots]), self.curve)
+        return [(score, ballot.evidence) for score, ballot in zip(scores.tolist(), ballots)]
 
 
-def score_toxicity(
+def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,
-    neighbours: int = 50,
+    neighbours: int = 25,
     max_examples: int = 50_000,
     max_terms: int = 4096,
-    max_postings: int = 2_000_000,
-) -> DataFrame:
+    max_postings: int = 1_000_000,
+) -> ToxicityModel:
+    """Learn from the documents whose ``doc_id`` the ``labels`` mark as ``toxic`` or not.
+
+    The model is bounded, and so fit for broadcasting: a random ``max_examples`` labelled documents choose at most
+    ``max_terms`` terms, and as many of them are indexed as have about ``max_postings`` terms in all. Document
+    frequencies come from every document. Null labels are ignored, labels of one id that disagree count as toxic, and
+    copies and near copies with the same label are one example. Without any toxic example, every score will be 0.
+    """
+    texts = texts_of(documents)
+    chosen = stage(_choose_examples(texts, labels, max_examples))
+    vocabulary = telling_terms(chosen, max_terms)
+    weights = inverse_document_frequencies(texts, vocabulary.terms) * vocabulary.weights
+    counted = stage(map_chunks(chosen, partial(_count_examples, vocabulary=vocabulary.terms), _COUNTED))
+    examples = _collect_examples(counted, max_postings)
+
+    def jury_without(fold: int) -> Jury:
+        return Jury([each for each in examples if each.fold != fold], weights[fold], neighbours)
+
+    curve = _calibrate(counted, [jury_without(fold) for fold in range(FOLDS)])
+    return ToxicityModel(vocabulary.terms, Jury(examples, weights[FOLDS], neighbours), curve)
+
+
+def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id``, ``score`` from 0 to 1 and ``evidence``, the nearest examples, for each row.
 
-    It learns from the documents that ``labels`` marks as ``toxic`` or not. Null labels are ignored, copies of a text
-    are one example, and labels that disagree count as toxic. The model is bounded: a random ``max_examples`` examples
-    choose at most ``max_terms`` terms, and as many of them are indexed as have about ``max_postings`` terms in all.
-    A score depends on nothing but the text. Texts without a known term, such as empty ones, all get the rate seen for
-    such texts, and without any toxic example every score is 0.
+    A score depends on nothing but the whole text, so repeated rows get the same, and equally near examples are taken
+    in a fixed order. Texts without a known term, such as null and empty ones, get the toxic rate seen for such texts
+    and no evidence. Other columns are ignored, and no rows give none.
     """
-    texts = texts_of(documents).withColumn("digest", F.xxhash64("text"))
-    chosen = _choose_examples(texts, labels, max_examples)
-    example_texts = texts.join(broadcast_if_small(chosen), ["doc_id", "digest"]).dropDuplicates(["digest"])
-    vocabulary = _telling_terms(example_texts, chosen, max_terms)
-    count_terms = partial(_count_terms, vocabulary=vocabulary["term"].combine_chunks())
-    counted = stage(map_chunks(texts, count_terms, "doc_id long, digest long, terms array<int>, counts array<int>"))
-
-    examples = _collect_examples(counted.join(broadcast_if_small(chosen), ["doc_id", "digest"]), max_postings)
-    idf = _inverse_document_frequencies(counted, len(vocabulary))
-    in_use = vocabulary["in_use"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, _FOLDS + 1)
-    curve = _calibrate(examples, [idf * in_use[:, fold] for fold in range(_FOLDS)], neighbours)
-    jury = documents.sparkSession.sparkContext.broadcast(Jury(examples, idf * in_use[:, _FOLDS], neighbours))
-    return map_chunks(counted, partial(_score, jury=jury, curve=curve), _SCORES)
-
-
-def drop_toxic(documents: DataFrame, labels: DataFrame, threshold: float = 0.3, **model) -> DataFrame:
-    """The whole rows whose id has no score of ``threshold`` or more."""
-    scores = score_toxicity(documents, labels, **model)
-    return without_ids(documents, stage(scores.where(F.col("score") >= threshold).select("doc_id")))
-
-
-class Jury:
-    """Indexed examples. Those with the same vector are one row, which votes with all their labels."""
-
-    def __init__(self, examples: Sequence[Example], term_weights: np.ndarray, neighbours: int):
-        self._term_weights, self._neighbours = term_weights, neighbours
-        alike = defaultdict(list)
-        for example in examples:
-            vector = self.vector(example.terms, example.counts)
-            alike[tuple(vector.terms.tolist()), vector.weights.tobytes()].append(example)
-        # In this order similar vectors share blocks, which keeps the bounds of the other blocks low.
-        rows = [alike[key] for key in sorted(alike)]
-        self._index = BlockMaxIndex([self.vector(row[0].terms, row[0].counts) for row in rows], len(term_weights))
-        self._ids = np.array([min(each.doc_id for each in row) for row in rows], np.int64)
-        self._toxic_shares = np.array([sum(each.is_toxic for each in row) / len(row) for row in rows])
-        self._sizes = np.array([len(row) for row in rows], np.int64)
-
-    def vector(self, terms: np.ndarray, counts: np.ndarray) -> SparseVector:
-        weights = (1 + np.log(counts)) * self._term_weights[terms]
-        terms, weights = terms[weights > 0], weights[weights > 0]
-        return SparseVector(terms, weights / np.sqrt(weights @ weights))
-
-    def vote(self, terms: np.ndarray, counts: np.ndarray) -> tuple[tuple[float, float], list[tuple]]:
-        """The weight of the votes for toxic and for clean, and the nearest voters."""
-        if not len(terms):
-            return (0, 0), []
-        rows, cosines = self._index.nearest(self.vector(terms, counts), self._neighbours)
-        sizes = self._sizes[rows]
-        seats = np.minimum(np.maximum(self._neighbours - (np.cumsum(sizes) - sizes), 0), sizes)
-        weights, shares = seats * cosines**2 / (1.25 - cosines), self._toxic_shares[rows]
-        evidence = zip(*(values[:_EVIDENCE].tolist() for values in (self._ids[rows], cosines, shares)))
-        return (weights @ shares, weights @ (1 - shares)), list(evidence)
+    texts = texts_of(documents)
+    return texts.select("doc_id", _judgement(texts, model).alias("judged")).select("doc_id", "judged.*")
+
+
+def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
+    """The whole rows that score below ``threshold``."""
+    return identified(documents).where(_judgement(documents, model)["score"] < threshold)
+
+
+def _judgement(rows: DataFrame, model: ToxicityModel) -> Column:
+    shared = rows.sparkSession.sparkContext.broadcast(model)
+    return of_texts(rows, lambda texts: shared.value.judge(texts), _JUDGEMENT)
 
 
 def _choose_examples(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    marks = stage(labels.select("doc_id", F.col("toxic").cast("boolean")).dropna())
-    labelled = texts.select("doc_id", "digest").join(broadcast_if_small(marks), "doc_id")
-    distinct = labelled.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
-    return stage(distinct.orderBy("digest").limit(max_examples).withColumn("fold", F.pmod("digest", F.lit(_FOLDS))))
-
-
-def _telling_terms(example_texts: DataFrame, chosen: DataFrame, max_terms: int) -> pa.Table:
-    """Each ``term``, and whether it is ``in_use`` without each fold and, lastly, with all of them."""
-    cell = (2 * F.col("fold") + F.col("toxic").cast("int")).alias("cell")
-    sizes = dict(chosen.groupBy(cell).count().collect())
-    schema = ", ".join(["term string", *(f"{name} int" for name in _CELLS)])
-    counts = map_chunks(example_texts.select("text", cell), _count_examples_with_terms, schema)
-    counts = counts.groupBy("term").agg(*[F.sum(name).alias(name) for name in _CELLS])
-
-    def strength(left_out: int) -> Column:
-        clean, toxic = ([2 * fold + label for fold in range(_FOLDS) if fold != left_out] for label in (0, 1))
-        having = [sum(F.col(_CELLS[each]) for each in cells) for cells in (toxic, clean)]
-        return _g_statistic(*having, *[sum(sizes.get(each, 0) for each in cells) for cells in (toxic, clean)])
-
-    recurring = counts.where(sum(map(F.col, _CELLS[1::2])) >= 2)
-    rated = recurring.select("term", F.array(*map(strength, range(_FOLDS + 1))).alias("strengths"))
-    telling = rated.where(F.array_max("strengths") >= _SIGNIFICANT)
-    strongest = telling.orderBy(F.col("strengths")[_FOLDS].desc(), "term").limit(max_terms)
-    return strongest.select("term", F.transform("strengths", lambda g: g >= _SIGNIFICANT).alias("in_use")).toArrow()
-
-
-def _g_statistic(toxic_with: Column, clean_with: Column, toxic: int, clean: int) -> Column:
-    """How far the toxic share of the examples with a term lies above that of all examples; 0 if it is not above."""
-    having = toxic_with + clean_with
-
-    def part(observed: Column, size: int) -> Column:
-        return F.coalesce(observed * F.log(F.try_divide(observed * (toxic + clean), having * size)), F.lit(0.0))
-
-    is_above = toxic_with * clean > clean_with * toxic
-    return F.when(is_above, 2 * (part(toxic_with, toxic) + part(clean_with, clean))).otherwise(0.0)
-
-
-def _occurrences(texts: pa.Array, vocabulary: pa.Array | None) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-    """The vocabulary (all terms unless one is given), and the row, term number and count of each term in each text."""
-    words = split_words(texts)
-    parts = pc.split_pattern_regex(pc.utf8_lower(words.vocabulary), r"[^\p{L}\p{M}\p{N}]+")
-    spellings, owners = parts.flatten().cast(pa.string()), rows_of(parts.value_lengths().to_numpy())
-    letters = pc.utf8_length(spellings).to_numpy()
-    stems = pc.utf8_slice_codeunits(spellings.filter(letters > _STEM_LETTERS), 0, _STEM_LETTERS)
-    terms = pa.concat_arrays([spellings.filter(letters > 0), stems])
-    owners = np.concatenate([owners[letters > 0], owners[letters > _STEM_LETTERS]])
-
-    vocabulary = terms.unique() if vocabulary is None else vocabulary
-    numbers = pc.index_in(terms, vocabulary).fill_null(-1).to_numpy()
-    numbers, owners = numbers[numbers >= 0], owners[numbers >= 0]
-    numbers, per_word = numbers[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=len(words.vocabulary))
-
-    lengths = per_word[words.codes]
-    rows = np.repeat(rows_of(np.diff(words.offsets)), lengths)
-    numbers = numbers[ranges(offsets_of(per_word)[words.codes], lengths)]
-    pairs, counts = np.unique(rows << 32 | numbers, return_counts=True)
-    return vocabulary, pairs >> 32, pairs & 0xFFFFFFFF, counts
-
-
-def _count_examples_with_terms(chunk: pa.RecordBatch) -> Columns:
-    vocabulary, rows, terms, _ = _occurrences(chunk["text"], None)
-    cells = chunk["cell"].to_numpy()[rows]
-    counts = [np.bincount(terms[cells == cell], minlength=len(vocabulary)) for cell in range(len(_CELLS))]
-    return {"term": vocabulary, **dict(zip(_CELLS, counts))}
-
-
-def _count_terms(chunk: pa.RecordBatch, vocabulary: pa.Array) -> Columns:
-    _, rows, terms, counts = _occurrences(chunk["text"], vocabulary)
-    offsets = np.searchsorted(rows, np.arange(len(chunk) + 1))
-    return {
-        "doc_id": chunk["doc_id"],
-        "digest": chunk["digest"],
-        "terms": pa.ListArray.from_arrays(offsets, terms.astype(np.int32)),
-        "counts": pa.ListArray.from_arrays(offsets, counts.astype(np.int32)),
-    }
+    """``doc_id``, ``text``, ``toxic``, ``fold`` and ``family``, a MinHash that near copies are likely to share.
+
+    A family counts once, or a much copied rant would make all its words telling. It lies in one fold, or its members
+    would vouch for each other in calibration.
+    """
+    marks = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna().join(texts, "doc_id", "semi")
+    drawn = marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    labelled = with_shingle_hashes(texts.join(broadcast_if_small(stage(drawn)), "doc_id"), _FAMILY_SHINGLE_WORDS)
+    families = labelled.groupBy(F.xxhash64(F.array_min("hashes")).alias("family"), "toxic")
+    members = families.agg(F.min(F.struct("text", "doc_id")).alias("member"))
+    return members.select("member.*", "toxic", "family", F.pmod("family", F.lit(FOLDS)).cast("int").alias("fold"))
+
 
+def _count_examples(chunk: pa.RecordBatch, vocabulary: pa.Array) -> Columns:
+    contents = count_terms(chunk["text"], vocabulary)
+    counts = {name: [getattr(content, name) for content in contents] for name in TermCounts._fields}
+    return {name: chunk[name] for name in ("doc_id", "toxic", "fold", "family")} | counts
 
-def _term_counts(rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    terms, counts = rows["terms"].values.to_numpy(), rows["counts"].values.to_numpy()
-    return ((terms[start:end], counts[start:end]) for start, end in pairwise(rows["terms"].offsets.to_pylist()))
 
+def _as_examples(counted: pa.RecordBatch) -> list[Example]:
+    def content(row: dict) -> TermCounts:
+        return TermCounts(np.array(row["terms"], np.int64), np.array(row["counts"], np.int64), row["words"])
 
-def _inverse_document_frequencies(counted: DataFrame, term_count: int) -> np.ndarray:
-    frequencies = np.zeros(term_count)
-    for term, count in counted.select(F.explode("terms").alias("term")).groupBy("term").count().collect():
-        frequencies[term] = count
-    return 1 + np.log((1 + counted.count()) / (1 + frequencies))
+    return [Example(row["doc_id"], row["toxic"], row["fold"], content(row)) for row in counted.to_pylist()]
 
 
 def _collect_examples(counted: DataFrame, max_postings: int) -> list[Example]:
-    counted = stage(counted.dropDuplicates(["digest"]))
-    share = max_postings / max(counted.agg(F.sum(F.size("terms"))).first()[0] or 0, max_postings)
-    examples = []
-    for batch in counted.where(F.pmod(F.xxhash64("digest"), F.lit(2**20)) < share * 2**20).toArrow().to_batches():
-        marks = zip(*(batch[name].to_pylist() for name in ("doc_id", "toxic", "fold")))
-        examples += [Example(*mark, *counts) for mark, counts in zip(marks, _term_counts(batch))]
-    return sorted(examples, key=lambda example: example.doc_id)
-
-
-def _calibrate(examples: list[Example], weights_by_fold: list[np.ndarray], neighbours: int) -> np.ndarray | None:
-    """Platt scaling by Newton's method, on each fold's votes from a jury of the others; None if nothing is toxic."""
-    votes, outcomes = [], []
-    for fold, term_weights in enumerate(weights_by_fold):
-        jury = Jury([each for each in examples if each.fold != fold], term_weights, neighbours)
-        votes += [jury.vote(each.terms, each.counts)[0] for each in examples if each.fold == fold]
-        outcomes += [each.is_toxic for each in examples if each.fold == fold]
-    if not any(outcomes):
-        return None
-    # The prior holds where there are too few examples to say otherwise: votes count as they are cast.
-    features, prior = _features(votes), np.array([-2.0, 2.0, -2.0])
-
-    def loss(curve: np.ndarray) -> float:
-        return np.logaddexp(0, np.where(outcomes, -1, 1) * (features @ curve)).sum() + ((curve - prior) ** 2).sum() / 2
-
-    curve = prior
-    while True:
-        chances = _chances(features, curve)
-        curvature = (features.T * chances * (1 - chances)) @ features + np.eye(3)
-        step = np.linalg.solve(curvature, features.T @ (chances - outcomes) + curve - prior)
-        while loss(curve - step) > loss(curve):
-            step /= 2
-        if np.abs(step).max() < 1e-6:
-            return curve
-        curve = curve - step
-
-
-def _features(votes: Sequence[tuple[float, float]]) -> np.ndarray:
-    return np.column_stack([np.ones(len(votes)), np.log1p(votes)])
-
-
-def _chances(features: np.ndarray, curve: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -(features * curve).sum(axis=1)))
-
-
-def _score(chunk: pa.RecordBatch, jury: Broadcast, curve: np.ndarray | None) -> Columns:
-    votes, evidence = zip(*(jury.value.vote(terms, counts) for terms, counts in _term_counts(chunk)))
-    scores = np.zeros(len(chunk)) if curve is None else _chances(_features(votes), curve)
-    return {"doc_id": chunk["doc_id"], "score": scores, "evidence": list(evidence)}
+    postings = counted.agg(F.sum(F.size("terms"))).first()[0] or 0
+    is_drawn = F.pmod(F.xxhash64("family"), F.lit(max(postings, max_postings))) < max_postings
+    drawn = counted.where(is_drawn & (F.size("terms") > 0)).toArrow()
+    return [example for batch in drawn.to_batches() for example in _as_examples(batch)]
+
+
+def _calibrate(counted: DataFrame, juries_by_fold: list[Jury]) -> np.ndarray:
+    juries = counted.sparkSession.sparkContext.broadcast(juries_by_fold)
+    vote = partial(_vote_across_folds, juries=juries)
+    tried = map_chunks(counted, vote, "toxic double, clean double, outcome double").toArrow()
+    juries.unpersist()
+    # Sorted, so that the curve is the same to the last digit however the examples were partitioned.
+    tried = tried.sort_by([(name, "ascending") for name in tried.column_names])
+    return fit_curve(np.column_stack([tried["toxic"], tried["clean"]]), tried["outcome"].to_numpy())
+
+
+def _vote_across_folds(counted: pa.RecordBatch, juries: Broadcast) -> Columns:
+    examples = _as_examples(counted)
+    ballots = [juries.value[each.fold].vote(each.content) for each in examples]
+    return {
+        "toxic": [each.toxic for each in ballots],
+        "clean": [each.clean for each in ballots],
+        "outcome": [float(each.is_toxic) for each in examples],
+    }

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwatch.llm.arrays import ranges, rows_of
-from millwatch.llm.staging import Columns, map_groups
+from millwatch.llm.portions import Columns, map_bundles
 
 _BLOCK_DIMENSIONS = 8
 
@@ -36,14 +36,17 @@ def top_inner_products(
 ) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's ``k`` best candidates with another id.
 
-    Both inputs have a ``vec_id`` and an integer ``vector``. Ties go to the smaller id. A shorter vector is padded with
-    zeros, and of rows that repeat an id the least vector counts. Scores that a long might not hold are an error.
+    Both inputs have a ``vec_id`` and an integer ``vector``; rows where either is null take no part, and other columns
+    are ignored. Ties go to the smaller id. A shorter vector, even an empty one, is padded with zeros, and of rows that
+    repeat an id the least vector counts. A query with fewer than ``k`` candidates gets all, so none if there are none.
+    Scores that a long might not hold are an error.
     """
-    tiles, blocks = candidates.count() // tile_rows + 1, queries.count() // query_rows + 1
+    tiles = candidates.count() // tile_rows + 1
+    blocks = queries.count() // query_rows + 1
     asking = _vectors(queries).withColumns({"block": _dealt(blocks), "tile": _each_of(tiles), "asks": F.lit(True)})
     asked = _vectors(candidates).withColumns({"block": _each_of(blocks), "tile": _dealt(tiles), "asks": F.lit(False)})
     meetings = asking.unionByName(asked).withColumn("meeting", F.col("block") * tiles + F.col("tile"))
-    found = map_groups(meetings, "meeting", partial(_search_tile, k=k), "query_id long, vec_id long, score long")
+    found = map_bundles(meetings, "meeting", partial(_search_tile, k=k), "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -61,8 +64,11 @@ def _each_of(parts: int) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1)))
 
 
-def _search_tile(rows: pa.Table, k: int) -> Columns:
-    ids, asks, columns = rows["vec_id"].to_numpy(), rows["asks"].to_numpy(), _vertical(rows["vector"].combine_chunks())
+def _search_tile(rows: pa.RecordBatch, k: int) -> Columns:
+    """The ``k`` best candidates in one tile for each query of one block."""
+    ids = rows["vec_id"].to_numpy()
+    asks = rows["asks"].to_numpy(zero_copy_only=False)
+    columns = _vertical(rows["vector"])
     tile, tile_ids = np.ascontiguousarray(columns[:, ~asks]), ids[~asks]
     mass = np.einsum("ij,ij->j", tile, tile)
     found = {"query_id": [], "vec_id": [], "score": []}
@@ -94,16 +100,19 @@ def branch_and_bound(
     ``mass`` is each column's squared norm. The bar to reach is the least full score of the ``k`` present leaders.
     """
     heaviest_first = np.argsort(-np.abs(query))
-    scores, mass_left, query_mass_left = np.zeros(len(survivors), tile.dtype), mass[survivors], int(query @ query)
+    scores = np.zeros(len(survivors), tile.dtype)
+    mass_left, query_mass_left = mass[survivors], int(query @ query)
     bar = -np.inf
     for start in range(0, len(query), _BLOCK_DIMENSIONS):
         dimensions = heaviest_first[start : start + _BLOCK_DIMENSIONS]
-        block, weights = np.stack([tile[each].take(survivors) for each in dimensions]), query[dimensions]
+        block = np.stack([tile[each].take(survivors) for each in dimensions])
+        weights = query[dimensions]
         scores += np.einsum("i,ij->j", weights, block)
         mass_left -= np.einsum("ij,ij->j", block, block)
         query_mass_left -= int(weights @ weights)
         if len(survivors) > k:
             bar = max(bar, (query @ tile[:, survivors[np.argpartition(scores, -k)[-k:]]]).min())
+            # Cauchy-Schwarz, rounded up by a hair so that a floating-point error cannot lose a tie.
             most_to_come = np.sqrt(mass_left * (query_mass_left * (1 + 1e-12))).astype(np.int64)
             hopeful = np.flatnonzero(scores + most_to_come >= bar)
             survivors, scores, mass_left = survivors[hopeful], scores[hopeful], mass_left[hopeful]

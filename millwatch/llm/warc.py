@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 
 from millwatch.llm import warc_records
 from millwatch.llm.arrays import follow_chains
-from millwatch.llm.staging import arrow_schema, broadcast_if_small, stage
+from millwatch.llm.portions import Batches, arrow_schema
+from millwatch.llm.staging import broadcast_if_small, stage
 from millwatch.session import let_tasks_import
 from millwatch.sources.folders import Folder
 
@@ -45,14 +46,14 @@ def write_pages(
     folder: str,
     min_revisit_bytes: int = 0,
     compress: bool = True,
-    file_bytes: int = 1 << 30,
     captured_at: datetime | None = None,
 ) -> DataFrame:
     """Archive each ``page_id``, ``url`` and ``html`` in a new folder. Gives each file's ``path`` and ``records``.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the least id is the response and the others revisit
-    it without a payload. A null html is empty, a null url is ``about:blank``, and repeated rows are each written.
-    A file appears only when it is whole, and a task that is run again writes the same files.
+    it without a payload. A null html is empty, a null url is ``about:blank``, and a payload may have any size. Repeated
+    rows are each written, those without an id are not, other columns are ignored, and no pages give no files. A file
+    appears only when it is whole, and a task that is run again writes the same one.
     """
     target = Folder(pages.sparkSession, folder)
     if target.names():
@@ -67,7 +68,7 @@ def write_pages(
     linked = rows.join(broadcast_if_small(stage(revisited)), "identity", "left").drop("identity", "copies")
 
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
-    write = partial(_write_files, folder=target.uri, date=date, compress=compress, file_bytes=file_bytes)
+    write = partial(_write_file, folder=target.uri, date=date, compress=compress)
     let_tasks_import(pages.sparkSession)
     return stage(linked.mapInArrow(write, "path string, records long"))
 
@@ -123,13 +124,13 @@ def _file_system(path: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(path, safe="/:@"))
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+def _rows(batches: Batches) -> Iterator[dict]:
     for batch in batches:
         for start in range(0, len(batch), 256):
             yield from batch.slice(start, 256).to_pylist()
 
 
-def _propose_jumps(batches: Iterator[pa.RecordBatch], range_bytes: int) -> Iterator[pa.RecordBatch]:
+def _propose_jumps(batches: Batches, range_bytes: int) -> Batches:
     """For each candidate in a range, where its chain enters a later range, if it does."""
     for row in _rows(batches):
         file, size = _open(row["path"])
@@ -151,12 +152,14 @@ def _magics(file: io.BufferedReader, start: int, range_bytes: int) -> list[int]:
     return sorted(start + match.start() for match in found if match.start() < range_bytes)
 
 
-def _read_ranges(batches: Iterator[pa.RecordBatch], range_bytes: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _read_ranges(batches: Batches, range_bytes: int, schema: pa.Schema) -> Batches:
     """The records from each verified start to the end of its range."""
     for row in _rows(batches):
-        (file, size), at, rows = _open(row["path"]), row["start"], []
+        file, size = _open(row["path"])
+        at, rows = row["start"], []
+        range_end = min((at // range_bytes + 1) * range_bytes, size)
         with file:
-            while at < min((row["start"] // range_bytes + 1) * range_bytes, size):
+            while at < range_end:
                 record = warc_records.record_at(file, at, size)
                 described = _describe(record) if record else {"record_type": "unreadable"}
                 rows.append({"path": row["path"], "offset": at, **described})
@@ -206,18 +209,17 @@ def _page_record(page: dict, date: str, compress: bool) -> bytes:
     return warc_records.encode(fields, head.encode() + (b"" if is_revisit else payload), compress)
 
 
-def _write_files(
-    batches: Iterator[pa.RecordBatch], folder: str, date: str, compress: bool, file_bytes: int
-) -> Iterator[pa.RecordBatch]:
+def _write_file(batches: Batches, folder: str, date: str, compress: bool) -> Batches:
+    """One file for a task's pages, if it has any. Every attempt at the task gives it the same name."""
+    pages = _rows(batches)
+    if (first := next(pages, None)) is None:
+        return
     files, inside = _file_system(folder)
-    records = (_page_record(page, date, compress) for page in _rows(batches))
-    for number, first in enumerate(records):
-        name = f"pages-{TaskContext.get().partitionId():06d}-{number:03d}.warc{'.gz' if compress else ''}"
-        draft = f"{inside}/_{uuid.uuid4().hex}.draft"
-        with files.open_output_stream(draft, buffer_size=_BUFFER_BYTES) as file:
-            for count, record in enumerate(chain([first], records), 1):
-                file.write(record)
-                if file.tell() >= file_bytes:
-                    break
-        files.move(draft, f"{inside}/{name}")
-        yield pa.record_batch({"path": [f"{folder}/{name}"], "records": [count]})
+    name = f"pages-{TaskContext.get().partitionId():06d}.warc{'.gz' if compress else ''}"
+    draft, count = f"{inside}/_{uuid.uuid4().hex}.draft", 0
+    with files.open_output_stream(draft, buffer_size=_BUFFER_BYTES) as file:
+        for page in chain([first], pages):
+            file.write(_page_record(page, date, compress))
+            count += 1
+    files.move(draft, f"{inside}/{name}")
+    yield pa.record_batch({"path": [f"{folder}/{name}"], "records": [count]})

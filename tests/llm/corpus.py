@@ -4,7 +4,7 @@ import random
 
 DOCUMENTS = "doc_id long, text string"
 # Names that the operators use for their own columns.
-CLASHING = ("row", "words", "hash", "score", "digest", "start", "anchor", "count", "length", "piece", "fingerprint")
+CLASHING = "row words hash hashes score digest toxic family start anchor count length piece fingerprint _word".split()
 
 
 def prose(seed: int, words: int, vocabulary: int = 5000) -> str:
@@ -31,3 +31,7 @@ def tuples(frame, *columns: str) -> list[tuple]:
 
 def in_order(rows) -> list[tuple]:
     return sorted(rows, key=repr)
+
+
+def physical_plan(frame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()

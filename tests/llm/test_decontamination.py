@@ -2,7 +2,7 @@ import re
 
 from millwatch.llm import staging
 from millwatch.llm.decontamination import contaminations, drop_contaminated
-from tests.llm.corpus import documents, in_order, odd_rows, prose, tuples
+from tests.llm.corpus import documents, in_order, odd_rows, physical_plan, prose, tuples
 
 BENCHMARK = "item_id long, text string"
 
@@ -28,7 +28,7 @@ def test_equals_brute_force_around_the_threshold(spark):
     found = contaminations(documents(spark, rows), spark.createDataFrame(items, BENCHMARK))
     assert tuples(found, "doc_id", "item_id", "containment") == in_order(each for each in shares if each[2] >= 0.8)
     assert any(share == 0.8 for *_, share in shares) and any(0.78 < share < 0.8 for *_, share in shares)
-    assert not re.search("Python|Arrow|Pandas", found._jdf.queryExecution().executedPlan().toString())
+    assert not re.search("Python|Arrow|Pandas", physical_plan(found))
 
 
 def test_only_contaminated_rows_go_also_without_broadcasts(spark, monkeypatch):

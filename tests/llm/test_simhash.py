@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from millwatch.llm.pivots import PIVOTS, hamming_links
+from millwatch.llm.pivots import PIVOTS, hamming_links, undiscarded_pairs
 from millwatch.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpus import documents, in_order, odd_rows, prose, tuples
 
@@ -52,11 +52,18 @@ def test_pivots_are_equally_far_apart():
     assert set(np.bitwise_count(PIVOTS[:, None] ^ PIVOTS)[np.triu_indices(64, 1)]) == {32}
 
 
+def test_the_table_alone_discards_distant_pairs_and_no_close_one():
+    prints = np.random.default_rng(0).integers(2**64, size=500, dtype=np.uint64)
+    prints[1], prints[3] = prints[0] ^ np.uint64(0b101), prints[2] ^ np.uint64(1 << 63)
+    table = np.bitwise_count(prints[:, None] ^ PIVOTS).astype(np.int8)
+    assert np.concatenate(list(undiscarded_pairs(table, np.arange(500), radius=2))).tolist() == [[0, 1], [2, 3]]
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     a, b, c = (prose(seed, 50) for seed in range(3))
     rows = documents(spark, [(1, a), (1, a), (2, a), (3, None), (4, ""), (5, b), (5, c), (6, c)])
-    kept = drop_near_duplicates(rows)
-    assert kept.columns == rows.columns
+    kept = drop_near_duplicates(rows.selectExpr("*", "map(1, 2) AS unordered"))
+    assert kept.columns == [*rows.columns, "unordered"]
     assert tuples(kept, "doc_id", "text") == [(1, a), (3, None), (5, min(b, c))]
 
 

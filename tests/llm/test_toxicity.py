@@ -1,10 +1,12 @@
 import random
 
 import numpy as np
+import pytest
 
-from millwatch.llm.block_max import BlockMaxIndex, SparseVector
-from millwatch.llm.toxicity import drop_toxic, score_toxicity
-from tests.llm.corpus import documents, odd_rows, prose
+from millwatch.llm.block_max import BLOCK_ROWS, BlockMaxIndex, SparseVector
+from millwatch.llm.jury import chances, fit_curve
+from millwatch.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from tests.llm.corpus import documents, odd_rows, physical_plan, prose
 
 LABELS = "doc_id long, toxic int"
 # Insults made up for the test.
@@ -17,31 +19,60 @@ def corpus():
     return [(n, f"{prose(n, 80, vocabulary=300)} {insults[n]}") for n in range(600)]
 
 
-def test_unlabelled_documents_are_judged_by_their_text_alone(spark):
-    rows = [*corpus(), (600, corpus()[0][1]), *odd_rows(1000)]
-    odd_labels = [(0, 1), (501, None), (None, 1)]
+@pytest.fixture(scope="module")
+def model(spark):
+    odd_labels = [(0, 1), (0, 0), (501, None), (None, 1), (1000, 0), (1001, 0), (1008, 0), (-5, 1)]
     labels = spark.createDataFrame([(n, int(n % 5 == 0)) for n in range(400)] + odd_labels, LABELS)
-    scored = score_toxicity(documents(spark, rows), labels.selectExpr("*", "1 AS digest")).collect()
+    return fit_toxicity(documents(spark, corpus() + odd_rows(1000)), labels.selectExpr("*", "1 AS family", "2 AS text"))
+
+
+def test_unlabelled_documents_are_judged_by_their_text_alone(spark, model):
+    rows = [*corpus(), (600, corpus()[0][1]), *odd_rows(1000)]
+    scored = score_toxicity(documents(spark, rows), model).collect()
     by_id = {row.doc_id: row for row in scored}
     assert len(scored) == len(rows) and all(0 <= row.score <= 1 for row in scored)
     assert {row.doc_id for row in scored if row.score >= 0.3} == set(range(0, 601, 5))
     assert by_id[600][1:] == by_id[0][1:]
     assert all(each.example_id < 400 and each.example_id % 5 == 0 for each in by_id[505].evidence)
     assert abs(np.mean([by_id[n].score for n in range(400, 600)]) - 0.2) < 0.02
+    assert by_id[1000][1:] == by_id[1001][1:] and by_id[1000].evidence == []
+
+
+def test_inflections_that_no_example_has_are_recognised(spark, model):
+    rows = documents(spark, [(1, f"{prose(1, 80, vocabulary=300)} Snarfwitted grobniks VEXMOORISH"), (2, None)])
+    kept = drop_toxic(rows, model)
+    assert [row.doc_id for row in kept.collect()] == [2]
+    assert "Exchange" not in physical_plan(kept)
 
 
 def test_toxic_rows_go_with_a_model_at_its_bounds(spark):
     rows = documents(spark, corpus())
     labels = spark.createDataFrame([(n, int(n % 5 == 0)) for n in range(600)], LABELS)
-    kept = drop_toxic(rows, labels, max_examples=450, max_terms=12, max_postings=500)
-    assert kept.columns == rows.columns
+    small = fit_toxicity(rows, labels, max_examples=450, max_terms=12, max_postings=500)
+    kept = drop_toxic(rows, small)
+    assert len(small.vocabulary) == 12 and kept.columns == rows.columns
     assert sorted(row.doc_id for row in kept.collect()) == [n for n in range(600) if n % 5]
 
 
-def test_empty_tables(spark):
-    no_labels = spark.createDataFrame([], LABELS)
-    assert score_toxicity(documents(spark, [(1, "a")]), no_labels).collect() == [(1, 0.0, [])]
-    assert score_toxicity(documents(spark, []), spark.createDataFrame([(1, 1)], LABELS)).count() == 0
+def test_the_words_of_one_much_copied_rant_are_not_telling(spark):
+    copies = [(600 + n, f"lathe spindle coolant {prose(7777, 300, vocabulary=300)} krunt {n}") for n in range(100)]
+    labels = spark.createDataFrame([(n, int(n % 5 == 0 or n >= 600)) for n in range(700)], LABELS)
+    vocabulary = fit_toxicity(documents(spark, corpus() + copies), labels).vocabulary.to_pylist()
+    assert "krunt" in vocabulary and "spindle" not in vocabulary
+
+
+@pytest.mark.parametrize("rows, labels", [([(1, "a")], []), ([], [(1, 1)])], ids=["no labels", "no documents"])
+def test_empty_tables(spark, rows, labels):
+    blank = fit_toxicity(documents(spark, rows), spark.createDataFrame(labels, LABELS))
+    assert score_toxicity(documents(spark, rows), blank).collect() == [(1, 0.0, [])] * len(rows)
+
+
+def test_the_curve_recovers_the_chances_behind_some_outcomes():
+    chance = np.random.default_rng(0)
+    votes = chance.exponential(3, (20_000, 2))
+    true_chances = chances(votes, np.array([0.0, -1.0, 1.5, -0.5]))
+    curve = fit_curve(votes, (chance.random(len(votes)) < true_chances).astype(float))
+    assert np.abs(chances(votes, curve) - true_chances).max() < 0.03
 
 
 def test_the_index_finds_exactly_the_nearest_rows():
@@ -53,3 +84,11 @@ def test_the_index_finds_exactly_the_nearest_rows():
         best = [row for row in np.argsort(-scores, kind="stable")[:7] if scores[row] > 0]
         rows, found = index.nearest(query, 7)
         assert rows.tolist() == best and found.tolist() == scores[best].tolist()
+
+
+def test_blocks_that_cannot_reach_the_nearest_rows_are_not_read(monkeypatch):
+    index = BlockMaxIndex([SparseVector(np.array([0]), np.array([1.0 + n])) for n in range(100 * BLOCK_ROWS)], 1)
+    read, score = [], index._score
+    monkeypatch.setattr(index, "_score", lambda blocks, *rest: read.extend(blocks) or score(blocks, *rest))
+    rows, _ = index.nearest(SparseVector(np.array([0]), np.array([1.0])), 2)
+    assert rows.tolist() == [100 * BLOCK_ROWS - 1, 100 * BLOCK_ROWS - 2] and len(read) <= 4

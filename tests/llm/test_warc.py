@@ -24,7 +24,7 @@ def test_pages_come_back_with_each_payload_stored_once(spark, tmp_path, compress
     rows += [rows[2], rows[3]]
     pages = spark.createDataFrame([*rows, (None, "u", "é")], PAGES).selectExpr("*", "0 AS payload", "0 AS original")
     folder = str(tmp_path / "my archive")
-    files = write_pages(pages, folder, min_revisit_bytes, compress, file_bytes=4000)
+    files = write_pages(pages, folder, min_revisit_bytes, compress)
     assert sum(file.records for file in files.collect()) == len(rows)
 
     payloads, expected = [(html or "").encode() for html in htmls], []
