@@ -20,14 +20,14 @@ from millwatch.llm.packing import pack
 from millwatch.llm.secret_scan import redact_secrets
 from millwatch.llm.simhash import drop_near_duplicates
 from millwatch.llm.tokens import token_pieces
-from millwatch.llm.toxicity import drop_toxic
+from millwatch.llm.toxicity import drop_toxic, fit_toxicity
 from millwatch.session import build_session
 from millwatch.sources.warehouse import Warehouse
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that resemble toxic examples. Repeated rows stay or go together."""
-    return drop_toxic(docs, training_labels(spark, sf_dir), TOXIC_FROM)
+    return drop_toxic(docs, fit_toxicity(docs, training_labels(spark, sf_dir)), TOXIC_FROM)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
