@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from millwatch.llm import repeats
 from millwatch.llm.arrays import hash_pairs, opens_run, ranges
@@ -32,17 +33,22 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = 20) -> Da
 
     Earlier is in a smaller ``doc_id``, or further up in the same document. Gives, for each row, ``doc_id``,
     ``n_words``, ``n_removed``, ``removed`` (spans of word numbers) and the remaining ``text`` with its own spacing.
-    Shorter texts stay whole. Rows that repeat both id and text are one document and each get its result; different
-    texts under one id are ordered by their hash.
+    Shorter texts stay whole, a null one is empty, and any length is searched. Rows that repeat both id and text are one
+    document and each get its result; different texts under one id are ordered by their hash. Other columns are
+    ignored, and no rows give none.
     """
     if window_words < 1:
         raise ValueError("a window has at least one word")
     texts = repeats.keyed_texts(documents)
     anchoring = repeats.Anchoring(window_words, _name_words, partial(longest_interior_symbols, window=window_words))
-    stretches = repeats.compare(repeats.cut_stretches(texts, anchoring))
-    doubtful = repeats.with_runs(texts, stretches.variants.drop("anchor", "variants"), "inner")
-    windows = repeats.compare(map_chunks(doubtful, partial(_name_windows, window=window_words), repeats.STRETCH))
-    marked = repeats.with_runs(texts, stretches.later_copies.union(windows.later_copies), "left")
+    stretches = repeats.find_rivals(repeats.cut_stretches(texts, anchoring))
+
+    # Different kinds with one anchor may share some of their windows, so their first copies are compared by window.
+    variants = repeats.having_rivals(stretches.kinds).select("first.*", "windows")
+    doubtful = repeats.with_runs(texts, variants, "inner")
+    windows = repeats.find_rivals(map_chunks(doubtful, partial(_name_windows, window=window_words), repeats.STRETCH))
+
+    marked = repeats.with_runs(texts, _later_copies(stretches).union(_later_copies(windows)), "left")
     result = f"doc_id long, n_words long, n_removed long, removed {repeats.SPANS}, text string"
     return map_chunks(marked, partial(_remove_words, window=window_words), result)
 
@@ -75,6 +81,12 @@ def longest_interior_symbols(names: np.ndarray, window: int) -> np.ndarray:
         open_windows, low, high = open_windows[remaining], renumbered[low[remaining]], renumbered[high[remaining]]
 
 
+def _later_copies(rivals: repeats.Rivals) -> DataFrame:
+    copied = rivals.kinds.where("first != last").select(*repeats.KIND, "first")
+    later = rivals.stretches.join(copied, repeats.KIND).where(repeats.place() != F.col("first"))
+    return later.select(*repeats.TEXT_KEY, "start", "windows")
+
+
 def _name_pairs(names: np.ndarray, lengths: np.ndarray, is_left: np.ndarray) -> tuple[np.ndarray, ...]:
     """The next level's names and lengths, and the number there of each present symbol."""
     lefts = np.flatnonzero(is_left[:-1] & ~is_left[1:])

@@ -3,13 +3,12 @@
 Each window gets an *anchor* that depends on its own content alone, so equal windows have equal anchors wherever
 they are. Neighbouring windows mostly share theirs, and a run of them is a *stretch*: one narrow row, without text.
 
-* Stretches with equal content are *copies*. All their windows repeat, and the first copy stands for the rest.
-* Different stretches with one anchor are *variants*, and so is a periodic one, whose own windows may be equal.
-  Only their text is fetched and compared window by window.
-* Any other stretch holds no repeated window, and is forgotten.
+* Stretches with one anchor are *rivals*, and a *periodic* one, whose own windows may be equal, is its own rival.
+  A stretch without a rival holds no repeated window, and is forgotten.
+* Rivals whose contents also have the same 64-bit hash are *copies*, of one *kind*. However many copies a kind has,
+  the text of one or two is enough to compare it with the other kinds.
 
-Contents count as equal if their anchors and their 64-bit hashes are. All steps are partial aggregations, or joins
-that Spark can split, so a passage may occur in any share of the documents.
+All steps are partial aggregations, or joins that Spark can split, so a passage may be in any share of the documents.
 """
 
 from __future__ import annotations
@@ -23,22 +22,21 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwatch.llm.arrays import ranges, rows_of, run_starts
 from millwatch.llm.portions import Columns, map_chunks
-from millwatch.llm.staging import stage
+from millwatch.llm.staging import stage, stage_briefly
 from millwatch.llm.texts import texts_of
 
 # A text is a document, or the part of one that begins at ``base``. The edition tells apart texts that share an id.
 TEXT_KEY = ["doc_id", "edition", "base"]
-RUN = "doc_id long, edition int, base int, start int, windows int"
-STRETCH = f"{RUN}, anchor long, content long, periodic boolean"
+KIND = ["anchor", "content"]
+STRETCH = "doc_id long, edition int, base int, start int, windows int, anchor long, content long, periodic boolean"
 SPANS = "array<struct<start long, end long>>"
 MAX_STRETCH_WINDOWS = 256
 
-_PLACE = [*TEXT_KEY, "start"]
 _BLOCK_WINDOWS = 1 << 15
 
 
@@ -51,12 +49,11 @@ class Anchoring:
     anchors: Callable[[np.ndarray], np.ndarray]
 
 
-class Comparison(NamedTuple):
-    """Runs of windows. ``variants`` also have their ``anchor`` and its number of ``variants``."""
+class Rivals(NamedTuple):
+    """The ``stretches`` that may hold repeated windows, and their ``kinds`` with the ``first`` and ``last`` place."""
 
-    first_copies: DataFrame
-    later_copies: DataFrame
-    variants: DataFrame
+    stretches: DataFrame
+    kinds: DataFrame
 
 
 def keyed_texts(documents: DataFrame) -> DataFrame:
@@ -67,22 +64,24 @@ def cut_stretches(texts: DataFrame, anchoring: Anchoring) -> DataFrame:
     return map_chunks(texts, partial(_stretches, anchoring=anchoring), STRETCH)
 
 
-def compare(stretches: DataFrame) -> Comparison:
-    stretches = stage(stretches)
-    shared = stage(stretches.join(_contested_anchors(stretches), "anchor", "semi"))
-    place, kind = F.struct(*_PLACE), ["anchor", "content", "windows", "periodic"]
-    kinds = stage(shared.groupBy(*kind).agg(F.min(place).alias("first"), F.max(place).alias("last")))
-    copied = kinds.where("first != last")
-    return Comparison(
-        first_copies=copied.select("first.*", "windows"),
-        later_copies=shared.join(copied, kind).where(place != F.col("first")).select(*_PLACE, "windows"),
-        variants=kinds.join(_contested_anchors(kinds), "anchor").select("first.*", "windows", "anchor", "variants"),
-    )
+def find_rivals(stretches: DataFrame) -> Rivals:
+    """Forget the stretches that can hold no repeated window, and sort the others into kinds."""
+    with stage_briefly(stretches) as every_stretch:
+        rivals = stage(having_rivals(every_stretch))
+    by_kind = rivals.groupBy(*KIND, "windows", "periodic")
+    return Rivals(rivals, stage(by_kind.agg(F.min(place()).alias("first"), F.max(place()).alias("last"))))
 
 
-def _contested_anchors(stretches: DataFrame) -> DataFrame:
-    contenders = F.sum(F.when(F.col("periodic"), 2).otherwise(1))
-    return stretches.groupBy("anchor").agg(contenders.alias("variants")).where("variants > 1")
+def having_rivals(staged: DataFrame) -> DataFrame:
+    """The stretches, or kinds of them, that share their anchor with another or are periodic."""
+    contenders = F.sum(F.when(F.col("periodic"), 2).otherwise(1)).alias("contenders")
+    contested = stage(staged.groupBy("anchor").agg(contenders).where("contenders > 1").select("anchor"))
+    return staged.join(contested, "anchor", "semi")
+
+
+def place() -> Column:
+    """Where a stretch begins. Earlier places are less."""
+    return F.struct(*TEXT_KEY, "start")
 
 
 def with_runs(texts: DataFrame, runs: DataFrame, how: str) -> DataFrame:
@@ -99,7 +98,7 @@ def flat_runs(chunk: pa.RecordBatch) -> tuple[np.ndarray, dict[str, np.ndarray]]
     return rows_of(chunk["runs"].value_lengths().to_numpy()), fields
 
 
-def keys_at(chunk: pa.RecordBatch | pa.Table, rows: np.ndarray) -> Columns:
+def keys_at(chunk: pa.RecordBatch, rows: np.ndarray) -> Columns:
     return {name: chunk[name].take(rows) for name in TEXT_KEY}
 
 

@@ -4,6 +4,9 @@ One transform of the whole corpus would cost a shuffle of all its bytes for each
 partitioned by the minimizer of their first ``min_bytes`` bytes, which is their anchor in the sense of ``repeats``.
 Suffixes with such a long common prefix always fall into one partition, so each is merged on its own: its stretches
 are dealt into shards, each shard is transformed, and interleave refinement finds the intervals of repeated suffixes.
+
+Only those intervals remove bytes. A stretch that is alone in its partition has none. Of many copies of a stretch, the
+first and the last enter the merge as *witnesses*, and what is found for them holds for the others.
 """
 
 from __future__ import annotations
@@ -17,50 +20,67 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwatch.llm import burrows_wheeler, repeats
-from millwatch.llm.arrays import hash_pairs, offsets_of, ranges
+from millwatch.llm.arrays import hash_pairs, offsets_of, opens_run, ranges
 from millwatch.llm.portions import Columns, map_bundles, map_chunks
-from millwatch.llm.staging import stage
+from millwatch.llm.repeats import KIND, TEXT_KEY
+from millwatch.llm.staging import broadcast_if_small, stage, stage_briefly
 from millwatch.llm.texts import split_bytes
 
-_EXCERPT = "doc_id long, edition int, base int, text binary, anchor long, variants long"
-_PARTITION_STRETCHES = 512
+_EXCERPT = "doc_id long, edition int, base int, text binary, anchor long, content long"
+_RUN_IN_KIND = "anchor long, content long, offset int, windows int"
+# A merge of this many excerpts stays in the processor's cache.
+_EXCERPTS_PER_MERGE = 96
 _SHARD_BYTES = 1 << 15
-_MAX_SYMBOL_BYTES = 20
-_SLACK_DIVISOR = 5
+_MAX_SYMBOL_BYTES = 40
+_SLACK_DIVISOR = 16
 
 
-def remove_repeated_bytes(documents: DataFrame, min_bytes: int = 200, max_variants: int = 4096) -> DataFrame:
+def remove_repeated_bytes(documents: DataFrame, min_bytes: int = 200, max_witnesses: int = 1024) -> DataFrame:
     """Remove every UTF-8 byte covered by a string of ``min_bytes`` that also starts anywhere else in the input.
 
     Gives, for each row, ``doc_id``, ``n_bytes``, ``n_removed``, ``removed`` (longest spans of bytes) and the ``kept``
-    bytes, which may end inside a character. Shorter texts stay whole. Rows that repeat both id and text are one
-    document, not copies of each other, and each get its result. ``max_variants`` only bounds a task's memory: the
-    stretches of a minimizer with more are partitioned again, by longer minimizers.
+    bytes, which may end inside a character. Shorter texts stay whole, a null one is empty, and any length is searched.
+    Rows that repeat both id and text are one document, not copies of each other, and each get its result. Other columns
+    are ignored, and no rows give none. ``max_witnesses`` only bounds a task's memory: the stretches of a minimizer with
+    more are partitioned again, by longer minimizers.
     """
     if min_bytes < 1:
         raise ValueError("a repeated string has at least one byte")
     texts = repeats.keyed_texts(documents)
-    marked = repeats.with_runs(texts, _repeated_runs(texts, min_bytes, min_bytes * 3 // 4, max_variants), "left")
+    marked = repeats.with_runs(texts, _repeated_runs(texts, min_bytes, min_bytes * 3 // 4, max_witnesses), "left")
     result = f"doc_id long, n_bytes long, n_removed long, removed {repeats.SPANS}, kept binary"
     return map_chunks(marked, partial(_remove_bytes, window=min_bytes), result)
 
 
-def _repeated_runs(texts: DataFrame, window: int, slack: int, max_variants: int) -> DataFrame:
-    """The runs of repeated windows, by minimizers that are ``slack`` bytes shorter than a window."""
+def _repeated_runs(texts: DataFrame, window: int, slack: int, max_witnesses: int) -> DataFrame:
+    """The runs of repeated windows in each text, by minimizers that are ``slack`` bytes shorter than a window."""
     anchoring = repeats.Anchoring(window, split_bytes, partial(_minimizers, window=window, slack=slack))
-    compared = repeats.compare(repeats.cut_stretches(texts, anchoring))
-    doubtful = repeats.with_runs(texts, compared.variants, "inner").dropDuplicates(repeats.TEXT_KEY)
-    excerpts = stage(map_chunks(doubtful, partial(_excerpts, window=window), _EXCERPT))
-    fits = F.col("variants") <= max_variants if slack else F.lit(True)
-
-    partitions = excerpts.count() // _PARTITION_STRETCHES + 1
-    partitioned = excerpts.where(fits).withColumn("partition", F.pmod(F.xxhash64("anchor"), F.lit(partitions)))
-    merged = map_bundles(partitioned, "partition", partial(_merge_partition, window=window), repeats.RUN)
-    runs, crowded = compared.first_copies.union(compared.later_copies).union(merged), excerpts.where(~fits)
-    if not crowded.isEmpty():
-        crowded = crowded.select(*texts.columns).hint("rebalance")
-        runs = runs.union(_repeated_runs(crowded, window, slack // _SLACK_DIVISOR, max_variants))
-    return runs.withColumns({"start": F.col("base") + F.col("start"), "base": F.lit(0)})
+    rivals = repeats.find_rivals(repeats.cut_stretches(texts, anchoring))
+    witnesses = rivals.kinds.select(*KIND, "windows", F.inline(F.array_distinct(F.array("first", "last"))))
+    quoted = repeats.with_runs(texts, witnesses, "inner").dropDuplicates(TEXT_KEY)
+    with stage_briefly(map_chunks(quoted, partial(_excerpts, window=window), _EXCERPT)) as excerpts:
+        found = stage(_runs_in_kinds(excerpts, window, slack, max_witnesses))
+    in_copies = rivals.stretches.drop("windows").join(found, KIND)
+    return in_copies.select(*TEXT_KEY, (F.col("start") + F.col("offset")).alias("start"), "windows")
+
+
+def _runs_in_kinds(excerpts: DataFrame, window: int, slack: int, max_witnesses: int) -> DataFrame:
+    """The runs of repeated windows in each kind of stretch, from the excerpts of the witnesses."""
+
+    def merged(rows: DataFrame) -> DataFrame:
+        return map_bundles(rows, "anchor", partial(_merge_excerpts, window=window), _RUN_IN_KIND, _EXCERPTS_PER_MERGE)
+
+    # Without slack, the stretches of an anchor differ only in length, so they are of few kinds.
+    if not slack:
+        return merged(excerpts)
+    crowded = stage(excerpts.groupBy("anchor").count().where(F.col("count") > max_witnesses))
+    if crowded.isEmpty():
+        return merged(excerpts)
+    crowded = broadcast_if_small(crowded)
+    in_crowds = stage(excerpts.join(crowded, "anchor", "semi").hint("rebalance"))
+    runs = _repeated_runs(in_crowds.drop(*KIND), window, slack // _SLACK_DIVISOR, max_witnesses)
+    of_crowds = runs.join(in_crowds, TEXT_KEY).select(*KIND, F.col("start").alias("offset"), "windows")
+    return merged(excerpts.join(crowded, "anchor", "anti")).union(stage(of_crowds))
 
 
 def _minimizers(data: np.ndarray, window: int, slack: int) -> np.ndarray:
@@ -77,30 +97,36 @@ def _slide(values: np.ndarray, span: int, combine: Callable[[np.ndarray, np.ndar
 
 
 def _excerpts(chunk: pa.RecordBatch, window: int) -> Columns:
+    """The bytes of each listed run, as a text of its own that begins at ``base``."""
     data, offsets = split_bytes(chunk["text"])
     rows, runs = repeats.flat_runs(chunk)
-    data, starts = data.tobytes(), offsets[rows] + runs["start"]
+    starts = offsets[rows] + runs["start"]
     ends = starts + runs["windows"] + (window - 1)
+    text = data.tobytes()
     return {
         **repeats.keys_at(chunk, rows),
         "base": chunk["base"].to_numpy()[rows] + runs["start"],
-        "text": [data[start:end] for start, end in zip(starts.tolist(), ends.tolist())],
-        "anchor": runs["anchor"],
-        "variants": runs["variants"],
+        "text": [text[start:end] for start, end in zip(starts.tolist(), ends.tolist())],
+        **{name: runs[name] for name in KIND},
     }
 
 
-def _merge_partition(excerpts: pa.RecordBatch, window: int) -> Columns:
-    # Variants of one anchor go to different shards, so suffixes within a shard soon differ and are quick to sort.
-    excerpts = excerpts.sort_by("anchor")
+def _merge_excerpts(excerpts: pa.RecordBatch, window: int) -> Columns:
+    # In this order rivals are dealt to different shards, so suffixes within a shard soon differ and are quick to sort.
+    excerpts = excerpts.sort_by([(name, "ascending") for name in KIND])
     data, offsets = split_bytes(excerpts["text"])
     is_repeated = repeated_windows(data, offsets, window)
-    is_cut = np.diff(is_repeated, prepend=False, append=False)
+    is_first_witness = opens_run(excerpts["content"].to_numpy())
+    is_reported = is_repeated & np.repeat(is_first_witness, np.diff(offsets))
+
+    is_cut = np.diff(is_reported, prepend=False, append=False)
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
-    starts, ends = cuts[:-1][is_repeated[cuts[:-1]]], cuts[1:][is_repeated[cuts[:-1]]]
+    runs = np.flatnonzero(is_reported[cuts[:-1]])
+    starts, ends = cuts[runs], cuts[runs + 1]
     rows = np.searchsorted(offsets, starts, "right") - 1
-    return {**repeats.keys_at(excerpts, rows), "start": starts - offsets[rows], "windows": ends - starts}
+    kinds = {name: excerpts[name].take(rows) for name in KIND}
+    return {**kinds, "offset": starts - offsets[rows], "windows": ends - starts}
 
 
 def repeated_windows(data: np.ndarray, offsets: np.ndarray, window: int) -> np.ndarray:

@@ -66,14 +66,22 @@ def test_what_stays_keeps_its_spacing_and_texts_under_one_id_are_apart(spark):
     ]
 
 
-@pytest.mark.parametrize("window, max_variants", [(200, 4096), (23, 3)])
-def test_bytes_equal_brute_force(spark, window, max_variants):
+@pytest.mark.parametrize("window, max_witnesses", [(200, 4096), (23, 3)])
+def test_bytes_equal_brute_force(spark, window, max_witnesses):
     rows = repetitive_rows()
-    cleaned = remove_repeated_bytes(documents(spark, rows), window, max_variants).collect()
+    cleaned = remove_repeated_bytes(documents(spark, rows), window, max_witnesses).collect()
     found = [(row.doc_id, row.n_bytes, row.n_removed, len(row.removed), bytes(row.kept)) for row in cleaned]
     assert in_order(found) == in_order(without_repeated_bytes(rows, window))
 
 
+def test_a_passage_in_a_third_of_the_documents_goes_to_its_last_byte(spark):
+    passage = prose(5, 70)
+    rows = [(n, f"{prose(n + 10, 40)}{passage * (n % 3 == 0)}{prose(n + 1000, 40)}") for n in range(450)]
+    cleaned = remove_repeated_bytes(documents(spark, rows), max_witnesses=20).collect()
+    found = [(row.doc_id, row.n_bytes, row.n_removed, len(row.removed), bytes(row.kept)) for row in cleaned]
+    assert in_order(found) == in_order(without_repeated_bytes(rows, 200))
+
+
 @pytest.mark.parametrize("remove", [remove_repeated_passages, remove_repeated_bytes])
 def test_no_documents(spark, remove):
     assert remove(documents(spark, [])).count() == 0
