@@ -40,8 +40,7 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = 20) -> Da
     if window_words < 1:
         raise ValueError("a window has at least one word")
     texts = repeats.keyed_texts(documents)
-    anchoring = repeats.Anchoring(window_words, _name_words, partial(longest_interior_symbols, window=window_words))
-    stretches = repeats.find_rivals(repeats.cut_stretches(texts, anchoring))
+    stretches = repeats.find_rivals(repeats.cut_stretches(texts, interior_anchoring(window_words)))
 
     # Different kinds with one anchor may share some of their windows, so their first copies are compared by window.
     variants = repeats.having_rivals(stretches.kinds).select("first.*", "windows")
@@ -53,6 +52,11 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = 20) -> Da
     return map_chunks(marked, partial(_remove_words, window=window_words), result)
 
 
+def interior_anchoring(window: int) -> repeats.Anchoring:
+    """A symbol can be the anchor before and after a longer one around it. Without a gap it would rival itself."""
+    return repeats.Anchoring(window, _name_words, partial(longest_interior_symbols, window=window), gap=window)
+
+
 def longest_interior_symbols(names: np.ndarray, window: int) -> np.ndarray:
     """For each window of ``names``, its longest interior symbol: the length in the top bits and the name below.
 

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwatch.llm.arrays import ranges, rows_of, run_starts
+from millwatch.llm.arrays import opens_run, ranges, rows_of, run_starts
 from millwatch.llm.portions import Columns, map_chunks
 from millwatch.llm.staging import stage, stage_briefly
 from millwatch.llm.texts import texts_of
@@ -42,11 +42,15 @@ _BLOCK_WINDOWS = 1 << 15
 
 @dataclass(frozen=True)
 class Anchoring:
-    """``read`` turns texts into flat symbols and offsets; ``anchors`` gives one value per window of some symbols."""
+    """``read`` turns texts into flat symbols and offsets; ``anchors`` gives one value per window of some symbols.
+
+    A stretch goes on if its anchor returns within ``gap`` windows. With a gap, stretches can therefore overlap.
+    """
 
     window: int
     read: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
     anchors: Callable[[np.ndarray], np.ndarray]
+    gap: int = 0
 
 
 class Rivals(NamedTuple):
@@ -126,24 +130,60 @@ def hash_slices(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed:
     return np.array(hashes, np.uint64).view(np.int64)
 
 
+class _Runs(NamedTuple):
+    """Windows with one anchor, by the row of their text and their positions among the symbols of a whole chunk."""
+
+    rows: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    anchors: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> _Runs:
+        return _Runs(*(values[chosen] for values in self))
+
+
 def _stretches(chunk: pa.RecordBatch, anchoring: Anchoring) -> Columns:
     symbols, offsets = anchoring.read(chunk["text"])
+    runs = _anchored_runs(symbols, offsets, anchoring)
+    runs = _shortened(_bridged(runs, anchoring.gap) if anchoring.gap else runs)
+    windows = runs.ends - runs.starts
+    return {
+        **keys_at(chunk, runs.rows),
+        "start": runs.starts - offsets[runs.rows],
+        "windows": windows,
+        "anchor": runs.anchors.view(np.int64),
+        "content": hash_slices(symbols, runs.starts, runs.ends + anchoring.window - 1),
+        "periodic": _may_repeat_itself(symbols, runs.starts, windows, anchoring.window),
+    }
+
+
+def _anchored_runs(symbols: np.ndarray, offsets: np.ndarray, anchoring: Anchoring) -> _Runs:
+    """Cut where the anchor changes or a text ends, leaving out the windows that reach into the next text."""
     changes, anchors = _anchor_changes(symbols, anchoring)
     cuts = np.sort(np.concatenate([changes, offsets]))
     cuts = cuts[run_starts(cuts)]
     rows = np.searchsorted(offsets, cuts[:-1], "right") - 1
     ends = np.minimum(cuts[1:], offsets[rows + 1] - anchoring.window + 1)
-    parts = np.maximum(-((cuts[:-1] - ends) // MAX_STRETCH_WINDOWS), 0)
-    starts, rows = np.repeat(cuts[:-1], parts) + MAX_STRETCH_WINDOWS * ranges(0, parts), np.repeat(rows, parts)
-    windows = np.minimum(np.repeat(ends, parts) - starts, MAX_STRETCH_WINDOWS)
-    return {
-        **keys_at(chunk, rows),
-        "start": starts - offsets[rows],
-        "windows": windows,
-        "anchor": anchors[np.searchsorted(changes, starts, "right") - 1].view(np.int64),
-        "content": hash_slices(symbols, starts, starts + windows + anchoring.window - 1),
-        "periodic": _may_repeat_itself(symbols, starts, windows, anchoring.window),
-    }
+    filled = np.flatnonzero(cuts[:-1] < ends)
+    starts = cuts[filled]
+    return _Runs(rows[filled], starts, ends[filled], anchors[np.searchsorted(changes, starts, "right") - 1])
+
+
+def _bridged(runs: _Runs, gap: int) -> _Runs:
+    """Join the runs of an anchor that are at most ``gap`` windows apart. Those between also keep their own run."""
+    runs = runs.take(np.argsort(runs.anchors, kind="stable"))
+    opens = opens_run(runs.anchors) | opens_run(runs.rows)
+    opens[1:] |= runs.starts[1:] - runs.ends[:-1] > gap
+    joined = runs.take(opens)._replace(ends=runs.ends[np.roll(opens, -1)])
+    return joined.take(np.argsort(joined.starts))
+
+
+def _shortened(runs: _Runs) -> _Runs:
+    """Cut long runs, which only periodic text has, so that the text of a stretch is bounded."""
+    counts = -((runs.starts - runs.ends) // MAX_STRETCH_WINDOWS)
+    parts = runs.take(rows_of(counts))
+    starts = parts.starts + MAX_STRETCH_WINDOWS * ranges(0, counts)
+    return parts._replace(starts=starts, ends=np.minimum(parts.ends, starts + MAX_STRETCH_WINDOWS))
 
 
 def _anchor_changes(symbols: np.ndarray, anchoring: Anchoring) -> tuple[np.ndarray, np.ndarray]:

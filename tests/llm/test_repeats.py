@@ -6,8 +6,8 @@ from os.path import commonprefix
 import numpy as np
 import pytest
 
-from millwatch.llm import burrows_wheeler
-from millwatch.llm.recompression import longest_interior_symbols, remove_repeated_passages
+from millwatch.llm import burrows_wheeler, repeats
+from millwatch.llm.recompression import interior_anchoring, longest_interior_symbols, remove_repeated_passages
 from millwatch.llm.suffix_dedup import remove_repeated_bytes
 from tests.llm.corpus import documents, in_order, odd_rows, prose
 
@@ -56,6 +56,21 @@ def test_passages_equal_brute_force(spark, window):
     assert in_order(found) == without_repeated_words(rows, window)
 
 
+def test_texts_of_very_few_different_words_equal_brute_force(spark):
+    chance = random.Random(2)
+    rows = [(n, " ".join(chance.choices("abc", [9, 1 + n % 9, n % 2], k=chance.randrange(400)))) for n in range(90)]
+    cleaned = remove_repeated_passages(documents(spark, rows), 14).collect()
+    found = [(row.doc_id, row.n_words, row.n_removed, row.text.encode().split()) for row in cleaned]
+    assert in_order(found) == without_repeated_words(rows, 14)
+
+
+def test_a_text_without_repeats_has_hardly_any_rivals(spark):
+    texts = repeats.keyed_texts(documents(spark, [(1, prose(1, 9000))]))
+    stretches = repeats.cut_stretches(texts, interior_anchoring(20))
+    assert 1000 < stretches.count() < 2000
+    assert repeats.find_rivals(stretches).stretches.count() < 5
+
+
 def test_what_stays_keeps_its_spacing_and_texts_under_one_id_are_apart(spark):
     rows = [(1, "a b c"), (2, " x\n\na  b\tc\ny  z "), (2, "p q r s a b c")]
     cleaned = remove_repeated_passages(documents(spark, rows), 3).collect()
