@@ -14,6 +14,7 @@ from millwatch.llm.recompression import remove_repeated_passages
 from millwatch.llm.secret_scan import FORMS, find_secrets
 from millwatch.llm.simhash import near_duplicate_groups
 from millwatch.llm.suffix_dedup import remove_repeated_bytes
+from millwatch.llm.texts import single_spaced
 from millwatch.llm.tokens import token_pieces
 from millwatch.llm.toxicity import fit_toxicity, score_toxicity
 from millwatch.llm.vector_search import quantize, top_inner_products
@@ -87,8 +88,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the passages of twenty words that occurred before."""
     cleaned = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"), window_words=20)
-    single_spaced = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced("text"), 256).alias("kept_sha256"))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

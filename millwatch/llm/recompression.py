@@ -11,17 +11,19 @@ in the sense of ``repeats``. A shared anchor reveals a possible repeat, and name
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import partial
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwatch.llm import repeats
-from millwatch.llm.arrays import hash_pairs, opens_run, ranges
+from millwatch.llm.arrays import hash_pairs, offsets_of, opens_run, ranges, rows_of
 from millwatch.llm.portions import Columns, map_chunks
 from millwatch.llm.texts import split_bytes, split_words
 
@@ -40,21 +42,52 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = 20) -> Da
     if window_words < 1:
         raise ValueError("a window has at least one word")
     texts = repeats.keyed_texts(documents)
-    stretches = repeats.find_rivals(repeats.cut_stretches(texts, interior_anchoring(window_words)))
+    naming = InteriorSymbols(window_words)
+    stretches = repeats.find_rivals(repeats.cut_stretches(texts, naming))
 
     # Different kinds with one anchor may share some of their windows, so their first copies are compared by window.
     variants = repeats.having_rivals(stretches.kinds).select("first.*", "windows")
     doubtful = repeats.with_runs(texts, variants, "inner")
-    windows = repeats.find_rivals(map_chunks(doubtful, partial(_name_windows, window=window_words), repeats.STRETCH))
+    windows = repeats.find_rivals(map_chunks(doubtful, partial(_name_windows, naming=naming), repeats.STRETCH))
 
     marked = repeats.with_runs(texts, _later_copies(stretches).union(_later_copies(windows)), "left")
     result = f"doc_id long, n_words long, n_removed long, removed {repeats.SPANS}, text string"
     return map_chunks(marked, partial(_remove_words, window=window_words), result)
 
 
-def interior_anchoring(window: int) -> repeats.Anchoring:
-    """A symbol can be the anchor before and after a longer one around it. Without a gap it would rival itself."""
-    return repeats.Anchoring(window, _name_words, partial(longest_interior_symbols, window=window), gap=window)
+@dataclass(frozen=True)
+class InteriorSymbols:
+    """The ``repeats.Anchoring`` of words by recompression."""
+
+    window: int
+
+    @property
+    def gap(self) -> int:
+        """A symbol can be the anchor before and after a longer one around it. Without a gap it would rival itself."""
+        return self.window
+
+    def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = split_words(texts)
+        spellings = words.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[words.codes], words.offsets
+
+    def anchors(self, symbols: np.ndarray) -> np.ndarray:
+        return longest_interior_symbols(symbols, self.window)
+
+    def contents(self, symbols: np.ndarray, starts: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        names = self.window_names(symbols)[ranges(starts, windows)]
+        in_place = hash_pairs(names, ranges(0, windows).view(np.uint64))
+        by_stretch = np.sort(rows_of(windows).view(np.uint64) << 32 | names >> 32)
+        periodic = np.zeros(len(starts), bool)
+        periodic[by_stretch[~opens_run(by_stretch)] >> 32] = True
+        return np.add.reduceat(in_place, offsets_of(windows)[:-1]), periodic
+
+    def window_names(self, symbols: np.ndarray, seed: int = 0) -> np.ndarray:
+        """A 64-bit name for each window: the sum of its symbols' names, each times an odd number for its place."""
+        if len(symbols) < self.window:
+            return symbols[:0]
+        factors = [xxhash.xxh3_64_intdigest(str(place).encode(), seed) | 1 for place in range(self.window)]
+        return sliding_window_view(symbols, self.window) @ np.array(factors, np.uint64)
 
 
 def longest_interior_symbols(names: np.ndarray, window: int) -> np.ndarray:
@@ -102,24 +135,18 @@ def _name_pairs(names: np.ndarray, lengths: np.ndarray, is_left: np.ndarray) ->
     return names[staying], lengths[staying], np.cumsum(stays) - 1
 
 
-def _name_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words = split_words(texts)
-    spellings = words.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[words.codes], words.offsets
-
-
-def _name_windows(chunk: pa.RecordBatch, window: int) -> Columns:
-    """Each window of the listed runs as a stretch of its own, named by 128 bits."""
-    names, offsets = _name_words(chunk["text"])
+def _name_windows(chunk: pa.RecordBatch, naming: InteriorSymbols) -> Columns:
+    """Each window of the listed runs as a stretch of its own, with two independent names."""
+    symbols, offsets = naming.read(chunk["text"])
     rows, runs = repeats.flat_runs(chunk)
     rows, starts = np.repeat(rows, runs["windows"]), ranges(runs["start"], runs["windows"])
-    at = offsets[rows] + starts
+    anchors, contents = (naming.window_names(symbols, seed)[offsets[rows] + starts] for seed in (0, 1))
     return {
         **repeats.keys_at(chunk, rows),
         "start": starts,
         "windows": np.ones_like(starts),
-        "anchor": repeats.hash_slices(names, at, at + window, seed=1),
-        "content": repeats.hash_slices(names, at, at + window),
+        "anchor": anchors.view(np.int64),
+        "content": contents.view(np.int64),
         "periodic": np.zeros(len(starts), bool),
     }
 

@@ -13,15 +13,13 @@ All steps are partial aggregations, or joins that Spark can split, so a passage
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,17 +38,23 @@ MAX_STRETCH_WINDOWS = 256
 _BLOCK_WINDOWS = 1 << 15
 
 
-@dataclass(frozen=True)
-class Anchoring:
-    """``read`` turns texts into flat symbols and offsets; ``anchors`` gives one value per window of some symbols.
+class Anchoring(Protocol):
+    """How the windows of ``window`` symbols in a text are named.
 
     A stretch goes on if its anchor returns within ``gap`` windows. With a gap, stretches can therefore overlap.
     """
 
     window: int
-    read: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
-    anchors: Callable[[np.ndarray], np.ndarray]
-    gap: int = 0
+    gap: int
+
+    def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The symbols of some texts, and the offsets of each text in them."""
+
+    def anchors(self, symbols: np.ndarray) -> np.ndarray:
+        """One value for each window."""
+
+    def contents(self, symbols: np.ndarray, starts: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The hash of each stretch, and whether two of its windows may be equal."""
 
 
 class Rivals(NamedTuple):
@@ -80,7 +84,8 @@ def having_rivals(staged: DataFrame) -> DataFrame:
     """The stretches, or kinds of them, that share their anchor with another or are periodic."""
     contenders = F.sum(F.when(F.col("periodic"), 2).otherwise(1)).alias("contenders")
     contested = stage(staged.groupBy("anchor").agg(contenders).where("contenders > 1").select("anchor"))
-    return staged.join(contested, "anchor", "semi")
+    # Distinct hashes spread evenly and are the much smaller side, so the stretches need no sorting.
+    return staged.join(contested.hint("shuffle_hash"), "anchor", "semi")
 
 
 def place() -> Column:
@@ -124,12 +129,6 @@ def without_spans(text: bytes, spans: list[tuple[int, int]]) -> bytes:
     return b"".join(text[start:end] for (_, start), (end, _) in pairwise([(0, 0), *spans, (len(text), 0)]))
 
 
-def hash_slices(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int = 0) -> np.ndarray:
-    view = memoryview(symbols)
-    hashes = [xxhash.xxh3_64_intdigest(view[start:end], seed) for start, end in zip(starts.tolist(), ends.tolist())]
-    return np.array(hashes, np.uint64).view(np.int64)
-
-
 class _Runs(NamedTuple):
     """Windows with one anchor, by the row of their text and their positions among the symbols of a whole chunk."""
 
@@ -147,13 +146,14 @@ def _stretches(chunk: pa.RecordBatch, anchoring: Anchoring) -> Columns:
     runs = _anchored_runs(symbols, offsets, anchoring)
     runs = _shortened(_bridged(runs, anchoring.gap) if anchoring.gap else runs)
     windows = runs.ends - runs.starts
+    contents, periodic = anchoring.contents(symbols, runs.starts, windows)
     return {
         **keys_at(chunk, runs.rows),
         "start": runs.starts - offsets[runs.rows],
         "windows": windows,
         "anchor": runs.anchors.view(np.int64),
-        "content": hash_slices(symbols, runs.starts, runs.ends + anchoring.window - 1),
-        "periodic": _may_repeat_itself(symbols, runs.starts, windows, anchoring.window),
+        "content": contents.view(np.int64),
+        "periodic": periodic,
     }
 
 
@@ -196,10 +196,3 @@ def _anchor_changes(symbols: np.ndarray, anchoring: Anchoring) -> tuple[np.ndarr
         values.append(anchors[found])
     across_blocks = run_starts(np.concatenate(values))
     return np.concatenate(changes)[across_blocks], np.concatenate(values)[across_blocks]
-
-
-def _may_repeat_itself(symbols: np.ndarray, starts: np.ndarray, windows: np.ndarray, window: int) -> list[bool]:
-    """If two windows of a stretch are equal, the part that all its windows share occurs in it again."""
-    data = symbols.tobytes()
-    bounds = np.stack([starts + windows - 1, starts + window, starts + windows + window - 1]) * symbols.itemsize
-    return [data.find(data[core:core_end], core + 1, end) >= 0 for core, core_end, end in zip(*bounds.tolist())]

@@ -12,10 +12,12 @@ first and the last enter the merge as *witnesses*, and what is found for them ho
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,8 +56,7 @@ def remove_repeated_bytes(documents: DataFrame, min_bytes: int = 200, max_witnes
 
 def _repeated_runs(texts: DataFrame, window: int, slack: int, max_witnesses: int) -> DataFrame:
     """The runs of repeated windows in each text, by minimizers that are ``slack`` bytes shorter than a window."""
-    anchoring = repeats.Anchoring(window, split_bytes, partial(_minimizers, window=window, slack=slack))
-    rivals = repeats.find_rivals(repeats.cut_stretches(texts, anchoring))
+    rivals = repeats.find_rivals(repeats.cut_stretches(texts, _Minimizers(window, slack)))
     witnesses = rivals.kinds.select(*KIND, "windows", F.inline(F.array_distinct(F.array("first", "last"))))
     quoted = repeats.with_runs(texts, witnesses, "inner").dropDuplicates(TEXT_KEY)
     with stage_briefly(map_chunks(quoted, partial(_excerpts, window=window), _EXCERPT)) as excerpts:
@@ -83,8 +84,29 @@ def _runs_in_kinds(excerpts: DataFrame, window: int, slack: int, max_witnesses:
     return merged(excerpts.join(crowded, "anchor", "anti")).union(stage(of_crowds))
 
 
-def _minimizers(data: np.ndarray, window: int, slack: int) -> np.ndarray:
-    return _slide(_slide(data.astype(np.uint64), window - slack, hash_pairs), slack + 1, np.minimum)
+@dataclass(frozen=True)
+class _Minimizers:
+    """The ``repeats.Anchoring`` by a window's least hash of a string that is ``slack`` bytes shorter than it."""
+
+    window: int
+    slack: int
+    # In overlapping stretches, a merge would take one window for two.
+    gap = 0
+
+    def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return split_bytes(texts)
+
+    def anchors(self, symbols: np.ndarray) -> np.ndarray:
+        hashes = _slide(symbols.astype(np.uint64), self.window - self.slack, hash_pairs)
+        return _slide(hashes, self.slack + 1, np.minimum)
+
+    def contents(self, symbols: np.ndarray, starts: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """If two windows of a stretch are equal, the part that all its windows share occurs in it again."""
+        text, window = symbols.tobytes(), self.window
+        ends = starts + windows + (window - 1)
+        stretches = [text[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
+        periodic = [each[-window:window] in each[len(each) - window + 1 :] for each in stretches]
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, stretches), np.uint64), np.array(periodic, bool)
 
 
 def _slide(values: np.ndarray, span: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:

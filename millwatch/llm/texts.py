@@ -32,6 +32,14 @@ def without_ids(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     return rows.join(broadcast_if_small(rejected), rows["doc_id"] == rejected["doc_id"], "anti")
 
 
+def single_spaced(name: str) -> Column:
+    """The words of a text column, joined by one space. Searching for fixed strings is far quicker than a pattern."""
+    text = F.col(name)
+    for space in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.trim(F.when(text.contains("  "), F.regexp_replace(text, "  +", " ")).otherwise(text))
+
+
 def shingle_starts(width: int) -> Column:
     """Where shingles begin in the column ``words``. Fewer words than ``width`` make one, and no words make none."""
     starts = F.sequence(F.lit(0), F.greatest(F.size("words") - width, F.lit(0)))

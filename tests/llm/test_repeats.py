@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 
 from millwatch.llm import burrows_wheeler, repeats
-from millwatch.llm.recompression import interior_anchoring, longest_interior_symbols, remove_repeated_passages
+from millwatch.llm.recompression import InteriorSymbols, longest_interior_symbols, remove_repeated_passages
 from millwatch.llm.suffix_dedup import remove_repeated_bytes
+from millwatch.llm.texts import single_spaced
 from tests.llm.corpus import documents, in_order, odd_rows, prose
 
 
@@ -66,7 +67,7 @@ def test_texts_of_very_few_different_words_equal_brute_force(spark):
 
 def test_a_text_without_repeats_has_hardly_any_rivals(spark):
     texts = repeats.keyed_texts(documents(spark, [(1, prose(1, 9000))]))
-    stretches = repeats.cut_stretches(texts, interior_anchoring(20))
+    stretches = repeats.cut_stretches(texts, InteriorSymbols(20))
     assert 1000 < stretches.count() < 2000
     assert repeats.find_rivals(stretches).stretches.count() < 5
 
@@ -81,6 +82,11 @@ def test_what_stays_keeps_its_spacing_and_texts_under_one_id_are_apart(spark):
     ]
 
 
+def test_single_spacing_knows_only_ascii_white_space(spark):
+    rows = spark.createDataFrame([("\n a\t\x0b\x0c\r b\xa0c\nd ",), (" \n",), ("e\tf",)], "text string")
+    assert [text for (text,) in rows.select(single_spaced("text")).collect()] == ["a b\xa0c d", "", "e f"]
+
+
 @pytest.mark.parametrize("window, max_witnesses", [(200, 4096), (23, 3)])
 def test_bytes_equal_brute_force(spark, window, max_witnesses):
     rows = repetitive_rows()
