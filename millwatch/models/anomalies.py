@@ -35,8 +35,10 @@ SENSORS = tuple(SENSOR_RESOLUTION)
 PROFILE_KEY = ("machine_id", "state")
 
 _PAIRS = {f"{a}_with_{b}": (a, b) for a, b in combinations(SENSORS, 2)}
-# A profile of this many readings stands alone. A smaller one is filled up with the fleet's.
+# A profile of this many readings and windows stands alone, and a smaller one is filled up with the fleet's. Sensors
+# wander slowly, so even many readings understate their spread if they come from a few windows.
 _TRUSTED_READINGS = 60
+_TRUSTED_WINDOWS = 24
 # A window that is this many times as far from the middle as the typical one teaches nothing about normal behaviour.
 _WILD = 6
 # No sensor is expected to follow another more closely than this.
@@ -176,8 +178,9 @@ def _own_profiles(windows: DataFrame) -> DataFrame:
     for s in SENSORS:
         weight = F.col(f"{s}_weight")
         still = F.sum(F.when(weight > 0, F.col(f"{s}.still")))
+        trust = F.least(F.sum(weight) / _TRUSTED_READINGS, F.count(weight) / _TRUSTED_WINDOWS, F.lit(1.0))
         figures |= {
-            f"{s}_trust": F.least(F.zeroifnull(F.sum(weight)) / _TRUSTED_READINGS, F.lit(1.0)),
+            f"{s}_trust": trust,
             f"{s}_mean": F.max(f"{s}_mean"),
             f"{s}_variance": F.sum(weight * _squared_distance(s, F.col(f"{s}_mean"))) / F.sum(weight),
             f"{s}_stillness": (still + 1) / (F.sum(weight - 1) + 2),

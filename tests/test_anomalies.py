@@ -107,15 +107,21 @@ def test_each_rig_gets_its_lasting_fault_and_a_spike_is_none(spark, tmp_path):
     }
 
 
-def test_the_faulty_sample_rigs_are_those_that_end_unlike_they_began(spark):
+def unlikeness(start, later):
+    """By sensor: how far its level and its correlations with the others have moved."""
+    shift = ((later.mean() - start.mean()) / start.std()).abs() / 3
+    return shift + (later.corr().fillna(0) - start.corr()).abs().sum()
+
+
+def test_the_faulty_sample_rigs_are_those_that_later_run_unlike_they_began(spark):
     folder, sensors = f"{os.environ['TEST_DATA_DIR']}/sf0.1", list(anomalies.SENSORS)
     runs = run_sql("SELECT * FROM endurance_readings WHERE state = 'RUNNING' ORDER BY timestamp", folder).to_pandas()
     changed = {}
     for rig, run in runs.replace([math.inf, -math.inf], math.nan).groupby("machine_id"):
         if len(run) > 1000:
-            start, end = run[sensors][: len(run) // 3], run[sensors][-len(run) // 10 :]
-            shift = ((end.mean() - start.mean()) / start.std()).abs() / 3
-            change = shift + (end.corr().fillna(0) - start.corr()).abs().sum()
+            start, tenth = run[sensors][: len(run) // 3], len(run) // 10
+            later = [unlikeness(start, run[sensors][number * tenth :][:tenth]) for number in range(5, 10)]
+            change = max(later, key=max)
             changed[rig] = change.idxmax() if change.max() > 0.4 else None
     found = {row["machine_id"]: row["sensor"] for row in records(jobs.endurance_faults(spark, folder))}
     assert {rig: sensor for rig, sensor in found.items() if sensor or rig in changed} == changed
