@@ -3,7 +3,7 @@
 Deal all items into ``c`` classes. Two sets that share more than ``c`` items share two of one class, so each such pair
 of a set's items is a *signature*, and only sets with a common signature are candidates. ``c`` is the greatest power
 of two that the larger set's least overlap allows, which keeps signatures in proportion to items. Candidates are pruned
-by prefix, size and position (Xiao et al., 2008), and each pair that is left is verified once.
+by prefix, size and position (Xiao et al., 2008) and by their number of common signatures. The rest are verified once.
 
 A set with very many candidates is *dense*. Listing pairs of those would be quadratic, so they are packed into blocks
 instead, and two blocks with a common signature count all their overlaps in one matrix product.
@@ -81,17 +81,23 @@ def shared_signatures(sets: DataFrame, rule: LinkRule, max_listed: int) -> DataF
 
 
 def candidate_pairs(signed: DataFrame, rule: LinkRule) -> DataFrame:
-    """Each ``key_a`` and ``key_b`` that ``shared_signatures`` leave a chance of a link, once, unless both are dense."""
+    """Each ``key_a`` and ``key_b`` that ``shared_signatures`` leave a chance of a link, once, unless both are dense.
+
+    The fewest items that the larger set must share give a common signature, and every further item gives another.
+    """
     a, b = (signed.select("signature", F.struct("*").alias(side)) for side in "ab")
-    size_a, size_b = F.col("a.size"), F.col("b.size")
+    sizes = F.col("size_a"), F.col("size_b")
+    most_by_count = rule.fewest_shared(F.greatest(*sizes)) + F.col("signatures") - 1
+    most_by_position = F.max(F.least("a.most_shared", "b.most_shared"))
     return (
         a.where(~F.col("a.is_dense"))
         .join(b, "signature")
         .where("b.is_dense OR a.key < b.key")
-        .where(F.when(size_a >= size_b, F.col("a.is_own_deal")).otherwise(F.col("b.is_own_deal")))
-        .where(rule.holds(F.least("a.most_shared", "b.most_shared"), size_a, size_b))
-        .selectExpr("a.key AS key_a", "b.key AS key_b")
-        .distinct()
+        .where("if(a.size >= b.size, a.is_own_deal, b.is_own_deal)")
+        .groupBy(*[F.col(f"{side}.{name}").alias(f"{name}_{side}") for name in ("key", "size") for side in "ab"])
+        .agg(F.count("*").alias("signatures"), most_by_position.alias("most_by_position"))
+        .where(rule.holds(F.least("most_by_position", most_by_count), *sizes))
+        .select("key_a", "key_b")
     )
 
 
