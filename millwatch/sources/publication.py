@@ -11,6 +11,7 @@ without rows. A day of several files is consistent again once all of them have b
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from functools import partial
 
 from millwatch.schemas import EVENT_DATE, PARTIALS
@@ -21,26 +22,28 @@ from millwatch.sources.warehouse import Warehouse
 _LAYOUT = "_layout.json"
 
 
-def publish_plain(table: ParquetTable, place: Warehouse, name: str) -> str:
-    """Bring ``<name>.parquet`` in ``place`` up to date with a dated table, and return its path.
+def publish_plain(table: ParquetTable, place: Warehouse, name: str, without: Sequence[str] = ()) -> str:
+    """Bring ``<name>.parquet`` in ``place`` up to date with a dated table, ``without`` some columns. Gives its path.
 
     Only the days that changed since the last finished publication are written, so one that stopped halfway is redone.
     """
     history = f"_publications/{name}"
     last = place.latest_export(history)
     published = json.loads(Folder(place.spark, last).read_text(_LAYOUT)) if last else {}
-    place.export(history, partial(_replace_changed_days, table, place, f"{name}.parquet", published))
+    place.export(history, partial(_replace_changed_days, table, place, f"{name}.parquet", published, without))
     return place.path(f"{name}.parquet")
 
 
-def _replace_changed_days(table: ParquetTable, place: Warehouse, plain: str, published: dict, draft_path: str) -> None:
+def _replace_changed_days(
+    table: ParquetTable, place: Warehouse, plain: str, published: dict, without: Sequence[str], draft_path: str
+) -> None:
     folder, draft, layout = Folder(place.spark, place.root), draft_path.removeprefix(f"{place.root}/"), table.layout()
     prefix = f"{EVENT_DATE}="
     present = {name.removeprefix(prefix) for name in folder.names(plain) if name.startswith(prefix)}
     layout = dict.fromkeys(present, []) | layout
     changed = {day for day in layout if day not in present or layout[day] != published.get(day)}
 
-    rows = table.read(changed, with_date=True).drop(PARTIALS, "id")
+    rows = table.read(changed, with_date=True).drop(PARTIALS, *without)
     in_order = rows.hint("rebalance", EVENT_DATE).sortWithinPartitions(EVENT_DATE, table.dated_by)
     in_order.write.partitionBy(EVENT_DATE).parquet(draft_path)
     Folder(place.spark, place.path(plain)).create()

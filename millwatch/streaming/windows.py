@@ -52,8 +52,8 @@ def start_closing_windows(
 
     def store(rows: DataFrame, batch: int) -> None:
         with cached(rows):
-            updated = rows.where("total_readings IS NOT NULL")
-            store_updates(table, updated, batch)
+            store_updates(table, rows.where("total_readings IS NOT NULL"), batch)
+            updated = table.read_last_batch()
             arrived = rows.where("total_readings IS NULL").groupBy(*METRICS_KEY)
             dropped = arrived.agg(F.count("*").alias("dropped_readings")).join(updated, list(METRICS_KEY), "anti")
             report.append(dropped.withColumn("batch_id", F.lit(batch).cast("bigint")), batch)
