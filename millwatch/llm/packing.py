@@ -4,13 +4,12 @@ A sequence has three capacities: tokens, documents, and attention cost, which is
 lengths when attention stops at document boundaries. Pieces are placed longest first. Of the sequences that have room
 in all three, a piece goes to the one that it leaves with the least weighted norm of residual capacity.
 
-Pieces are dealt into shards by hash, and each shard streams through one task in sorted order. Only the residual
-capacities of one shard are held in memory, and sharding wastes less than about one sequence per shard.
+Pieces are dealt into shards of a fixed size by hash, and each shard is packed in one task. Only lengths go to Python,
+never token ids, and a shard of thousands of pieces packs almost as tightly as all of them together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,10 +17,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from millwatch.llm.staging import stage
-from millwatch.session import let_tasks_import
+from millwatch.llm.portions import Columns, map_bundles
+from millwatch.llm.staging import broadcast_if_small, stage
 
 _SEQUENCES_PER_SHARD = 2**32
 
@@ -41,21 +39,20 @@ class Capacity:
 
 
 def pack(pieces: DataFrame, capacity: Capacity = Capacity(), shard_pieces: int = 16_384) -> DataFrame:
-    """Add ``sequence_id`` and ``offset``, gapless from 0, to rows that have a ``doc_id``, ``piece`` and ``length``.
+    """Add ``sequence_id`` and ``offset``, gapless from 0, to rows that have a ``length``.
 
     Other columns are carried along; any with those two names are replaced. Repeated rows are each placed, and rows
     without a length are left out. Ties go to the sequence that was opened first. A piece that costs more attention
     than a sequence may gets one to itself, a piece with too many tokens is an error, and no pieces give no sequences.
     """
-    pieces = stage(pieces.drop("sequence_id", "offset").where(F.col("length").isNotNull()))
-    shards = pieces.count() // shard_pieces + 1
-    # A row's place in the staged files spreads even identical rows, and stays the same if a task is run again.
-    shard = F.pmod(F.xxhash64("doc_id", "piece", pieces.metadataColumn("_metadata")["row_index"]), F.lit(shards))
-    dealt = pieces.select(shard.alias("shard"), F.struct("*").alias("row")).repartition("shard")
-    ordered = dealt.sortWithinPartitions("shard", F.desc("row.length"), "row.doc_id", "row.piece")
-    placed = StructType([ordered.schema["row"]]).add("sequence_id", "long").add("offset", "long")
-    let_tasks_import(pieces.sparkSession)
-    return ordered.mapInArrow(partial(_place, capacity=capacity), placed).select("row.*", "sequence_id", "offset")
+    rows = pieces.drop("sequence_id", "offset").where(F.col("length").isNotNull())
+    # A serial number tells even identical rows apart. Once staged, it stays the same if a task is run again.
+    numbered = stage(rows.select(F.monotonically_increasing_id().alias("serial"), F.struct("*").alias("row")))
+    shard = F.pmod(F.xxhash64("serial"), F.lit(numbered.count() // shard_pieces + 1))
+    demands = numbered.select(shard.alias("shard"), "serial", "row.length")
+    place = partial(_place_shard, capacity=capacity)
+    places = stage(map_bundles(demands, "shard", place, "serial long, sequence_id long, offset long"))
+    return numbered.join(broadcast_if_small(places), "serial").select("row.*", "sequence_id", "offset")
 
 
 def sequences(placed: DataFrame) -> DataFrame:
@@ -67,7 +64,7 @@ def sequences(placed: DataFrame) -> DataFrame:
 
 
 class Sequences:
-    """The sequences of one shard that still have room, by their residual capacities."""
+    """The sequences of one shard, by their residual capacities."""
 
     def __init__(self, capacity: Capacity):
         self._empty = np.array([capacity.tokens, capacity.documents, capacity.attention * capacity.tokens**2], float)
@@ -95,13 +92,9 @@ class Sequences:
         return self._count - 1
 
 
-def _place(batches: Iterator[pa.RecordBatch], capacity: Capacity) -> Iterator[pa.RecordBatch]:
-    current, open_sequences = None, None
-    for batch in batches:
-        places, lengths = np.empty((2, len(batch)), np.int64), batch["row"].field("length").to_pylist()
-        for row, (shard, length) in enumerate(zip(batch["shard"].to_pylist(), lengths)):
-            if shard != current:
-                current, open_sequences = shard, Sequences(capacity)
-            number, offset = open_sequences.place(length)
-            places[:, row] = shard * _SEQUENCES_PER_SHARD + number, offset
-        yield pa.record_batch({"row": batch["row"], "sequence_id": places[0], "offset": places[1]})
+def _place_shard(demands: pa.RecordBatch, capacity: Capacity) -> Columns:
+    demands = demands.sort_by([("length", "descending"), ("serial", "ascending")])
+    open_sequences = Sequences(capacity)
+    numbers, offsets = np.array([open_sequences.place(length) for length in demands["length"].to_pylist()]).T
+    sequence_ids = demands["shard"].to_numpy() * _SEQUENCES_PER_SHARD + numbers
+    return {"serial": demands["serial"], "sequence_id": sequence_ids, "offset": offsets}

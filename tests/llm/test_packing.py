@@ -47,7 +47,7 @@ def test_a_tokenizer_that_keeps_white_space_is_refused(spark):
 
 def pieces_of(spark, lengths):
     rows = spark.createDataFrame([(7, 0, length) for length in lengths], "doc_id long, piece int, length long")
-    return rows.selectExpr("*", "'kept' AS shard", "'kept' AS row", "-1 AS offset")
+    return rows.selectExpr("*", "'kept' AS shard", "'kept' AS serial", "'kept' AS row", "-1 AS offset")
 
 
 def test_packing_is_close_to_the_least_possible(spark):
