@@ -3,8 +3,8 @@
     spark-submit corpus_pipeline.py DATA_DIR TARGET
 
 Each stage takes all that the one before it kept, and its result is written as Parquet before the next one starts.
-Rows without a ``doc_id`` are dropped. Null and empty texts are judged as empty, other columns are carried along until
-the last stage, and an empty table passes through every stage.
+In every stage, rows without a ``doc_id`` are dropped, null texts are judged as empty, and texts of any length are
+judged whole. Other columns, whatever their names, are carried along until the last. An empty table passes through.
 """
 
 from __future__ import annotations
@@ -26,12 +26,13 @@ from millwatch.sources.warehouse import Warehouse
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that resemble toxic examples. Repeated rows stay or go together."""
-    return drop_toxic(docs, fit_toxicity(docs, training_labels(spark, sf_dir)), TOXIC_FROM)
+    """Drop the documents that resemble the data folder's toxic examples. Repeated rows stay or go together."""
+    model = fit_toxicity(read_corpus_table(spark, sf_dir, "documents"), training_labels(spark, sf_dir))
+    return drop_toxic(docs, model, TOXIC_FROM)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the least id, of each group of copies and near copies."""
+    """Keep one row, that with the least id, of each group of near copies. Texts without words are one group."""
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
