@@ -1,12 +1,29 @@
+import base64
+import hashlib
+import math
 import os
+import re
+import zlib
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from millwatch.llm import jobs, statements
 from millwatch.sources.warehouse import Warehouse
 from tests.comparing import assert_same_rows, run_sql
-from tests.llm.corpus import documents, odd_rows
+from tests.llm.brute_force import least_reachable, plain_fingerprint, without_repeated_bytes
+from tests.llm.corpus import documents, in_order, odd_rows, tuples
+
+
+def rows_of(sql, data_dir):
+    return [tuple(row.values()) for row in run_sql(sql, data_dir).to_pylist()]
+
+
+@pytest.fixture(scope="module")
+def texts(data_dir):
+    return rows_of("SELECT doc_id, coalesce(text, '') FROM documents", data_dir)
 
 
 @pytest.mark.parametrize("job", [jobs.nearest_embeddings, jobs.repeated_passages, jobs.benchmark_leaks])
@@ -16,6 +33,56 @@ def test_job_equals_its_statement(spark, data_dir, job):
     assert_same_rows(job(spark, data_dir), expected)
 
 
+def test_simhash_groups_equal_comparing_every_pair(spark, data_dir, texts):
+    prints = {doc_id: plain_fingerprint(text) for doc_id, text in texts}
+    least = least_reachable(prints, [(a, b) for a in prints for b in prints if (prints[a] ^ prints[b]).bit_count() < 3])
+    expected = [(doc_id, f"{bits:016x}", least[doc_id]) for doc_id, bits in prints.items()]
+    assert tuples(jobs.simhash_groups(spark, data_dir)) == in_order(expected)
+
+
+def test_archived_pages_are_listed_with_their_full_payloads(spark, data_dir):
+    responses, expected = {}, []
+    for page_id, payload in rows_of("SELECT page_id, encode(coalesce(html, '')) FROM pages ORDER BY 1", data_dir):
+        digest, first = base64.b32encode(hashlib.sha1(payload).digest()), responses.setdefault(payload, page_id)
+        stored = ("response", None) if first == page_id else ("revisit", first)
+        expected.append((page_id, len(payload), digest.decode(), *stored))
+    assert tuples(jobs.warc_round_trip(spark, data_dir)) == in_order(expected)
+
+
+def test_secret_spans_hold_all_that_plain_patterns_find(spark, data_dir, texts):
+    assigned = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    forms = [("assign", assigned, 12), ("access", "(AKIA[A-Z0-9]+)", 18), ("hex", "([0-9a-f]+)", 16)]
+    found = {row.doc_id: row for row in jobs.secret_spans(spark, data_dir).collect()}
+    assert len(found) == len(texts) and any(row.n_assign for row in found.values())
+    for doc_id, text in texts:
+        matches = [(kind, match, least) for kind, form, least in forms for match in re.finditer(form, text)]
+        spans = [(kind, *match.span(1)) for kind, match, least in matches if len(match[1]) >= least]
+        listed = [f"{kind}:{start}:{end}" for kind, start, end in sorted(spans, key=lambda span: span[1])]
+        counts = [sum(span[0] == kind for span in spans) for kind, *_ in forms]
+        assert found[doc_id][1:5] == (*counts, hashlib.sha256(",".join(listed).encode()).hexdigest())
+        assert set(listed) <= set(found[doc_id].spans.split(","))
+
+
+def test_packed_pieces_hold_all_ids_in_nearly_the_fewest_sequences(spark, data_dir, texts):
+    tokenizer, expected = Tokenizer.from_file(jobs.tokenizer_file()), []
+    for doc_id, text in texts:
+        ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 0], "<u4")
+        pieces = enumerate(np.split(ids, range(2048, len(ids), 2048)))
+        expected += [(doc_id, number, 2048 * number, len(piece), zlib.crc32(piece)) for number, piece in pieces]
+    packed = jobs.packed_pieces(spark, data_dir)
+    assert tuples(packed, "doc_id", "piece", "start", "length", "ids_crc32") == in_order(expected)
+    filled = [tokens for _, tokens in packed.groupBy("sequence_id").sum("length").collect()]
+    assert max(filled) <= 2048 and len(filled) <= math.ceil(1.005 * sum(filled) / 2048)
+
+
+def test_repeated_bytes_equal_counting_every_window(spark):
+    data_dir = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    cleaned = without_repeated_bytes(rows_of("SELECT doc_id, text FROM documents", data_dir), 200)
+    expected = [(*counts, hashlib.sha256(kept).hexdigest()) for *counts, kept in cleaned]
+    assert any(removed for _, _, removed, *_ in expected)
+    assert tuples(jobs.repeated_bytes(spark, data_dir)) == in_order(expected)
+
+
 def test_toxicity_on_held_out_labels(spark):
     data_dir = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
     labels = jobs.read_corpus_table(spark, data_dir, "labels")

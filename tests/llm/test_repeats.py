@@ -1,5 +1,4 @@
 import random
-from collections import Counter
 from itertools import pairwise
 from os.path import commonprefix
 
@@ -10,6 +9,7 @@ from millwatch.llm import burrows_wheeler, repeats
 from millwatch.llm.recompression import InteriorSymbols, longest_interior_symbols, remove_repeated_passages
 from millwatch.llm.suffix_dedup import remove_repeated_bytes
 from millwatch.llm.texts import single_spaced
+from tests.llm.brute_force import without_repeated_bytes, without_repeated_words
 from tests.llm.corpus import documents, in_order, odd_rows, prose
 
 
@@ -25,30 +25,6 @@ def repetitive_rows():
     return [(500 - 7 * n, text) for n, text in enumerate(texts)] + odd_rows(1000)
 
 
-def without_repeated_words(rows, window):
-    seen, results = set(), {}
-    for doc_id, text in sorted(dict(rows).items()):
-        words, removed = (text or "").encode().split(), set()
-        for start in range(len(words) - window + 1):
-            if (passage := tuple(words[start : start + window])) in seen:
-                removed.update(range(start, start + window))
-            seen.add(passage)
-        results[doc_id] = (doc_id, len(words), len(removed), [w for at, w in enumerate(words) if at not in removed])
-    return in_order(results[doc_id] for doc_id, _ in rows)
-
-
-def without_repeated_bytes(rows, window):
-    texts = {doc_id: (text or "").encode() for doc_id, text in rows}
-    counts = Counter(text[at : at + window] for text in texts.values() for at in range(len(text) - window + 1))
-    for doc_id, _ in rows:
-        text, removed = texts[doc_id], set()
-        for start in range(len(text) - window + 1):
-            if counts[text[start : start + window]] > 1:
-                removed.update(range(start, start + window))
-        kept = bytes(byte for at, byte in enumerate(text) if at not in removed)
-        yield doc_id, len(text), len(removed), sum(at - 1 not in removed for at in removed), kept
-
-
 @pytest.mark.parametrize("window", [20, 2])
 def test_passages_equal_brute_force(spark, window):
     rows = repetitive_rows()

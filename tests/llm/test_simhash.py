@@ -2,28 +2,13 @@ import random
 
 import numpy as np
 import pytest
-import xxhash
 
 from millwatch.llm.pivots import PIVOTS, hamming_links, undiscarded_pairs
 from millwatch.llm.simhash import drop_near_duplicates, near_duplicate_groups
+from tests.llm.brute_force import least_reachable, plain_fingerprint
 from tests.llm.corpus import documents, in_order, odd_rows, prose, tuples
 
 
-def plain_fingerprint(text):
-    words = (text or "").encode().lower().split()
-    shingles = [b" ".join(words[at : at + 3]) for at in range(max(len(words) - 2, 1))] if words else []
-    hashes = [xxhash.xxh64_intdigest(shingle, 42) for shingle in shingles]
-    return sum(1 << bit for bit in range(64) if 2 * sum(each >> bit & 1 for each in hashes) > len(hashes))
-
-
-def least_reachable(nodes, links):
-    least = {node: node for node in nodes}
-    while uneven := [(a, b) for a, b in links if least[a] != least[b]]:
-        for a, b in uneven:
-            least[a] = least[b] = min(least[a], least[b])
-    return least
-
-
 def test_groups_equal_brute_force(spark):
     rows = [(n, prose(n % 12, 400) + " Extra" * (n % 5) + f" {n % 40}") for n in range(100)] + odd_rows(100)
     prints = {doc_id: plain_fingerprint(text) for doc_id, text in rows}
