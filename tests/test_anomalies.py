@@ -62,8 +62,8 @@ def test_the_job_finds_lasting_drift_in_the_history_that_it_learns_from(spark, t
         flagged.setdefault(row["machine_id"], []).append((row["window_start"] - at(0)).total_seconds() // 300)
     assert len(flagged.pop("hot newcomer")) == 1
     assert flagged.pop("ramp") in (list(range(182, 200)), list(range(181, 200)))
-    last_tenth = list(range(180, 200))
-    assert flagged == {"steady": [], "step": last_tenth, "half": [*range(100, 200)], "glitch_and_step": [20, *last_tenth]}
+    last_tenth, last_half = list(range(180, 200)), list(range(100, 200))
+    assert flagged == {"steady": [], "step": last_tenth, "half": last_half, "glitch_and_step": [20, *last_tenth]}
 
 
 @pytest.mark.parametrize("fleet", ["data_dir", "awkward_dir", "empty_dir"])

@@ -15,7 +15,7 @@ from millwatch.sources.folders import Folder
 from millwatch.sources.logs import KafkaTopic, from_kafka_records
 from millwatch.sources.tables import stream_table
 from millwatch.streaming import windows
-from millwatch.streaming.processor import OUTPUTS, Processor
+from millwatch.streaming.processor import Processor
 from millwatch.streaming.runner import StreamRunner, supervise
 from tests.awkward_fleet import write_awkward_fleet
 from tests.building import at, deliver, log_rows, payload, reading_rows
