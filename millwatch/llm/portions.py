@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,6 +17,10 @@ from millwatch.llm.arrays import run_starts
 from millwatch.session import let_tasks_import
 
 CHUNK_BYTES = 4 << 20
+# For work that needs tens of times the memory of its text.
+SMALL_CHUNK_BYTES = CHUNK_BYTES // 2
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Columns by name, each a list, a numpy array or an Arrow array.
 Columns = dict[str, object]
@@ -63,10 +67,12 @@ def of_texts(rows: DataFrame, work: Callable[[pa.Array], list], ddl_type: str) -
 
     @F.arrow_udf(ddl_type)
     def in_chunks(texts: pa.Array) -> pa.Array:
-        chunks = (texts[start:end] for start, end in _chunk_bounds(texts, CHUNK_BYTES))
-        return pa.array([value for chunk in chunks for value in work(chunk)], arrow_type)
+        chunks = (texts[start:end] for start, end in _chunk_bounds(texts, SMALL_CHUNK_BYTES))
+        values = [value for chunk in chunks for value in work(chunk)]
+        _release_memory()
+        return pa.array(values, arrow_type)
 
-    let_tasks_import(rows.sparkSession)
+    _prepare_session(rows.sparkSession)
     return in_chunks(F.coalesce("text", F.lit("")))
 
 
@@ -76,11 +82,24 @@ def _map_portions(rows: DataFrame, portions: Callable[[Batches], Batches], work:
     def over_batches(batches: Batches) -> Batches:
         for portion in portions(batches):
             yield from pa.table(work(portion), schema).to_batches()
+        _release_memory()
 
-    let_tasks_import(rows.sparkSession)
+    _prepare_session(rows.sparkSession)
     return rows.mapInArrow(over_batches, ddl)
 
 
+def _prepare_session(spark: SparkSession) -> None:
+    """Batches are held outside the heap on both sides, so they get the size of a chunk unless the session has one."""
+    let_tasks_import(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, CHUNK_BYTES)
+
+
+def _release_memory() -> None:
+    """A worker lives on between tasks, and Arrow would keep for it the most that any of them has used."""
+    pa.default_memory_pool().release_unused()
+
+
 def _chunk_bounds(texts: pa.Array, chunk_bytes: int) -> Iterator[tuple[int, int]]:
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     starts = run_starts((np.cumsum(sizes) - sizes) // chunk_bytes)

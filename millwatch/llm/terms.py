@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwatch.llm.arrays import offsets_of, ranges, rows_of
-from millwatch.llm.portions import Columns, map_chunks
+from millwatch.llm.portions import SMALL_CHUNK_BYTES, Columns, map_chunks
 from millwatch.llm.staging import stage
 from millwatch.llm.texts import split_words
 
@@ -67,9 +67,9 @@ def inverse_document_frequencies(texts: DataFrame, vocabulary: pa.Array) -> np.n
         terms, documents = np.unique(_occurrences(chunk["text"], vocabulary).terms, return_counts=True)
         return {"term": terms, "documents": documents}
 
-    counted = map_chunks(texts, count_documents, "term int, documents long").groupBy("term").sum("documents")
+    counted = map_chunks(texts, count_documents, "term int, documents long", SMALL_CHUNK_BYTES)
     frequencies = np.zeros(len(vocabulary))
-    for term, documents in counted.collect():
+    for term, documents in counted.groupBy("term").sum("documents").collect():
         frequencies[term] = documents
     return 1 + np.log((1 + texts.count()) / (1 + frequencies))
 
@@ -84,7 +84,7 @@ def telling_terms(examples: DataFrame, max_terms: int) -> Vocabulary:
     cell = (2 * F.col("fold") + F.col("toxic").cast("int")).alias("cell")
     sizes = {_CELLS[number]: size for number, size in examples.groupBy(cell).count().collect()}
     schema = ", ".join(["term string", *(f"{name} int" for name in _CELLS)])
-    counts = map_chunks(examples.select("text", cell), _count_examples_with_terms, schema)
+    counts = map_chunks(examples.select("text", cell), _count_examples_with_terms, schema, SMALL_CHUNK_BYTES)
     counts = counts.groupBy("term").agg(*[F.sum(name).alias(name) for name in _CELLS])
     tested = stage(counts.where(sum(F.col(f"toxic_{fold}") for fold in range(FOLDS)) >= 2))
     significant = 2 * float(np.log(tested.count() + 2))

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from functools import cache, partial
+from collections.abc import Callable
+from functools import lru_cache, partial
 from itertools import chain
 
 import numpy as np
@@ -17,26 +18,32 @@ from millwatch.llm.portions import Columns, map_chunks
 from millwatch.llm.texts import split_words, texts_of
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
-_CHUNK_BYTES = 8 << 20
-_REMEMBERED_BYTES = 48 << 20
 _WORDS_PER_CALL = 200
 
 
-def token_pieces(documents: DataFrame, tokenizer_file: str, max_tokens: int = 2048, end_id: int = 0) -> DataFrame:
+def token_pieces(
+    documents: DataFrame, tokenizer_file: str, max_tokens: int = 2048, end_id: int = 0, cache_bytes: int = 40 << 20
+) -> DataFrame:
     """Each row's ids, closed by ``end_id`` and cut only where they exceed ``max_tokens``.
 
     Gives ``doc_id``, ``piece`` from 0, ``start`` (the ids before it), ``length`` and ``ids`` as little-endian unsigned
     32-bit numbers. A null or empty text is one piece that holds ``end_id``, and repeated rows each get their pieces.
     Other columns are ignored, and no rows give none. Executors must be able to read ``tokenizer_file``, and its
-    tokenizer must be one that drops white space.
+    tokenizer must be one that drops white space. Each Python worker remembers up to ``cache_bytes`` of encoded words,
+    which trades memory for time and never changes the result.
     """
-    work = partial(_pieces, tokenizer_file=tokenizer_file, max_tokens=max_tokens, end_id=end_id)
-    return map_chunks(texts_of(documents), work, _PIECES, _CHUNK_BYTES)
+    encode = partial(_encode_words, tokenizer_file=tokenizer_file, cache_bytes=cache_bytes)
+    work = partial(_pieces, encode=encode, max_tokens=max_tokens, end_id=end_id)
+    return map_chunks(texts_of(documents), work, _PIECES)
 
 
-def _pieces(chunk: pa.RecordBatch, tokenizer_file: str, max_tokens: int, end_id: int) -> Columns:
+def _encode_words(words: pa.Array, tokenizer_file: str, cache_bytes: int) -> pa.ListArray:
+    return _encoder(tokenizer_file, cache_bytes).encode(words)
+
+
+def _pieces(chunk: pa.RecordBatch, encode: Callable[[pa.Array], pa.ListArray], max_tokens: int, end_id: int) -> Columns:
     words = split_words(chunk["text"])
-    by_word = _encoder(tokenizer_file).encode(words.vocabulary).take(words.codes)
+    by_word = encode(words.vocabulary).take(words.codes)
     bounds = by_word.offsets.to_numpy()[words.offsets]
     ids = np.insert(by_word.flatten().to_numpy(), bounds[1:], end_id)
     totals = np.diff(bounds) + 1
@@ -57,7 +64,8 @@ def _pieces(chunk: pa.RecordBatch, tokenizer_file: str, max_tokens: int, end_id:
 class _WordEncoder:
     """Remembers the ids of a bounded number of words, which spares the tokenizer nine words in ten."""
 
-    def __init__(self, tokenizer_file: str):
+    def __init__(self, tokenizer_file: str, cache_bytes: int):
+        self._cache_bytes = cache_bytes
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
@@ -67,7 +75,8 @@ class _WordEncoder:
         self._tokenizer.add_special_tokens(["\n"])
         self._separator = self._tokenizer.token_to_id("\n")
         self._words = pa.array([], pa.string())
-        self._encodings = pa.array([], pa.list_(pa.uint32()))
+        self._id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
+        self._encodings = self._encode_anew([])
 
     def encode(self, words: pa.Array) -> pa.ListArray:
         words = words.cast(pa.string())
@@ -78,13 +87,13 @@ class _WordEncoder:
         new_words = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new_words))
         encodings = pa.concat_arrays([self._encodings, self._encode_anew(new_words.to_pylist())])
-        if self._words.nbytes + new_words.nbytes + encodings.nbytes <= _REMEMBERED_BYTES:
+        if self._words.nbytes + new_words.nbytes + encodings.nbytes <= self._cache_bytes:
             self._words, self._encodings = pa.concat_arrays([self._words, new_words]), encodings
         return encodings.take(places)
 
     def _encode_anew(self, words: list[str]) -> pa.ListArray:
         lines = ("\n".join(words[at : at + _WORDS_PER_CALL]) + "\n" for at in range(0, len(words), _WORDS_PER_CALL))
-        ids = np.fromiter(chain.from_iterable(self._ids([line]) for line in lines), np.uint32)
+        ids = np.fromiter(chain.from_iterable(self._ids([line]) for line in lines), self._id_type)
         ends = np.flatnonzero(ids == self._separator)
         return pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
 
@@ -93,4 +102,4 @@ class _WordEncoder:
         return list(chain.from_iterable(each.ids for each in encodings))
 
 
-_encoder = cache(_WordEncoder)
+_encoder = lru_cache(maxsize=1)(_WordEncoder)

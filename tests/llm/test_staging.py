@@ -32,6 +32,16 @@ def test_chunks_are_bounded_by_their_bytes_but_hold_a_long_text_whole(spark):
     assert max(usual) == 1000 and longest == 5000 and sum(usual) == 9900
 
 
+@pytest.mark.parametrize("setting, megabytes", [(None, 4), ("1m", 1)])
+def test_batches_are_small_unless_the_session_has_its_own_size(spark, setting, megabytes):
+    session = spark.newSession()
+    if setting:
+        session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", setting)
+    rows = session.range(200, numPartitions=1).selectExpr("repeat('x', 100000) AS body")
+    sizes = map_chunks(rows, lambda batch: {"size": [batch.nbytes]}, "size long")
+    assert round(max(row.size for row in sizes.collect()) / 2**20) == megabytes
+
+
 def test_a_sieve_passes_all_wanted_rows_and_few_others(spark, monkeypatch):
     monkeypatch.setattr(staging, "_BLOOM_ADDRESS_BITS", 8)
     passed = staging.sieve(spark.range(100_000), spark.range(1000), "id")
