@@ -24,6 +24,9 @@ from millwatch.llm.toxicity import drop_toxic, fit_toxicity
 from millwatch.session import build_session
 from millwatch.sources.warehouse import Warehouse
 
+# All stages share their executors, whose heaps have grown by the last one, so little is left for encoded words.
+WORD_CACHE_BYTES = 8 << 20
+
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that resemble the data folder's toxic examples. Repeated rows stay or go together."""
@@ -51,7 +54,7 @@ def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's token ids in pieces, each with its sequence and its offset there."""
-    return pack(token_pieces(docs, tokenizer_file()))
+    return pack(token_pieces(docs, tokenizer_file(), cache_bytes=WORD_CACHE_BYTES))
 
 
 STAGES = [
