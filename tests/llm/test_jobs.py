@@ -56,7 +56,7 @@ def test_secret_spans_hold_all_that_plain_patterns_find(spark, data_dir, texts):
     assert len(found) == len(texts) and any(row.n_assign for row in found.values())
     for doc_id, text in texts:
         matches = [(kind, match, least) for kind, form, least in forms for match in re.finditer(form, text)]
-        spans = [(kind, *match.span(1)) for kind, match, least in matches if len(match[1]) >= least]
+        spans = [(kind, *match.span()) for kind, match, least in matches if len(match[1]) >= least]
         listed = [f"{kind}:{start}:{end}" for kind, start, end in sorted(spans, key=lambda span: span[1])]
         counts = [sum(span[0] == kind for span in spans) for kind, *_ in forms]
         assert found[doc_id][1:5] == (*counts, hashlib.sha256(",".join(listed).encode()).hexdigest())

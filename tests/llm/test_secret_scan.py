@@ -1,11 +1,12 @@
 """Every credential here is made up for the test."""
 
+import hashlib
 import random
 
 import numpy as np
 import pytest
 
-from millwatch.llm import randomness
+from millwatch.llm import jobs, randomness
 from millwatch.llm.secret_scan import find_secrets, redact_secrets
 from tests.llm.corpus import documents, odd_rows, tuples
 
@@ -17,8 +18,8 @@ def draw(encoding, length, count):
 
 def test_well_known_forms(spark):
     cases = {
-        '😀 API_Key" = \'abcdefghijkl\'': [("assign", 14, 26)],
-        "token=0123456789abcdef": [("assign", 6, 22), ("hex", 6, 22)],
+        '😀 API_Key" = \'abcdefghijkl\'': [("assign", 2, 26)],
+        "token=0123456789abcdef": [("assign", 0, 22), ("hex", 6, 22)],
         "secret:token =abcdefghijkl passwd=abcdefghijk": [],
         "toKen=abcdefghijkl 0123456789abcde": [],
         "xAKIAAAAAAAAAAAAAAA AKIAAAAAAAAAAAAAA": [("access", 1, 19)],
@@ -28,6 +29,18 @@ def test_well_known_forms(spark):
     assert [row.spans for row in found] == [*cases.values(), *[[]] * len(odd_rows(10))]
 
 
+def test_an_assignment_is_reported_from_its_name_but_only_its_value_is_masked(spark, tmp_path):
+    # In the second text, the hexadecimal run ends with the first letter of the name.
+    rows = documents(spark, [(1, "😀 my_Secret : 'AKIAAAAAAAAAAAAAAA'"), (2, "000000000000000apikey=abcdefghijkl")])
+    rows.write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [(1, 1, 1, 0, "assign:5:33,access:15:33"), (2, 1, 0, 1, "hex:0:16,assign:15:34")]
+    assert tuples(jobs.secret_spans(spark, str(tmp_path))) == [
+        (*counted, hashlib.sha256(spans.encode()).hexdigest(), spans) for *counted, spans in expected
+    ]
+    masked = [(1, "😀 my_Secret : '[SECRET]'"), (2, "[SECRET]pikey=[SECRET]")]
+    assert tuples(redact_secrets(rows), "doc_id", "text") == masked
+
+
 def test_random_tokens_are_found_and_words_are_not(spark):
     keys = [key for name in ("upper_hex", "base32", "base62", "base64") for key in draw(name, 40, 100)]
     words = [
